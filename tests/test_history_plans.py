@@ -1,0 +1,63 @@
+import pytest
+
+from changeflow.plans import history, history_sql
+from tests.support import assert_matches_sql, rows, sql_rows
+
+ORDERED = [
+    (history.inspect_log_events, history_sql.INSPECT_LOG_EVENTS),
+    (history.events_per_minute_filled, history_sql.EVENTS_PER_MINUTE_FILLED),
+    (history.type_mix_per_minute_filled, history_sql.TYPE_MIX_PER_MINUTE_FILLED),
+    (history.type_mix_per_minute, history_sql.TYPE_MIX_PER_MINUTE),
+    (history.user_events_per_minute_today, history_sql.USER_EVENTS_PER_MINUTE_TODAY),
+    (history.distinct_users_per_minute, history_sql.DISTINCT_USERS_PER_MINUTE),
+    (history.bot_human_per_minute, history_sql.BOT_HUMAN_PER_MINUTE),
+    (history.avg_size_per_minute, history_sql.AVG_SIZE_PER_MINUTE),
+    (history.top_users_today, history_sql.TOP_USERS_TODAY),
+    (history.top_wikis_today, history_sql.TOP_WIKIS_TODAY),
+    (history.wiki_type_counts, history_sql.WIKI_TYPE_COUNTS),
+    (history.wiki_type_counts_today, history_sql.WIKI_TYPE_COUNTS_TODAY),
+    (history.user_type_counts, history_sql.USER_TYPE_COUNTS),
+    (history.namespace_counts, history_sql.NAMESPACE_COUNTS),
+    (history.log_type_counts, history_sql.LOG_TYPE_COUNTS),
+    (history.user_avg_size, history_sql.USER_AVG_SIZE),
+    (history.type_share, history_sql.TYPE_SHARE),
+    (history.type_share_today, history_sql.TYPE_SHARE_TODAY),
+    (history.minor_major_share, history_sql.MINOR_MAJOR_SHARE),
+    (history.patrol_by_type, history_sql.PATROL_BY_TYPE),
+    (history.patrol_by_actor, history_sql.PATROL_BY_ACTOR),
+    (history.patrol_by_actor_today, history_sql.PATROL_BY_ACTOR_TODAY),
+]
+
+UNORDERED = [
+    (history.event_count, history_sql.EVENT_COUNT),
+    (history.query_events, history_sql.QUERY_EVENTS),
+    (history.filter_today, history_sql.FILTER_TODAY),
+    (history.filter_actor, history_sql.FILTER_ACTOR),
+    (history.type_events_per_minute, history_sql.TYPE_EVENTS_PER_MINUTE),
+    (history.top_pages_per_wiki, history_sql.TOP_PAGES_PER_WIKI),
+    (history.wiki_day_over_day, history_sql.WIKI_DAY_OVER_DAY),
+    (history.avg_size, history_sql.AVG_SIZE),
+    (history.avg_size_long, history_sql.AVG_SIZE_LONG),
+    (history.patrol_status_long, history_sql.PATROL_STATUS_LONG),
+    (history.activity_cube, history_sql.ACTIVITY_CUBE),
+]
+
+
+def cases(pairs):
+    return [pytest.param(plan, statement, id=plan.__name__) for plan, statement in pairs]
+
+
+@pytest.mark.parametrize(("plan", "statement"), cases(ORDERED))
+def test_sorted_plan_matches_sql(spark, data_dir, plan, statement):
+    assert_matches_sql(plan(spark, data_dir), data_dir, statement, ordered=True)
+
+
+@pytest.mark.parametrize(("plan", "statement"), cases(UNORDERED))
+def test_plan_matches_sql(spark, data_dir, plan, statement):
+    assert_matches_sql(plan(spark, data_dir), data_dir, statement)
+
+
+def test_preview_returns_different_stored_rows(spark, data_dir):
+    preview = rows(history.preview_events(spark, data_dir))
+    assert len(preview) == len(set(preview)) == 100
+    assert set(preview) <= set(sql_rows(data_dir, "FROM raw_events"))
