@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import DAY_SECONDS, MINUTE_SECONDS, period_number
+from changeflow.functions.measures import sums
 
 
 def top_per_group(
@@ -110,37 +111,40 @@ def spread_over_windows(minutes: DataFrame, width: Column | int) -> DataFrame:
 
 
 def exact_percentiles(
-    histogram: DataFrame, key: str, percents: dict[str, int], band_width: int
+    histogram: DataFrame,
+    key: str,
+    percents: dict[str, int],
+    band_width: int,
+    totals: Sequence[str] = (),
 ) -> DataFrame:
-    """Find each key's values at positions ceil(n * percent / 100), without sorting the key.
+    """Find each key's values at positions ceil(rows * percent / 100), without sorting the key.
 
-    `histogram` holds the key, an integer `value` and the number of `rows` with it; the key may
-    be null. Counts per band of values locate each position, and only the bands that hold one
-    are sorted. A band has at most `band_width` distinct values.
+    `histogram` holds the key, which may be null, an integer `value` and the number of `rows`
+    with it. Counts per band of values locate each position, and only the bands that hold one are
+    sorted; a band has at most `band_width` values. The result also sums `rows` and `totals`.
     """
-    banded = histogram.select(
-        F.struct(key).alias("_key"),
-        (F.col("value") - F.pmod("value", F.lit(band_width))).alias("_band"),
-        "value",
-        "rows",
+    summed = ["rows", *totals]
+    banded = histogram.withColumns(
+        {"_key": F.struct(key), "_band": F.col("value") - F.pmod("value", F.lit(band_width))}
     )
     holds = {
-        name: F.expr(f"(_total * {percent:d} + 99) div 100 - _before").between(1, F.col("rows"))
+        name: F.expr(f"(_sums.rows * {percent:d} + 99) div 100 - _before").between(1, F.col("rows"))
         for name, percent in percents.items()
     }
     whole_key = Window.partitionBy("_key")
     bands = (
         banded.groupBy("_key", "_band")
-        .agg(F.sum("rows").alias("rows"))
-        .withColumn("_total", F.sum("rows").over(whole_key))
+        .agg(*sums(*summed))
+        .withColumn("_sums", F.struct(*(F.sum(c).over(whole_key).alias(c) for c in summed)))
         .withColumn("_before", F.sum("rows").over(whole_key.orderBy("_band")) - F.col("rows"))
         .where(reduce(or_, holds.values()))
-        .drop("rows")
+        .drop(*summed)
     )
     in_band = Window.partitionBy("_key", "_band").orderBy("value")
     return (
         banded.join(bands, ["_key", "_band"])
         .withColumn("_before", F.col("_before") + F.sum("rows").over(in_band) - F.col("rows"))
-        .groupBy(F.col("_key")[key].alias(key))
+        .groupBy(key, "_sums")
         .agg(*(F.max(F.when(test, F.col("value"))).alias(name) for name, test in holds.items()))
+        .select(key, "_sums.*", *percents)
     )

@@ -14,5 +14,18 @@ Beside each module, a `*_sql` module states the same results in DuckDB's SQL for
 
 from datetime import UTC, datetime
 
+from pyspark.sql import SparkSession
+
+from changeflow.scratch import new_folder
+from changeflow.stores.store import Store
+
 EXPORTED_AT = datetime(2025, 3, 12, 21, 30, 30, tzinfo=UTC)
 CAPTURED_UNTIL = datetime(2025, 3, 13, 1, 30, 30, tzinfo=UTC)
+
+# A replay whose result does not depend on the order of files takes this much input per batch.
+REPLAY_BATCH_BYTES = 256 * 1024**3
+
+
+def new_store(spark: SparkSession) -> Store:
+    """Open an empty store for one run of a plan."""
+    return Store(spark, new_folder(spark, "store"))

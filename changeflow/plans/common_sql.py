@@ -22,3 +22,56 @@ def mean2(values: str) -> str:
 
 def count_where(condition: str) -> str:
     return f"count(*) FILTER (WHERE {condition})"
+
+
+def valid_time(text: str) -> str:
+    """Read a complete ISO 8601 time, and anything else as null."""
+    clock = r"([01]\d|2[0-3]):[0-5]\d"
+    pattern = rf"\d{{4}}-\d\d-\d\dT{clock}:[0-5]\d(\.\d+)?(Z|[+-]{clock})"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS TIMESTAMPTZ) END"
+
+
+def metrics(source: str) -> str:
+    """Repeat each typed row of `source` for every metric that it adds to."""
+    rules = [
+        ("events", "'total'", "true"),
+        ("type", "type", "true"),
+        ("namespace", "namespace::VARCHAR", "namespace IS NOT NULL"),
+        ("log_type", "log_type", "type = 'log' AND log_type <> ''"),
+        ("edits", "if(bot, 'bot', 'human')", "type = 'edit' AND bot IS NOT NULL"),
+        ("edits", "if(minor, 'minor', 'major')", "type = 'edit' AND minor IS NOT NULL"),
+        ("patrolled", "'patrolled_bot'", "bot AND patrolled"),
+        ("patrolled", "'unpatrolled_bot'", "bot AND NOT patrolled"),
+    ]
+    selections = (
+        f"SELECT *, '{group}' AS metric_group, {name} AS metric_name FROM {source} "
+        f"WHERE type IS NOT NULL AND {condition}"
+        for group, name, condition in rules
+    )
+    return f"({' UNION ALL '.join(selections)})"
+
+
+# Every decoded delivery, flattened, with its verdict.
+CHECKED_DELIVERIES = f"""(
+    SELECT arrival_no, received_at, meta.id AS id, meta.domain AS domain, event_time AS dt,
+        type, namespace, title, comment, "user", bot, wiki, minor, patrolled, log_type,
+        delta AS length,
+        CASE WHEN type IS NULL THEN 'bad_envelope'
+            WHEN meta.id IS NULL THEN 'missing_id'
+            WHEN event_time IS NULL THEN 'bad_timestamp'
+            WHEN has_sizes AND delta IS NULL THEN 'bad_length'
+            ELSE 'accepted' END AS status
+    FROM (
+        SELECT * EXCLUDE (length), {valid_time("meta.dt")} AS event_time,
+            length IS NOT NULL AS has_sizes,
+            try_cast(length.new::HUGEINT - coalesce(length.old, 0) AS INT) AS delta
+        FROM change_events
+    )
+)"""
+
+FIRST_DELIVERIES = f"""(
+    SELECT * FROM {CHECKED_DELIVERIES} WHERE status = 'accepted'
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrival_no) = 1
+)"""
+
+RANKED_DELIVERIES = """(SELECT * FROM change_events WHERE type IS NOT NULL AND "user" <> '')"""

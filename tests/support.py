@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.schemas import EVENT_FIELDS, EVENT_SCHEMA
@@ -85,3 +86,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str, ordered
     assert not surplus and not missing, f"surplus {list(surplus)[:3]}, missing {list(missing)[:3]}"
     if ordered:
         assert found == wanted
+
+
+def plan_cases(pairs: list[tuple]) -> list:
+    """Name pairs of a plan and its SQL after the plan."""
+    return [pytest.param(plan, statement, id=plan.__name__) for plan, statement in pairs]
