@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.clock import (
     MINUTE_SECONDS,
+    hour_of,
     in_span,
     minute_of,
     minute_start,
     resolve_clock,
 )
-from changeflow.functions.measures import actor_counts, mean2, type_counts
+from changeflow.functions.measures import actor_counts, mean2, sum_or_zero, type_counts
 from changeflow.operators.filters import filter_known_users, filter_today
 from changeflow.schemas import require_columns
 
@@ -116,3 +117,10 @@ def avg_size_per_minute(events: DataFrame) -> DataFrame:
         .agg(mean2("length").alias("avg_length"))
         .orderBy("minute_ts")
     )
+
+
+def wiki_volume_per_hour(events: DataFrame) -> DataFrame:
+    """Give each wiki's events and net size change in every hour that has some. Null is a wiki."""
+    return events.groupBy(hour_of("dt"), "wiki").agg(
+        F.count("*").alias("events"), sum_or_zero("length").alias("net_length")
+    )

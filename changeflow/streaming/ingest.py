@@ -5,11 +5,15 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from changeflow.functions.clock import minute_of
+from changeflow.functions.measures import sum_or_zero
 from changeflow.jobs.loading import judging, storing_lines
+from changeflow.operators.counters import is_total_metric
 from changeflow.operators.decoding import accepted, countable, decode_lines
 from changeflow.operators.dedup import status_counts
-from changeflow.operators.listings import MINUTE_TTL_SECONDS
+from changeflow.operators.listings import MINUTE_TTL_SECONDS, minute_counters
 from changeflow.operators.reports import closing_report
 from changeflow.sources.capture import with_arrival_order
 from changeflow.stores import counter_store, event_table
@@ -121,6 +125,17 @@ def run_ingest(
     )
 
 
+def reconcile_minutes(store: Store) -> DataFrame:
+    """Set the deliveries `counted` in each minute beside the events `stored` under it."""
+    totals = minute_counters(counter_store.stored_counters(store)).where(is_total_metric())
+    events = event_table.stored_events(store).select(minute_of("dt"), F.lit(1).alias("stored"))
+    return (
+        totals.unionByName(events, allowMissingColumns=True)
+        .groupBy("minute_ts")
+        .agg(sum_or_zero("value").alias("counted"), F.count("stored").alias("stored"))
+    )
+
+
 def forget_ingest(store: Store) -> None:
     """Drop the ingest's progress and its line counts. The quarantine stays for inspection."""
     others = {name: progress for name, progress in store.streams.items() if name != _INGEST}
