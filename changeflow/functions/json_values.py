@@ -1,12 +1,25 @@
-"""Strict JSON parsing and type tests on Spark's VARIANT values.
+"""Strict JSON parsing, and type tests on the fields that are read as VARIANT.
 
-VARIANT keeps what `from_json` loses: whether a key is absent or null, and whether a value was
-sent as `1`, `1.0` or `"1"`.
+Spark's parsers stop after one value and ignore the rest, so two payloads glued together would
+pass as one. A text is therefore parsed as the first element of an array, followed by its own hash.
+The hash lands in second place only if the text was exactly one value.
+
+A VARIANT field keeps what a typed one loses: whether its key was absent or null, and whether its
+value was sent as `1`, `1.0` or `"1"`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+    "maxStringLen": str(2**31 - 1),
+}
+
 # Spark's names for the JSON kinds. All of its other names are numbers.
 _JSON_KINDS = {
     "OBJECT": "object",
@@ -17,24 +30,39 @@ _JSON_KINDS = {
 }
 
 
-def parse_framed(text: Column) -> Column:
-    """Parse `text` as the first element of an array whose second element is the text's hash.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly value a single time, however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
-    Spark's parser stops after one value and ignores the rest, so two payloads glued together
-    would pass as one. The hash lands in second place only if the text was exactly one value.
-    """
+
+def _framed(text: Column, opening: str, separator: str, closing: str) -> Column:
     end_mark = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]")))
+    return F.concat(F.lit(opening), text, F.lit(separator), end_mark, F.lit(closing))
 
 
-def is_single_value(framed: Column, text: Column) -> Column:
-    """Tell whether `parse_framed` found exactly one JSON value in `text`."""
-    return F.try_variant_get(framed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+def parse_value(text: Column, data_type: str = "variant") -> Column:
+    """Read exactly one JSON value as a SQL type. Anything else gives null."""
+
+    def unframe(items: Column) -> Column:
+        is_whole = F.try_variant_get(items, "$[1]", "bigint") == F.xxhash64(text)
+        return F.when(is_whole, F.try_variant_get(items, "$[0]", data_type))
+
+    return _once(F.try_parse_json(_framed(text, "[", ",", "]")), unframe)
+
+
+def parse_object(text: Column, fields: str) -> Column:
+    """Read the declared fields of exactly one JSON object. Anything else gives null.
+
+    This takes half the time of `parse_value`, because it skips the fields that are not declared.
+    """
 
+    def unframe(frame: Column) -> Column:
+        is_whole = F.get(frame["items"], 1)["_end"].try_cast("bigint") == F.xxhash64(text)
+        return F.when(frame["unreadable"].isNull() & is_whole, F.get(frame["items"], 0))
 
-def framed_value(framed: Column, data_type: str) -> Column:
-    """Read the value that `parse_framed` found as a SQL type; null if it has another shape."""
-    return F.try_variant_get(framed, "$[0]", data_type)
+    schema = f"items array<struct<{fields}, _end string>>, unreadable string"
+    framed = _framed(text, '{"items":[', ',{"_end":"', '"}]}')
+    return _once(F.from_json(framed, schema, _STRICT_JSON), unframe)
 
 
 def has_value(value: Column) -> Column:

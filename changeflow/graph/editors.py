@@ -7,7 +7,7 @@ from changeflow.graph.components import connected_components
 from changeflow.graph.influence import page_rank
 from changeflow.operators.filters import filter_actor, filter_named_users, filter_page_revisions
 from changeflow.operators.pages import with_previous_revision
-from changeflow.operators.skew import salt_count, salted_join
+from changeflow.operators.skew import join_summary
 from changeflow.scratch import Scratch
 
 
@@ -36,7 +36,7 @@ def coedit_groups(events: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("user").alias("group_name"), F.count("*").alias("group_size")
     )
-    named = salted_join(members, groups, ["component"], salt_count("group_size"), "user")
+    named = join_summary(members, scratch.save(groups), ["component"], "group_size", "user")
     return named.select("user", "group_name", "group_size")
 
 

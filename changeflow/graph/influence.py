@@ -1,51 +1,65 @@
 """PageRank over weighted links, iterated until every value is provably close to the solution."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.measures import sum_or_zero
-from changeflow.operators.skew import ROWS_PER_SALT, each_salt, salt_count, with_salt
+from changeflow.operators.skew import copy_for_salts, deal_into_salts, hot_keys, join_summary
 from changeflow.scratch import Scratch, cached
 
 DAMPING = 0.85
 
 # Steps between two saves. Each save cuts the lineage and tests for convergence.
-_STEPS_PER_SAVE = 6
+_STEPS_PER_SAVE = 8
 
 
-def _step(values: DataFrame, links: DataFrame, base: float, damping: float) -> DataFrame:
-    """Pass every vertex's value along its links once.
+def _numbered_vertices(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Count each vertex's links and give it a `number`, which is cheaper to join on than a name."""
+    ends = F.array(
+        F.struct("vertex", F.col("weight").alias("sent"), F.lit(False).alias("followed")),
+        F.struct(
+            F.col("target").alias("vertex"),
+            F.lit(0).alias("sent"),
+            (F.col("weight") > 0).alias("followed"),
+        ),
+    )
+    degrees = (
+        links.select(F.inline(ends))
+        .groupBy("vertex")
+        .agg(
+            F.count("*").alias("links"),
+            F.sum("sent").alias("out_weight"),
+            F.count_if("followed").alias("followers"),
+        )
+    )
+    return scratch.save(degrees.withColumn("number", F.monotonically_increasing_id()))
 
-    The weightless loop at each vertex keeps the vertex in the result and hands its own fields,
-    and the value it had `before`, to the next step without another join.
-    """
 
-    def own(name: str) -> Column:
-        return F.max(F.when(F.col("vertex") == F.col("target"), F.col(name)))
+def _shares(links: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Restate each link as the `share` of its value that one `number` passes `to` another."""
+    share = F.coalesce(F.try_divide("weight", "out_weight"), F.lit(0.0)).alias("share")
+    sent = join_summary(links, vertices, ["vertex"], "links", "target")
+    targets = vertices.select(F.col("vertex").alias("target"), F.col("number").alias("to"), "links")
+    both = join_summary(sent.select("number", "target", share), targets, ["target"], "links", "number")
+    return both.select("number", "to", "share")
+
 
-    received = sum_or_zero(F.try_divide(F.col("value") * F.col("weight"), F.col("out_weight")))
+def _step(senders: DataFrame, shares: DataFrame, base: float, damping: float) -> DataFrame:
+    """Pass every value along its links once. A vertex's loop hands it the value it had `before`."""
+    keys = [name for name in ("number", "salt") if name in shares.columns]
     return (
-        values.withColumn("salt", each_salt(F.col("salts")))
-        .join(links, ["vertex", "salt"])
-        .groupBy("target")
+        shares.join(senders.hint("shuffle_hash"), keys)
+        .groupBy("to")
         .agg(
-            (base + damping * received).alias("value"),
-            own("value").alias("before"),
-            own("out_weight").alias("out_weight"),
-            own("salts").alias("salts"),
-            F.count_if(F.col("weight") > 0).alias("followers"),
+            (base + damping * F.expr("sum(value * share)")).alias("value"),
+            F.expr("max(value) FILTER (WHERE number = `to`) AS before"),
         )
-        .withColumnRenamed("target", "vertex")
+        .withColumnRenamed("to", "number")
     )
 
 
 def page_rank(
-    links: DataFrame,
-    scratch: Scratch,
-    *,
-    damping: float = DAMPING,
-    tolerance: float = 0.005,
-    links_per_salt: int = ROWS_PER_SALT,
+    links: DataFrame, scratch: Scratch, *, damping: float = DAMPING, tolerance: float = 0.005
 ) -> DataFrame:
     """Give each `vertex` its `rank`, within a relative `tolerance`, and its `followers`.
 
@@ -53,39 +67,33 @@ def page_rank(
     0 at every vertex. A vertex without links passes its value to all vertices evenly.
 
     That even share is the same for everyone, so the ranks are proportional to the solution of
-    value = base + damping * received for any base. If a step moves no value by more than
-    e * base, every value is within a relative e of that solution. Links stay partitioned by
-    vertex throughout, with the links of a hub dealt into parts.
+    value = base + damping * received. If a step moves every value by between a * base and
+    b * base, the values before it lie between 1 - b and 1 - a times that solution. The links
+    are partitioned once, with those of a hub dealt into parts; a step shuffles only values.
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
+    base = 1 - damping
     links = scratch.save(links)
-    values = scratch.save(
-        links.groupBy("vertex").agg(
-            F.lit(1.0).alias("value"),
-            F.sum("weight").alias("out_weight"),
-            salt_count(F.count("*"), links_per_salt).alias("salts"),
-        )
-    )
-    salted = with_salt(links, values, ["vertex"], F.col("salts"), "target")
-    stranded = sum_or_zero(F.when(F.col("out_weight") == 0, F.col("value")))
-    # The base that keeps the total as it is, which spares the steps that would only rescale.
-    steady_base = F.try_divide((1 - damping) * F.sum("value") + damping * stranded, F.count("*"))
-    largest_move = F.max(F.abs(F.col("value") - F.col("before")))
-    allowed_move = tolerance / (2 + tolerance)
+    vertices = _numbered_vertices(links, scratch)
+    shares, keys = _shares(links, vertices), ["number"]
+    hubs = hot_keys(vertices, keys, "links")
+    if has_hubs := not hubs.isEmpty():
+        shares, keys = deal_into_salts(shares, hubs, "to"), ["number", "salt"]
 
-    with cached(salted.repartition("vertex", "salt").sortWithinPartitions("vertex", "salt")) as laid:
-        laid.count()
-        base = values.agg(steady_base).first()[0] or 1.0
-        initial = values
+    values = scratch.save(vertices.select("number", F.lit(1.0).alias("value")))
+    scale = 1 - (F.col("value") - F.col("before")) / base
+    with cached(scratch.save(shares).repartition(*keys)) as shares:
+        shares.count()
         while True:
             stepped = values
             for _ in range(_STEPS_PER_SAVE):
-                stepped = _step(stepped, laid, base, damping)
+                senders = copy_for_salts(stepped, hubs) if has_hubs else stepped
+                stepped = _step(senders, shares, base, damping)
             outdated, values = values, scratch.save(stepped)
-            if outdated is not initial:
-                scratch.release(outdated)
-            move, total, next_base = values.agg(largest_move, F.sum("value"), steady_base).first()
-            if move is None or move <= allowed_move * base:
-                return values.select("vertex", (F.col("value") / total).alias("rank"), "followers")
-            base = next_base
+            scratch.release(outdated)
+            low, high, total = values.agg(F.min(scale), F.max(scale), sum_or_zero("before")).first()
+            if low is None or high <= low * (1 + tolerance):
+                break
+    rank = (F.col("before") / total).alias("rank")
+    return vertices.join(values, "number").select("vertex", rank, "followers")

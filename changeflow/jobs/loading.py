@@ -6,11 +6,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from changeflow.operators.decoding import accepted, check_constraints, decode_lines, rejected
-from changeflow.operators.dedup import duplicate_arrivals, mark_duplicates
+from changeflow.operators.dedup import contested_ids, mark_duplicates
 from changeflow.scratch import cached
-from changeflow.sources.capture import read_capture, with_arrival_order
+from changeflow.sources.capture import read_capture
+from changeflow.sources.lines import spread_over_cores, with_arrival_order
 from changeflow.stores.event_table import EVENTS
-from changeflow.stores.store import Change, Store, Table
+from changeflow.stores.layouts import Table
+from changeflow.stores.store import Change, Store
 
 # A line from a feed table has a `line_no`, and one from a capture has a `file`.
 QUARANTINE = Table(
@@ -23,22 +25,26 @@ REJECTED_DELIVERIES = Table(
 )
 
 
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Decode a scanned batch of lines into flat rows with a `status` and an `arrival` order."""
+    return decode_lines(spread_over_cores(with_arrival_order(lines), "arrival"))
+
+
 @contextmanager
 def judging(
     store: Store, checked: DataFrame, order: str, known: Table | None = EVENTS
 ) -> Iterator[DataFrame]:
     """Complete the verdicts of a checked batch with `duplicate`, for several writes to share.
 
-    An id is a duplicate if it came earlier in the batch or the table `known` holds it. The batch
-    is decoded once. Its duplicates are counted up front, so that Spark knows their size and can
-    mark them without shuffling whole events when they are few.
+    An id is a duplicate if it came earlier in the batch or the table `known` holds it. Within the
+    block, the batch is decoded only once.
     """
     with cached(checked):
+        storable = accepted(checked)
         # A repeated id may carry another time, so its first copy can be in any partition.
-        existing = store.lookup(known, accepted(checked), ["id"], prune=False) if known else None
-        with cached(duplicate_arrivals(checked, order, existing)) as duplicates:
-            duplicates.count()
-            yield mark_duplicates(checked, duplicates)
+        existing = store.lookup(known, storable, ["id"], any_partition=True) if known else None
+        with cached(contested_ids(storable, order, existing)) as contested:
+            yield mark_duplicates(checked, order, contested)
 
 
 def storing_lines(judged: DataFrame) -> list[Change]:
@@ -48,8 +54,7 @@ def storing_lines(judged: DataFrame) -> list[Change]:
 
 def backfill_capture(store: Store, folder: str) -> None:
     """Load a folder of captured feed text in one batch. Loading it again adds no event."""
-    lines = with_arrival_order(read_capture(store.spark, folder))
-    with judging(store, decode_lines(lines), "arrival") as judged:
+    with judging(store, check_lines(read_capture(store.spark, folder)), "arrival") as judged:
         store.commit(*storing_lines(judged))
 
 
@@ -58,7 +63,8 @@ def audit_feed(store: Store, lines: DataFrame) -> DataFrame:
 
     No event is stored, and only the feed's own earlier lines make a duplicate.
     """
-    with judging(store, decode_lines(with_arrival_order(lines)), "arrival", None) as judged:
+    checked = check_lines(lines).select("line_no", "file", "received_at", "line", "id", "status")
+    with judging(store, checked, "line_no", known=None) as judged:
         store.commit(store.overwrite(LINE_VERDICTS, judged), Change(QUARANTINE, rejected(judged)))
     return store.read(LINE_VERDICTS)
 

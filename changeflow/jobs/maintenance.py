@@ -31,12 +31,20 @@ class FlushError(RuntimeError):
 def restore(
     store: Store,
     *,
-    events: DataFrame | None = None,
+    events: DataFrame | str | None = None,
     counters: DataFrame | None = None,
     boards: DataFrame | None = None,
 ) -> None:
-    """Load an exported event table and listings of counters and leaderboards, all or nothing."""
-    changes = [] if events is None else event_table.restoring(store, events)
+    """Start from an exported event table and listings of counters and boards, all or nothing.
+
+    Events given as rows are copied into the store. Given as the path of a Parquet export, they
+    are used where they lie.
+    """
+    changes = []
+    if isinstance(events, str):
+        changes.append(event_table.attaching(store, events))
+    elif events is not None:
+        changes += event_table.loading(store, events)
     for table, listing in ((COUNTERS, counters), (BOARDS, boards)):
         if listing is not None:
             changes.append(counter_store.restoring(store, table, listing))

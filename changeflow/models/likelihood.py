@@ -1,6 +1,7 @@
 """Logistic models that learn a flag from earlier days and score the events of the clock's day on.
 
-The flag of a scored event is only copied to the result. It is never an input.
+Events that look alike to a model are counted first, so it is fitted on weighted groups rather than
+on every row. The flag of a scored event is only copied to the result. It is never an input.
 """
 
 from datetime import datetime
@@ -10,8 +11,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.clock import day_of, day_start, minute_of
-from changeflow.operators.skew import salt_count, salted_join
+from changeflow.functions.clock import HOUR_SECONDS, day_of, day_start, period_number
+from changeflow.functions.measures import sums
+from changeflow.operators.skew import join_summary
 from changeflow.schemas import MAIN_TYPES, REVISION_TYPES, require_columns
 from changeflow.scratch import Scratch
 
@@ -31,65 +33,79 @@ def _log_size() -> Column:
     return F.log1p(F.abs(F.col("length").cast("double")))
 
 
-def _fit_logistic(examples: DataFrame, label: str, features: list[Column]) -> Column:
-    """Learn the flag `label` and return its probability as an expression over the features.
+def _label_counts(label: Column) -> list[Column]:
+    return [F.count_if(label).alias("positives"), F.count_if(~label).alias("negatives")]
+
+
+def _examples(groups: DataFrame) -> DataFrame:
+    """Give each group one row per `label` that it has, with that label's count as `weight`."""
+    labelled = F.expr("stack(2, 1D, positives, 0D, negatives) AS (label, weight)")
+    return groups.select("*", labelled).where(F.col("weight") > 0)
 
-    With no labelled example at all, the probability is one half.
-    """
-    inputs = [_number(feature) for feature in features]
-    training = examples.where(F.col(label).isNotNull()).select(
-        _number(F.col(label)).alias("label"), array_to_vector(F.array(*inputs)).alias("features")
-    )
-    if training.isEmpty():
-        return F.lit(0.5)
-    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(training)
-    terms = (float(weight) * value for weight, value in zip(model.coefficients.toArray(), inputs))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
+def _fit(examples: DataFrame, features: list[Column]) -> list[float]:
+    """Return an intercept and a coefficient per feature; all zero if there is no example."""
+    if examples.isEmpty():
+        return [0.0] * (1 + len(features))
+    vector = array_to_vector(F.array(*map(_number, features))).alias("features")
+    learner = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4, weightCol="weight")
+    model = learner.fit(examples.select("label", "weight", vector))
+    return [model.intercept, *model.coefficients.toArray().tolist()]
 
-def _with_account(events: DataFrame) -> DataFrame:
-    """Add a join key under which the events without a user are pooled."""
-    return require_columns(events, "user").withColumn("account", F.coalesce("user", F.lit("")))
+
+def _probability(coefficients: list[float], features: list[Column]) -> Column:
+    intercept, *weights = coefficients
+    terms = (weight * _number(feature) for weight, feature in zip(weights, features, strict=True))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
+
+
+def _described(events: DataFrame, flag: str, traits: dict[str, Column]) -> DataFrame:
+    """Reduce events to their traits and an `account`, which pools those without a user."""
+    return require_columns(events, "user").select(
+        "id",
+        "dt",
+        flag,
+        F.coalesce("user", F.lit("")).alias("account"),
+        *(_number(value).alias(name) for name, value in traits.items()),
+    )
 
 
 def bot_likelihood(events: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Score how much each recent event looks like a bot's, to find unflagged automation.
 
-    The model sees the event itself and how its account behaved on that day: volume, pace and
-    habits. It sees neither names nor the account's own earlier flags, which would only vouch for
-    a bot that was never flagged.
+    The model sees how the event's account behaved on that day: volume, working hours and habits.
+    It sees neither names nor the account's own earlier flags, which would only vouch for a bot
+    that was never flagged. An event without a user is judged as an account of its own.
     """
     traits = {
-        "minor": F.col("minor"),
-        "patrolled": F.col("patrolled"),
-        "unpatrolled": ~F.col("patrolled"),
+        "is_minor": F.col("minor"),
+        "is_patrolled": F.col("patrolled"),
+        "is_unpatrolled": ~F.col("patrolled"),
         "size": _log_size(),
         "shrinks": F.col("length") < 0,
-        "no_comment": F.coalesce(F.col("comment") == "", F.lit(True)),
-        **{name: F.col("type") == name for name in MAIN_TYPES},
+        **{f"is_{name}": F.col("type") == name for name in MAIN_TYPES},
     }
     keys = ["account", "day"]
-    described = _with_account(events).select(
-        "id", "dt", "bot", "account", day_of("dt"), *(_number(v).alias(k) for k, v in traits.items())
-    )
+    is_earlier, is_named = F.col("dt") < day_start(as_of), F.col("account") != ""
+    described = _described(events, "bot", traits).withColumn("day", day_of("dt"))
+    hour_bit = F.pow(F.lit(2), F.pmod(period_number("dt", HOUR_SECONDS), F.lit(24))).cast("int")
     habits = described.groupBy(*keys).agg(
         F.count("*").alias("events"),
-        F.count_distinct(minute_of("dt")).alias("minutes"),
-        *(F.avg(name).alias(f"usual_{name}") for name in traits),
+        F.bit_count(F.bit_or(hour_bit)).alias("active_hours"),
+        *(F.avg(name).alias(f"usually_{name}") for name in traits),
+        *_label_counts(F.when(is_earlier, F.col("bot"))),
     )
     habits = Scratch(events.sparkSession, "bot-likelihood").save(habits)
-    rows = salted_join(described, habits, keys, salt_count("events"), "id")
-
-    is_named = F.col("account") != ""
-    conduct = [
-        F.log("events"),
-        F.log(F.col("events") / F.col("minutes")),
-        *(F.col(f"usual_{name}") for name in traits),
-    ]
-    features = [*map(F.col, traits), is_named, *(F.when(is_named, value) for value in conduct)]
-    is_earlier = F.col("dt") < day_start(as_of)
-    probability = _fit_logistic(rows.where(is_earlier), "bot", features)
-    return rows.where(~is_earlier).select("id", "bot", probability.alias("bot_probability"))
+
+    pace = [F.when(is_named, F.log(name)) for name in ("events", "active_hours")]
+    usual = [F.col(f"usually_{name}") for name in traits]
+    coefficients = _fit(_examples(habits.where(is_named)), [*pace, *usual])
+
+    conduct = [F.when(is_named, habit).otherwise(F.col(own)) for habit, own in zip(usual, traits)]
+    probability = _probability(coefficients, [*pace, *conduct]).alias("bot_probability")
+    recent_habits = habits.where(F.col("day") >= day_start(as_of).date())
+    recent = join_summary(described.where(~is_earlier), recent_habits, keys, "events", "id")
+    return recent.select("id", "bot", probability)
 
 
 def patrol_likelihood(events: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -99,32 +115,47 @@ def patrol_likelihood(events: DataFrame, as_of: datetime | None = None) -> DataF
     wiki, so it also scores the wikis that have no patrol flags. A revision that it learns from
     is left out of its own author's record.
     """
+    traits = {
+        "is_bot": F.col("bot"),
+        "is_minor": F.col("minor"),
+        "is_new": F.col("type") == "new",
+        "is_article": F.col("namespace") == 0,
+        "shrinks": F.col("length") < 0,
+        "size_class": F.floor(_log_size() / 3),
+    }
+    scratch = Scratch(events.sparkSession, "patrol-likelihood")
     is_earlier = F.col("dt") < day_start(as_of)
-    revisions = _with_account(events).where(F.col("type").isin(*REVISION_TYPES))
-    known_flag = F.when(is_earlier, F.col("patrolled"))
-    records = revisions.groupBy("account").agg(
-        F.count("*").alias("revisions"),
-        F.count_if(is_earlier).alias("experience"),
-        F.count_if(known_flag).alias("passed"),
-        F.count_if(~known_flag).alias("left"),
+    revisions = _described(events.where(F.col("type").isin(*REVISION_TYPES)), "patrolled", traits)
+    groups = scratch.save(
+        revisions.groupBy("account", *traits).agg(
+            F.count("*").alias("revisions"),
+            F.count_if(is_earlier).alias("experience"),
+            *_label_counts(F.when(is_earlier, F.col("patrolled"))),
+        )
+    )
+    records = scratch.save(
+        groups.groupBy("account").agg(
+            *sums("revisions", "experience"),
+            F.sum("positives").alias("passed"),
+            F.sum("negatives").alias("waiting"),
+        )
     )
-    records = Scratch(events.sparkSession, "patrol-likelihood").save(records)
-    passed, left = (count or 0 for count in records.agg(F.sum("passed"), F.sum("left")).first())
-    overall = (passed + 1) / (passed + left + 2)
-    rows = salted_join(revisions, records, ["account"], salt_count("revisions"), "id")
-
-    others_passed = F.col("passed") - _number(known_flag) + _PRIOR_REVISIONS * overall
-    others_left = F.col("left") - _number(~known_flag) + _PRIOR_REVISIONS * (1 - overall)
-    features = [
-        F.log(others_passed / others_left),
-        F.log1p(F.col("experience") - _number(is_earlier)),
-        F.col("account").rlike(_UNREGISTERED),
-        F.col("bot"),
-        F.col("minor"),
-        F.col("type") == "new",
-        F.col("namespace") == 0,
-        F.col("length") < 0,
-        _log_size(),
-    ]
-    probability = _fit_logistic(rows.where(is_earlier), "patrolled", features)
-    return rows.where(~is_earlier).select("id", "patrolled", probability.alias("patrol_probability"))
+    passed, waiting = (count or 0 for count in records.agg(*sums("passed", "waiting")).first())
+    overall = (passed + 1) / (passed + waiting + 2)
+
+    def features(own_passed: Column | int, own_revisions: int) -> list[Column]:
+        others_passed = F.col("passed") - own_passed
+        others_waiting = F.col("waiting") - (own_revisions - own_passed)
+        return [
+            F.log(others_passed + _PRIOR_REVISIONS * overall)
+            - F.log(others_waiting + _PRIOR_REVISIONS * (1 - overall)),
+            F.log1p(F.col("experience") - own_revisions),
+            F.col("account").rlike(_UNREGISTERED),
+            *map(F.col, traits),
+        ]
+
+    examples = _examples(groups.drop("revisions", "experience")).join(records, "account")
+    coefficients = _fit(examples, features(F.col("label"), 1))
+    probability = _probability(coefficients, features(0, 0)).alias("patrol_probability")
+    recent = join_summary(revisions.where(~is_earlier), records, ["account"], "revisions", "id")
+    return recent.select("id", "patrolled", probability)

@@ -1,6 +1,7 @@
 """Totals, shares and averages of the event table by wiki, user, type and flag."""
 
 from datetime import datetime
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,10 +92,11 @@ def _shares(events: DataFrame, key: str, classes: dict[str, Column]) -> DataFram
 
     The classes are counted side by side in one row, so their total needs no window or join.
     """
-    counts = events.agg(*(F.count_if(test).alias(name) for name, test in classes.items()))
+    counts = [F.count_if(test) for test in classes.values()]
+    by_class = F.map_from_arrays(F.lit(list(classes)), F.array(*counts))
     return (
-        counts.withColumn("total", sum(F.col(name) for name in classes))
-        .unpivot("total", list(classes), key, "event_count")
+        events.agg(by_class.alias("by_class"), sum(counts).alias("total"))
+        .select(F.explode("by_class").alias(key, "event_count"), "total")
         .where(F.col("event_count") > 0)
         .select(key, "event_count", ratio2(F.col("event_count") * 100, F.col("total")).alias("pct"))
     )
@@ -159,29 +161,47 @@ def patrol_status_long(events: DataFrame, as_of: datetime | None = None) -> Data
     )
 
 
+def _cube_keys() -> Column:
+    """Expand a row into its key under each subset of the dimensions."""
+    keys = [
+        F.struct(
+            F.lit(",".join(subset) or "none").alias("grouped_by"),
+            *(F.when(F.lit(name in subset), F.col(name)).alias(name) for name in CUBE_DIMENSIONS),
+        )
+        for size in range(len(CUBE_DIMENSIONS) + 1)
+        for subset in combinations(CUBE_DIMENSIONS, size)
+    ]
+    return F.inline(F.array(*keys))
+
+
 def activity_cube(events: DataFrame) -> DataFrame:
     """Total the events by every subset of wiki, type and bot flag.
 
-    `grouped_by` names the subset, which tells a subtotal from a group of nulls. Events are first
-    reduced to one row per user and cell, so the eightfold expansion never sees raw rows.
+    `grouped_by` names the subset, which tells a subtotal from a group of nulls. Events are reduced
+    to one row per user and cell and then partitioned by user. Unlike with `DataFrame.cube`, the
+    eightfold expansion keeps that partitioning, so users are counted without shuffling it.
     """
-    cells = (
+    measures = {
+        "events": F.count("*"),
+        "minor_count": F.count_if("minor"),
+        "unpatrolled_count": F.count_if(~F.col("patrolled")),
+        "net_length": F.sum("length"),
+        "sized_events": F.count("length"),
+    }
+    keys = ["grouped_by", *CUBE_DIMENSIONS]
+    return (
         require_columns(events, "user")
         .groupBy(*CUBE_DIMENSIONS, "user")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .repartition("user")
+        .select("user", *measures, _cube_keys())
+        .groupBy(*keys, "user")
+        .agg(*sums(*measures))
+        .groupBy(*keys)
         .agg(
-            F.count("*").alias("events"),
-            F.count_if("minor").alias("minor_count"),
-            F.count_if(~F.col("patrolled")).alias("unpatrolled_count"),
-            F.sum("length").alias("net_length"),
-            F.count("length").alias("sized_events"),
+            *sums("events"),
+            F.count("user").alias("users"),
+            *sums("minor_count", "unpatrolled_count"),
+            ratio2(F.sum("net_length"), F.sum("sized_events")).alias("avg_length"),
         )
     )
-    subset = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in CUBE_DIMENSIONS))
-    cube = cells.cube(*CUBE_DIMENSIONS).agg(
-        *sums("events"),
-        F.count_distinct("user").alias("users"),
-        *sums("minor_count", "unpatrolled_count"),
-        ratio2(F.sum("net_length"), F.sum("sized_events")).alias("avg_length"),
-        F.when(subset == "", "none").otherwise(subset).alias("grouped_by"),
-    )
-    return cube.select("grouped_by", *cube.columns[:-1])

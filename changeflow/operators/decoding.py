@@ -9,9 +9,14 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions import json_values
 from changeflow.functions.clock import parse_iso_time
-from changeflow.functions.json_values import has_value, json_boolean, json_integer
+from changeflow.functions.json_values import (
+    has_value,
+    json_boolean,
+    json_integer,
+    parse_object,
+    parse_value,
+)
 from changeflow.schemas import COPIED_FIELDS, WIRE_FIELDS, ddl, require_columns
 from changeflow.session import configure
 
@@ -34,6 +39,9 @@ class Status(StrEnum):
     ACCEPTED = "accepted"
 
 
+# A line with one of these verdicts is no event at all, so it is not even counted.
+_NO_EVENT = (Status.INVALID_JSON, Status.BAD_ENVELOPE)
+
 _FLAGS = ("bot", "minor", "patrolled")
 
 # The wire schema, with the fields whose JSON type decides the verdict left as they were sent.
@@ -47,25 +55,12 @@ def _compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def data_payloads(lines: DataFrame) -> DataFrame:
     """Keep the Server-Sent Events data lines and add their `payload`."""
-    trimmed = F.btrim("line", F.lit(WHITE_SPACE))
-    candidates = lines.where(F.col("line").contains(DATA_PREFIX))
-    return (
-        _compute_once(candidates, "payload", trimmed)
-        .where(F.col("payload").startswith(DATA_PREFIX))
-        .withColumn("payload", F.substr("payload", F.lit(len(DATA_PREFIX) + 1)))
-    )
-
-
-def parse_payloads(payloads: DataFrame, data_type: str) -> DataFrame:
-    """Replace `payload` with `is_json` and `document`, its value if it has that SQL type."""
-    configure(payloads.sparkSession)
-    payload, framed = F.col("payload"), F.col("_framed")
-    is_json = json_values.is_single_value(framed, payload)
-    parsed = _compute_once(payloads, "_framed", json_values.parse_framed(payload))
-    document = F.when(F.col("is_json"), json_values.framed_value(framed, data_type))
-    return _compute_once(parsed.withColumn("is_json", is_json), "document", document).drop(
-        "payload", "_framed"
-    )
+    line = F.col("line")
+    # Trimming by a set of characters walks the whole line, and few lines need it.
+    is_tidy = line.startswith(DATA_PREFIX) & line.endswith("}")
+    trimmed = F.when(is_tidy, line).otherwise(F.btrim(line, F.lit(WHITE_SPACE)))
+    data_lines = lines.where(line.contains(DATA_PREFIX) & trimmed.startswith(DATA_PREFIX))
+    return data_lines.withColumn("payload", F.substr(trimmed, F.lit(len(DATA_PREFIX) + 1)))
 
 
 def parse_events(payloads: DataFrame) -> DataFrame:
@@ -74,22 +69,24 @@ def parse_events(payloads: DataFrame) -> DataFrame:
     `json_fault` names what only the JSON text can show to be wrong. `namespace_text` is the
     namespace as sent, which the counters use even if it is no integer.
     """
-    parsed = parse_payloads(payloads, f"struct<{ddl(_PAYLOAD_FIELDS)}>")
-    sent = {name: F.col("document")[name] for name in WIRE_FIELDS}
+    configure(payloads.sparkSession)
+    payload, document = F.col("payload"), F.col("document")
+    sent = {name: F.col(f"document.{name}") for name in WIRE_FIELDS}
     checked = {"namespace": json_integer(sent["namespace"], "int")}
     checked |= {name: json_boolean(sent[name]) for name in _FLAGS}
     fields = sent | checked
     fields["meta"] = sent["meta"].try_cast(WIRE_FIELDS["meta"])
     fields["length"] = _page_sizes(sent["length"])
 
-    fault = F.when(~F.col("is_json"), Status.INVALID_JSON)
+    fault = F.when(document.isNull() & parse_value(payload).isNull(), Status.INVALID_JSON)
     fault = fault.when(sent["meta"].isNull(), Status.BAD_ENVELOPE)
     for name in checked:
         fault = fault.when(F.col(name).isNull() & has_value(sent[name]), Status.BAD_VALUE)
     return (
-        parsed.withColumns(fields)
+        _compute_once(payloads, "document", parse_object(payload, ddl(_PAYLOAD_FIELDS)))
+        .withColumns(fields)
         .withColumns({"namespace_text": sent["namespace"].try_cast("string"), "json_fault": fault})
-        .drop("is_json", "document")
+        .drop("payload", "document")
     )
 
 
@@ -102,13 +99,6 @@ def _page_sizes(length: Column) -> Column:
     return F.when(length.isNotNull(), F.struct(old.alias("old"), usable_new.alias("new")))
 
 
-def _envelope_fault(deliveries: DataFrame) -> Column:
-    fault = _json_fault(deliveries)
-    return F.when(fault.isin(Status.INVALID_JSON, Status.BAD_ENVELOPE), fault).when(
-        F.col("type").isNull(), Status.BAD_ENVELOPE
-    )
-
-
 def _json_fault(deliveries: DataFrame) -> Column:
     """Deliveries that arrive already decoded have no JSON to be at fault."""
     return F.col("json_fault") if "json_fault" in deliveries.columns else F.lit(None).cast("string")
@@ -131,19 +121,20 @@ def check_constraints(deliveries: DataFrame) -> DataFrame:
     A delivery that the table could hold is `accepted`, whether or not its id came before.
     """
     require_columns(deliveries, *WIRE_FIELDS)
-    meta, delta = F.col("meta"), length_delta(F.col("length"))
+    fault, delta = _json_fault(deliveries), length_delta(F.col("length"))
     status = (
-        _envelope_fault(deliveries)
-        .when(meta["id"].isNull(), Status.MISSING_ID)
+        F.when(fault.isin(*_NO_EVENT), fault)
+        .when(F.col("type").isNull(), Status.BAD_ENVELOPE)
+        .when(F.col("meta.id").isNull(), Status.MISSING_ID)
         .when(F.col("dt").isNull(), Status.BAD_TIMESTAMP)
         .when(F.col("length").isNotNull() & delta.isNull(), Status.BAD_LENGTH)
-        .otherwise(F.coalesce(_json_fault(deliveries), F.lit(Status.ACCEPTED)))
+        .otherwise(F.coalesce(fault, F.lit(Status.ACCEPTED)))
     )
     carried = [name for name in deliveries.columns if name not in {*WIRE_FIELDS, "json_fault"}]
-    return _compute_once(deliveries, "dt", parse_iso_time(meta["dt"])).select(
+    return _compute_once(deliveries, "dt", parse_iso_time(F.col("meta.dt"))).select(
         *carried,
-        meta["id"].alias("id"),
-        meta["domain"].alias("domain"),
+        "meta.id",
+        "meta.domain",
         "dt",
         *COPIED_FIELDS,
         delta.alias("length"),
@@ -151,17 +142,23 @@ def check_constraints(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def is_accepted() -> Column:
+    return F.col("status") == Status.ACCEPTED
+
+
 def accepted(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("status") == Status.ACCEPTED).drop("status")
+    """Keep the checked deliveries that are to be stored."""
+    return checked.where(is_accepted()).drop("status")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("status") != Status.ACCEPTED)
+    """Keep the checked deliveries that are not to be stored, with the reason."""
+    return checked.where(~is_accepted())
 
 
 def countable(checked: DataFrame) -> DataFrame:
     """Keep the checked deliveries that `validate_envelope` would keep."""
-    return checked.where(~F.col("status").isin(Status.INVALID_JSON, Status.BAD_ENVELOPE))
+    return checked.where(~F.col("status").isin(*_NO_EVENT))
 
 
 def flatten_events(deliveries: DataFrame) -> DataFrame:

@@ -1,45 +1,53 @@
 """Store each event id once: the first storable arrival wins.
 
-Copies of one id may make up much of a batch. They are reduced by a partial aggregate before any
-shuffle, and results are joined back on the arrival order, which is unique.
+Only ids and arrival orders are shuffled to settle that, and copies of one id are combined before
+the shuffle. The outcome concerns just the contested ids, which are normally few enough to be
+broadcast, so that whole events stay where they are.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.measures import sum_or_zero
-from changeflow.operators.decoding import Status, accepted, check_constraints, validate_envelope
+from changeflow.operators.decoding import Status, check_constraints, is_accepted, validate_envelope
+from changeflow.operators.skew import join_summary
 
 
-def first_arrivals(events: DataFrame, order: str, existing: DataFrame | None = None) -> DataFrame:
-    """Return the `order` value of the first row of every id that `existing` lacks."""
+def dedup_events(events: DataFrame, order: str, existing: DataFrame | None = None) -> DataFrame:
+    """Keep the first row, by the unique column `order`, of every id that `existing` lacks."""
     firsts = events.groupBy("id").agg(F.min(order).alias(order))
     if existing is not None:
         firsts = firsts.join(existing.select("id"), "id", "left_anti")
-    return firsts.select(order)
-
+    return events.join(firsts.select(order), order, "left_semi").select(events.columns)
 
-def dedup_events(events: DataFrame, order: str, existing: DataFrame | None = None) -> DataFrame:
-    """Keep the first row, by the unique column `order`, of every id that `existing` lacks."""
-    return events.join(first_arrivals(events, order, existing), order, "left_semi")
 
+def contested_ids(events: DataFrame, order: str, existing: DataFrame | None = None) -> DataFrame:
+    """List the ids that occur more than once in `events`, or also in `existing`.
 
-def duplicate_arrivals(
-    checked: DataFrame, order: str, existing: DataFrame | None = None
-) -> DataFrame:
-    """Return the `order` value of every accepted row whose id came before or is in `existing`."""
-    storable = accepted(checked)
-    firsts = first_arrivals(storable, order, existing)
-    return storable.select(order).join(firsts, order, "left_anti")
+    `copies` counts an id's events, and `winner` is the `order` value of the one to store. It is
+    null if the id is stored already.
+    """
+    claims = events.select("id", order)
+    if existing is not None:
+        claims = claims.unionByName(existing.select("id"), allowMissingColumns=True)
+    winner = F.when(F.count(order) == F.count("*"), F.min(order))
+    return (
+        claims.groupBy("id")
+        .agg(F.count("*").alias("claims"), F.count(order).alias("copies"), winner.alias("winner"))
+        .where((F.col("claims") > 1) & (F.col("copies") > 0))
+        .drop("claims")
+    )
 
 
-def mark_duplicates(checked: DataFrame, duplicates: DataFrame) -> DataFrame:
-    """Give the rows that `duplicate_arrivals` found the status `duplicate`."""
-    marks = duplicates.withColumn("_verdict", F.lit(Status.DUPLICATE))
+def mark_duplicates(checked: DataFrame, order: str, contested: DataFrame) -> DataFrame:
+    """Give the status `duplicate` to every accepted row that lost one of the `contested_ids`."""
+    claims = checked.withColumn("claim", F.when(is_accepted(), F.col("id")))
+    outcomes = contested.withColumnRenamed("id", "claim")
+    has_lost = F.col("copies").isNotNull() & ~F.col("winner").eqNullSafe(F.col(order))
     return (
-        checked.join(marks, duplicates.columns, "left")
-        .withColumn("status", F.coalesce("_verdict", "status"))
-        .drop("_verdict")
+        join_summary(claims, outcomes, ["claim"], "copies", order)
+        .withColumn("status", F.when(has_lost, Status.DUPLICATE).otherwise(F.col("status")))
+        .select(checked.columns)
     )
 
 
@@ -52,12 +60,11 @@ def counted_versus_stored(deliveries: DataFrame, existing: DataFrame) -> DataFra
     """Explain, per wiki and type, why the counters run ahead of the event table.
 
     Each counted delivery is `rejected` as unstorable, `replayed` from the table, `repeated`
-    within the deliveries, or `stored`.
+    within the deliveries, or `stored`. The join and the window see one row per id, wiki and type.
     """
-    storable_id = F.when(F.col("status") == Status.ACCEPTED, F.col("id")).alias("id")
     copies = (
         check_constraints(validate_envelope(deliveries))
-        .groupBy(storable_id, "wiki", "type")
+        .groupBy(F.when(is_accepted(), F.col("id")).alias("id"), "wiki", "type")
         .agg(F.count("*").alias("copies"), F.min("arrival_no").alias("first_here"))
         .join(existing.select("id", F.lit(True).alias("in_table")), "id", "left")
         .withColumn("first_anywhere", F.min("first_here").over(Window.partitionBy("id")))

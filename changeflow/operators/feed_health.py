@@ -3,16 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.clock import (
-    DAY_SECONDS,
-    minute_of,
-    parse_iso_time,
-    period_number,
-    seconds_between,
-)
-from changeflow.functions.json_values import json_kind
-from changeflow.operators.decoding import data_payloads, parse_payloads
-from changeflow.operators.ordering import exact_percentiles, with_previous
+from changeflow.functions.clock import minute_of, parse_iso_time, period_number, seconds_between
+from changeflow.functions.json_values import json_kind, parse_value
+from changeflow.operators.decoding import data_payloads
+from changeflow.operators.ordering import exact_percentiles, with_previous_in_slices
+from changeflow.session import configure
 
 # The longest ordinary wait before the capture reconnects.
 RECONNECT_SECONDS = 10
@@ -55,7 +50,7 @@ def feed_silences(lines: DataFrame, longer_than: int = RECONNECT_SECONDS) -> Dat
         F.min("received_at").alias("first_line"), F.max("received_at").alias("last_line")
     )
     return (
-        with_previous(slots, [], ["first_line"], ["last_line"], DAY_SECONDS)
+        with_previous_in_slices(slots, [], ["first_line"], ["last_line"])
         .select(
             F.col("previous.last_line").alias("silent_from"),
             F.col("first_line").alias("silent_until"),
@@ -67,9 +62,11 @@ def feed_silences(lines: DataFrame, longer_than: int = RECONNECT_SECONDS) -> Dat
 
 def feed_field_census(lines: DataFrame) -> DataFrame:
     """List every top-level payload field by JSON kind, with how often and when it was seen."""
+    configure(lines.sparkSession)
+    fields = parse_value(F.col("payload"), "map<string, variant>")
     return (
-        parse_payloads(data_payloads(lines), "map<string, variant>")
-        .select("received_at", F.explode("document").alias("field_name", "value"))
+        data_payloads(lines)
+        .select("received_at", F.explode(fields).alias("field_name", "value"))
         .groupBy("field_name", json_kind(F.col("value")).alias("json_kind"))
         .agg(
             F.count("*").alias("lines"),

@@ -21,9 +21,9 @@ from changeflow.functions.clock import (
     minute_of,
     period_number,
     resolve_clock,
+    trailing_span,
 )
 from changeflow.operators.counters import METRIC_KEY, metric_activity, ranked_events
-from changeflow.operators.ordering import top_per_group
 
 # How long a minute's counters and board live after their last write.
 MINUTE_TTL_SECONDS = 7200
@@ -163,53 +163,25 @@ def counters_by_grain(listing: DataFrame) -> DataFrame:
     return minutes.union(days).union(all_time)
 
 
-def _boards(listing: DataFrame, prefix: str, period_pattern: str, suffix: str) -> DataFrame:
-    key, pattern = F.col("board_key"), rf"\A{prefix}({period_pattern}){suffix}\z"
-    return listing.where(key.startswith(prefix) & key.endswith(suffix) & key.rlike(pattern)).select(
-        F.regexp_extract(key, pattern, 1).alias("period"), "user", F.col("score").alias("events")
-    )
+def _entries(listing: DataFrame, *period: Column) -> DataFrame:
+    return listing.select(*period, "user", F.col("score").alias("events"))
 
 
-def minute_boards(listing: DataFrame) -> DataFrame:
-    """Read the minute leaderboards as `minute_ts`, `user` and `events`."""
-    boards = _boards(listing, MINUTE_BOARD_PREFIX, _MINUTE, "")
-    return boards.select(_parse_minute(F.col("period")), "user", "events")
+def minute_boards(listing: DataFrame, as_of: datetime | None, minutes: int) -> DataFrame:
+    """Read the leaderboards of the last minutes, by key, as `minute_ts`, `user` and `events`."""
+    first, end = (int(time.timestamp()) // MINUTE_SECONDS for time in trailing_span(as_of, minutes))
+    keys = [f"{MINUTE_BOARD_PREFIX}{minute}" for minute in range(first, end)]
+    minute = _parse_minute(F.substring_index("board_key", ":", -1))
+    return _entries(listing.where(F.col("board_key").isin(keys)), minute)
 
 
 def day_boards(listing: DataFrame) -> DataFrame:
     """Read the daily leaderboards as `day`, `user` and `events`."""
-    return (
-        _boards(listing, "", _DAY, f":{BOARD_NAME}")
-        .select(_parse_day(F.col("period")), "user", "events")
-        .where(F.col("day").isNotNull())
-    )
+    key = F.col("board_key")
+    boards = listing.where(key.endswith(BOARD_NAME) & key.rlike(rf"\A{_DAY}:{BOARD_NAME}\z"))
+    return _entries(boards, _parse_day(key)).where(F.col("day").isNotNull())
 
 
 def all_time_board(listing: DataFrame) -> DataFrame:
     """Read the all-time leaderboard as `user` and `events`."""
-    board = listing.where(F.col("board_key") == f"{ALL_TIME}:{BOARD_NAME}")
-    return board.select("user", F.col("score").alias("events"))
-
-
-def daily_leaderboard_history(boards: DataFrame, limit: int = 10) -> DataFrame:
-    """List each day's leaders from `day_boards`, and where each stood on the day before.
-
-    Ties go to the larger name. No whole board is ever sorted: a leader's earlier position is
-    found by counting the entries that were at least as good as the leader's own.
-    """
-    leaders = top_per_group(boards, ["day"], [F.desc("events"), F.desc("user")], limit)
-    day_before = boards.select(
-        F.date_add("day", 1).alias("day"), "user", F.struct("events", "user").alias("entry")
-    )
-    own_entries = day_before.join(leaders, ["day", "user"], "left_semi")
-    marks = own_entries.groupBy("day").agg(F.collect_list("entry").alias("marks"))
-    previous = (
-        day_before.join(marks, "day")
-        .select("day", "entry", F.explode("marks").alias("mark"))
-        .where(F.col("entry") >= F.col("mark"))
-        .groupBy("day", F.col("mark.user").alias("user"))
-        .agg(F.count("*").alias("previous_position"))
-    )
-    return leaders.join(previous, ["day", "user"], "left").select(
-        "day", "position", "user", F.col("events").alias("score"), "previous_position"
-    )
+    return _entries(listing.where(F.col("board_key") == f"{ALL_TIME}:{BOARD_NAME}"))

@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import DAY_SECONDS, MINUTE_SECONDS, period_number
 from changeflow.functions.measures import sums
+from changeflow.operators.skew import hot_key_test
 
 
 def top_per_group(
@@ -44,30 +45,48 @@ def with_count_rank(rows: DataFrame, keys: Sequence[str], count: str) -> DataFra
     return rows.join(ranks, [*keys, count])
 
 
+def _row_before(window: WindowSpec, order: Sequence[str], carry: Sequence[str]) -> Column:
+    carried = F.struct(*(F.lag(name).over(window).alias(name) for name in carry))
+    return F.when(F.lag(order[0]).over(window).isNotNull(), carried)
+
+
 def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    carry: Sequence[str],
-    slice_seconds: int = MINUTE_SECONDS,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]
 ) -> DataFrame:
     """Add `previous`, a struct of the `carry` columns of the row before; null for a key's first.
 
-    `order` starts with a time column and must be unique within a key. Each key is cut into time
-    slices that are sorted apart. Only the first and last row of every slice then meet in one
-    task, to link the slices.
+    `order` is never null and unique within a key. A probe first looks for hot keys. Only their
+    rows pay for `with_previous_in_slices`; all others are shuffled once.
+    """
+    previous = _row_before(Window.partitionBy(*keys).orderBy(*order), order, carry)
+    is_hot = hot_key_test(rows, keys)
+    if is_hot is None:
+        return rows.withColumn("previous", previous)
+    ordinary = rows.where(~is_hot).withColumn("previous", previous)
+    return ordinary.unionByName(with_previous_in_slices(rows.where(is_hot), keys, order, carry))
+
+
+def with_previous_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]
+) -> DataFrame:
+    """Give `with_previous` for keys of any size, or for no key at all.
+
+    The rows are cut into ranges of equal size, which are sorted apart. Only a key's first and
+    last row of every range then meet in one task, to link the ranges.
     """
-    carried = F.struct(*carry)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     across_slices = Window.partitionBy(*keys, "_inner_slice").orderBy(*order)
+    neighbours = {
+        "previous": _row_before(in_slice, order, carry),
+        "_next": F.lead(order[0]).over(in_slice),
+    }
     is_inner = F.col("previous").isNotNull() & F.col("_next").isNotNull()
     return (
-        rows.withColumn("_slice", period_number(order[0], slice_seconds))
-        .withColumns(
-            {"previous": F.lag(carried).over(in_slice), "_next": F.lead(order[0]).over(in_slice)}
-        )
+        rows.repartitionByRange(*keys, *order)
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumns(neighbours)
         .withColumn("_inner_slice", F.when(is_inner, F.col("_slice")))
-        .withColumn("previous", F.coalesce("previous", F.lag(carried).over(across_slices)))
+        .withColumn("previous", F.coalesce("previous", _row_before(across_slices, order, carry)))
         .drop("_slice", "_next", "_inner_slice")
     )
 

@@ -18,6 +18,7 @@ from changeflow.operators.filters import (
 )
 from changeflow.operators.ordering import top_per_group, with_count_rank
 from changeflow.schemas import PAGE_KEY, require_columns
+from changeflow.scratch import Scratch
 
 
 def _busiest(events: DataFrame, key: str, limit: int) -> DataFrame:
@@ -111,3 +112,31 @@ def wiki_day_over_day(events: DataFrame, as_of: datetime | None = None) -> DataF
     today, yesterday = F.col("events_today"), F.col("events_yesterday")
     change = ratio2((today - yesterday) * 100, yesterday).alias("change_pct")
     return side_by_side.select("wiki", today, yesterday, change, "rank_today", "rank_yesterday")
+
+
+def daily_leaderboard_history(boards: DataFrame, limit: int = 10) -> DataFrame:
+    """List each day's leaders, and where each stood on the day before.
+
+    `boards` has `day`, `user` and `events`, and may repeat rows. Ties go to the larger name. No
+    whole board is ever sorted: a leader's earlier position is found by counting the entries that
+    were at least as good as the leader's own. The two small steps are saved, so that Spark sees
+    their size and need not shuffle the boards to join them.
+    """
+    scratch = Scratch(boards.sparkSession, "leaderboard-history")
+    best_first = [F.desc("events"), F.desc("user")]
+    leaders = scratch.save(top_per_group(boards.distinct(), ["day"], best_first, limit))
+    day_before = boards.select(F.date_add("day", 1).alias("day"), "user", "events")
+    entry = F.struct("events", "user")
+    own_entries = day_before.join(leaders, ["day", "user"], "left_semi")
+    marks = scratch.save(own_entries.groupBy("day").agg(F.collect_set(entry).alias("marks")))
+    previous = (
+        day_before.join(marks, "day")
+        .select("day", "events", "user", F.explode("marks").alias("mark"))
+        .where((F.col("events") >= F.col("mark.events")) & (entry >= F.col("mark")))
+        .groupBy("day", "mark")
+        .agg(F.count_distinct("user").alias("previous_position"))
+        .select("day", "mark.user", "previous_position")
+    )
+    return leaders.join(previous, ["day", "user"], "left").select(
+        "day", "position", "user", F.col("events").alias("score"), "previous_position"
+    )

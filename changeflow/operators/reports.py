@@ -113,6 +113,11 @@ def _window_scope() -> Column:
     return F.coalesce(*(F.when(size == minutes, name) for name, minutes in WINDOW_SCOPES.items()))
 
 
+def _recent_leaders(boards: DataFrame, as_of: datetime, windows: list[int], limit: int) -> DataFrame:
+    recent = listings.minute_boards(boards, as_of, max(windows))
+    return rolling.rolling_top_users(recent, as_of, windows, limit)
+
+
 def realtime_dashboard(
     counters: DataFrame, boards: DataFrame, as_of: datetime | None = None, limit: int = 10
 ) -> DataFrame:
@@ -124,9 +129,7 @@ def realtime_dashboard(
     as_of = resolve_clock(as_of)
     buckets = listings.minute_counters(counters)
     totals = rolling.rolling_counters(buckets, as_of, open_ended=True)
-    users = rolling.rolling_top_users(
-        listings.minute_boards(boards), as_of, [SHORT_WINDOW_MINUTES], limit
-    )
+    users = _recent_leaders(boards, as_of, [SHORT_WINDOW_MINUTES], limit)
     score = rolling.spike_score(buckets, as_of, open_ended=True)
     return _stack(
         [
@@ -160,7 +163,7 @@ def realtime_console(
         parts.append(_metric_items(totals, scope="today", section="counter"))
     if windows := [minutes for name, minutes in WINDOW_SCOPES.items() if name in scopes]:
         totals = rolling.rolling_counters(buckets, as_of, windows)
-        users = rolling.rolling_top_users(listings.minute_boards(boards), as_of, windows, limit)
+        users = _recent_leaders(boards, as_of, windows, limit)
         parts.append(_metric_items(totals, scope=_window_scope(), section="counter"))
         parts.append(_user_items(users, scope=_window_scope(), section="top_user"))
     if "5m" in scopes:

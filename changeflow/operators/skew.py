@@ -1,4 +1,8 @@
-"""Joins that stay balanced when one key holds a large part of the rows."""
+"""Joins that stay balanced when one key holds a large part of the rows.
+
+These helpers measure one side before they choose a plan, so calling one runs a small job. The
+choice changes only how the rows move, never the result.
+"""
 
 from collections.abc import Sequence
 
@@ -12,55 +16,93 @@ MAX_SALTS = 4096
 # Only this many of the heaviest keys are split. Any other key has less than 1/4096 of the rows.
 MAX_HOT_KEYS = 4096
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+# The most that is ever broadcast: rows of this total size, or this many 8-byte hashes.
+BROADCAST_BYTES = 32 * 1024**2
+BROADCAST_HASHES = 2_000_000
+
 _BYTES_PER_FIELD = 16
 
+# A key with `ROWS_PER_SALT` rows shows up about this often in the probe for hot keys.
+_PROBE_HITS = 100
 
-def salt_count(rows: Column | str, rows_per_salt: int = ROWS_PER_SALT) -> Column:
-    """Choose into how many parts a key with that many rows is split."""
-    wanted = F.ceil(F.greatest(rows, F.lit(1)) / rows_per_salt)
-    return F.least(wanted, F.lit(MAX_SALTS)).cast("int")
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether every executor can be sent a copy of `rows`."""
+    texts = (name for name, data_type in rows.dtypes if "string" in data_type)
+    text_bytes = [F.sum(F.octet_length(F.col(name).cast("string"))) for name in texts]
+    fixed_bytes = F.count("*") * (_BYTES_PER_FIELD * len(rows.columns))
+    return sum(size or 0 for size in rows.agg(fixed_bytes, *text_bytes).first()) <= BROADCAST_BYTES
 
-def each_salt(salts: Column) -> Column:
-    """Expand a key's one row into a copy for each of its parts."""
-    return F.explode(F.sequence(F.lit(0), salts - 1))
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Skip, without a shuffle, rows that a later join with `wanted` would not match anyway.
 
-def with_salt(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], salts: Column, spread_by: str
-) -> DataFrame:
-    """Add `salt`, which deals the rows of hot keys into parts by the hash of `spread_by`.
-
-    `summary` has one row per key, from which `salts` gives the key's number of parts.
+    Every row whose keys occur in `wanted` stays. If `wanted` is too large to broadcast the hashes
+    of its keys, all other rows stay too.
     """
-    hot_keys = (
-        summary.select(*keys, salts.alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), *keys)
-        .limit(MAX_HOT_KEYS)
+    if wanted.count() > BROADCAST_HASHES:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Return a test for the keys that are too heavy for one task, or None if a probe finds none."""
+    key = F.xxhash64(*keys)
+    fraction = min(_PROBE_HITS / ROWS_PER_SALT, 1.0)
+    heaviest = (
+        rows.select(key.alias("key"))
+        .sample(fraction, seed=0)
+        .groupBy("key")
+        .count()
+        .where(F.col("count") > ROWS_PER_SALT * fraction)
+        .orderBy(F.desc("count"))
+        .head(MAX_HOT_KEYS)
     )
-    salt = F.pmod(F.xxhash64(spread_by), F.coalesce("_salts", F.lit(1))).cast("int")
-    marked = rows.join(F.broadcast(hot_keys), list(keys), "left")
+    return key.isin([row.key for row in heaviest]) if heaviest else None
+
+
+def hot_keys(summary: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """List the heaviest keys with the number of parts, `_salts`, that each is split into.
+
+    `summary` has one row per key, with the key's number of rows in the column `size`.
+    """
+    salts = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
+    heavy = summary.where(F.col(size) > ROWS_PER_SALT)
+    return heavy.orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS).select(*keys, salts.alias("_salts"))
+
+
+def _with_salt(rows: DataFrame, hot: DataFrame, salt: Column) -> DataFrame:
+    marked = rows.join(F.broadcast(hot), hot.columns[:-1], "left")
     return marked.withColumn("salt", salt).drop("_salts")
 
 
-def salted_join(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], salts: Column, spread_by: str
-) -> DataFrame:
-    """Attach to each row its key's one row of `summary`, splitting hot keys across tasks.
+def deal_into_salts(rows: DataFrame, hot: DataFrame, spread_by: str) -> DataFrame:
+    """Add `salt`, which deals the rows of `hot_keys` into parts by the hash of `spread_by`.
 
-    `summary` is read twice, so it should be saved or cheap. Keys must not be null.
+    Rows with a null key match nothing, so they are dealt out as widely as possible.
     """
-    copies = summary.withColumn("salt", each_salt(salts))
-    return with_salt(rows, summary, keys, salts, spread_by).join(copies, [*keys, "salt"]).drop("salt")
+    unmatched = (F.when(F.col(key).isNull(), MAX_SALTS) for key in hot.columns[:-1])
+    salts = F.coalesce("_salts", *unmatched, F.lit(1))
+    return _with_salt(rows, hot, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure `rows` now, and mark them for broadcast only if they fit the limit."""
-    row_bytes = sum(
-        F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) + _BYTES_PER_FIELD
-        for name in rows.columns
-    )
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= limit_bytes else rows
+def copy_for_salts(summary: DataFrame, hot: DataFrame) -> DataFrame:
+    """Repeat the one row of each of the `hot_keys` for every `salt` that its rows were dealt."""
+    salts = F.coalesce("_salts", F.lit(1))
+    return _with_salt(summary, hot, F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str, spread_by: str
+) -> DataFrame:
+    """Left-join each row to its key's one row of `summary`, whose `size` counts the key's rows.
+
+    A small summary is broadcast. Otherwise both sides are shuffled and the hot keys salted.
+    `summary` is read more than once, so it should be saved or cached.
+    """
+    if fits_broadcast(summary):
+        return rows.join(F.broadcast(summary), list(keys), "left")
+    hot = hot_keys(summary, keys, size)
+    salted = deal_into_salts(rows, hot, spread_by)
+    return salted.join(copy_for_salts(summary, hot), [*keys, "salt"], "left").drop("salt")

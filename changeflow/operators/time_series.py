@@ -36,8 +36,9 @@ def minute_spine(
 
 
 def _fill_gaps(counts: DataFrame, as_of: datetime, window_hours: float) -> DataFrame:
+    """Add the empty minutes. `counts` has at most one row per minute of the chart."""
     spine = minute_spine(counts.sparkSession, as_of, window_hours)
-    return spine.join(counts, "minute_ts", "left").fillna(0).orderBy("minute_ts")
+    return spine.join(F.broadcast(counts), "minute_ts", "left").fillna(0).orderBy("minute_ts")
 
 
 def events_per_minute_filled(

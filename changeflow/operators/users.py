@@ -15,32 +15,31 @@ _PROFILE_TOTALS = ("events", "bot_events", "unpatrolled_events", "net_length")
 def user_profiles(events: DataFrame) -> DataFrame:
     """Profile each named user: volume, bot share, size, pace, reach and main wiki.
 
-    One pass totals every user by minute and by wiki. A second picks the busiest of each, so no
+    Users are totalled by wiki and by minute first, and then the busiest of each is picked, so no
     join or window ever meets a prolific user's rows.
     """
-    slices = (
-        filter_named_users(events)
-        .withColumn("minute_ts", minute_of("dt"))
-        .groupingSets([("user", "minute_ts"), ("user", "wiki")], "user", "minute_ts", "wiki")
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if("bot").alias("bot_events"),
-            F.count_if(~F.col("patrolled")).alias("unpatrolled_events"),
-            sum_or_zero("length").alias("net_length"),
-            F.min("dt").alias("first_dt"),
-            F.max("dt").alias("last_dt"),
-        )
+    named = filter_named_users(events)
+    by_wiki = named.groupBy("user", "wiki").agg(
+        F.count("*").alias("events"),
+        F.count_if("bot").alias("bot_events"),
+        F.count_if(~F.col("patrolled")).alias("unpatrolled_events"),
+        sum_or_zero("length").alias("net_length"),
+        F.min("dt").alias("first_dt"),
+        F.max("dt").alias("last_dt"),
     )
-    is_minute = F.col("minute_ts").isNotNull()
     wiki_order = F.when(F.col("wiki").isNotNull(), F.struct(-F.col("events"), "wiki"))
-    return slices.groupBy("user").agg(
-        *(F.sum(F.when(is_minute, F.col(name))).alias(name) for name in _PROFILE_TOTALS),
+    totals = by_wiki.groupBy("user").agg(
+        *sums(*_PROFILE_TOTALS),
         F.min("first_dt").alias("first_dt"),
         F.max("last_dt").alias("last_dt"),
-        F.max(F.when(is_minute, F.col("events"))).alias("peak_per_minute"),
         F.count("wiki").alias("wikis"),
         F.min(wiki_order)["wiki"].alias("main_wiki"),
     )
+    by_minute = named.groupBy("user", minute_of("dt")).count()
+    peaks = by_minute.groupBy("user").agg(F.max("count").alias("peak_per_minute"))
+    return totals.join(peaks, "user").select(
+        "user", *_PROFILE_TOTALS, "first_dt", "last_dt", "peak_per_minute", "wikis", "main_wiki"
+    )
 
 
 def merge_sessions(sessions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

@@ -1,6 +1,7 @@
 """Decoding the feed, running the ingest and maintaining its stores."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,14 @@ from changeflow.jobs import loading, maintenance
 from changeflow.operators import decoding, dedup, feed_health
 from changeflow.plans import CAPTURED_UNTIL, EXPORTED_AT, new_store
 from changeflow.schemas import COPIED_FIELDS, EVENT_FIELDS
+from changeflow.sources.lines import spread_over_cores
 from changeflow.sources.tables import (
     read_deliveries,
     read_events,
     read_feed,
     read_table,
     stream_table,
+    table_path,
 )
 from changeflow.stores import counter_store, event_table
 from changeflow.stores.event_table import RETENTION_HOURS
@@ -23,12 +26,18 @@ from changeflow.stores.store import Store
 from changeflow.streaming.ingest import IngestOptions, ingest_feed, monitor_feed, run_ingest
 from changeflow.streaming.runner import UNTIL_DRAINED, RunLimits
 
-_EXPORTS = {"events": "raw_events", "counters": "counter_keys", "boards": "board_scores"}
+_ALL_PARTS = ("events", "counters", "boards")
 
 
 def _restored_store(spark: SparkSession, data_dir: str, *parts: str) -> Store:
+    """Open a new store that starts with these parts of the export."""
+    exports = {
+        "events": partial(table_path, data_dir, "raw_events"),
+        "counters": partial(read_table, spark, data_dir, "counter_keys"),
+        "boards": partial(read_table, spark, data_dir, "board_scores"),
+    }
     store = new_store(spark)
-    maintenance.restore(store, **{p: read_table(spark, data_dir, _EXPORTS[p]) for p in parts})
+    maintenance.restore(store, **{part: exports[part]() for part in parts})
     return store
 
 
@@ -48,7 +57,7 @@ def ingest_run(
 ) -> DataFrame:
     """The closing report of a whole ingest run over the feed, on top of the exported stores."""
     return run_ingest(
-        _restored_store(spark, data_dir, *_EXPORTS),
+        _restored_store(spark, data_dir, *_ALL_PARTS),
         _feed_stream(spark, data_dir),
         IngestOptions(retention_hours=retention_hours),
         RunLimits(seconds=run_seconds),
@@ -108,7 +117,8 @@ def sse_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed fields of every payload that is an event, storable or not."""
-    events = decoding.validate_envelope(decoding.parse_events(sse_scan(spark, data_dir)))
+    payloads = spread_over_cores(sse_scan(spark, data_dir), "line_no")
+    events = decoding.validate_envelope(decoding.parse_events(payloads))
     return events.select("line_no", "meta.*", *COPIED_FIELDS)
 
 
@@ -181,7 +191,7 @@ def expire_buckets(
 
 def store_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the three stores before and after a flush."""
-    flushed = maintenance.flush_stores(_restored_store(spark, data_dir, *_EXPORTS))
+    flushed = maintenance.flush_stores(_restored_store(spark, data_dir, *_ALL_PARTS))
     return spark.createDataFrame(pa.Table.from_pylist([row._asdict() for row in flushed]))
 
 
@@ -203,4 +213,4 @@ def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every top-level payload field with its JSON kinds, to detect schema drift."""
-    return feed_health.feed_field_census(read_feed(spark, data_dir))
+    return feed_health.feed_field_census(spread_over_cores(read_feed(spark, data_dir), "line_no"))

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.functions.measures import DEFAULT_WINDOWS, LONG_WINDOW_MINUTES
-from changeflow.operators import counters, listings, rolling
+from changeflow.operators import counters, listings, rankings, rolling
 from changeflow.operators.filters import filter_recent
 from changeflow.plans import CAPTURED_UNTIL, REPLAY_BATCH_BYTES, new_store
 from changeflow.sources.tables import read_deliveries, read_events, read_table, stream_table
@@ -124,5 +124,5 @@ def counter_rebuild_from_events(spark: SparkSession, data_dir: str) -> DataFrame
 
 def daily_leaderboard_history(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
     """Each stored day's top ten, and where those users stood on the day before."""
-    listing = read_table(spark, data_dir, "board_scores").drop("expires_at").distinct()
-    return listings.daily_leaderboard_history(listings.day_boards(listing), limit)
+    boards = listings.day_boards(read_table(spark, data_dir, "board_scores"))
+    return rankings.daily_leaderboard_history(boards, limit)

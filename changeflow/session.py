@@ -9,6 +9,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the call site of every expression makes planning a stream's batch much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session that someone else built."""
@@ -21,8 +28,7 @@ def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session that shows times in UTC. `spark-submit` can choose the master."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName("changeflow").config(map=defaults | (settings or {}))
+    builder = SparkSession.builder.appName("changeflow").config(map=_DEFAULTS | (settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

@@ -27,17 +27,3 @@ def stream_capture(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _with_origin(reader.text(str(folder), lineSep="\n"))
-
-
-def with_arrival_order(lines: DataFrame) -> DataFrame:
-    """Give a batch of lines from either source `arrival`, unique and sorting as they came.
-
-    Lines of a feed table have their `line_no`. Captured lines must come straight from the scan,
-    which reads each block of a file from front to back.
-    """
-    if "line_no" in lines.columns:
-        return lines.withColumns({"arrival": F.col("line_no"), "file": F.lit(None).cast("string")})
-    place = F.struct("file", "block_start", F.monotonically_increasing_id().alias("place"))
-    return lines.withColumns({"arrival": place, "line_no": F.lit(None).cast("bigint")}).drop(
-        "block_start"
-    )

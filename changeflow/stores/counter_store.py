@@ -15,7 +15,8 @@ from changeflow.functions.clock import resolve_clock
 from changeflow.operators import listings
 from changeflow.operators.listings import MINUTE_TTL_SECONDS
 from changeflow.schemas import BOARD_LISTING_SCHEMA, COUNTER_LISTING_SCHEMA
-from changeflow.stores.store import Change, Store, Table
+from changeflow.stores.layouts import Table
+from changeflow.stores.store import Change, Store
 
 _LASTING_KEYS, _MINUTE_KEYS = 0, 1
 
@@ -40,6 +41,7 @@ COUNTERS = Table(
     partition=partial(_key_partition, "counter_key", listings.MINUTE_COUNTER_PREFIX),
     sort_by=("counter_key",),
     fold=partial(_merge_entries, ["counter_key"], "counter_value"),
+    rebalance=False,
 )
 
 BOARDS = Table(
@@ -48,6 +50,7 @@ BOARDS = Table(
     partition=partial(_key_partition, "board_key", listings.MINUTE_BOARD_PREFIX),
     sort_by=("board_key",),
     fold=partial(_merge_entries, ["board_key", "user"], "score"),
+    rebalance=False,
 )
 
 
@@ -114,7 +117,7 @@ def expire_entries(store: Store, as_of: datetime | None = None) -> None:
     changes = []
     for table in filter(store.folders, (COUNTERS, BOARDS)):
         lapsed = store.scan(table, store.folders(table)).where(listings.is_expired(as_of))
-        for partition in lapsed.agg(F.collect_set(table.partition())).first()[0]:
+        for (partition,) in lapsed.select(table.partition()).distinct().collect():
             survivors = listings.expire_buckets(_entries(store, table, partition), as_of)
             changes.append(store.overwrite(table, survivors, [partition]))
     if changes:

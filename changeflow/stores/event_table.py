@@ -3,13 +3,14 @@
 import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.filesystem import FileSystem
 from changeflow.functions.clock import HOUR_SECONDS, resolve_clock
 from changeflow.schemas import EVENT_SCHEMA
-from changeflow.stores.layouts import ByPeriod
-from changeflow.stores.store import Change, Store, Table
+from changeflow.stores.layouts import ByPeriod, Table
+from changeflow.stores.store import Change, Folder, Store
 
 log = logging.getLogger(__name__)
 
@@ -17,9 +18,9 @@ RETENTION_HOURS = 6
 
 _HOURS = ByPeriod("dt", HOUR_SECONDS)
 
-EVENTS = Table("events", EVENT_SCHEMA, partition=_HOURS, sort_by=("dt",))
+EVENTS = Table("events", EVENT_SCHEMA, _HOURS, sort_by=("dt",), min_partition_rows=50_000)
 
-# Rows of a restored export that had no id or no time.
+# Rows of a loaded export that had no id or no time.
 REFUSED_EVENTS = Table("refused_events", EVENT_SCHEMA)
 
 
@@ -31,24 +32,44 @@ def create_event_table(store: Store) -> bool:
     return True
 
 
-def restoring(store: Store, export: DataFrame) -> list[Change]:
+def _is_incomplete() -> Column:
+    return F.col("id").isNull() | F.col("dt").isNull()
+
+
+def _require_empty(store: Store) -> None:
+    if store.folders(EVENTS):
+        raise ValueError("the event table is not empty; merge the rows as deliveries instead")
+
+
+def loading(store: Store, export: DataFrame) -> list[Change]:
     """Describe filling the empty table from an export of an event table, whose ids are unique.
 
     Rows without an id or a time are refused and set aside.
     """
-    if store.folders(EVENTS):
-        raise ValueError("the event table is not empty; merge the rows as deliveries instead")
-    is_complete = F.col("id").isNotNull() & F.col("dt").isNotNull()
+    _require_empty(store)
     return [
-        Change(EVENTS, export.where(is_complete)),
-        Change(REFUSED_EVENTS, export.where(~is_complete)),
+        Change(EVENTS, export.where(~_is_incomplete())),
+        Change(REFUSED_EVENTS, export.where(_is_incomplete())),
     ]
 
 
+def attaching(store: Store, path: str) -> Change:
+    """Describe starting the empty table from a Parquet export, without copying it.
+
+    The export's files count as the table's own until a prune rewrites what is left of them. They
+    are never changed. An export with a row that lacks its id or time is refused whole.
+    """
+    _require_empty(store)
+    export = Folder(FileSystem(store.spark, path).absolute(path), external=True)
+    if store.scan(EVENTS, [export]).where(_is_incomplete()).count():
+        raise ValueError(f"{path} has rows without an id or a time; load it instead")
+    return Change(EVENTS, attaches=(export,))
+
+
 def stored_events(
     store: Store, since: datetime | None = None, until: datetime | None = None
 ) -> DataFrame:
-    """Read the events with `since <= dt < until`, opening only the hours that can hold them."""
+    """Read the events with `since <= dt < until`, opening only the folders that can hold them."""
     events = store.read(EVENTS, _HOURS.between(since, until))
     if since is not None:
         events = events.where(F.col("dt") >= resolve_clock(since))
@@ -62,8 +83,8 @@ def prune_events(
 ) -> int:
     """Delete the events older than the retention period and return how many went.
 
-    An event exactly on the cutoff stays. Earlier hours are dropped whole, and only the hour of
-    the cutoff is rewritten.
+    An event exactly on the cutoff stays. Earlier hours are dropped whole and later ones are not
+    opened. Only the hour of the cutoff and the folders of mixed hours are rewritten.
     """
     if retention_hours < 0:
         raise ValueError("retention_hours must not be negative")

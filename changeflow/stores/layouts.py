@@ -1,16 +1,73 @@
-"""Table layouts that several jobs share: partitions by time, and sums by key."""
+"""How a stored table is laid out as Parquet folders: its partitions, order and upsert rule."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changeflow.functions.clock import period_number, resolve_clock
 from changeflow.functions.measures import sums
+from changeflow.schemas import require_columns
+
+PARTITION_COLUMN = "part"
+
+# Stands in for the partition number of a folder that may hold rows of any partition.
+MIXED = -(2**63)
 
 _ENDLESS = 2**62
 
 
+@dataclass(frozen=True)
+class Table:
+    """The name, columns and layout of a stored table.
+
+    `partition` gives each row's partition number. Rows are shuffled to their partitions before a
+    write, unless there are so few that `rebalance` can be off. Partitions that get fewer than
+    `min_partition_rows` in a write share one `MIXED` folder, so stragglers leave no tiny files.
+
+    `fold` makes the table an upsert target. It merges the rows of one key, gives the same result
+    however often it is applied, and runs when the table is read or compacted. Rows of one key
+    must share a partition, and each write must be folded already.
+    """
+
+    name: str
+    schema: str
+    partition: Callable[[], Column] | None = None
+    sort_by: tuple[str, ...] = ()
+    fold: Callable[[DataFrame], DataFrame] | None = None
+    rebalance: bool = True
+    min_partition_rows: int = 0
+
+    def __post_init__(self):
+        if self.fold and self.min_partition_rows:
+            raise ValueError("the rows of one key must not be split over a mixed folder")
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Write the table's columns of `rows` to a new folder, with a subfolder per partition."""
+        schema = StructType.fromDDL(self.schema)
+        rows = require_columns(rows, *schema.names).to(schema)
+        if self.partition is None:
+            rows.write.parquet(folder)
+            return
+        placed = rows.withColumn(PARTITION_COLUMN, self.partition())
+        if self.rebalance:
+            # An oversized partition is split across tasks, and small ones share a task.
+            placed = placed.hint("rebalance", PARTITION_COLUMN)
+        if self.min_partition_rows:
+            placed = placed.withColumn(PARTITION_COLUMN, self._pooled_partition(rows))
+        ordered = placed.sortWithinPartitions(PARTITION_COLUMN, *self.sort_by)
+        ordered.write.partitionBy(PARTITION_COLUMN).parquet(folder)
+
+    def _pooled_partition(self, rows: DataFrame) -> Column:
+        sizes = rows.groupBy(self.partition()).count()
+        large = [row[0] for row in sizes.where(F.col("count") >= self.min_partition_rows).collect()]
+        partition = F.col(PARTITION_COLUMN)
+        return F.when(partition.isin(large), partition).otherwise(MIXED)
+
+
 @dataclass(frozen=True)
 class ByPeriod:
     """Partitions a table by the number of the period that holds its `time` column."""

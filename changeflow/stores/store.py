@@ -1,8 +1,8 @@
 """A folder of Parquet tables that change together.
 
-Plain Parquet cannot change two tables at once, and a stream may hand over a batch twice. So every
-write goes to a new folder, and then one small manifest names the folders that now make up each
-table, with the last batch of each stream. A job that dies before that has changed nothing.
+Plain Parquet cannot change two tables at once, and a stream may hand over a batch twice. So Spark
+writes every change to a new folder, and then one small manifest names the folders that now make up
+each table, with the last batch of each stream. A job that dies before that has changed nothing.
 
     <root>/tables/<table>/<write>/part=<n>/   Parquet files, never modified
     <root>/manifests/<version>.json
@@ -15,20 +15,19 @@ import json
 import time
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Container, Iterable
+from collections.abc import Container, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from changeflow.filesystem import FileSystem
-from changeflow.operators.skew import broadcast_if_small
-from changeflow.schemas import require_columns
+from changeflow.filesystem import FileSystem, escape_glob
+from changeflow.operators.skew import narrow_to
 from changeflow.session import configure
+from changeflow.stores.layouts import MIXED, PARTITION_COLUMN, Table
 
 # A partition's folders are merged once this many have been through equally many merges.
 MERGE_FAN_IN = 8
@@ -41,26 +40,13 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed the store first."""
 
 
-@dataclass(frozen=True)
-class Table:
-    """How a table is laid out.
-
-    `partition` gives each row's partition number. `fold` makes the table an upsert target: it
-    merges rows of one key, however often it is applied, and runs when the table is read or
-    compacted. Rows of one key must share a partition, and each write must be folded already.
-    """
-
-    name: str
-    schema: str
-    partition: Callable[[], Column] | None = None
-    sort_by: tuple[str, ...] = ()
-    fold: Callable[[DataFrame], DataFrame] | None = None
-
-
 class Folder(NamedTuple):
+    """Parquet files of one table. The path lies inside the store, unless it is `external`."""
+
     path: str
-    partition: int
-    merges: int
+    partition: int = MIXED
+    merges: int = 0
+    external: bool = False
 
 
 class Progress(NamedTuple):
@@ -72,11 +58,12 @@ class Progress(NamedTuple):
 
 @dataclass(frozen=True)
 class Change:
-    """Add `rows` to a table, in place of the folders in `replaces`."""
+    """Add `rows` and the ready folders in `attaches` to a table, in place of `replaces`."""
 
     table: Table
     rows: DataFrame | None = None
     replaces: tuple[Folder, ...] = ()
+    attaches: tuple[Folder, ...] = ()
     merges: int = 0
 
 
@@ -97,8 +84,8 @@ class Store:
         self._version = 0
         self._tables: dict[str, list[Folder]] = {}
         self._schemas: dict[str, str] = {}
-        self._written: set[str] = set()
-        self._replaced_at: dict[str, float] = {}
+        self._written: set[Folder] = set()
+        self._replaced_at: dict[Folder, float] = {}
         self.refresh()
 
     def refresh(self) -> None:
@@ -110,106 +97,103 @@ class Store:
             else:
                 step //= 2
         if version != self._version:
-            self._adopt(version, self.files.read_text(self._manifest_path(version)))
+            self._load(version, self.files.read_text(self._manifest_path(version)))
 
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
     def folders(self, table: Table, partitions: Container[int] | None = None) -> tuple[Folder, ...]:
-        """List the folders that make up a table, or some of its partitions."""
+        """List the folders that make up a table, or those that can hold some partitions."""
         if self._schemas.get(table.name, table.schema) != table.schema:
             raise ValueError(f"{table.name} exists with other columns: {self._schemas[table.name]}")
-        folders = self._tables.get(table.name, [])
-        return tuple(f for f in folders if partitions is None or f.partition in partitions)
+        return tuple(
+            folder
+            for folder in self._tables.get(table.name, [])
+            if partitions is None or folder.partition == MIXED or folder.partition in partitions
+        )
 
     def scan(self, table: Table, folders: Iterable[Folder]) -> DataFrame:
         """Read folders as they were written, without folding."""
-        paths = [f"{self.root}/{folder.path}" for folder in folders]
+        paths = [f.path if f.external else f"{self.root}/{f.path}" for f in folders]
         if not paths:
             return self.spark.range(1).limit(0).select().to(StructType.fromDDL(table.schema))
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        return self.spark.read.schema(table.schema).parquet(*map(escape_glob, paths))
 
     def read(self, table: Table, partitions: Container[int] | None = None) -> DataFrame:
-        """Read a table, or some of its partitions. A table that does not exist is empty."""
+        """Read a table, or the folders of some partitions. A missing table is empty."""
         folders = self.folders(table, partitions)
         return _folded(table, folders, self.scan(table, folders))
 
     def lookup(
-        self, table: Table, wanted: DataFrame, keys: list[str], *, prune: bool = True
+        self, table: Table, wanted: DataFrame, keys: list[str], *, any_partition: bool = False
     ) -> DataFrame:
-        """Read the rows whose `keys` occur in `wanted`.
+        """Read at least the rows whose `keys` occur in `wanted`, for a join with it.
 
         When the keys are few, as those of a stream's batch are, the table is filtered where it
-        lies and not shuffled. With `prune`, only the partitions of the wanted rows are opened.
+        lies and not shuffled. Only the partitions of the wanted rows are opened, unless a match
+        can be in `any_partition`.
         """
         folders = self.folders(table)
-        if folders and prune and table.partition:
-            partitions = wanted.agg(F.collect_set(table.partition())).first()[0]
-            folders = self.folders(table, set(partitions))
+        if folders and table.partition and not any_partition:
+            partitions = wanted.select(table.partition()).distinct().collect()
+            folders = self.folders(table, {row[0] for row in partitions})
         rows = self.scan(table, folders)
-        if not folders:
-            return rows
-        found = rows.join(broadcast_if_small(wanted.select(keys).distinct()), keys, "left_semi")
-        return _folded(table, folders, found.select(rows.columns))
+        return _folded(table, folders, narrow_to(rows, wanted, keys)) if folders else rows
 
     def overwrite(
         self, table: Table, rows: DataFrame | None, partitions: Container[int] | None = None
     ) -> Change:
-        """Describe putting `rows` in place of a whole table, or of some of its partitions."""
+        """Describe putting `rows` in place of all that `read` gives for those partitions."""
         return Change(table, rows, self.folders(table, partitions))
 
     def commit(self, *changes: Change, streams: dict[str, Progress] | None = None) -> None:
         """Apply all the changes, and the streams' new progress, or nothing."""
         tables = self._tables | {c.table.name: list(self.folders(c.table)) for c in changes}
+        schemas = self._schemas | {c.table.name: c.table.schema for c in changes}
         with ThreadPoolExecutor(max(len(changes), 1)) as pool:
             writes = [
                 pool.submit(inheritable_thread_target(self.spark)(self._write), change)
                 for change in changes
             ]
         for change, write in zip(changes, writes):
-            kept = [folder for folder in tables[change.table.name] if folder not in change.replaces]
-            tables[change.table.name] = kept + write.result()
-        manifest = json.dumps(
-            {
-                "schemas": self._schemas | {c.table.name: c.table.schema for c in changes},
-                "tables": tables,
-                "streams": self.streams if streams is None else streams,
-            }
-        )
+            replaced = set(change.replaces)
+            kept = [folder for folder in tables[change.table.name] if folder not in replaced]
+            tables[change.table.name] = [*kept, *change.attaches, *write.result()]
+        progress = self.streams if streams is None else streams
+        manifest = json.dumps({"schemas": schemas, "tables": tables, "streams": progress})
         try:
             self.files.publish_text(self._manifest_path(self._version + 1), manifest)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} was changed by another writer") from error
-        self._adopt(self._version + 1, manifest)
-        self._written.update(folder.path for write in writes for folder in write.result())
-        for change in changes:
-            self._replaced_at |= {folder.path: time.monotonic() for folder in change.replaces}
+        self._load(self._version + 1, manifest)
+        for change, write in zip(changes, writes):
+            outdated = self._written.intersection(change.replaces)
+            self._replaced_at |= dict.fromkeys(outdated, time.monotonic())
+            self._written = self._written.union(write.result()) - outdated
 
     def compact(self, *tables: Table) -> None:
         """Merge piled-up folders of like age, so that a row is rewritten only now and then."""
-        changes = []
+        piles, due = defaultdict(list), defaultdict(tuple)
         for table in tables:
-            piles = defaultdict(list)
             for folder in self.folders(table):
-                piles[folder.merges, folder.partition].append(folder)
-            due = defaultdict(tuple)
-            for (merges, _), pile in piles.items():
-                if len(pile) >= MERGE_FAN_IN:
-                    due[merges] += tuple(pile)
-            for merges, folders in due.items():
-                merged = _folded(table, folders, self.scan(table, folders))
-                changes.append(Change(table, merged, folders, merges + 1))
+                if not folder.external:
+                    piles[table, folder.merges, folder.partition].append(folder)
+        for (table, merges, _), pile in piles.items():
+            if len(pile) >= MERGE_FAN_IN:
+                due[table, merges] += tuple(pile)
+        changes = [
+            Change(table, _folded(table, pile, self.scan(table, pile)), pile, merges=merges + 1)
+            for (table, merges), pile in due.items()
+        ]
         if changes:
             self.commit(*changes)
 
     def sweep(self, grace_seconds: float = READER_GRACE_SECONDS) -> None:
         """Remove the folders that this very object wrote and replaced, once readers moved on."""
-        for path, replaced_at in list(self._replaced_at.items()):
+        for folder, replaced_at in list(self._replaced_at.items()):
             if time.monotonic() - replaced_at >= grace_seconds:
-                del self._replaced_at[path]
-                if path in self._written:
-                    self._written.remove(path)
-                    self.files.remove(f"{self.root}/{path}")
+                self.files.remove(f"{self.root}/{folder.path}")
+                del self._replaced_at[folder]
 
     def unused_folders(self) -> list[str]:
         """List the data folders that no table uses, such as those that earlier runs left.
@@ -221,18 +205,19 @@ class Store:
         unused = []
         for write in (path for table in self._children("tables") for path in self._children(table)):
             if write in partly_live:
-                unused += [p for p in self._children(write) if "/part=" in p and p not in live]
+                unused += set(self._children(write, PARTITION_COLUMN)) - live
             elif write not in live:
                 unused.append(write)
         return sorted(f"{self.root}/{path}" for path in unused)
 
-    def _children(self, path: str) -> list[str]:
-        return [f"{path}/{name}" for name in self.files.names(f"{self.root}/{path}")]
+    def _children(self, path: str, prefix: str = "") -> list[str]:
+        names = self.files.names(f"{self.root}/{path}")
+        return [f"{path}/{name}" for name in names if name.startswith(prefix)]
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:012d}.json"
 
-    def _adopt(self, version: int, manifest: str) -> None:
+    def _load(self, version: int, manifest: str) -> None:
         state = json.loads(manifest)
         self._version = version
         self._schemas = state["schemas"]
@@ -242,20 +227,9 @@ class Store:
     def _write(self, change: Change) -> list[Folder]:
         if change.rows is None:
             return []
-        table = change.table
-        path = f"tables/{table.name}/{uuid.uuid4().hex}"
-        schema = StructType.fromDDL(table.schema)
-        rows = require_columns(change.rows, *schema.names).to(schema)
-        if table.partition is None:
-            rows.write.parquet(f"{self.root}/{path}")
-            return [Folder(path, 0, change.merges)]
-        # Rebalancing splits an oversized partition across tasks and lets small ones share a task.
-        (
-            rows.withColumn("part", table.partition())
-            .hint("rebalance", "part")
-            .sortWithinPartitions("part", *table.sort_by)
-            .write.partitionBy("part")
-            .parquet(f"{self.root}/{path}")
-        )
-        parts = [child for child in self._children(path) if "/part=" in child]
+        path = f"tables/{change.table.name}/{uuid.uuid4().hex}"
+        change.table.write(change.rows, f"{self.root}/{path}")
+        if change.table.partition is None:
+            return [Folder(path, MIXED, change.merges)]
+        parts = self._children(path, PARTITION_COLUMN)
         return [Folder(part, int(part.rpartition("=")[2]), change.merges) for part in parts]

@@ -12,8 +12,8 @@ from changeflow.functions.clock import DAY_SECONDS, minute_of
 from changeflow.functions.measures import sum_or_zero, sums
 from changeflow.operators.decoding import flatten_events
 from changeflow.scratch import cached
-from changeflow.stores.layouts import ByPeriod, SumOf
-from changeflow.stores.store import Change, Store, Table
+from changeflow.stores.layouts import ByPeriod, SumOf, Table
+from changeflow.stores.store import Change, Store
 from changeflow.streaming.runner import UNTIL_DRAINED, Commit, RunLimits, run_stream
 
 _BY_DAY = ByPeriod("minute_ts", DAY_SECONDS)
@@ -45,11 +45,12 @@ _USER_MINUTES = Table(
 )
 
 
-def _new_winners(store: Store, copies: DataFrame) -> DataFrame:
+def _new_winners(store: Store, batch: DataFrame) -> DataFrame:
     """Keep the copies that count from now on, each with the one it `displaced`, if any."""
-    counted = store.lookup(_COUNTED_COPIES, copies, ["id"])
+    counted = store.lookup(_COUNTED_COPIES, batch, ["id"])
     counted = counted.select("id", F.struct(*counted.columns).alias("displaced"))
-    return copies.join(counted, "id", "left").where(
+    rivals = _earliest_copies(batch).join(counted, "id", "left")
+    return rivals.where(
         F.col("displaced").isNull() | (F.col("arrival_no") < F.col("displaced.arrival_no"))
     )
 
@@ -96,8 +97,7 @@ def keep_minute_activity(
 
     def handle(batch: DataFrame, commit: Commit) -> None:
         with (
-            cached(_earliest_copies(batch)) as copies,
-            cached(_new_winners(store, copies)) as winners,
+            cached(_new_winners(store, batch)) as winners,
             cached(_user_minute_changes(winners)) as changes,
         ):
             commit(

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.clock import HOUR_SECONDS
 from changeflow.operators import counters
-from changeflow.stores.layouts import ByPeriod, SumOf
-from changeflow.stores.store import Store, Table
+from changeflow.stores.layouts import ByPeriod, SumOf, Table
+from changeflow.stores.store import Store
 from changeflow.streaming.runner import UNTIL_DRAINED, RunLimits, accumulate
 
 ARRIVAL = "received_at"

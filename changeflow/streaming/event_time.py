@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from changeflow.operators import pages, users
 from changeflow.operators.filters import filter_named_users, filter_page_revisions
 from changeflow.schemas import PAGE_KEY
-from changeflow.stores.store import Store, Table
+from changeflow.stores.layouts import Table
+from changeflow.stores.store import Store
 from changeflow.streaming.runner import UNTIL_DRAINED, RunLimits, accumulate
 
 PAGE_STATE = Table(

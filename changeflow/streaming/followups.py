@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from changeflow.functions.clock import DAY_SECONDS, add_seconds, period_number
 from changeflow.operators import followups
 from changeflow.operators.followups import ACTOR_KEY, FOLLOWUP_SECONDS
+from changeflow.operators.skew import narrow_to
 from changeflow.schemas import FILTER_HIT
 from changeflow.scratch import cached
-from changeflow.stores.layouts import ByPeriod, SumOf
-from changeflow.stores.store import Change, Store, Table
+from changeflow.stores.layouts import ByPeriod, SumOf, Table
+from changeflow.stores.store import Change, Store
 from changeflow.streaming.runner import UNTIL_DRAINED, Commit, RunLimits, run_stream
 
 _BY_DAY = ByPeriod("dt", DAY_SECONDS)
+_SLOT_KEY = [*ACTOR_KEY, "slot"]
 _HIT_SCHEMA = "id string, dt timestamp, wiki string, user string"
 
 FOLLOWUPS = Table(
@@ -34,39 +36,40 @@ def _with_slot(rows: DataFrame) -> DataFrame:
     return rows.withColumn("slot", period_number("dt", FOLLOWUP_SECONDS))
 
 
-def _stored_nearby(store: Store, table: Table, rows: DataFrame, seconds: int) -> DataFrame:
-    """Read what the actors of `rows` did in their time slots and those `seconds` away."""
+def _slots_near(rows: DataFrame, seconds: int) -> DataFrame:
+    """Name, for the actors of `rows`, their time slots and those `seconds` away."""
     times = F.explode(F.array(F.col("dt"), add_seconds("dt", seconds))).alias("dt")
-    wanted = _with_slot(rows.select(*ACTOR_KEY, times))
-    return store.lookup(table, wanted, [*ACTOR_KEY, "slot"]).drop("slot")
+    return _with_slot(rows.select(*ACTOR_KEY, times))
+
+
+def _new_matches(store: Store, hits: DataFrame, edits: DataFrame) -> DataFrame:
+    """Match a batch's hits with all edits so far, and its edits with the earlier hits.
+
+    Every pair is thus counted in exactly one batch.
+    """
+    after_hits = _slots_near(hits, FOLLOWUP_SECONDS)
+    nearby_edits = narrow_to(edits, after_hits, _SLOT_KEY).unionByName(
+        store.lookup(_EDITS, after_hits, _SLOT_KEY)
+    )
+    found = followups.unanswered(hits).union(followups.match_edits(hits, nearby_edits))
+    if store.folders(_HITS):
+        earlier_hits = store.lookup(_HITS, _slots_near(edits, -FOLLOWUP_SECONDS), _SLOT_KEY)
+        found = found.union(followups.match_edits(earlier_hits, edits))
+    return followups.merge_followups(found)
 
 
 def keep_filter_followups(
     store: Store, events: DataFrame, limits: RunLimits = UNTIL_DRAINED
 ) -> DataFrame:
-    """Keep each hit's number of follow-up edits and the first one's time, and return them.
-
-    A batch matches its hits with all edits so far and its edits with the earlier hits, so every
-    pair is counted in exactly one batch.
-    """
+    """Keep each hit's number of follow-up edits and the first one's time, and return them."""
 
     def handle(batch: DataFrame, commit: Commit) -> None:
         with (
-            cached(followups.filter_hits(batch)) as hits,
-            cached(followups.edit_times(batch)) as edits,
+            cached(_with_slot(followups.filter_hits(batch))) as hits,
+            cached(_with_slot(followups.edit_times(batch))) as edits,
         ):
-            earlier_edits = _stored_nearby(store, _EDITS, hits, FOLLOWUP_SECONDS)
-            earlier_hits = _stored_nearby(store, _HITS, edits, -FOLLOWUP_SECONDS)
-            found = (
-                followups.unanswered(hits)
-                .union(followups.match_edits(hits, edits.unionByName(earlier_edits)))
-                .union(followups.match_edits(earlier_hits, edits))
-            )
-            commit(
-                Change(FOLLOWUPS, followups.merge_followups(found)),
-                Change(_HITS, _with_slot(hits)),
-                Change(_EDITS, _with_slot(edits)),
-            )
+            matches = _new_matches(store, hits, edits)
+            commit(Change(FOLLOWUPS, matches), Change(_HITS, hits), Change(_EDITS, edits))
 
     relevant = events.where((F.col("log_type") == FILTER_HIT) | (F.col("type") == "edit"))
     stream = relevant.select("id", "dt", "type", "log_type", *ACTOR_KEY)

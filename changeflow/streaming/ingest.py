@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.clock import minute_of
 from changeflow.functions.measures import sum_or_zero
-from changeflow.jobs.loading import judging, storing_lines
+from changeflow.jobs.loading import check_lines, judging, storing_lines
 from changeflow.operators.counters import is_total_metric
-from changeflow.operators.decoding import accepted, countable, decode_lines
+from changeflow.operators.decoding import accepted, countable
 from changeflow.operators.dedup import status_counts
 from changeflow.operators.listings import MINUTE_TTL_SECONDS, minute_counters
 from changeflow.operators.reports import closing_report
-from changeflow.sources.capture import with_arrival_order
 from changeflow.stores import counter_store, event_table
-from changeflow.stores.layouts import SumOf
-from changeflow.stores.store import Change, Store, Table
+from changeflow.stores.layouts import SumOf, Table
+from changeflow.stores.store import Change, Store
 from changeflow.streaming.runner import UNTIL_DRAINED, Commit, RunLimits, run_stream
 
 log = logging.getLogger(__name__)
@@ -88,7 +87,7 @@ def ingest_feed(
     """
 
     def handle(batch: DataFrame, commit: Commit) -> None:
-        checked = decode_lines(with_arrival_order(batch))
+        checked = check_lines(batch)
         if not options.events:
             commit(*_tallying(checked, options))
             return
@@ -149,7 +148,7 @@ def monitor_feed(store: Store, lines: DataFrame, limits: RunLimits = UNTIL_DRAIN
     """
 
     def handle(batch: DataFrame, commit: Commit) -> None:
-        checked = decode_lines(with_arrival_order(batch)).select("arrival", "id", "status")
+        checked = check_lines(batch).select("arrival", "id", "status")
         with judging(store, checked, "arrival", _SEEN_IDS) as judged:
             commit(Change(_SEEN_IDS, accepted(judged)), Change(FEED_STATS, status_counts(judged)))
         _log_totals(store, FEED_STATS)

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from changeflow.stores.store import Change, Progress, Store, Table
+from changeflow.stores.layouts import Table
+from changeflow.stores.store import Change, Progress, Store
 
 log = logging.getLogger(__name__)
 

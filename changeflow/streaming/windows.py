@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from changeflow.functions.measures import DEFAULT_WINDOWS, LONG_WINDOW_MINUTES, SHORT_WINDOW_MINUTES
 from changeflow.operators import counters, rolling
 from changeflow.scratch import cached
-from changeflow.stores.layouts import SumOf
-from changeflow.stores.store import Change, Store, Table
+from changeflow.stores.layouts import SumOf, Table
+from changeflow.stores.store import Change, Store
 from changeflow.streaming.counters import (
     ARRIVAL,
     BY_HOUR,
