@@ -1,16 +1,18 @@
-"""Strict JSON parsing, and type tests on the fields that are read as VARIANT.
+"""Strict JSON parsing, and type tests on VARIANT values.
 
 Spark's parsers stop after one value and ignore the rest, so two payloads glued together would
 pass as one. A text is therefore parsed as the first element of an array, followed by its own hash.
 The hash lands in second place only if the text was exactly one value.
 
-A VARIANT field keeps what a typed one loses: whether its key was absent or null, and whether its
-value was sent as `1`, `1.0` or `"1"`.
+VARIANT keeps what a typed field loses: whether a key was absent or null, and whether its value was
+sent as `1`, `1.0` or `"1"`.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {
@@ -30,7 +32,7 @@ _JSON_KINDS = {
 }
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a costly value a single time, however often `use` refers to it."""
     return F.transform(F.array(value), use)[0]
 
@@ -47,22 +49,25 @@ def parse_value(text: Column, data_type: str = "variant") -> Column:
         is_whole = F.try_variant_get(items, "$[1]", "bigint") == F.xxhash64(text)
         return F.when(is_whole, F.try_variant_get(items, "$[0]", data_type))
 
-    return _once(F.try_parse_json(_framed(text, "[", ",", "]")), unframe)
+    return evaluate_once(F.try_parse_json(_framed(text, "[", ",", "]")), unframe)
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """Read the declared fields of exactly one JSON object. Anything else gives null.
+def with_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add the one JSON object in `text`, if its declared fields all have their declared types.
 
-    This takes half the time of `parse_value`, because it skips the fields that are not declared.
+    Anything else gives null. This is several times faster than `parse_value`.
     """
+    schema = f"items array<struct<{fields}, _end bigint>>, unreadable string"
+    frame = F.from_json(_framed(text, '{"items":[', ',{"_end":', "}]}"), schema, _STRICT_JSON)
+    is_whole = F.get("_frame.items", 1)["_end"] == F.xxhash64(text)
+    value = F.when(F.col("_frame.unreadable").isNull() & is_whole, F.get("_frame.items", 0))
+    return rows.withColumn("_frame", frame).withColumn(name, value).drop("_frame")
 
-    def unframe(frame: Column) -> Column:
-        is_whole = F.get(frame["items"], 1)["_end"].try_cast("bigint") == F.xxhash64(text)
-        return F.when(frame["unreadable"].isNull() & is_whole, F.get(frame["items"], 0))
 
-    schema = f"items array<struct<{fields}, _end string>>, unreadable string"
-    framed = _framed(text, '{"items":[', ',{"_end":"', '"}]}')
-    return _once(F.from_json(framed, schema, _STRICT_JSON), unframe)
+def cannot_hold_key(text: Column, key: str) -> Column:
+    """Tell, without parsing, that a key of lower-case letters is nowhere in a JSON text."""
+    spellings = (f'"{key}"', r"\u006", r"\u007")
+    return ~reduce(or_, map(text.contains, spellings))
 
 
 def has_value(value: Column) -> Column:

@@ -39,8 +39,9 @@ def _shares(links: DataFrame, vertices: DataFrame) -> DataFrame:
     """Restate each link as the `share` of its value that one `number` passes `to` another."""
     share = F.coalesce(F.try_divide("weight", "out_weight"), F.lit(0.0)).alias("share")
     sent = join_summary(links, vertices, ["vertex"], "links", "target")
+    sent = sent.select("number", "target", share)
     targets = vertices.select(F.col("vertex").alias("target"), F.col("number").alias("to"), "links")
-    both = join_summary(sent.select("number", "target", share), targets, ["target"], "links", "number")
+    both = join_summary(sent, targets, ["target"], "links", "number")
     return both.select("number", "to", "share")
 
 
@@ -59,7 +60,7 @@ def _step(senders: DataFrame, shares: DataFrame, base: float, damping: float) ->
 
 
 def page_rank(
-    links: DataFrame, scratch: Scratch, *, damping: float = DAMPING, tolerance: float = 0.005
+    links: DataFrame, scratch: Scratch, *, damping: float = DAMPING, tolerance: float = 0.01
 ) -> DataFrame:
     """Give each `vertex` its `rank`, within a relative `tolerance`, and its `followers`.
 

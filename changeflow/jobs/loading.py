@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from changeflow.operators.decoding import accepted, check_constraints, decode_lines, rejected
 from changeflow.operators.dedup import contested_ids, mark_duplicates
-from changeflow.scratch import cached
+from changeflow.scratch import cached, cached_packed
 from changeflow.sources.capture import read_capture
 from changeflow.sources.lines import spread_over_cores, with_arrival_order
 from changeflow.stores.event_table import EVENTS
@@ -39,7 +39,7 @@ def judging(
     An id is a duplicate if it came earlier in the batch or the table `known` holds it. Within the
     block, the batch is decoded only once.
     """
-    with cached(checked):
+    with cached_packed(checked, order, "id", "status") as checked:
         storable = accepted(checked)
         # A repeated id may carry another time, so its first copy can be in any partition.
         existing = store.lookup(known, storable, ["id"], any_partition=True) if known else None

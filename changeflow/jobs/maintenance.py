@@ -1,10 +1,11 @@
-"""Fill a store from exports, and empty it again."""
+"""Fill a store from an export, export it, and empty it again."""
 
 import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from changeflow.sources.tables import table_path
 from changeflow.stores import counter_store, event_table
 from changeflow.stores.counter_store import BOARDS, COUNTERS
 from changeflow.stores.event_table import EVENTS
@@ -51,6 +52,16 @@ def restore(
     store.commit(*changes)
 
 
+def export(store: Store, data_dir: str) -> None:
+    """Write one version of the store as the plain tables that `restore` and the plans read.
+
+    An existing table in `data_dir` is an error, and is left as it is.
+    """
+    event_table.stored_events(store).write.parquet(table_path(data_dir, "raw_events"))
+    counter_store.stored_counters(store).write.parquet(table_path(data_dir, "counter_keys"))
+    counter_store.stored_boards(store).write.parquet(table_path(data_dir, "board_scores"))
+
+
 def flush_stores(store: Store) -> list[Flushed]:
     """Empty the counters, the leaderboards and the event table, which all keep their columns.
 

@@ -4,9 +4,11 @@ from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from changeflow.operators import reports
-from changeflow.stores.store import Store, Table
+from changeflow.stores.layouts import Table
+from changeflow.stores.store import Store
 
 HISTORY_DASHBOARD = Table(
     "history_dashboard", "chart string, item string, measure string, value double"
@@ -64,3 +66,9 @@ def write_realtime_report(
     """Write the counters and top users of each scope. An unknown scope is refused."""
     report = reports.realtime_console(counters, boards, as_of, scopes)
     return _publish(store, REALTIME_REPORT, report)
+
+
+def in_reading_order(report: DataFrame) -> DataFrame:
+    """Sort a realtime or closing report for print: counters by name, top users by score."""
+    score = F.when(F.col("section") == "top_user", F.col("value"))
+    return report.orderBy("scope", "section", score.desc(), "item")

@@ -84,7 +84,9 @@ def _mix_departure(everyone: Row) -> Column:
     return (F.cbrt(statistic / freedom) - 1 + spread) / spread**0.5
 
 
-def unusual_user_activity(events: DataFrame, threshold: float = 4, min_events: int = 5) -> DataFrame:
+def unusual_user_activity(
+    events: DataFrame, threshold: float = 4, min_events: int = 5
+) -> DataFrame:
     """List the hours of at least `min_events` that lie `threshold` standard errors off baseline.
 
     `pace_score` is high when the account was faster than usual, `size_score` is signed like the

@@ -1,36 +1,45 @@
-"""Forecast each wiki's hourly volume as its own level times a daily rhythm that all wikis share.
+"""Forecast each wiki's hourly volume as its level, times the feed's rhythm, times its own.
 
 A few days say little about one wiki's single hours: they are noisy, and bursts and outages do not
-come back. The rhythm is therefore pooled over the wikis and smoothed, hours in which the feed was
-down are left out, and a burst counts towards a wiki's level only up to a point.
+come back. So the daily rhythm and the trend are fitted to the whole feed first. A wiki then bends
+that rhythm towards its own time zone as far as its traffic gives evidence. Hours in which the feed
+was down, or the wiki had a burst, are left out.
 """
 
+import math
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import HOUR_SECONDS, day_start, resolve_clock
 from changeflow.scratch import Scratch
 
 _DAY_HOURS = 24
+_RADIANS_PER_HOUR = 2 * math.pi / _DAY_HOURS
 
-# The rhythm is a sum of waves that repeat up to this many times a day.
+# The feed's rhythm is a sum of waves that repeat up to this many times a day.
 _HARMONICS = 2
 
 # An hour with less than this part of the median hour's volume counts as an outage.
 _OUTAGE_SHARE = 0.2
 
-# A wiki's hour counts as at most this many times its average, plus room for chance.
-_BURST_FACTOR = 2.5
+# A wiki's hour with more than this many times its usual volume, plus room for chance, is a burst.
+_BURST_FACTOR = 2
 
 # The part of the recent daily growth that is expected to go on, and the most growth believed.
 _TREND_DAMPING = 0.5
 _MAX_DAILY_GROWTH = 1.5
 
+# A wiki's own rhythm is smoothed over about this many hours to either side, and the feed's rhythm
+# weighs as much as this many of the wiki's events.
+_SMOOTHING_HOURS = 2
+_PRIOR_EVENTS = 20
 
-def _relative_volumes(totals: dict[int, int], hours: range) -> tuple[list[int], np.ndarray]:
+
+def _relative_volumes(totals: dict[int, int], hours: range) -> tuple[list[int], list[float]]:
     """Fit the rhythm and the trend to the hourly totals of all wikis.
 
     Hours are counted from midnight, so the past ones are negative. Returns those in which the
@@ -40,16 +49,55 @@ def _relative_volumes(totals: dict[int, int], hours: range) -> tuple[list[int],
     recorded = sorted(hour for hour, events in totals.items() if events > floor)
 
     def terms(at: np.ndarray) -> np.ndarray:
-        angles = np.outer(at, np.arange(1, _HARMONICS + 1)) * 2 * np.pi / _DAY_HOURS
+        angles = np.outer(at, np.arange(1, _HARMONICS + 1)) * _RADIANS_PER_HOUR
         return np.column_stack([at / _DAY_HOURS, np.ones(len(at)), np.sin(angles), np.cos(angles)])
 
     if len({hour % _DAY_HOURS for hour in recorded}) < _DAY_HOURS * 3 / 4:
-        return recorded, np.ones(len(hours))
+        return recorded, [1.0] * len(hours)
     observed = np.log([totals[hour] for hour in recorded])
     weights = np.linalg.lstsq(terms(np.array(recorded)), observed, rcond=None)[0]
     steepest = np.log(_MAX_DAILY_GROWTH)
     weights[0] = _TREND_DAMPING * np.clip(weights[0], -steepest, steepest)
-    return recorded, np.exp(terms(np.array(hours)) @ weights)
+    return recorded, np.exp(terms(np.array(hours)) @ weights).tolist()
+
+
+def _events_in(hour: Column) -> Column:
+    return F.coalesce(F.try_element_at("by_hour", hour), F.lit(0))
+
+
+def _total(hours: Column | str, term: Callable[[Column], Column]) -> Column:
+    return F.aggregate(hours, F.lit(0.0), lambda total, hour: total + term(hour))
+
+
+def _with_forecast(wikis: DataFrame, totals: dict[int, int], hours: range) -> DataFrame:
+    """Expand each wiki's counts `by_hour` into every `hour` of today and its `forecast`."""
+    recorded, volumes = _relative_volumes(totals, hours)
+    past, by_position = F.lit(recorded).cast("array<int>"), F.lit(volumes)
+
+    def volume(hour: Column) -> Column:
+        return F.get(by_position, hour - hours.start)
+
+    def level(known: Column | str) -> Column:
+        return F.coalesce(F.try_divide(_total(known, _events_in), _total(known, volume)), F.lit(0))
+
+    def is_calm(hour: Column) -> Column:
+        usual = F.col("rough_level") * volume(hour)
+        return _events_in(hour) <= _BURST_FACTOR * usual + 3 * F.sqrt(usual) + 1
+
+    def nearness(hour: Column) -> Column:
+        apart = (F.col("hour") - hour) * _RADIANS_PER_HOUR
+        return F.exp((F.cos(apart) - 1) / (_SMOOTHING_HOURS * _RADIANS_PER_HOUR) ** 2)
+
+    seen = _total("calm_hours", lambda hour: nearness(hour) * _events_in(hour))
+    expected = F.col("level") * _total("calm_hours", lambda hour: nearness(hour) * volume(hour))
+    own_rhythm = (seen + _PRIOR_EVENTS) / (expected + _PRIOR_EVENTS)
+    return (
+        wikis.withColumn("rough_level", level(past))
+        .withColumn("calm_hours", F.filter(past, is_calm))
+        .withColumn("level", level("calm_hours"))
+        .withColumn("hour", F.explode(F.lit(list(range(hours.stop))).cast("array<int>")))
+        .withColumn("forecast", F.col("level") * volume(F.col("hour")) * own_rhythm)
+    )
 
 
 def wiki_volume_forecast(
@@ -57,49 +105,27 @@ def wiki_volume_forecast(
 ) -> DataFrame:
     """Set each wiki's `events` in today's completed hours beside a `forecast` made at midnight.
 
-    Every wiki seen before today takes part. The last `history_days` days are learned from.
+    Every wiki seen before today takes part. The last `history_days` days are learned from, and
+    older events share one hour, so a wiki has a fixed number of counts.
     """
     as_of = resolve_clock(as_of)
     midnight = int(day_start(as_of).timestamp())
     hours = range(-history_days * _DAY_HOURS, as_of.hour)
     hour = F.floor((F.unix_seconds("dt") - midnight) / HOUR_SECONDS)
-    counts = (
+    counts = Scratch(events.sparkSession, "volume-forecast").save(
         events.where(F.col("wiki").isNotNull())
         .where(F.col("dt") < day_start(as_of) + timedelta(hours=as_of.hour))
         .groupBy("wiki", F.greatest(hour, F.lit(hours.start - 1)).cast("int").alias("hour"))
         .agg(F.count("*").alias("events"))
     )
-    counts = Scratch(events.sparkSession, "volume-forecast").save(counts)
     history = counts.where(F.col("hour").between(hours.start, -1)).groupBy("hour").sum("events")
-    recorded, volumes = _relative_volumes(dict(history.collect()), hours)
-    exposure = float(sum(volumes[past - hours.start] for past in recorded)) or 1.0
-
-    def volume(at):
-        return F.get(F.lit(volumes.tolist()), at - hours.start)
-
-    def actual(at):
-        return F.coalesce(F.try_element_at("by_hour", at), F.lit(0))
-
-    def level(count):
-        past = F.lit(recorded).cast("array<int>")
-        return F.aggregate(past, F.lit(0.0), lambda total, at: total + count(at)) / exposure
-
-    def without_burst(at):
-        usual = F.col("rough_level") * volume(at)
-        return F.least(actual(at), _BURST_FACTOR * usual + 3 * F.sqrt(usual) + 1)
-
     by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "events")))
-    return (
+    wikis = (
         counts.groupBy("wiki")
         .agg(by_hour.alias("by_hour"), F.min("hour").alias("first_hour"))
         .where(F.col("first_hour") < 0)
-        .withColumn("rough_level", level(actual))
-        .withColumn("level", level(without_burst))
-        .withColumn("hour", F.explode(F.lit(list(range(as_of.hour))).cast("array<int>")))
-        .select(
-            "wiki",
-            F.timestamp_seconds(F.col("hour").cast("bigint") * HOUR_SECONDS + midnight).alias("hour_ts"),
-            actual(F.col("hour")).alias("events"),
-            (F.col("level") * volume(F.col("hour"))).alias("forecast"),
-        )
+    )
+    hour_start = F.timestamp_seconds(F.col("hour").cast("bigint") * HOUR_SECONDS + midnight)
+    return _with_forecast(wikis, dict(history.collect()), hours).select(
+        "wiki", hour_start.alias("hour_ts"), _events_in(F.col("hour")).alias("events"), "forecast"
     )

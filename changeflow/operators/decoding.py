@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.clock import parse_iso_time
 from changeflow.functions.json_values import (
+    cannot_hold_key,
+    evaluate_once,
     has_value,
     json_boolean,
     json_integer,
-    parse_object,
     parse_value,
+    with_object,
 )
 from changeflow.schemas import COPIED_FIELDS, WIRE_FIELDS, ddl, require_columns
 from changeflow.session import configure
@@ -50,7 +52,7 @@ _PAYLOAD_FIELDS = WIRE_FIELDS | dict.fromkeys(("meta", "namespace", "length", *_
 
 def _compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column behind a generator, so that later filters cannot inline and redo it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def data_payloads(lines: DataFrame) -> DataFrame:
@@ -63,31 +65,27 @@ def data_payloads(lines: DataFrame) -> DataFrame:
     return data_lines.withColumn("payload", F.substr(trimmed, F.lit(len(DATA_PREFIX) + 1)))
 
 
-def parse_events(payloads: DataFrame) -> DataFrame:
-    """Replace `payload` with the declared wire fields, null where absent or wrongly typed.
+def _parsed(fields: dict[str, Column], namespace: Column, fault: Column) -> Column:
+    return F.struct(
+        *(fields[name].alias(name) for name in WIRE_FIELDS),
+        namespace.try_cast("string").alias("namespace_text"),
+        fault.cast("string").alias("json_fault"),
+    )
 
-    `json_fault` names what only the JSON text can show to be wrong. `namespace_text` is the
-    namespace as sent, which the counters use even if it is no integer.
+
+def _if_regular(event: Column, payload: Column) -> Column:
+    """Use a payload as the wire schema read it, or give null if that leaves its verdict open.
+
+    The schema cannot tell a null key from an absent one, which matters for `meta` and `length`.
     """
-    configure(payloads.sparkSession)
-    payload, document = F.col("payload"), F.col("document")
-    sent = {name: F.col(f"document.{name}") for name in WIRE_FIELDS}
-    checked = {"namespace": json_integer(sent["namespace"], "int")}
-    checked |= {name: json_boolean(sent[name]) for name in _FLAGS}
-    fields = sent | checked
-    fields["meta"] = sent["meta"].try_cast(WIRE_FIELDS["meta"])
-    fields["length"] = _page_sizes(sent["length"])
-
-    fault = F.when(document.isNull() & parse_value(payload).isNull(), Status.INVALID_JSON)
-    fault = fault.when(sent["meta"].isNull(), Status.BAD_ENVELOPE)
-    for name in checked:
-        fault = fault.when(F.col(name).isNull() & has_value(sent[name]), Status.BAD_VALUE)
-    return (
-        _compute_once(payloads, "document", parse_object(payload, ddl(_PAYLOAD_FIELDS)))
-        .withColumns(fields)
-        .withColumns({"namespace_text": sent["namespace"].try_cast("string"), "json_fault": fault})
-        .drop("payload", "document")
+    sizes = event["length"]
+    has_clear_sizes = (
+        F.when(sizes.isNull(), cannot_hold_key(payload, "length"))
+        .when(sizes["old"].isNull(), cannot_hold_key(payload, "old"))
+        .otherwise(True)
     )
+    parsed = _parsed({name: event[name] for name in WIRE_FIELDS}, event["namespace"], F.lit(None))
+    return F.when(event["meta"].isNotNull() & has_clear_sizes, parsed)
 
 
 def _page_sizes(length: Column) -> Column:
@@ -99,6 +97,41 @@ def _page_sizes(length: Column) -> Column:
     return F.when(length.isNotNull(), F.struct(old.alias("old"), usable_new.alias("new")))
 
 
+def _parse_irregular(payload: Column) -> Column:
+    """Parse any payload at all, looking at the JSON type of each field that has a rule."""
+
+    def fields_of(event: Column) -> Column:
+        sent = {name: event[name] for name in WIRE_FIELDS}
+        checked = {"namespace": json_integer(sent["namespace"], "int")}
+        checked |= {name: json_boolean(sent[name]) for name in _FLAGS}
+        nested = {
+            "meta": sent["meta"].try_cast(WIRE_FIELDS["meta"]),
+            "length": _page_sizes(sent["length"]),
+        }
+        fault = F.when(event.isNull() & parse_value(payload).isNull(), Status.INVALID_JSON)
+        fault = fault.when(sent["meta"].isNull(), Status.BAD_ENVELOPE)
+        for name, value in checked.items():
+            fault = fault.when(value.isNull() & has_value(sent[name]), Status.BAD_VALUE)
+        return _parsed(sent | checked | nested, sent["namespace"], fault)
+
+    return evaluate_once(parse_value(payload, f"struct<{ddl(_PAYLOAD_FIELDS)}>"), fields_of)
+
+
+def parse_events(payloads: DataFrame) -> DataFrame:
+    """Replace `payload` with the declared wire fields, null where absent or wrongly typed.
+
+    `json_fault` names what only the JSON text can show to be wrong. `namespace_text` is the
+    namespace as sent, which the counters use even if it is no integer. Only the few payloads that
+    do not fit the schema take the slower, thorough parse.
+    """
+    configure(payloads.sparkSession)
+    payload = F.col("payload")
+    typed = with_object(payloads, "event", payload, ddl(WIRE_FIELDS))
+    parsed = F.coalesce(_if_regular(F.col("event"), payload), _parse_irregular(payload))
+    carried = payloads.drop("payload").columns
+    return _compute_once(typed, "parsed", parsed).select(*carried, "parsed.*")
+
+
 def _json_fault(deliveries: DataFrame) -> Column:
     """Deliveries that arrive already decoded have no JSON to be at fault."""
     return F.col("json_fault") if "json_fault" in deliveries.columns else F.lit(None).cast("string")

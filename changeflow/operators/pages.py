@@ -1,11 +1,12 @@
 """Pages and the order of their revisions."""
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.clock import seconds_between
+from changeflow.functions.clock import resolve_clock, seconds_between
 from changeflow.functions.measures import sums
 from changeflow.operators.filters import filter_page_revisions
 from changeflow.operators.ordering import with_previous
@@ -37,6 +38,25 @@ def probable_reverts(events: DataFrame) -> DataFrame:
     )
 
 
+def edit_wars(events: DataFrame) -> DataFrame:
+    """Find the pages on which two users have each undone the other, and how often."""
+    first_user = F.least("user", "undone_user")
+    return (
+        probable_reverts(events)
+        .groupBy(
+            *PAGE_KEY,
+            first_user.alias("first_user"),
+            F.greatest("user", "undone_user").alias("second_user"),
+        )
+        .agg(
+            F.count_if(F.col("user") == first_user).alias("reverts_by_first"),
+            F.count_if(F.col("user") != first_user).alias("reverts_by_second"),
+            F.min("delay_seconds").alias("fastest_seconds"),
+        )
+        .where(F.least("reverts_by_first", "reverts_by_second") > 0)
+    )
+
+
 def merge_page_states(states: DataFrame) -> DataFrame:
     """Merge partial states of a page: totals add up, and the latest revision wins."""
     latest = ("last_id", "last_dt", "last_user", "last_patrolled")
@@ -57,3 +77,23 @@ def page_states(events: DataFrame) -> DataFrame:
         *(F.col(name).alias(f"last_{name}") for name in ("id", "dt", "user", "patrolled")),
     )
     return merge_page_states(single_revisions)
+
+
+def patrol_backlog(states: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Count each wiki's pages whose latest revision awaits a patroller, by how long it has.
+
+    `states` are `page_states`. Pages whose latest revision has no patrol flag are left out.
+    """
+    as_of = resolve_clock(as_of)
+    waiting_since = F.when(~F.col("last_patrolled"), F.col("last_dt"))
+    return (
+        states.where(F.col("last_patrolled").isNotNull())
+        .groupBy("wiki")
+        .agg(
+            F.count("*").alias("pages"),
+            F.count(waiting_since).alias("waiting"),
+            F.count_if(waiting_since < as_of - timedelta(hours=1)).alias("waiting_over_hour"),
+            F.count_if(waiting_since < as_of - timedelta(days=1)).alias("waiting_over_day"),
+            F.min(waiting_since).alias("oldest_waiting"),
+        )
+    )

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.clock import day_start, resolve_clock
+from changeflow.functions.clock import day_start, in_span, resolve_clock, trailing_span
 from changeflow.functions.measures import ratio2, sum_or_zero
 from changeflow.operators.filters import (
     USER_TYPES,
@@ -87,6 +87,24 @@ def top_pages_per_wiki(
     return top.select("wiki", "position", "title", "revisions", "editors", "net_length")
 
 
+def trending_pages(events: DataFrame, as_of: datetime | None = None, limit: int = 10) -> DataFrame:
+    """Find each wiki's pages whose last hour most exceeds their average of the day before it."""
+    hour_start, end = trailing_span(as_of, 60)
+    is_recent = F.col("dt") >= hour_start
+    excess = F.col("revisions_1h") * 24 - F.col("revisions_day_before")
+    pages = (
+        filter_page_revisions(events.where(in_span("dt", hour_start - timedelta(days=1), end)))
+        .groupBy(*PAGE_KEY)
+        .agg(
+            F.count_if(is_recent).alias("revisions_1h"),
+            F.count_if(~is_recent).alias("revisions_day_before"),
+        )
+        .where(excess > 0)
+    )
+    top = top_per_group(pages, ["wiki"], [excess.desc(), F.asc("title")], limit)
+    return top.select("wiki", "position", *pages.columns[1:])
+
+
 def wiki_day_over_day(events: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Compare each wiki's volume and rank since midnight with the same hours of yesterday."""
     as_of = resolve_clock(as_of)

@@ -113,7 +113,9 @@ def _window_scope() -> Column:
     return F.coalesce(*(F.when(size == minutes, name) for name, minutes in WINDOW_SCOPES.items()))
 
 
-def _recent_leaders(boards: DataFrame, as_of: datetime, windows: list[int], limit: int) -> DataFrame:
+def _recent_leaders(
+    boards: DataFrame, as_of: datetime, windows: list[int], limit: int
+) -> DataFrame:
     recent = listings.minute_boards(boards, as_of, max(windows))
     return rolling.rolling_top_users(recent, as_of, windows, limit)
 

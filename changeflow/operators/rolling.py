@@ -6,7 +6,7 @@ A window of w minutes is the w whole minutes that end with the clock's, or with
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import MINUTE_SECONDS, minute_of, period_number, trailing_span
@@ -21,6 +21,10 @@ from changeflow.functions.measures import (
 from changeflow.operators.counters import METRIC_KEY, is_total_metric
 from changeflow.operators.ordering import spread_over_windows, top_per_group, with_trailing
 
+# A burst has at least this many events in five minutes, and at least this spike score.
+BURST_EVENTS = 5
+BURST_SCORE = 3
+
 
 def window_sizes(windows: Iterable[int]) -> list[int]:
     """Sort window sizes in minutes, counting a repeated size once."""
@@ -91,10 +95,11 @@ def spike_score(
         sum_or_zero(F.when(F.col("window_minutes") == size, F.col("value")))
         for size in DEFAULT_WINDOWS
     )
-    return _with_score(totals.agg(short.alias("events_5m"), long.alias("events_1h")))
+    return with_spike_score(totals.agg(short.alias("events_5m"), long.alias("events_1h")))
 
 
-def _with_score(totals: DataFrame) -> DataFrame:
+def with_spike_score(totals: DataFrame) -> DataFrame:
+    """Add the `spike_score` of rows with `events_5m` and `events_1h`."""
     return totals.withColumn("spike_score", spike_ratio(F.col("events_5m"), F.col("events_1h")))
 
 
@@ -136,14 +141,20 @@ def wiki_spike_scores(wiki_buckets: DataFrame) -> DataFrame:
         "events_5m": (F.sum("events"), SHORT_WINDOW_MINUTES),
         "events_1h": (F.sum("events"), LONG_WINDOW_MINUTES),
     }
-    return _with_score(with_trailing(wiki_buckets, ["wiki"], trailing).drop("events"))
+    return with_spike_score(with_trailing(wiki_buckets, ["wiki"], trailing).drop("events"))
+
 
+def is_burst(min_events: int = BURST_EVENTS, min_score: float = BURST_SCORE) -> Column:
+    """Test a scored minute. The minimum of events keeps a lone one on a sleepy wiki out."""
+    return (F.col("events_5m") >= min_events) & (F.col("spike_score") >= min_score)
 
-def wiki_burst_episodes(events: DataFrame, min_events: int = 5, min_score: float = 3) -> DataFrame:
+
+def wiki_burst_episodes(
+    events: DataFrame, min_events: int = BURST_EVENTS, min_score: float = BURST_SCORE
+) -> DataFrame:
     """List each wiki's runs of consecutive minutes in which the spike score stood high.
 
-    A burst minute needs `min_events` in its five minutes, so that a lone event on a sleepy wiki
-    is no burst. It may itself be empty, hence the four minutes after each active one are scored.
+    A burst minute may itself be empty, hence the four minutes after each active one are scored.
     """
     own_events = F.when(F.col("minutes_ago") == 0, F.col("events"))
     candidates = (
@@ -154,7 +165,7 @@ def wiki_burst_episodes(events: DataFrame, min_events: int = 5, min_score: float
     place = F.row_number().over(Window.partitionBy("wiki").orderBy("minute_ts"))
     return (
         wiki_spike_scores(candidates)
-        .where((F.col("events_5m") >= min_events) & (F.col("spike_score") >= min_score))
+        .where(is_burst(min_events, min_score))
         .withColumn("episode", period_number("minute_ts", MINUTE_SECONDS) - place)
         .groupBy("wiki", "episode")
         .agg(

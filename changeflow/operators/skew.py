@@ -68,8 +68,8 @@ def hot_keys(summary: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     `summary` has one row per key, with the key's number of rows in the column `size`.
     """
     salts = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
-    heavy = summary.where(F.col(size) > ROWS_PER_SALT)
-    return heavy.orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS).select(*keys, salts.alias("_salts"))
+    heavy = summary.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), *keys)
+    return heavy.limit(MAX_HOT_KEYS).select(*keys, salts.alias("_salts"))
 
 
 def _with_salt(rows: DataFrame, hot: DataFrame, salt: Column) -> DataFrame:

@@ -27,6 +27,18 @@ def probable_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.probable_reverts(read_events(spark, data_dir))
 
 
+def edit_wars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of users who have undone each other on a page."""
+    return pages.edit_wars(read_events(spark, data_dir))
+
+
+def patrol_backlog(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORTED_AT
+) -> DataFrame:
+    """How many pages of each wiki await a patroller, and for how long they have."""
+    return pages.patrol_backlog(pages.page_states(read_events(spark, data_dir)), as_of)
+
+
 def wiki_burst_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wiki's bursts, from replaying the spike score over the whole history."""
     return rolling.wiki_burst_episodes(read_events(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of the behaviour plans that have one exact answer, stated in DuckDB's SQL."""
 
-from changeflow.plans.common_sql import count_where
+from changeflow.plans.common_sql import EXPORTED_AT, count_where
 
 USER_PROFILES = f"""
     WITH named AS (
@@ -25,6 +25,18 @@ PROBABLE_REVERTS = """
     QUALIFY length <> 0 AND length = -(lag(length) OVER page)::BIGINT AND "user" <> undone_user
 """
 
+EDIT_WARS = f"""
+    WITH sides AS (
+        SELECT wiki, title, "user", undone_user, count(*) AS reverts, min(delay_seconds) AS fastest
+        FROM ({PROBABLE_REVERTS}) GROUP BY ALL
+    )
+    SELECT a.wiki, a.title, a."user" AS first_user, b."user" AS second_user,
+        a.reverts AS reverts_by_first, b.reverts AS reverts_by_second,
+        least(a.fastest, b.fastest) AS fastest_seconds
+    FROM sides AS a JOIN sides AS b ON a.wiki = b.wiki AND a.title = b.title
+        AND a."user" = b.undone_user AND b."user" = a.undone_user AND a."user" < b."user"
+"""
+
 WIKI_BURST_EPISODES = f"""
     WITH windows AS (
         SELECT wiki, date_trunc('minute', dt) + to_minutes(ahead) AS minute_ts,
@@ -65,6 +77,15 @@ STREAM_PAGE_STATE = """
     QUALIFY row_number() OVER (page ORDER BY dt DESC, id DESC) = 1
 """
 
+PATROL_BACKLOG = f"""
+    SELECT wiki, count(*) AS pages, count(since) AS waiting,
+        {count_where(f"since + to_hours(1) < {EXPORTED_AT}")} AS waiting_over_hour,
+        {count_where(f"since + to_hours(24) < {EXPORTED_AT}")} AS waiting_over_day,
+        min(since) AS oldest_waiting
+    FROM (SELECT *, if(last_patrolled, NULL, last_dt) AS since FROM ({STREAM_PAGE_STATE}))
+    WHERE last_patrolled IS NOT NULL GROUP BY 1
+"""
+
 STREAM_FILTER_HIT_FOLLOWUPS = """
     SELECT hit.id, hit.dt, hit.wiki, hit."user", count(edit.id) AS edits,
         min(edit.dt) AS first_edit_dt

@@ -28,7 +28,7 @@ def valid_time(text: str) -> str:
     """Read a complete ISO 8601 time, and anything else as null."""
     clock = r"([01]\d|2[0-3]):[0-5]\d"
     pattern = rf"\d{{4}}-\d\d-\d\dT{clock}:[0-5]\d(\.\d+)?(Z|[+-]{clock})"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS TIMESTAMPTZ) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS TIMESTAMPTZ), NULL)"
 
 
 def metrics(source: str) -> str:

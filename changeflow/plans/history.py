@@ -134,6 +134,13 @@ def top_pages_per_wiki(
     return rankings.top_pages_per_wiki(read_events(spark, data_dir), as_of, limit)
 
 
+def trending_pages(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORTED_AT, limit: int = 10
+) -> DataFrame:
+    """The pages of every wiki that were revised most above their usual rate in the last hour."""
+    return rankings.trending_pages(read_events(spark, data_dir), as_of, limit)
+
+
 def wiki_day_over_day(
     spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORTED_AT
 ) -> DataFrame:

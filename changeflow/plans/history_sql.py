@@ -106,6 +106,23 @@ TOP_PAGES_PER_WIKI = f"""
     GROUP BY wiki, title QUALIFY position <= 10
 """
 
+TRENDING_PAGES = f"""
+    SELECT wiki,
+        (row_number() OVER (
+            PARTITION BY wiki ORDER BY 24 * revisions_1h - revisions_day_before DESC, title
+        ))::INT AS position,
+        title, revisions_1h, revisions_day_before
+    FROM (
+        SELECT wiki, title, {count_where("age < 60")} AS revisions_1h,
+            {count_where("age >= 60")} AS revisions_day_before
+        FROM (SELECT *, date_diff('minute', dt, {EXPORTED_AT}) AS age FROM raw_events)
+        WHERE age >= 0 AND age < 25 * 60
+            AND type IN ('edit', 'new') AND wiki IS NOT NULL AND title IS NOT NULL
+        GROUP BY 1, 2 HAVING revisions_1h > revisions_day_before / 24
+    )
+    QUALIFY position <= 10
+"""
+
 WIKI_DAY_OVER_DAY = f"""
     WITH volumes AS (
         SELECT wiki, {count_where(TODAY)} AS events_today,

@@ -122,6 +122,18 @@ def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select("line_no", "meta.*", *COPIED_FIELDS)
 
 
+def validate_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decoded deliveries that are events at all, and are therefore counted."""
+    events = decoding.validate_envelope(read_deliveries(spark, data_dir))
+    return events.select("arrival_no", "received_at", "meta.id", "type")
+
+
+def length_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page sizes of every decoded delivery, and the signed change between them."""
+    change = decoding.length_delta(F.col("length")).alias("length")
+    return read_deliveries(spark, data_dir).select("arrival_no", "length.*", change)
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size change of every decoded delivery, and whether the event table could hold it."""
     checked = decoding.check_constraints(read_deliveries(spark, data_dir))

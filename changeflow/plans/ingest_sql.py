@@ -156,6 +156,16 @@ INGEST_RUN = f"""
     UNION ALL SELECT 'table', 'stored', 'total', count(*) FROM ({INGEST_EVENT_TABLE})
 """
 
+VALIDATE_ENVELOPE = """
+    SELECT arrival_no, received_at, meta.id, type FROM change_events WHERE type IS NOT NULL
+"""
+
+LENGTH_DELTA = """
+    SELECT arrival_no, length.old, length.new,
+        try_cast(length.new::HUGEINT - coalesce(length.old, 0) AS INT) AS length
+    FROM change_events
+"""
+
 CHECK_CONSTRAINTS = f"SELECT arrival_no, length, status FROM {CHECKED_DELIVERIES}"
 
 FLATTEN_EVENTS = f"""

@@ -11,7 +11,7 @@ from changeflow.operators.filters import filter_recent
 from changeflow.plans import CAPTURED_UNTIL, REPLAY_BATCH_BYTES, new_store
 from changeflow.sources.tables import read_deliveries, read_events, read_table, stream_table
 from changeflow.stores import counter_store
-from changeflow.streaming import activity, windows
+from changeflow.streaming import activity, watermarked, windows
 from changeflow.streaming import counters as live_counters
 from changeflow.streaming.counters import ARRIVAL
 
@@ -110,6 +110,13 @@ def stream_wiki_spike_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.publish_wiki_spike_scores(new_store(spark), _delivery_stream(spark, data_dir))
 
 
+def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One final alert for each minute in which a wiki was bursting, raised a minute later."""
+    # An export's files need not be in order of time, so a watermark must see them all at once.
+    deliveries = stream_table(spark, data_dir, "change_events")
+    return watermarked.keep_burst_alerts(new_store(spark), deliveries)
+
+
 def stream_event_time_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, distinct users and the bot mix per minute of event time, each id counted once."""
     return activity.keep_minute_activity(new_store(spark), _delivery_stream(spark, data_dir))

@@ -79,6 +79,16 @@ STREAM_WIKI_SPIKE_SCORES = f"""
     WINDOW by_time AS (PARTITION BY wiki ORDER BY minute_ts)
 """
 
+STREAM_BURST_ALERTS = f"""
+    WITH known AS (SELECT * FROM change_events WHERE type IS NOT NULL AND wiki IS NOT NULL)
+    SELECT wiki, {_MINUTE} + to_minutes(ahead) AS minute_ts,
+        {count_where("ahead < 5")} AS events_5m, count(*) AS events_1h,
+        12 * events_5m / events_1h AS spike_score
+    FROM (SELECT wiki, received_at, unnest(range(60)) AS ahead FROM known)
+    WHERE minute_ts + to_minutes(2) <= (SELECT max(received_at) FROM known)
+    GROUP BY 1, 2 HAVING events_5m >= 5 AND spike_score >= 3
+"""
+
 STREAM_EVENT_TIME_ACTIVITY = f"""
     SELECT date_trunc('minute', dt) AS minute_ts, count(*) AS events,
         count(DISTINCT "user") AS user_count,

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changeflow.filesystem import FileSystem
 
@@ -63,3 +64,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def cached_packed(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """Cache wide rows with all columns but `keys` packed into one.
+
+    Spark tries to compress each cached text column, which takes as long as parsing it did. A
+    struct is stored as it is.
+    """
+    rest = F.struct(*rows.drop(*keys).columns).alias("_rest")
+    with cached(rows.select(*keys, rest)) as packed:
+        yield packed.select(*keys, "_rest.*")

@@ -59,6 +59,8 @@ class _Sink:
                 raise InterruptedError("the run is over; the next one takes this batch")
             if batch <= self._store.streams[self._name].batch:
                 log.info("%s: batch %d was stored before the last stop", self._name, batch)
+                # Stateful operators save their state only if the batch is computed.
+                rows.write.save(format="noop", mode="append")
                 return
             try:
                 self._handle(rows, lambda *changes: self._commit(batch, changes))
@@ -131,7 +133,7 @@ def accumulate(
     summarize: Callable[[DataFrame], DataFrame],
     limits: RunLimits = UNTIL_DRAINED,
 ) -> DataFrame:
-    """Upsert a summary of every batch into a table that folds, and return that table."""
+    """Add a summary of every batch to a table, as an upsert if it folds, and return the table."""
 
     def handle(batch: DataFrame, commit: Commit) -> None:
         commit(Change(table, summarize(batch)))

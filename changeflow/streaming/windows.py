@@ -54,7 +54,7 @@ def publish_sliding_counters(
     limits: RunLimits = UNTIL_DRAINED,
     windows: Iterable[int] = DEFAULT_WINDOWS,
 ) -> DataFrame:
-    """Keep every metric's rolling sums. A batch adds its minute counts to the windows they are in."""
+    """Keep every metric's rolling sums. A batch adds its minute counts to their windows."""
     sizes = rolling.window_sizes(windows)
 
     def summarize(batch: DataFrame) -> DataFrame:
