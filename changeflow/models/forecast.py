@@ -26,7 +26,7 @@ _HARMONICS = 2
 # An hour with less than this part of the median hour's volume counts as an outage.
 _OUTAGE_SHARE = 0.2
 
-# A wiki's hour with more than this many times its usual volume, plus room for chance, is a burst.
+# An hour with more than this many times its usual volume, plus room for chance, is a burst.
 _BURST_FACTOR = 2
 
 # The part of the recent daily growth that is expected to go on, and the most growth believed.
@@ -54,8 +54,10 @@ def _relative_volumes(totals: dict[int, int], hours: range) -> tuple[list[int],
 
     if len({hour % _DAY_HOURS for hour in recorded}) < _DAY_HOURS * 3 / 4:
         return recorded, [1.0] * len(hours)
-    observed = np.log([totals[hour] for hour in recorded])
-    weights = np.linalg.lstsq(terms(np.array(recorded)), observed, rcond=None)[0]
+    known, observed = terms(np.array(recorded)), np.log([totals[hour] for hour in recorded])
+    rough_fit = known @ np.linalg.lstsq(known, observed, rcond=None)[0]
+    calm = observed - rough_fit < np.log(_BURST_FACTOR)
+    weights = np.linalg.lstsq(known[calm], observed[calm], rcond=None)[0]
     steepest = np.log(_MAX_DAILY_GROWTH)
     weights[0] = _TREND_DAMPING * np.clip(weights[0], -steepest, steepest)
     return recorded, np.exp(terms(np.array(hours)) @ weights).tolist()

@@ -2,7 +2,9 @@ import os
 
 import pytest
 
+from changeflow.operators import skew
 from changeflow.session import build_session
+from changeflow.stores.store import Store
 
 
 @pytest.fixture(scope="session")
@@ -13,11 +15,12 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
+            "spark.buffer.pageSize": "2m",
             # Far from UTC and off the hour, so that any use of the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -29,3 +32,32 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Send small inputs down the routes of large ones: nothing fits a broadcast, keys are hot."""
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "BROADCAST_HASHES", -1)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
+@pytest.fixture(params=["small", "large"])
+def at_any_size(request):
+    """Run a test once as it is and once `as_if_large`."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

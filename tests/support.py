@@ -2,12 +2,18 @@
 
 import os
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from changeflow.schemas import EVENT_FIELDS, EVENT_SCHEMA
 from changeflow.sources.tables import TABLE_SCHEMAS, table_path
@@ -31,12 +37,38 @@ def events_frame(spark: SparkSession, events: list[dict]) -> DataFrame:
 
 def frame(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
     """Build a DataFrame through Arrow, which spares the tests a Python worker per scan."""
-    return spark.createDataFrame(arrow_table(spark, records, schema))
+    return spark.createDataFrame(arrow_table(records, schema))
 
 
-def arrow_table(spark: SparkSession, records: list[dict], schema: str) -> pa.Table:
-    layout = spark.createDataFrame([], schema).limit(0).toArrow().schema
-    return pa.Table.from_pylist(records, layout)
+def tuples_frame(spark: SparkSession, values: list[tuple], schema: str) -> DataFrame:
+    names = StructType.fromDDL(schema).names
+    return frame(spark, [dict(zip(names, row)) for row in values], schema)
+
+
+def arrow_table(records: list[dict], schema: str) -> pa.Table:
+    return pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(schema)))
+
+
+def drop_files(folder: Path, parts: list[list[dict]], schema: str) -> str:
+    """Add one Parquet file per part to a folder, each newer than the one before."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for part in parts:
+        number = len(list(folder.iterdir()))
+        path = folder / f"{number:04d}.parquet"
+        pq.write_table(arrow_table(part, schema), path)
+        os.utime(path, (1_700_000_000 + number,) * 2)
+    return str(folder)
+
+
+def in_parts(values: list, parts: int) -> list[list]:
+    """Cut a list into consecutive parts."""
+    return [values[len(values) * n // parts : len(values) * (n + 1) // parts] for n in range(parts)]
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
@@ -74,8 +106,8 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
         return _tuples(connection.sql(statement).to_arrow_table())
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str, ordered=False) -> None:
-    """Require the same column names, column types and rows from Spark and from DuckDB."""
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str, ordered=False) -> int:
+    """Require the same columns, types and rows from Spark and from DuckDB, and count the rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement).to_arrow_table()
     actual = result.toArrow()
@@ -86,6 +118,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str, ordered
     assert not surplus and not missing, f"surplus {list(surplus)[:3]}, missing {list(missing)[:3]}"
     if ordered:
         assert found == wanted
+    return len(found)
 
 
 def plan_cases(pairs: list[tuple]) -> list:

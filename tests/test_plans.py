@@ -50,6 +50,7 @@ UNORDERED = [
     (history.filter_actor, history_sql.FILTER_ACTOR),
     (history.type_events_per_minute, history_sql.TYPE_EVENTS_PER_MINUTE),
     (history.top_pages_per_wiki, history_sql.TOP_PAGES_PER_WIKI),
+    (history.trending_pages, history_sql.TRENDING_PAGES),
     (history.wiki_day_over_day, history_sql.WIKI_DAY_OVER_DAY),
     (history.avg_size, history_sql.AVG_SIZE),
     (history.avg_size_long, history_sql.AVG_SIZE_LONG),
@@ -70,6 +71,7 @@ UNORDERED = [
     (live.stream_sliding_counters, live_sql.STREAM_SLIDING_COUNTERS),
     (live.stream_rolling_top_users, live_sql.STREAM_ROLLING_TOP_USERS),
     (live.stream_wiki_spike_scores, live_sql.STREAM_WIKI_SPIKE_SCORES),
+    (live.stream_burst_alerts, live_sql.STREAM_BURST_ALERTS),
     (live.stream_event_time_activity, live_sql.STREAM_EVENT_TIME_ACTIVITY),
     (live.counter_rebuild_from_events, live_sql.COUNTER_REBUILD_FROM_EVENTS),
     (live.daily_leaderboard_history, live_sql.DAILY_LEADERBOARD_HISTORY),
@@ -81,6 +83,8 @@ UNORDERED = [
     (ingest.feed_line_status, ingest_sql.FEED_LINE_STATUS),
     (ingest.sse_scan, ingest_sql.SSE_SCAN),
     (ingest.parse_events, ingest_sql.PARSE_EVENTS),
+    (ingest.validate_envelope, ingest_sql.VALIDATE_ENVELOPE),
+    (ingest.length_delta, ingest_sql.LENGTH_DELTA),
     (ingest.check_constraints, ingest_sql.CHECK_CONSTRAINTS),
     (ingest.flatten_events, ingest_sql.FLATTEN_EVENTS),
     (ingest.dedup_events, ingest_sql.DEDUP_EVENTS),
@@ -95,6 +99,8 @@ UNORDERED = [
     (ingest.feed_field_census, ingest_sql.FEED_FIELD_CENSUS),
     (behavior.user_profiles, behavior_sql.USER_PROFILES),
     (behavior.probable_reverts, behavior_sql.PROBABLE_REVERTS),
+    (behavior.edit_wars, behavior_sql.EDIT_WARS),
+    (behavior.patrol_backlog, behavior_sql.PATROL_BACKLOG),
     (behavior.wiki_burst_episodes, behavior_sql.WIKI_BURST_EPISODES),
     (behavior.stream_user_sessions, behavior_sql.STREAM_USER_SESSIONS),
     (behavior.stream_page_state, behavior_sql.STREAM_PAGE_STATE),
