@@ -15,7 +15,7 @@ from changeflow.plans import behavior, history, ingest, live, reports
 from changeflow.schemas import FEED_LINE_SCHEMA
 from changeflow.session import build_session
 from changeflow.sources.capture import stream_capture
-from changeflow.sources.tables import read_events, read_table, stream_parquet, table_path
+from changeflow.sources.tables import stream_parquet
 from changeflow.stores import counter_store, event_table
 from changeflow.stores.event_table import RETENTION_HOURS, stored_events
 from changeflow.stores.store import Store
@@ -88,14 +88,7 @@ def _setup(args: Namespace) -> None:
 @_command("store", "export", "--in-place")
 def _restore(args: Namespace) -> None:
     """Fill an empty store from an export."""
-    store = _open(args.store)
-    spark, export = store.spark, args.export
-    maintenance.restore(
-        store,
-        events=table_path(export, "raw_events") if args.in_place else read_events(spark, export),
-        counters=read_table(spark, export, "counter_keys"),
-        boards=read_table(spark, export, "board_scores"),
-    )
+    maintenance.restore_export(_open(args.store), args.export, in_place=args.in_place)
 
 
 @_command("store", "export")

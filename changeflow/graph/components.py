@@ -43,7 +43,7 @@ def _name_components(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     edges = pa.Table.from_batches(batches)
     ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks)
     draws = np.concatenate([edges["a_draw"].to_numpy(), edges["b_draw"].to_numpy()])
-    by_draw = np.argsort(draws)
+    by_draw = np.argsort(draws, kind="stable")
     numbered = ends.take(by_draw).dictionary_encode()
     numbers = np.empty(len(ends), dtype=np.int64)
     numbers[by_draw] = numbered.indices.to_numpy()
@@ -67,20 +67,22 @@ def _local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
     """Give each `vertex` its local `root` in every chunk that has it, and the least as `parent`.
 
-    Edges are grouped by the end that drew higher, and rebalancing splits the group of a hub.
+    Edges are grouped by the end that drew higher, and rebalancing splits the group of a hub. They
+    are sorted, so that a task that is run again after a lost executor cuts the same chunks.
     """
     a_draw, b_draw = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
     return (
         edges.withColumns({"a_draw": a_draw, "b_draw": b_draw})
         .withColumn("higher", F.greatest("a_draw", "b_draw"))
         .hint("rebalance", "higher")
+        .sortWithinPartitions("higher", "a", "b")
         .mapInArrow(_local_components, "vertex string, root string")
         .withColumn("parent", F.min("root").over(Window.partitionBy("vertex")))
     )
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Label each `vertex` of an undirected graph with its `component`, one of that's vertices.
+    """Label each `vertex` of an undirected graph with its `component`, named after a member.
 
     `edges` has two non-null text columns. A vertex without neighbours takes part as a loop.
     """

@@ -33,6 +33,7 @@ def coedit_groups(events: DataFrame) -> DataFrame:
     scratch = Scratch(events.sparkSession, "coedit-groups")
     components = connected_components(editor_links(events).select("vertex", "target"), scratch)
     members = scratch.save(components.withColumnRenamed("vertex", "user"))
+    scratch.release_all_but(members)
     groups = members.groupBy("component").agg(
         F.min("user").alias("group_name"), F.count("*").alias("group_size")
     )

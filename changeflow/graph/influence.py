@@ -96,5 +96,6 @@ def page_rank(
             low, high, total = values.agg(F.min(scale), F.max(scale), sum_or_zero("before")).first()
             if low is None or high <= low * (1 + tolerance):
                 break
+    scratch.release_all_but(vertices, values)
     rank = (F.col("before") / total).alias("rank")
     return vertices.join(values, "number").select("vertex", rank, "followers")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +26,13 @@ REJECTED_DELIVERIES = Table(
 )
 
 
+class Batch(NamedTuple):
+    """The same cached deliveries, before and after the duplicates among them were marked."""
+
+    checked: DataFrame
+    judged: DataFrame
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Decode a scanned batch of lines into flat rows with a `status` and an `arrival` order."""
     return decode_lines(spread_over_cores(with_arrival_order(lines), "arrival"))
@@ -33,18 +41,18 @@ def check_lines(lines: DataFrame) -> DataFrame:
 @contextmanager
 def judging(
     store: Store, checked: DataFrame, order: str, known: Table | None = EVENTS
-) -> Iterator[DataFrame]:
+) -> Iterator[Batch]:
     """Complete the verdicts of a checked batch with `duplicate`, for several writes to share.
 
     An id is a duplicate if it came earlier in the batch or the table `known` holds it. Within the
     block, the batch is decoded only once.
     """
-    with cached_packed(checked, order, "id", "status") as checked:
-        storable = accepted(checked)
+    with cached_packed(checked, order, "id", "status") as kept:
+        storable = accepted(kept)
         # A repeated id may carry another time, so its first copy can be in any partition.
         existing = store.lookup(known, storable, ["id"], any_partition=True) if known else None
         with cached(contested_ids(storable, order, existing)) as contested:
-            yield mark_duplicates(checked, order, contested)
+            yield Batch(kept, mark_duplicates(kept, order, contested))
 
 
 def storing_lines(judged: DataFrame) -> list[Change]:
@@ -54,8 +62,8 @@ def storing_lines(judged: DataFrame) -> list[Change]:
 
 def backfill_capture(store: Store, folder: str) -> None:
     """Load a folder of captured feed text in one batch. Loading it again adds no event."""
-    with judging(store, check_lines(read_capture(store.spark, folder)), "arrival") as judged:
-        store.commit(*storing_lines(judged))
+    with judging(store, check_lines(read_capture(store.spark, folder)), "arrival") as batch:
+        store.commit(*storing_lines(batch.judged))
 
 
 def audit_feed(store: Store, lines: DataFrame) -> DataFrame:
@@ -64,8 +72,9 @@ def audit_feed(store: Store, lines: DataFrame) -> DataFrame:
     No event is stored, and only the feed's own earlier lines make a duplicate.
     """
     checked = check_lines(lines).select("line_no", "file", "received_at", "line", "id", "status")
-    with judging(store, checked, "line_no", known=None) as judged:
-        store.commit(store.overwrite(LINE_VERDICTS, judged), Change(QUARANTINE, rejected(judged)))
+    with judging(store, checked, "line_no", known=None) as batch:
+        verdicts = store.overwrite(LINE_VERDICTS, batch.judged)
+        store.commit(verdicts, Change(QUARANTINE, rejected(batch.judged)))
     return store.read(LINE_VERDICTS)
 
 
@@ -79,8 +88,7 @@ def flatten_deliveries(store: Store, deliveries: DataFrame) -> DataFrame:
 def append_events(store: Store, deliveries: DataFrame) -> DataFrame:
     """Merge decoded deliveries into the event table, insert-only, and return the added rows."""
     before = set(store.folders(EVENTS))
-    with judging(store, check_constraints(deliveries), "arrival_no") as judged:
-        store.commit(
-            Change(EVENTS, accepted(judged)), Change(REJECTED_DELIVERIES, rejected(judged))
-        )
+    with judging(store, check_constraints(deliveries), "arrival_no") as batch:
+        added = Change(EVENTS, accepted(batch.judged))
+        store.commit(added, Change(REJECTED_DELIVERIES, rejected(batch.judged)))
     return store.scan(EVENTS, [folder for folder in store.folders(EVENTS) if folder not in before])

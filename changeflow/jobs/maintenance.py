@@ -1,19 +1,23 @@
 """Fill a store from an export, export it, and empty it again."""
 
 import logging
+from collections.abc import Container
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from changeflow.sources.tables import table_path
+from changeflow.sources.tables import read_events, read_table, table_path
 from changeflow.stores import counter_store, event_table
 from changeflow.stores.counter_store import BOARDS, COUNTERS
 from changeflow.stores.event_table import EVENTS
+from changeflow.stores.layouts import Table
 from changeflow.stores.store import Store
 from changeflow.streaming.ingest import forget_ingest
 
 log = logging.getLogger(__name__)
 
+MAIN_TABLES = (COUNTERS, BOARDS, EVENTS)
+
 
 class Flushed(NamedTuple):
     store: str
@@ -52,8 +56,22 @@ def restore(
     store.commit(*changes)
 
 
+def restore_export(
+    store: Store, data_dir: str, tables: Container[Table] = MAIN_TABLES, *, in_place: bool = False
+) -> None:
+    """`restore` some or all tables from a folder as `export` writes it."""
+    spark = store.spark
+    events = table_path(data_dir, "raw_events") if in_place else read_events(spark, data_dir)
+    restore(
+        store,
+        events=events if EVENTS in tables else None,
+        counters=read_table(spark, data_dir, "counter_keys") if COUNTERS in tables else None,
+        boards=read_table(spark, data_dir, "board_scores") if BOARDS in tables else None,
+    )
+
+
 def export(store: Store, data_dir: str) -> None:
-    """Write one version of the store as the plain tables that `restore` and the plans read.
+    """Write one version of the store as the plain tables that the plans read.
 
     An existing table in `data_dir` is an error, and is left as it is.
     """
@@ -69,7 +87,7 @@ def flush_stores(store: Store) -> list[Flushed]:
     progress is dropped too, so its next run reads its source from the beginning.
     """
     flushed, failures = [], {}
-    for table in (COUNTERS, BOARDS, EVENTS):
+    for table in MAIN_TABLES:
         try:
             rows_before = store.read(table).count()
             store.commit(store.overwrite(table, None))

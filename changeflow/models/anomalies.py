@@ -1,7 +1,8 @@
 """Flag the hours in which an account did not act like itself, such as those of a runaway bot.
 
-Each active hour is set against the account's other active hours, so that an outburst cannot
-excuse itself. Where an account has little history, its baseline leans on that of all accounts.
+Each active hour is set against the account's other active hours. Where an account has little
+history, its baseline leans on that of all accounts. Events are reduced to hours first, so even the
+busiest account brings only one row per hour into a window.
 """
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -20,22 +21,27 @@ _PRIOR_EVENTS = 10
 # A floor for variances, so that a perfectly regular account is not flagged for any small change.
 _MIN_VARIANCE = 0.05
 
+# By chance alone, the logarithm of a count near n has a variance of about this much over n.
+_CHANCE_VARIANCE = 0.5
+
+# The distance between the quartiles of a normal distribution, in standard deviations.
+_QUARTILE_SPAN = 1.349
+
 _TYPE_COUNTS = [f"{name}_count" for name in (*MAIN_TYPES, "other")]
+_SIZE_MOMENTS = ["sized", "size_sum", "size_squares"]
+_TOTALS = ["events", *_SIZE_MOMENTS, *_TYPE_COUNTS]
 
 
 def _hourly_conduct(events: DataFrame) -> DataFrame:
     """Sum up each account's hours. Pace and size are on a log scale, and size keeps its sign."""
     size = F.signum("length") * F.log1p(F.abs(F.col("length").cast("double")))
-    pace = F.log(F.count("*"))
     return (
         filter_named_users(events)
         .groupBy("user", hour_of("dt"))
         .agg(
             F.count("*").alias("events"),
-            F.lit(1).alias("pace_n"),
-            pace.alias("pace_sum"),
-            (pace**2).alias("pace_squares"),
-            F.count(size).alias("size_n"),
+            F.log(F.count("*")).alias("pace"),
+            F.count(size).alias("sized"),
             sum_or_zero(size).alias("size_sum"),
             sum_or_zero(size**2).alias("size_squares"),
             *type_counts(),
@@ -49,23 +55,35 @@ def _elsewhere(name: str) -> Column:
     return F.col("account")[name] - F.col(name)
 
 
-def _baseline(measure: str, everyone: Row, prior: int) -> tuple[Column, Column, Column]:
-    """Return the mean and variance of a measure in the other hours, and the weight behind them."""
-    count = max(everyone[f"{measure}_n"], 1)
-    weight = _elsewhere(f"{measure}_n") + prior
-    mean, mean_square = (
-        (_elsewhere(name) + prior * everyone[name] / count) / weight
-        for name in (f"{measure}_sum", f"{measure}_squares")
-    )
-    return mean, F.greatest(mean_square - mean**2, F.lit(_MIN_VARIANCE)), weight
+def _blend(own_total: Column, own_weight: Column, overall: float | None, prior: int) -> Column:
+    """Average an account's own evidence with `prior` observations of the overall value."""
+    return (own_total + prior * (overall or 0.0)) / (own_weight + prior)
+
+
+def _usual_pace(everyone: Row) -> Column:
+    others = F.col("other_hours")
+    return _blend(F.col("quartiles")[1] * others, others, everyone["pace"], _PRIOR_HOURS)
+
+
+def _pace_departure(everyone: Row) -> Column:
+    """Measure the pace by median and quartiles, so that one outburst cannot excuse the next."""
+    others, quartiles, usual = F.col("other_hours"), F.col("quartiles"), _usual_pace(everyone)
+    own_variance = ((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN) ** 2
+    variance = _blend(own_variance * others, others, everyone["pace_variance"], _PRIOR_HOURS)
+    floor = _MIN_VARIANCE + _CHANCE_VARIANCE / F.exp(usual)
+    return (F.col("pace") - usual) / F.sqrt(F.greatest(variance, floor))
 
 
-def _departure(measure: str, everyone: Row, prior: int) -> Column:
-    """Say by how many standard errors the hour's mean lies above the baseline; 0 without data."""
-    mean, variance, weight = _baseline(measure, everyone, prior)
-    count = F.nullif(F.col(f"{measure}_n"), F.lit(0))
-    score = (F.col(f"{measure}_sum") / count - mean) / F.sqrt(variance * (1 / count + 1 / weight))
-    return F.coalesce(score, F.lit(0.0))
+def _size_departure(everyone: Row) -> Column:
+    """Say by how many standard errors the hour's mean size lies above the usual; 0 without data."""
+    count, total, squares = map(_elsewhere, _SIZE_MOMENTS)
+    _, overall_mean, overall_square = (everyone[n] / max(everyone.sized, 1) for n in _SIZE_MOMENTS)
+    scatter = squares - F.coalesce(F.try_divide(total**2, count), F.lit(0.0))
+    mean = _blend(total, count, overall_mean, _PRIOR_EVENTS)
+    variance = _blend(scatter, count, overall_square - overall_mean**2, _PRIOR_EVENTS)
+    here = F.nullif(F.col("sized"), F.lit(0))
+    uncertainty = F.greatest(variance, F.lit(_MIN_VARIANCE)) * (1 / here + 1 / (count + 1))
+    return F.coalesce((F.col("size_sum") / here - mean) / F.sqrt(uncertainty), F.lit(0.0))
 
 
 def _mix_departure(everyone: Row) -> Column:
@@ -84,34 +102,43 @@ def _mix_departure(everyone: Row) -> Column:
     return (F.cbrt(statistic / freedom) - 1 + spread) / spread**0.5
 
 
-def unusual_user_activity(
-    events: DataFrame, threshold: float = 4, min_events: int = 5
-) -> DataFrame:
-    """List the hours of at least `min_events` that lie `threshold` standard errors off baseline.
+def score_user_hours(events: DataFrame, min_events: int = 5) -> DataFrame:
+    """Score every account's hours of at least `min_events`, in standard errors off its baseline.
 
-    `pace_score` is high when the account was faster than usual, `size_score` is signed like the
-    shift of its size changes, and `mix_score` is high when it did other kinds of things. `score`
-    is the strongest of the three, and `reason` names it.
+    `pace_score` is high when the account was faster than its `usual_events`, `size_score` is
+    signed like the shift of its size changes, and `mix_score` is high when it did other kinds of
+    things.
     """
     hours = Scratch(events.sparkSession, "unusual-activity").save(_hourly_conduct(events))
-    measures = hours.columns[2:]
-    everyone = hours.agg(*(sum_or_zero(name).alias(name) for name in measures)).first()
-    account = F.struct(*(F.sum(m).over(Window.partitionBy("user")).alias(m) for m in measures))
-    usual_pace, _, _ = _baseline("pace", everyone, _PRIOR_HOURS)
-    scored = (
-        hours.withColumn("account", account)
-        .where(F.col("events") >= min_events)
-        .select(
-            "user",
-            "hour_ts",
-            "events",
-            F.exp(usual_pace).alias("usual_events"),
-            _departure("pace", everyone, _PRIOR_HOURS).alias("pace_score"),
-            _departure("size", everyone, _PRIOR_EVENTS).alias("size_score"),
-            _mix_departure(everyone).alias("mix_score"),
-        )
+    everyone = hours.agg(
+        *(sum_or_zero(name).alias(name) for name in _TOTALS),
+        F.avg("pace").alias("pace"),
+        F.var_pop("pace").alias("pace_variance"),
+    ).first()
+    account = Window.partitionBy("user")
+    history = {
+        "account": F.struct(*(F.sum(name).over(account).alias(name) for name in _TOTALS)),
+        "quartiles": F.percentile("pace", [0.25, 0.5, 0.75]).over(account),
+        "other_hours": F.count("*").over(account) - 1,
+    }
+    busy_hours = hours.withColumns(history).where(F.col("events") >= min_events)
+    return busy_hours.select(
+        "user",
+        "hour_ts",
+        "events",
+        F.exp(_usual_pace(everyone)).alias("usual_events"),
+        _pace_departure(everyone).alias("pace_score"),
+        _size_departure(everyone).alias("size_score"),
+        _mix_departure(everyone).alias("mix_score"),
     )
+
+
+def unusual_user_activity(
+    events: DataFrame, threshold: float = 3, min_events: int = 5
+) -> DataFrame:
+    """Keep the `score_user_hours` whose top `score` reaches `threshold`, and name its `reason`."""
     pace, size, mix = F.col("pace_score"), F.abs("size_score"), F.col("mix_score")
     score = F.greatest(pace, size, mix)
     reason = F.when(score == pace, "pace").when(score == size, "size").otherwise("type_mix")
-    return scored.withColumns({"score": score, "reason": reason}).where(F.col("score") >= threshold)
+    scored = score_user_hours(events, min_events).withColumns({"score": score, "reason": reason})
+    return scored.where(F.col("score") >= threshold)

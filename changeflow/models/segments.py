@@ -45,6 +45,6 @@ def user_behavior_segments(events: DataFrame, segments: int = 5) -> DataFrame:
     if not point:
         return users.withColumn("segment", F.lit(0))
     points = users.select(array_to_vector(F.array(*point)).alias("features"))
-    model = KMeans(k=segments, maxIter=100, tol=1e-2, seed=_SEED).fit(points)
+    model = KMeans(k=segments, maxIter=100, tol=1e-3, seed=_SEED).fit(points)
     centres = sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
     return users.withColumn("segment", _nearest(point, centres))

@@ -1,7 +1,6 @@
 """Decoding the feed, running the ingest and maintaining its stores."""
 
 from datetime import datetime, timedelta
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,40 +8,33 @@ from pyspark.sql import functions as F
 
 from changeflow.jobs import loading, maintenance
 from changeflow.operators import decoding, dedup, feed_health
-from changeflow.plans import CAPTURED_UNTIL, EXPORTED_AT, new_store
+from changeflow.plans import CAPTURED_UNTIL, EXPORTED_AT, REPLAY_BATCH_BYTES, new_store
 from changeflow.schemas import COPIED_FIELDS, EVENT_FIELDS
 from changeflow.sources.lines import spread_over_cores
-from changeflow.sources.tables import (
-    read_deliveries,
-    read_events,
-    read_feed,
-    read_table,
-    stream_table,
-    table_path,
-)
+from changeflow.sources.tables import read_deliveries, read_events, read_feed, stream_table
 from changeflow.stores import counter_store, event_table
-from changeflow.stores.event_table import RETENTION_HOURS
+from changeflow.stores.counter_store import BOARDS, COUNTERS
+from changeflow.stores.event_table import EVENTS, RETENTION_HOURS
+from changeflow.stores.layouts import Table
 from changeflow.stores.store import Store
 from changeflow.streaming.ingest import IngestOptions, ingest_feed, monitor_feed, run_ingest
 from changeflow.streaming.runner import UNTIL_DRAINED, RunLimits
 
-_ALL_PARTS = ("events", "counters", "boards")
 
-
-def _restored_store(spark: SparkSession, data_dir: str, *parts: str) -> Store:
-    """Open a new store that starts with these parts of the export."""
-    exports = {
-        "events": partial(table_path, data_dir, "raw_events"),
-        "counters": partial(read_table, spark, data_dir, "counter_keys"),
-        "boards": partial(read_table, spark, data_dir, "board_scores"),
-    }
+def _restored_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
+    """Open a new store that starts with these tables of the export."""
     store = new_store(spark)
-    maintenance.restore(store, **{part: exports[part]() for part in parts})
+    maintenance.restore_export(store, data_dir, tables, in_place=True)
     return store
 
 
-def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed without batch limits, since an export's files need not be in line order."""
+def _feed_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the feed for jobs that only count, and so can take its files in any order."""
+    return stream_table(spark, data_dir, "feed_lines", bytes_per_batch=REPLAY_BATCH_BYTES)
+
+
+def _feed_at_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the feed for jobs that store first arrivals. An export's files may be in any order."""
     return stream_table(spark, data_dir, "feed_lines")
 
 
@@ -57,8 +49,8 @@ def ingest_run(
 ) -> DataFrame:
     """The closing report of a whole ingest run over the feed, on top of the exported stores."""
     return run_ingest(
-        _restored_store(spark, data_dir, *_ALL_PARTS),
-        _feed_stream(spark, data_dir),
+        _restored_store(spark, data_dir, EVENTS, COUNTERS, BOARDS),
+        _feed_at_once(spark, data_dir),
         IngestOptions(retention_hours=retention_hours),
         RunLimits(seconds=run_seconds),
         started_at=started_at,
@@ -74,9 +66,9 @@ def ingest_event_table(
     as_of: datetime = EXPORTED_AT,
 ) -> DataFrame:
     """The event table after it was pruned at the clock and then took in the feed."""
-    store = _restored_store(spark, data_dir, "events")
+    store = _restored_store(spark, data_dir, EVENTS)
     options = IngestOptions(counters=False, leaderboards=False, retention_hours=retention_hours)
-    ingest_feed(store, _feed_stream(spark, data_dir), options, UNTIL_DRAINED, started_at=as_of)
+    ingest_feed(store, _feed_at_once(spark, data_dir), options, UNTIL_DRAINED, started_at=as_of)
     return event_table.stored_events(store)
 
 
@@ -84,9 +76,9 @@ def ingest_counter_store(
     spark: SparkSession, data_dir: str, *, as_of: datetime = CAPTURED_UNTIL
 ) -> DataFrame:
     """The counters after they took in the feed and old minutes expired at the clock."""
-    store = _restored_store(spark, data_dir, "counters")
+    store = _restored_store(spark, data_dir, COUNTERS)
     options = IngestOptions(events=False, leaderboards=False)
-    ingest_feed(store, _feed_stream(spark, data_dir), options, UNTIL_DRAINED, ended_at=as_of)
+    ingest_feed(store, _feed_in_batches(spark, data_dir), options, UNTIL_DRAINED, ended_at=as_of)
     return counter_store.stored_counters(store).fillna({"counter_value": 0})
 
 
@@ -94,15 +86,15 @@ def ingest_leaderboard_store(
     spark: SparkSession, data_dir: str, *, as_of: datetime = CAPTURED_UNTIL
 ) -> DataFrame:
     """The leaderboards after they took in the feed and old minutes expired at the clock."""
-    store = _restored_store(spark, data_dir, "boards")
+    store = _restored_store(spark, data_dir, BOARDS)
     options = IngestOptions(events=False, counters=False)
-    ingest_feed(store, _feed_stream(spark, data_dir), options, UNTIL_DRAINED, ended_at=as_of)
+    ingest_feed(store, _feed_in_batches(spark, data_dir), options, UNTIL_DRAINED, ended_at=as_of)
     return counter_store.stored_boards(store)
 
 
 def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many data lines of the streamed feed were accepted, repeated or rejected, by reason."""
-    return monitor_feed(new_store(spark), _feed_stream(spark, data_dir))
+    return monitor_feed(new_store(spark), _feed_in_batches(spark, data_dir))
 
 
 def feed_line_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +146,7 @@ def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that merging the deliveries into the event table adds to it."""
-    store = _restored_store(spark, data_dir, "events")
+    store = _restored_store(spark, data_dir, EVENTS)
     return loading.append_events(store, read_deliveries(spark, data_dir))
 
 
@@ -175,7 +167,7 @@ def retention_prune(
     as_of: datetime = EXPORTED_AT,
 ) -> DataFrame:
     """How many events a prune deletes and keeps, and the oldest that it keeps."""
-    store = _restored_store(spark, data_dir, "events")
+    store = _restored_store(spark, data_dir, EVENTS)
     deleted = event_table.prune_events(store, retention_hours, as_of)
     return event_table.stored_events(store).agg(
         F.lit(deleted).cast("bigint").alias("deleted_rows"),
@@ -188,7 +180,7 @@ def expire_buckets(
     spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORTED_AT + timedelta(hours=1)
 ) -> DataFrame:
     """The counters and leaderboard entries that outlive an expiry, an hour after the export."""
-    store = _restored_store(spark, data_dir, "counters", "boards")
+    store = _restored_store(spark, data_dir, COUNTERS, BOARDS)
     counter_store.expire_entries(store, as_of)
     counters = counter_store.stored_counters(store).select(
         F.lit(counter_store.COUNTERS.name).alias("store"),
@@ -203,7 +195,7 @@ def expire_buckets(
 
 def store_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the three stores before and after a flush."""
-    flushed = maintenance.flush_stores(_restored_store(spark, data_dir, *_ALL_PARTS))
+    flushed = maintenance.flush_stores(_restored_store(spark, data_dir, EVENTS, COUNTERS, BOARDS))
     return spark.createDataFrame(pa.Table.from_pylist([row._asdict() for row in flushed]))
 
 

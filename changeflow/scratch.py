@@ -55,6 +55,10 @@ class Scratch:
         """Remove the files of a result of `save` that nothing will read again."""
         FileSystem(self._spark, self._folder).remove(self._paths.pop(saved))
 
+    def release_all_but(self, *kept: DataFrame) -> None:
+        for saved in self._paths.keys() - kept:
+            self.release(saved)
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:

@@ -1,6 +1,7 @@
 """The ingest: one stream of feed lines keeps the event table, counters and leaderboards."""
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -59,10 +60,11 @@ class IngestOptions:
             raise ValueError("repeated deliveries can only be told apart with the event table")
 
 
-def _tallying(deliveries: DataFrame, options: IngestOptions) -> list[Change]:
-    counted = countable(deliveries) if options.count_rejected else accepted(deliveries)
-    wanted = {counter_store.counting: options.counters, counter_store.scoring: options.leaderboards}
-    return [add(counted, options.count_by, options.ttl_seconds) for add in wanted if wanted[add]]
+def _tallying(counted: DataFrame, options: IngestOptions) -> Iterator[Change]:
+    if options.counters:
+        yield counter_store.counting(counted, options.count_by, options.ttl_seconds)
+    if options.leaderboards:
+        yield counter_store.scoring(counted, options.count_by, options.ttl_seconds)
 
 
 def _log_totals(store: Store, table: Table) -> None:
@@ -86,14 +88,14 @@ def ingest_feed(
     two clocks default to the real time; a replay passes its own.
     """
 
-    def handle(batch: DataFrame, commit: Commit) -> None:
-        checked = check_lines(batch)
+    def handle(arrived: DataFrame, commit: Commit) -> None:
         if not options.events:
-            commit(*_tallying(checked, options))
+            commit(*_tallying(countable(check_lines(arrived)), options))
             return
-        with judging(store, checked, "arrival") as judged:
-            tallies = _tallying(checked if options.count_rejected else judged, options)
-            commit(*storing_lines(judged), Change(INGEST_STATS, status_counts(judged)), *tallies)
+        with judging(store, check_lines(arrived), "arrival") as batch:
+            counted = countable(batch.checked) if options.count_rejected else accepted(batch.judged)
+            stats = Change(INGEST_STATS, status_counts(batch.judged))
+            commit(*storing_lines(batch.judged), stats, *_tallying(counted, options))
         _log_totals(store, INGEST_STATS)
 
     if options.events:
@@ -147,10 +149,11 @@ def monitor_feed(store: Store, lines: DataFrame, limits: RunLimits = UNTIL_DRAIN
     The running counts are stored and logged after every batch; the final ones are returned.
     """
 
-    def handle(batch: DataFrame, commit: Commit) -> None:
-        checked = check_lines(batch).select("arrival", "id", "status")
-        with judging(store, checked, "arrival", _SEEN_IDS) as judged:
-            commit(Change(_SEEN_IDS, accepted(judged)), Change(FEED_STATS, status_counts(judged)))
+    def handle(arrived: DataFrame, commit: Commit) -> None:
+        checked = check_lines(arrived).select("arrival", "id", "status")
+        with judging(store, checked, "arrival", _SEEN_IDS) as batch:
+            new_ids = Change(_SEEN_IDS, accepted(batch.judged))
+            commit(new_ids, Change(FEED_STATS, status_counts(batch.judged)))
         _log_totals(store, FEED_STATS)
 
     run_stream(store, FEED_STATS.name, lines, handle, limits)

@@ -19,7 +19,16 @@ from changeflow.streaming import ingest
 from changeflow.streaming.ingest import IngestOptions
 from changeflow.streaming.runner import UNTIL_DRAINED, RunLimits
 from tests.samples import CLOCK, data_line, feed, odd_feed
-from tests.support import assert_matches_sql, bag, drop_files, event, events_frame, in_parts, rows
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    drop_files,
+    event,
+    events_frame,
+    in_parts,
+    physical_plan,
+    rows,
+)
 
 FEED = odd_feed(150)
 
@@ -97,6 +106,19 @@ def test_a_pruned_id_can_return_and_a_kept_one_never_changes(spark, store, tmp_p
     ]
 
 
+def test_a_batch_is_decoded_once_for_all_of_its_writes(store, tmp_path, monkeypatch):
+    plans, commit = {}, Store.commit
+
+    def noting_plans(store, *changes, **progress):
+        plans.update({c.table.name: physical_plan(c.rows) for c in changes if c.rows is not None})
+        commit(store, *changes, **progress)
+
+    monkeypatch.setattr(Store, "commit", noting_plans)
+    run(store, drop_files(tmp_path / "inbox", [FEED], FEED_LINE_SCHEMA), expire_minutes=False)
+    assert set(plans) == {"events", "quarantine", "ingest_stats", "counters", "leaderboards"}
+    assert all("InMemoryTableScan" in plan for plan in plans.values())
+
+
 def test_counters_can_follow_the_event_table_instead(store, tmp_path):
     inbox = drop_files(tmp_path / "inbox", [FEED], FEED_LINE_SCHEMA)
     minutes = rows(ingest.reconcile_minutes(run(store, inbox, count_rejected=False, count_by="dt")))
