@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def escape_glob(path: str) -> str:
     """Quote the characters that Hadoop would read as a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
 class FileSystem:

@@ -21,10 +21,12 @@ def resolve_clock(as_of: datetime | None) -> datetime:
 
 
 def minute_start(as_of: datetime | None) -> datetime:
+    """Return the start of the clock's minute."""
     return resolve_clock(as_of).replace(second=0, microsecond=0)
 
 
 def day_start(as_of: datetime | None) -> datetime:
+    """Return the UTC midnight before the clock."""
     return minute_start(as_of).replace(hour=0, minute=0)
 
 
@@ -45,22 +47,32 @@ def period_number(time: Column | str, seconds: int) -> Column:
 
 
 def period_start(time: Column | str, seconds: int) -> Column:
+    """Cut a time down to the start of its period of that many seconds."""
     return F.timestamp_seconds(period_number(time, seconds) * seconds)
 
 
 def minute_of(time: Column | str) -> Column:
+    """Give the start of a time's minute, as `minute_ts`."""
     return period_start(time, MINUTE_SECONDS).alias("minute_ts")
 
 
 def hour_of(time: Column | str) -> Column:
+    """Give the start of a time's UTC hour, as `hour_ts`."""
     return period_start(time, HOUR_SECONDS).alias("hour_ts")
 
 
 def day_of(time: Column | str) -> Column:
+    """Give a time's UTC date, as `day`."""
     return F.date_from_unix_date(period_number(time, DAY_SECONDS).cast("int")).alias("day")
 
 
+def minute_label(time: Column | str) -> Column:
+    """Spell a time's UTC minute. `date_format` would use the session's zone."""
+    return F.to_csv(F.struct(time), {"timestampFormat": "yyyy-MM-dd HH:mm", "timeZone": "UTC"})
+
+
 def add_seconds(time: Column | str, seconds: int) -> Column:
+    """Move a time by elapsed seconds, which no change of daylight saving time can stretch."""
     return F.timestamp_micros(F.unix_micros(time) + seconds * 1_000_000)
 
 

@@ -26,6 +26,7 @@ def mean2(values: Column | str) -> Column:
 
 
 def sum_or_zero(values: Column | str) -> Column:
+    """Sum the non-null values of a group; 0 if there are none."""
     return F.coalesce(F.sum(values), F.lit(0))
 
 

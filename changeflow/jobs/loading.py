@@ -1,4 +1,4 @@
-"""Judge batches of deliveries, store the new events and set the rest aside with a reason."""
+"""Check batches of deliveries, store the new events and set the rest aside with a reason."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager

@@ -38,8 +38,8 @@ def refresh_history_dashboard(
     user_type: str | None = "all",
 ) -> DataFrame:
     """Write the six history charts for one clock and one setting of the controls."""
-    charts = reports.history_dashboard(events, as_of, window_hours, limit, user_type)
-    return _publish(store, HISTORY_DASHBOARD, charts)
+    charts = reports.history_charts(events, as_of, window_hours, limit, user_type)
+    return _publish(store, HISTORY_DASHBOARD, reports.stack_charts(charts))
 
 
 def write_history_report(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.clock import HOUR_SECONDS, day_of, day_start, period_number
 from changeflow.functions.measures import sums
+from changeflow.operators.filters import filter_known_users
 from changeflow.operators.skew import join_summary
 from changeflow.schemas import MAIN_TYPES, REVISION_TYPES, require_columns
 from changeflow.scratch import Scratch
@@ -60,14 +61,8 @@ def _probability(coefficients: list[float], features: list[Column]) -> Column:
 
 
 def _described(events: DataFrame, flag: str, traits: dict[str, Column]) -> DataFrame:
-    """Reduce events to their traits and an `account`, which pools those without a user."""
-    return require_columns(events, "user").select(
-        "id",
-        "dt",
-        flag,
-        F.coalesce("user", F.lit("")).alias("account"),
-        *(_number(value).alias(name) for name, value in traits.items()),
-    )
+    numbers = (_number(value).alias(name) for name, value in traits.items())
+    return require_columns(events, "user").select("id", "dt", "user", flag, *numbers)
 
 
 def bot_likelihood(events: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -85,11 +80,12 @@ def bot_likelihood(events: DataFrame, as_of: datetime | None = None) -> DataFram
         "shrinks": F.col("length") < 0,
         **{f"is_{name}": F.col("type") == name for name in MAIN_TYPES},
     }
-    keys = ["account", "day"]
-    is_earlier, is_named = F.col("dt") < day_start(as_of), F.col("account") != ""
+    keys = ["user", "day"]
+    is_earlier = F.col("dt") < day_start(as_of)
     described = _described(events, "bot", traits).withColumn("day", day_of("dt"))
     hour_bit = F.pow(F.lit(2), F.pmod(period_number("dt", HOUR_SECONDS), F.lit(24))).cast("int")
-    habits = described.groupBy(*keys).agg(
+    account_days = filter_known_users(described).groupBy(*keys)
+    habits = account_days.agg(
         F.count("*").alias("events"),
         F.bit_count(F.bit_or(hour_bit)).alias("active_hours"),
         *(F.avg(name).alias(f"usually_{name}") for name in traits),
@@ -97,11 +93,11 @@ def bot_likelihood(events: DataFrame, as_of: datetime | None = None) -> DataFram
     )
     habits = Scratch(events.sparkSession, "bot-likelihood").save(habits)
 
-    pace = [F.when(is_named, F.log(name)) for name in ("events", "active_hours")]
+    pace = [F.log("events"), F.log("active_hours")]
     usual = [F.col(f"usually_{name}") for name in traits]
-    coefficients = _fit(_examples(habits.where(is_named)), [*pace, *usual])
+    coefficients = _fit(_examples(habits), [*pace, *usual])
 
-    conduct = [F.when(is_named, habit).otherwise(F.col(own)) for habit, own in zip(usual, traits)]
+    conduct = [F.coalesce(habit, own) for habit, own in zip(usual, traits)]
     probability = _probability(coefficients, [*pace, *conduct]).alias("bot_probability")
     recent_habits = habits.where(F.col("day") >= day_start(as_of).date())
     recent = join_summary(described.where(~is_earlier), recent_habits, keys, "events", "id")
@@ -127,14 +123,14 @@ def patrol_likelihood(events: DataFrame, as_of: datetime | None = None) -> DataF
     is_earlier = F.col("dt") < day_start(as_of)
     revisions = _described(events.where(F.col("type").isin(*REVISION_TYPES)), "patrolled", traits)
     groups = scratch.save(
-        revisions.groupBy("account", *traits).agg(
+        revisions.groupBy("user", *traits).agg(
             F.count("*").alias("revisions"),
             F.count_if(is_earlier).alias("experience"),
             *_label_counts(F.when(is_earlier, F.col("patrolled"))),
         )
     )
     records = scratch.save(
-        groups.groupBy("account").agg(
+        groups.groupBy("user").agg(
             *sums("revisions", "experience"),
             F.sum("positives").alias("passed"),
             F.sum("negatives").alias("waiting"),
@@ -150,12 +146,12 @@ def patrol_likelihood(events: DataFrame, as_of: datetime | None = None) -> DataF
             F.log(others_passed + _PRIOR_REVISIONS * overall)
             - F.log(others_waiting + _PRIOR_REVISIONS * (1 - overall)),
             F.log1p(F.col("experience") - own_revisions),
-            F.col("account").rlike(_UNREGISTERED),
+            F.col("user").rlike(_UNREGISTERED),
             *map(F.col, traits),
         ]
 
-    examples = _examples(groups.drop("revisions", "experience")).join(records, "account")
+    examples = _examples(groups.drop("revisions", "experience")).join(records, "user", "left")
     coefficients = _fit(examples, features(F.col("label"), 1))
     probability = _probability(coefficients, features(0, 0)).alias("patrol_probability")
-    recent = join_summary(revisions.where(~is_earlier), records, ["account"], "revisions", "id")
+    recent = join_summary(revisions.where(~is_earlier), records, ["user"], "revisions", "id")
     return recent.select("id", "patrolled", probability)

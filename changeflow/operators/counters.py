@@ -43,6 +43,7 @@ def _metric_rules(events: DataFrame) -> list[tuple[str, Column]]:
 
 
 def is_total_metric() -> Column:
+    """Test whether a counter is the one that every event adds to."""
     return (F.col("metric_group") == TOTAL_METRIC[0]) & (F.col("metric_name") == TOTAL_METRIC[1])
 
 
@@ -81,6 +82,12 @@ def counters_by_minute(events: DataFrame, time: str) -> DataFrame:
     return _count_metrics(events, minute_ts=minute_of(time))
 
 
+def totals_by_minute(events: DataFrame, time: str) -> DataFrame:
+    """Give just the `TOTAL_METRIC` of `counters_by_minute`, which needs far fewer columns."""
+    totals = typed_events(events).groupBy(minute_of(time)).agg(F.count("*").alias("value"))
+    return totals.withColumns(dict(zip(METRIC_KEY, map(F.lit, TOTAL_METRIC))))
+
+
 def counters_by_day(events: DataFrame, time: str) -> DataFrame:
     """Count every metric per UTC date."""
     return _count_metrics(events, day=day_of(time))
@@ -104,6 +111,11 @@ def ranked_events(events: DataFrame) -> DataFrame:
     return filter_named_users(typed_events(events))
 
 
+def user_points(events: DataFrame, time: str) -> DataFrame:
+    """Give `user_counts_by_minute` with one row per event, for a caller that sums them anyway."""
+    return ranked_events(events).select(minute_of(time), "user", F.lit(1).alias("events"))
+
+
 def _count_users(events: DataFrame, *periods: Column) -> DataFrame:
     return ranked_events(events).groupBy(*periods, "user").agg(F.count("*").alias("events"))
 

@@ -176,6 +176,7 @@ def check_constraints(deliveries: DataFrame) -> DataFrame:
 
 
 def is_accepted() -> Column:
+    """Test whether a checked delivery is to be stored."""
     return F.col("status") == Status.ACCEPTED
 
 

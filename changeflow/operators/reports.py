@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.functions.clock import resolve_clock
+from changeflow.functions.clock import minute_label, resolve_clock
 from changeflow.functions.measures import LONG_WINDOW_MINUTES, SHORT_WINDOW_MINUTES
 from changeflow.operators import breakdowns, listings, rankings, rolling, time_series
 from changeflow.operators.counters import METRIC_KEY, top_users_all_time
@@ -26,35 +26,40 @@ def _melt(rows: DataFrame, keys: list[Column], measures: list[str]) -> DataFrame
     return narrow.unpivot(narrow.columns[: len(keys)], measures, "measure", "value")
 
 
-def history_dashboard(
+def history_charts(
     events: DataFrame,
     as_of: datetime | None = None,
     window_hours: float = 1,
     limit: int = 10,
     user_type: str | None = "all",
-) -> DataFrame:
-    """Compute the six history charts as `chart`, `item`, `measure` and `value`."""
+) -> dict[str, DataFrame]:
+    """Name the six history charts for one clock. Each reads only the few columns that it needs."""
     as_of = resolve_clock(as_of)
-    minute_label = F.to_csv(
-        F.struct("minute_ts"), {"timestampFormat": "yyyy-MM-dd HH:mm", "timeZone": "UTC"}
-    )
-    charts = {
-        "per_minute": time_series.events_per_minute_filled(events, as_of, window_hours).withColumn(
-            "minute_ts", minute_label
-        ),
+    return {
+        "per_minute": time_series.events_per_minute_filled(events, as_of, window_hours),
         "top_users": rankings.top_users_today(events, as_of, limit, user_type),
         "top_wikis": rankings.top_wikis_today(events, as_of, limit),
         "type_mix": breakdowns.type_share_today(events, as_of),
         "avg_size": breakdowns.avg_size_long(events),
+        "patrol": breakdowns.patrol_status_long(events, as_of),
     }
 
-    def melted(chart: str, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumnRenamed("event_count", "events")
-        item, *measures = rows.columns
-        return _melt(rows, [F.lit(chart).alias("chart"), F.col(item).alias("item")], measures)
 
-    patrol = breakdowns.patrol_status_long(events, as_of).select(F.lit("patrol"), "*")
-    return _stack(melted(chart, rows) for chart, rows in charts.items()).union(patrol)
+def _chart_rows(chart: str, rows: DataFrame) -> DataFrame:
+    name = F.lit(chart).alias("chart")
+    if chart == "patrol":
+        return rows.toDF("item", "measure", "value").select(name, "*")
+    key, *measures = rows.columns
+    item = minute_label(key) if key == "minute_ts" else F.col(key)
+    return _melt(rows, [name, item.alias("item")], measures)
+
+
+def stack_charts(charts: dict[str, DataFrame]) -> DataFrame:
+    """Lay the `history_charts` out in one table of `chart`, `item`, `measure` and `value`."""
+    return _stack(
+        _chart_rows(chart, rows.withColumnRenamed("event_count", "events"))
+        for chart, rows in charts.items()
+    )
 
 
 def _head(report: str, rows: DataFrame, order: list[Column], limit: int) -> DataFrame:

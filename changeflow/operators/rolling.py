@@ -116,9 +116,12 @@ def sliding_counters(buckets: DataFrame, windows: Iterable[int] = DEFAULT_WINDOW
 def sliding_top_users(
     user_buckets: DataFrame, window_minutes: int = SHORT_WINDOW_MINUTES, limit: int = 10
 ) -> DataFrame:
-    """Rank the users of every window that holds any. Ties go to the smaller name."""
+    """Rank the users of every window that holds any. Ties go to the smaller name.
+
+    Buckets are brought together by user first, so their copies for each window are not shuffled.
+    """
     totals = (
-        spread_over_windows(user_buckets, window_minutes)
+        spread_over_windows(user_buckets.repartition("user"), window_minutes)
         .groupBy("minute_ts", "user")
         .agg(*sums("events"))
     )

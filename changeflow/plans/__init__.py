@@ -14,18 +14,32 @@ Beside each module, a `*_sql` module states the same results in DuckDB's SQL for
 
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.scratch import new_folder
+from changeflow.sources.tables import stream_table
 from changeflow.stores.store import Store
 
 EXPORTED_AT = datetime(2025, 3, 12, 21, 30, 30, tzinfo=UTC)
 CAPTURED_UNTIL = datetime(2025, 3, 13, 1, 30, 30, tzinfo=UTC)
 
-# A replay whose result does not depend on the order of files takes this much input per batch.
-REPLAY_BATCH_BYTES = 256 * 1024**3
+_REPLAY_BATCH_BYTES = 256 * 1024**3
 
 
 def new_store(spark: SparkSession) -> Store:
     """Open an empty store for one run of a plan."""
     return Store(spark, new_folder(spark, "store"))
+
+
+def replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Stream an exported table in bounded batches, for jobs that take its files in any order."""
+    return stream_table(spark, data_dir, table, bytes_per_batch=_REPLAY_BATCH_BYTES)
+
+
+def replay_at_once(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Stream all of an exported table's waiting files as one batch.
+
+    This suits the jobs that depend on arrival order, which an export's files need not be in, and
+    those that search all earlier rows for every batch.
+    """
+    return stream_table(spark, data_dir, table)

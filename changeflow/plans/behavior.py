@@ -7,16 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from changeflow.graph import editors
 from changeflow.models import anomalies, forecast, likelihood, segments
 from changeflow.operators import pages, rolling, sketches, users
-from changeflow.plans import EXPORTED_AT, REPLAY_BATCH_BYTES, new_store
-from changeflow.sources.tables import read_deliveries, read_events, stream_table
+from changeflow.plans import EXPORTED_AT, new_store, replay, replay_at_once
+from changeflow.sources.tables import read_deliveries, read_events
 from changeflow.streaming import event_time, followups
 from changeflow.streaming.counters import ARRIVAL
 
 
-def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "raw_events", bytes_per_batch=REPLAY_BATCH_BYTES)
-
-
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per user: volume, reach, bot share, size, pace and main wiki."""
     return users.user_profiles(read_events(spark, data_dir))
@@ -46,17 +42,18 @@ def wiki_burst_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's working sessions, kept from the stream of events."""
-    return event_time.keep_user_sessions(new_store(spark), _event_stream(spark, data_dir))
+    return event_time.keep_user_sessions(new_store(spark), replay(spark, data_dir, "raw_events"))
 
 
 def stream_page_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's latest revision and running totals, kept from the stream of events."""
-    return event_time.keep_page_state(new_store(spark), _event_stream(spark, data_dir))
+    return event_time.keep_page_state(new_store(spark), replay(spark, data_dir, "raw_events"))
 
 
 def stream_filter_hit_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edits that follow each abuse filter hit, matched on the stream of events."""
-    return followups.keep_filter_followups(new_store(spark), _event_stream(spark, data_dir))
+    events = replay_at_once(spark, data_dir, "raw_events")
+    return followups.keep_filter_followups(new_store(spark), events)
 
 
 def approx_distinct_users_and_pages(spark: SparkSession, data_dir: str) -> DataFrame:

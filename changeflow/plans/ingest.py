@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from changeflow.jobs import loading, maintenance
 from changeflow.operators import decoding, dedup, feed_health
-from changeflow.plans import CAPTURED_UNTIL, EXPORTED_AT, REPLAY_BATCH_BYTES, new_store
+from changeflow.plans import CAPTURED_UNTIL, EXPORTED_AT, new_store, replay, replay_at_once
 from changeflow.schemas import COPIED_FIELDS, EVENT_FIELDS
 from changeflow.sources.lines import spread_over_cores
-from changeflow.sources.tables import read_deliveries, read_events, read_feed, stream_table
+from changeflow.sources.tables import read_deliveries, read_events, read_feed
 from changeflow.stores import counter_store, event_table
 from changeflow.stores.counter_store import BOARDS, COUNTERS
 from changeflow.stores.event_table import EVENTS, RETENTION_HOURS
@@ -28,16 +28,6 @@ def _restored_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store
     return store
 
 
-def _feed_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed for jobs that only count, and so can take its files in any order."""
-    return stream_table(spark, data_dir, "feed_lines", bytes_per_batch=REPLAY_BATCH_BYTES)
-
-
-def _feed_at_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the feed for jobs that store first arrivals. An export's files may be in any order."""
-    return stream_table(spark, data_dir, "feed_lines")
-
-
 def ingest_run(
     spark: SparkSession,
     data_dir: str,
@@ -50,7 +40,7 @@ def ingest_run(
     """The closing report of a whole ingest run over the feed, on top of the exported stores."""
     return run_ingest(
         _restored_store(spark, data_dir, EVENTS, COUNTERS, BOARDS),
-        _feed_at_once(spark, data_dir),
+        replay_at_once(spark, data_dir, "feed_lines"),
         IngestOptions(retention_hours=retention_hours),
         RunLimits(seconds=run_seconds),
         started_at=started_at,
@@ -68,7 +58,8 @@ def ingest_event_table(
     """The event table after it was pruned at the clock and then took in the feed."""
     store = _restored_store(spark, data_dir, EVENTS)
     options = IngestOptions(counters=False, leaderboards=False, retention_hours=retention_hours)
-    ingest_feed(store, _feed_at_once(spark, data_dir), options, UNTIL_DRAINED, started_at=as_of)
+    lines = replay_at_once(spark, data_dir, "feed_lines")
+    ingest_feed(store, lines, options, UNTIL_DRAINED, started_at=as_of)
     return event_table.stored_events(store)
 
 
@@ -78,7 +69,8 @@ def ingest_counter_store(
     """The counters after they took in the feed and old minutes expired at the clock."""
     store = _restored_store(spark, data_dir, COUNTERS)
     options = IngestOptions(events=False, leaderboards=False)
-    ingest_feed(store, _feed_in_batches(spark, data_dir), options, UNTIL_DRAINED, ended_at=as_of)
+    lines = replay(spark, data_dir, "feed_lines")
+    ingest_feed(store, lines, options, UNTIL_DRAINED, ended_at=as_of)
     return counter_store.stored_counters(store).fillna({"counter_value": 0})
 
 
@@ -88,13 +80,14 @@ def ingest_leaderboard_store(
     """The leaderboards after they took in the feed and old minutes expired at the clock."""
     store = _restored_store(spark, data_dir, BOARDS)
     options = IngestOptions(events=False, counters=False)
-    ingest_feed(store, _feed_in_batches(spark, data_dir), options, UNTIL_DRAINED, ended_at=as_of)
+    lines = replay(spark, data_dir, "feed_lines")
+    ingest_feed(store, lines, options, UNTIL_DRAINED, ended_at=as_of)
     return counter_store.stored_boards(store)
 
 
 def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many data lines of the streamed feed were accepted, repeated or rejected, by reason."""
-    return monitor_feed(new_store(spark), _feed_in_batches(spark, data_dir))
+    return monitor_feed(new_store(spark), replay_at_once(spark, data_dir, "feed_lines"))
 
 
 def feed_line_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from changeflow.functions.measures import DEFAULT_WINDOWS, LONG_WINDOW_MINUTES
 from changeflow.operators import counters, listings, rankings, rolling
 from changeflow.operators.filters import filter_recent
-from changeflow.plans import CAPTURED_UNTIL, REPLAY_BATCH_BYTES, new_store
-from changeflow.sources.tables import read_deliveries, read_events, read_table, stream_table
+from changeflow.plans import CAPTURED_UNTIL, new_store, replay, replay_at_once
+from changeflow.sources.tables import read_deliveries, read_events, read_table
 from changeflow.stores import counter_store
 from changeflow.streaming import activity, watermarked, windows
 from changeflow.streaming import counters as live_counters
@@ -17,7 +17,7 @@ from changeflow.streaming.counters import ARRIVAL
 
 
 def _delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "change_events", bytes_per_batch=REPLAY_BATCH_BYTES)
+    return replay(spark, data_dir, "change_events")
 
 
 def _recent(spark: SparkSession, data_dir: str, as_of: datetime, minutes: int) -> DataFrame:
@@ -83,8 +83,8 @@ def rolling_top_users(
 ) -> DataFrame:
     """The busiest users of the last 5 and 60 minutes of deliveries."""
     sizes = rolling.window_sizes(window_minutes)
-    buckets = counters.user_counts_by_minute(_recent(spark, data_dir, as_of, max(sizes)), ARRIVAL)
-    return rolling.rolling_top_users(buckets, as_of, sizes, limit)
+    points = counters.user_points(_recent(spark, data_dir, as_of, max(sizes)), ARRIVAL)
+    return rolling.rolling_top_users(points, as_of, sizes, limit)
 
 
 def spike_score(
@@ -92,7 +92,7 @@ def spike_score(
 ) -> DataFrame:
     """The last five minutes of deliveries against the last hour's five-minute average."""
     last_hour = _recent(spark, data_dir, as_of, LONG_WINDOW_MINUTES)
-    return rolling.spike_score(counters.counters_by_minute(last_hour, ARRIVAL), as_of)
+    return rolling.spike_score(counters.totals_by_minute(last_hour, ARRIVAL), as_of)
 
 
 def stream_sliding_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,14 +112,14 @@ def stream_wiki_spike_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One final alert for each minute in which a wiki was bursting, raised a minute later."""
-    # An export's files need not be in order of time, so a watermark must see them all at once.
-    deliveries = stream_table(spark, data_dir, "change_events")
+    deliveries = replay_at_once(spark, data_dir, "change_events")
     return watermarked.keep_burst_alerts(new_store(spark), deliveries)
 
 
 def stream_event_time_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, distinct users and the bot mix per minute of event time, each id counted once."""
-    return activity.keep_minute_activity(new_store(spark), _delivery_stream(spark, data_dir))
+    deliveries = replay_at_once(spark, data_dir, "change_events")
+    return activity.keep_minute_activity(new_store(spark), deliveries)
 
 
 def counter_rebuild_from_events(spark: SparkSession, data_dir: str) -> DataFrame:

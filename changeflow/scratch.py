@@ -56,6 +56,7 @@ class Scratch:
         FileSystem(self._spark, self._folder).remove(self._paths.pop(saved))
 
     def release_all_but(self, *kept: DataFrame) -> None:
+        """Release everything that was saved, except what the final result reads."""
         for saved in self._paths.keys() - kept:
             self.release(saved)
 

@@ -1,5 +1,8 @@
 """Spark sessions and the settings that the library depends on."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 REQUIRED_SETTINGS = {
@@ -32,3 +35,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -19,6 +19,7 @@ from changeflow.functions.measures import (
 from changeflow.operators import counters, rolling
 from changeflow.operators.counters import METRIC_KEY
 from changeflow.operators.listings import MINUTE_TTL_SECONDS
+from changeflow.session import setting
 from changeflow.stores.layouts import Table
 from changeflow.stores.store import Store
 from changeflow.streaming.counters import ARRIVAL
@@ -110,7 +111,16 @@ def burst_alerts(
 
 
 def keep_burst_alerts(
-    store: Store, deliveries: DataFrame, limits: RunLimits = UNTIL_DRAINED
+    store: Store,
+    deliveries: DataFrame,
+    limits: RunLimits = UNTIL_DRAINED,
+    state_partitions: int = 4,
 ) -> DataFrame:
-    """Append the `burst_alerts` to a table and return it. An alert is never repeated or revised."""
-    return accumulate(store, BURST_ALERTS, burst_alerts(deliveries), lambda alerts: alerts, limits)
+    """Append the `burst_alerts` to a table and return it. An alert is never repeated or revised.
+
+    The state has about sixty rows per wiki however busy the feed is, and every batch saves each of
+    its partitions, so a few suffice. The first run fixes their number.
+    """
+    alerts = burst_alerts(deliveries)
+    with setting(alerts.sparkSession, "spark.sql.shuffle.partitions", str(state_partitions)):
+        return accumulate(store, BURST_ALERTS, alerts, lambda batch: batch, limits)

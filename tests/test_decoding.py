@@ -97,7 +97,7 @@ def _are_sizes(sizes) -> bool:
 
 
 def plain_verdict(text: str) -> str:
-    """Judge one payload with Python's own JSON parser."""
+    """Find one payload's verdict with Python's own JSON parser."""
     try:
         sent = json.loads(text, parse_constant=int)
     except ValueError:

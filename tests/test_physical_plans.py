@@ -23,7 +23,8 @@ def nodes(plan: str, name: str) -> int:
         (history.type_events_per_minute, "dt type", "EqualTo(type", 1),
         (history.activity_cube, "type user bot wiki minor patrolled length", "", 3),
         (behavior.probable_reverts, "id dt type title user wiki length", "EqualTo(type", 1),
-        (live.rolling_top_users, "received_at type user", "LessThan(received_at", 4),
+        (live.rolling_top_users, "received_at type user", "LessThan(received_at", 3),
+        (live.spike_score, "received_at type", "GreaterThanOrEqual(received_at", 2),
     ],
 )
 def test_one_narrow_scan(spark, data_dir, query, columns, pushed, shuffles):

@@ -6,17 +6,17 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from changeflow.operators import counters, rolling, time_series
+from changeflow.operators import counters, decoding, rolling, time_series
 from changeflow.plans import behavior_sql, live_sql
-from changeflow.schemas import DELIVERY_SCHEMA
-from changeflow.sources.tables import TABLE_SCHEMAS, read_deliveries, stream_table
+from changeflow.schemas import DELIVERY_SCHEMA, FEED_LINE_SCHEMA
+from changeflow.sources.tables import TABLE_SCHEMAS, read_deliveries, read_feed, stream_table
 from changeflow.stores import store as store_module
 from changeflow.stores.store import Progress, Store
 from changeflow.streaming import activity, event_time, followups, watermarked, windows
 from changeflow.streaming import counters as live
 from changeflow.streaming.counters import ARRIVAL
 from changeflow.streaming.runner import RunLimits
-from tests.samples import odd_deliveries, odd_events
+from tests.samples import odd_deliveries, odd_events, odd_feed
 from tests.support import assert_matches_sql, bag, drop_files, in_parts, plan_cases, rows
 
 
@@ -72,6 +72,15 @@ def test_restarted_job_matches_sql(spark, store, shuffled_dir, monkeypatch, job,
     assert assert_matches_sql(job(Store(spark, store.root), stream), shuffled_dir, statement) > 0
 
 
+def test_counters_can_be_kept_straight_from_a_stream_of_lines(spark, store, tmp_path):
+    drop_files(tmp_path / "feed_lines.parquet", in_parts(odd_feed(100), 2), FEED_LINE_SCHEMA)
+    payloads = decoding.data_payloads(stream_table(spark, tmp_path, "feed_lines"))
+    deliveries = decoding.validate_envelope(decoding.parse_events(payloads))
+    counted = decoding.countable(decoding.decode_lines(read_feed(spark, tmp_path)))
+    expected = bag(counters.counters_all_time(counted))
+    assert expected and bag(live.keep_total_counters(store, deliveries)) == expected
+
+
 def test_a_lost_checkpoint_is_an_error_rather_than_a_recount(spark, store, ordered_dir):
     store.commit(streams={live.TOTAL_BOARD.name: Progress("streams/lost", 4)})
     with pytest.raises(FileNotFoundError, match="checkpoint"):
