@@ -1,4 +1,18 @@
-"""PageRank over weighted links, iterated until every value is provably close to the solution."""
+"""PageRank over weighted links, iterated until every value is provably close to the solution.
+
+A vertex without links passes its value to all vertices evenly. That even share is the same for
+everyone, so the ranks are proportional to the solution of
+
+    value = (1 - damping) + damping * received
+
+If a step moves every value by between a and b times (1 - damping), the values before it lie between
+1 - b and 1 - a times that solution, which tells when to stop. The links are partitioned once, with
+those of a hub dealt into parts, and a step shuffles only values.
+"""
+
+from collections.abc import Callable
+from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,93 +23,107 @@ from changeflow.scratch import Scratch, cached
 
 DAMPING = 0.85
 
-# Steps between two saves. Each save cuts the lineage and tests for convergence.
-_STEPS_PER_SAVE = 8
+# Steps between two saves. Each save cuts the lineage and tests for convergence. In six steps,
+# value that circles in a ring of two or three vertices comes back to where it was.
+_STEPS_PER_SAVE = 6
 
 
 def _numbered_vertices(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Count each vertex's links and give it a `number`, which is cheaper to join on than a name."""
-    ends = F.array(
-        F.struct("vertex", F.col("weight").alias("sent"), F.lit(False).alias("followed")),
-        F.struct(
-            F.col("target").alias("vertex"),
-            F.lit(0).alias("sent"),
-            (F.col("weight") > 0).alias("followed"),
-        ),
-    )
+    both_ends = "stack(2, vertex, weight, 0L, target, 0L, weight) AS (vertex, sent, received)"
     degrees = (
-        links.select(F.inline(ends))
+        links.selectExpr(both_ends)
         .groupBy("vertex")
         .agg(
             F.count("*").alias("links"),
             F.sum("sent").alias("out_weight"),
-            F.count_if("followed").alias("followers"),
+            F.count_if(F.col("received") > 0).alias("followers"),
         )
     )
     return scratch.save(degrees.withColumn("number", F.monotonically_increasing_id()))
 
 
 def _shares(links: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Restate each link as the `share` of its value that one `number` passes `to` another."""
+    """Restate each link as the `share` of its value that a `number` passes to a `receiver`."""
     share = F.coalesce(F.try_divide("weight", "out_weight"), F.lit(0.0)).alias("share")
     sent = join_summary(links, vertices, ["vertex"], "links", "target")
     sent = sent.select("number", "target", share)
-    targets = vertices.select(F.col("vertex").alias("target"), F.col("number").alias("to"), "links")
+    targets = vertices.select("vertex", "number", "links").toDF("target", "receiver", "links")
     both = join_summary(sent, targets, ["target"], "links", "number")
-    return both.select("number", "to", "share")
+    return both.select("number", "receiver", "share")
 
 
-def _step(senders: DataFrame, shares: DataFrame, base: float, damping: float) -> DataFrame:
+def _step(shares: DataFrame, hubs: DataFrame, damping: float, values: DataFrame) -> DataFrame:
     """Pass every value along its links once. A vertex's loop hands it the value it had `before`."""
-    keys = [name for name in ("number", "salt") if name in shares.columns]
+    keys = ["number"]
+    if "salt" in shares.columns:
+        values, keys = copy_for_salts(values, hubs), ["number", "salt"]
     return (
-        shares.join(senders.hint("shuffle_hash"), keys)
-        .groupBy("to")
+        shares.join(values.hint("shuffle_hash"), keys)
+        .groupBy("receiver")
         .agg(
-            (base + damping * F.expr("sum(value * share)")).alias("value"),
-            F.expr("max(value) FILTER (WHERE number = `to`) AS before"),
+            (1 - damping + damping * F.expr("sum(value * share)")).alias("value"),
+            F.expr("max(value) FILTER (WHERE number = receiver) AS before"),
         )
-        .withColumnRenamed("to", "number")
+        .withColumnRenamed("receiver", "number")
     )
 
 
+def _extrapolate(earlier: DataFrame, later: DataFrame, decay: float) -> DataFrame:
+    """Cancel the slowest part of the error, which shrank by just `decay` between the two.
+
+    See Haveliwala et al., "Computing PageRank using power extrapolation" (2003).
+    """
+    both = later.join(earlier.select("number", F.col("value").alias("earlier")), "number")
+    value = (F.col("value") - decay * F.col("earlier")) / (1 - decay)
+    return both.select("number", value.alias("value"))
+
+
+def _iterate(
+    values: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    scratch: Scratch,
+    damping: float,
+    tolerance: float,
+) -> tuple[DataFrame, float]:
+    """Step until the values `before` the last step are close enough; return them and their sum."""
+    scale = 1 - (F.col("value") - F.col("before")) / (1 - damping)
+    decay = damping**_STEPS_PER_SAVE
+    saved = None
+    for saves in count(1):
+        for _ in range(_STEPS_PER_SAVE):
+            values = step(values)
+        earlier, saved = saved, scratch.save(values)
+        low, high, total = saved.agg(F.min(scale), F.max(scale), sum_or_zero("before")).first()
+        if low is None or high <= low * (1 + tolerance):
+            return saved, total
+        # Extrapolating magnifies the rest of the error. Within these bounds the steps outrun that.
+        values = _extrapolate(earlier, saved, decay) if saves % 2 == 0 and decay < 0.45 else saved
+
+
 def page_rank(
     links: DataFrame, scratch: Scratch, *, damping: float = DAMPING, tolerance: float = 0.01
 ) -> DataFrame:
     """Give each `vertex` its `rank`, within a relative `tolerance`, and its `followers`.
 
     `links` has one row per `vertex` and `target` with a positive `weight`, plus a loop of weight
-    0 at every vertex. A vertex without links passes its value to all vertices evenly.
-
-    That even share is the same for everyone, so the ranks are proportional to the solution of
-    value = base + damping * received. If a step moves every value by between a * base and
-    b * base, the values before it lie between 1 - b and 1 - a times that solution. The links
-    are partitioned once, with those of a hub dealt into parts; a step shuffles only values.
+    0 at every vertex.
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
-    base = 1 - damping
     links = scratch.save(links)
     vertices = _numbered_vertices(links, scratch)
     shares, keys = _shares(links, vertices), ["number"]
     hubs = hot_keys(vertices, keys, "links")
-    if has_hubs := not hubs.isEmpty():
-        shares, keys = deal_into_salts(shares, hubs, "to"), ["number", "salt"]
-
-    values = scratch.save(vertices.select("number", F.lit(1.0).alias("value")))
-    scale = 1 - (F.col("value") - F.col("before")) / base
-    with cached(scratch.save(shares).repartition(*keys)) as shares:
-        shares.count()
-        while True:
-            stepped = values
-            for _ in range(_STEPS_PER_SAVE):
-                senders = copy_for_salts(stepped, hubs) if has_hubs else stepped
-                stepped = _step(senders, shares, base, damping)
-            outdated, values = values, scratch.save(stepped)
-            scratch.release(outdated)
-            low, high, total = values.agg(F.min(scale), F.max(scale), sum_or_zero("before")).first()
-            if low is None or high <= low * (1 + tolerance):
-                break
+    if not hubs.isEmpty():
+        shares, keys = deal_into_salts(shares, hubs, "receiver"), ["number", "salt"]
+
+    with cached(scratch.save(shares).repartition(*keys)) as laid_out:
+        # Spark relies on a cache's partitioning only once the cache is filled.
+        laid_out.count()
+        start = vertices.select("number", F.lit(1.0).alias("value"))
+        step = partial(_step, laid_out, hubs, damping)
+        values, total = _iterate(start, step, scratch, damping, tolerance)
     scratch.release_all_but(vertices, values)
     rank = (F.col("before") / total).alias("rank")
     return vertices.join(values, "number").select("vertex", rank, "followers")

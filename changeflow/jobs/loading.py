@@ -55,9 +55,14 @@ def judging(
             yield Batch(kept, mark_duplicates(kept, order, contested))
 
 
+def _setting_aside(table: Table, judged: DataFrame) -> Change:
+    """Describe recording the rejected rows, gathered so that not every task leaves a tiny file."""
+    return Change(table, rejected(judged).hint("rebalance"))
+
+
 def storing_lines(judged: DataFrame) -> list[Change]:
     """Describe appending the accepted lines to the event table and quarantining the others."""
-    return [Change(EVENTS, accepted(judged)), Change(QUARANTINE, rejected(judged))]
+    return [Change(EVENTS, accepted(judged)), _setting_aside(QUARANTINE, judged)]
 
 
 def backfill_capture(store: Store, folder: str) -> None:
@@ -74,14 +79,14 @@ def audit_feed(store: Store, lines: DataFrame) -> DataFrame:
     checked = check_lines(lines).select("line_no", "file", "received_at", "line", "id", "status")
     with judging(store, checked, "line_no", known=None) as batch:
         verdicts = store.overwrite(LINE_VERDICTS, batch.judged)
-        store.commit(verdicts, Change(QUARANTINE, rejected(batch.judged)))
+        store.commit(verdicts, _setting_aside(QUARANTINE, batch.judged))
     return store.read(LINE_VERDICTS)
 
 
 def flatten_deliveries(store: Store, deliveries: DataFrame) -> DataFrame:
     """Return the storable deliveries as event rows, after recording why the others are not."""
     checked = check_constraints(deliveries)
-    store.commit(Change(REJECTED_DELIVERIES, rejected(checked)))
+    store.commit(_setting_aside(REJECTED_DELIVERIES, checked))
     return accepted(checked)
 
 
@@ -90,5 +95,5 @@ def append_events(store: Store, deliveries: DataFrame) -> DataFrame:
     before = set(store.folders(EVENTS))
     with judging(store, check_constraints(deliveries), "arrival_no") as batch:
         added = Change(EVENTS, accepted(batch.judged))
-        store.commit(added, Change(REJECTED_DELIVERIES, rejected(batch.judged)))
+        store.commit(added, _setting_aside(REJECTED_DELIVERIES, batch.judged))
     return store.scan(EVENTS, [folder for folder in store.folders(EVENTS) if folder not in before])

@@ -17,6 +17,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the call site of every expression makes planning a stream's batch much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An ingest batch generates more than the default 100 classes, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

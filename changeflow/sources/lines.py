@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_CORES_PER_SPLIT = 4
+
 
 def with_arrival_order(lines: DataFrame) -> DataFrame:
     """Give a batch of lines from either source `arrival`, unique and sorting as they came.
@@ -18,10 +20,12 @@ def with_arrival_order(lines: DataFrame) -> DataFrame:
 
 
 def spread_over_cores(lines: DataFrame, order: str) -> DataFrame:
-    """Deal a small scan out to all cores, since decoding costs far more than the shuffle.
+    """Deal a small scan out to more cores, since decoding costs far more than the shuffle.
 
     One Parquet row group is read by one task, however large it is. A scan with more splits than
     there are cores keeps them all busy as it is, and is not shuffled.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores, order) if lines.rdd.getNumPartitions() <= cores else lines
+    cores, splits = lines.sparkSession.sparkContext.defaultParallelism, lines.rdd.getNumPartitions()
+    if not 0 < splits <= cores:
+        return lines
+    return lines.repartition(min(cores, splits * _CORES_PER_SPLIT), order)
