@@ -150,17 +150,45 @@ def test_after_a_flush_the_ingest_starts_afresh(store, tmp_path, unbroken):
 
 
 def test_a_live_run_takes_new_files_until_its_deadline(spark, store, tmp_path):
-    capture, finished = tmp_path / "capture", tmp_path / "0001.txt"
+    capture = tmp_path / "capture"
     capture.mkdir()
-    finished.write_text(f"{data_line('a')}\n\n{data_line('b')}\n")
-    threading.Timer(1.5, finished.rename, [capture / finished.name]).start()
+    (capture / "1.txt").write_text(data_line("a"))
+    (capture / ".part").write_text(f"{data_line('b')}\n\n{data_line('c')}\n")
+    lines, options = stream_capture(spark, capture), IngestOptions(events=False, leaderboards=False)
+    ingest.ingest_feed(store, lines, options, UNTIL_DRAINED)
+    assert counter_values(store)["all:events:total"] == 1
+
+    threading.Timer(1.5, (capture / ".part").rename, [capture / "2.txt"]).start()
     started = time.monotonic()
-    options = IngestOptions(events=False, leaderboards=False)
-    limits = RunLimits(seconds=6, trigger_seconds=1)
-    report = ingest.run_ingest(store, stream_capture(spark, capture), options, limits)
+    report = ingest.run_ingest(store, lines, options, RunLimits(seconds=6, trigger_seconds=1))
     assert time.monotonic() - started >= 6
     assert not spark.streams.active
-    assert ("5m", "counter", "events:total", 2) in rows(report)
+    assert ("5m", "counter", "events:total", 3) in rows(report)
+
+
+def test_no_hostile_line_stops_the_ingest(store, tmp_path):
+    def with_title(text: str) -> str:
+        return data_line(f"id-{len(text)}", bot=1).replace('"Tide"', text)
+
+    hostile = [
+        with_title("[" * 900 + "]" * 900),
+        with_title('{"a":' * 50_000),
+        with_title("9" * 5000),
+        with_title("1e999999999"),
+        data_line("surrogate", user="\ud800", type="\x00"),
+        data_line("first", dt="0001-01-01T00:00:00+18:00"),
+        data_line("last", dt="9999-12-31T23:59:59.999999999999-18:00"),
+        data_line("calendar gap", dt="1582-10-10T00:00:00Z"),
+        data_line("zone", dt="2024-01-02T00:00:00+99:99"),
+        data_line("shapes", type={"a": [1]}, user=[]),
+        data_line("namespace", type={"a": [1]}, user=[], namespace={"b": 1e300}),
+        "data: \x00\x00\x00{",
+        "data: \ufeff{}",
+    ]
+    lines = feed([*hostile, data_line("good")])
+    store = run(store, drop_files(tmp_path / "inbox", [lines], FEED_LINE_SCHEMA))
+    assert set(titles(store)) == {"surrogate", "first", "last", "calendar gap", "shapes", "good"}
+    assert store.read(loading.QUARANTINE).count() == len(lines) - 6
 
 
 def test_a_backfill_goes_by_file_name_and_line_and_can_be_repeated(store, tmp_path, at_any_size):
