@@ -130,10 +130,11 @@ def _backfill(args: Namespace) -> None:
 
 @_command("store", "--retention-hours", "--as-of")
 def _prune(args: Namespace) -> None:
-    """Delete old events, and expire old minute counters and leaderboards."""
+    """Delete old events, expired minute counters and boards, and week-old rejected lines."""
     store = _open(args.store)
     deleted = event_table.prune_events(store, args.retention_hours, args.as_of)
     counter_store.expire_entries(store, args.as_of)
+    loading.prune_rejected(store, as_of=args.as_of)
     print(f"deleted {deleted} events")
 
 

@@ -2,27 +2,36 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from changeflow.functions.clock import DAY_SECONDS, resolve_clock
 from changeflow.operators.decoding import accepted, check_constraints, decode_lines, rejected
 from changeflow.operators.dedup import contested_ids, mark_duplicates
 from changeflow.scratch import cached, cached_packed
 from changeflow.sources.capture import read_capture
 from changeflow.sources.lines import spread_over_cores, with_arrival_order
 from changeflow.stores.event_table import EVENTS
-from changeflow.stores.layouts import Table
+from changeflow.stores.layouts import ByPeriod, Table
 from changeflow.stores.store import Change, Store
 
+REJECTED_RETENTION_DAYS = 7
+
+_ARRIVAL_DAYS = ByPeriod("received_at", DAY_SECONDS)
+
 # A line from a feed table has a `line_no`, and one from a capture has a `file`.
 QUARANTINE = Table(
-    "quarantine", "line_no bigint, file string, received_at timestamp, line string, status string"
+    "quarantine",
+    "line_no bigint, file string, received_at timestamp, line string, status string",
+    _ARRIVAL_DAYS,
 )
 LINE_VERDICTS = Table("line_verdicts", "line_no bigint, status string")
 REJECTED_DELIVERIES = Table(
     "rejected_deliveries",
     "arrival_no bigint, received_at timestamp, id string, wiki string, type string, status string",
+    _ARRIVAL_DAYS,
 )
 
 
@@ -55,14 +64,9 @@ def judging(
             yield Batch(kept, mark_duplicates(kept, order, contested))
 
 
-def _setting_aside(table: Table, judged: DataFrame) -> Change:
-    """Describe recording the rejected rows, gathered so that not every task leaves a tiny file."""
-    return Change(table, rejected(judged).hint("rebalance"))
-
-
 def storing_lines(judged: DataFrame) -> list[Change]:
     """Describe appending the accepted lines to the event table and quarantining the others."""
-    return [Change(EVENTS, accepted(judged)), _setting_aside(QUARANTINE, judged)]
+    return [Change(EVENTS, accepted(judged)), Change(QUARANTINE, rejected(judged))]
 
 
 def backfill_capture(store: Store, folder: str) -> None:
@@ -79,14 +83,14 @@ def audit_feed(store: Store, lines: DataFrame) -> DataFrame:
     checked = check_lines(lines).select("line_no", "file", "received_at", "line", "id", "status")
     with judging(store, checked, "line_no", known=None) as batch:
         verdicts = store.overwrite(LINE_VERDICTS, batch.judged)
-        store.commit(verdicts, _setting_aside(QUARANTINE, batch.judged))
+        store.commit(verdicts, Change(QUARANTINE, rejected(batch.judged)))
     return store.read(LINE_VERDICTS)
 
 
 def flatten_deliveries(store: Store, deliveries: DataFrame) -> DataFrame:
     """Return the storable deliveries as event rows, after recording why the others are not."""
     checked = check_constraints(deliveries)
-    store.commit(_setting_aside(REJECTED_DELIVERIES, checked))
+    store.commit(Change(REJECTED_DELIVERIES, rejected(checked)))
     return accepted(checked)
 
 
@@ -95,5 +99,15 @@ def append_events(store: Store, deliveries: DataFrame) -> DataFrame:
     before = set(store.folders(EVENTS))
     with judging(store, check_constraints(deliveries), "arrival_no") as batch:
         added = Change(EVENTS, accepted(batch.judged))
-        store.commit(added, _setting_aside(REJECTED_DELIVERIES, batch.judged))
+        store.commit(added, Change(REJECTED_DELIVERIES, rejected(batch.judged)))
     return store.scan(EVENTS, [folder for folder in store.folders(EVENTS) if folder not in before])
+
+
+def prune_rejected(
+    store: Store, retention_days: int = REJECTED_RETENTION_DAYS, as_of: datetime | None = None
+) -> None:
+    """Drop what was set aside, except on the clock's date and that many days before it."""
+    last_day = resolve_clock(as_of) - timedelta(days=retention_days + 1)
+    old_days = _ARRIVAL_DAYS.between(None, last_day)
+    tables = filter(store.has, (QUARANTINE, REJECTED_DELIVERIES))
+    store.commit(*(store.overwrite(table, None, old_days) for table in tables))

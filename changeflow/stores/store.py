@@ -5,7 +5,7 @@ writes every change to a new folder, and then one small manifest names the folde
 each table, with the last batch of each stream. A job that dies before that has changed nothing.
 
     <root>/tables/<table>/<write>/part=<n>/   Parquet files, never modified
-    <root>/manifests/<version>.json
+    <root>/manifests/<thousand>/<n>.json      one per version
     <root>/streams/<checkpoint>/              Structured Streaming checkpoints
 
 A store takes one writer at a time and any number of readers.
@@ -35,6 +35,8 @@ MERGE_FAN_IN = 8
 # How long a replaced folder is kept for readers that still hold an older manifest.
 READER_GRACE_SECONDS = 3600
 
+MANIFESTS_PER_FOLDER = 1000
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the store first."""
@@ -89,17 +91,14 @@ class Store:
         self.refresh()
 
     def refresh(self) -> None:
-        """Move to the newest version, found by probing rather than by listing them all."""
-        version, step = self._version, 1
-        while step:
-            if self.files.exists(self._manifest_path(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if version != self._version:
-            self._load(version, self.files.read_text(self._manifest_path(version)))
+        """Move to the newest version."""
+        for folder in reversed(self._children("manifests")):
+            if published := [path for path in self._children(folder) if path.endswith(".json")]:
+                self._load(self.files.read_text(f"{self.root}/{published[-1]}"))
+                return
 
     def has(self, table: Table) -> bool:
+        """Tell whether a table was ever created, even if it is empty now."""
         return table.name in self._tables
 
     def folders(self, table: Table, partitions: Container[int] | None = None) -> tuple[Folder, ...]:
@@ -149,7 +148,6 @@ class Store:
     def commit(self, *changes: Change, streams: dict[str, Progress] | None = None) -> None:
         """Apply all the changes, and the streams' new progress, or nothing."""
         tables = self._tables | {c.table.name: list(self.folders(c.table)) for c in changes}
-        schemas = self._schemas | {c.table.name: c.table.schema for c in changes}
         with ThreadPoolExecutor(max(len(changes), 1)) as pool:
             writes = [
                 pool.submit(inheritable_thread_target(self.spark)(self._write), change)
@@ -159,13 +157,12 @@ class Store:
             replaced = set(change.replaces)
             kept = [folder for folder in tables[change.table.name] if folder not in replaced]
             tables[change.table.name] = [*kept, *change.attaches, *write.result()]
-        progress = self.streams if streams is None else streams
-        manifest = json.dumps({"schemas": schemas, "tables": tables, "streams": progress})
-        try:
-            self.files.publish_text(self._manifest_path(self._version + 1), manifest)
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.root} was changed by another writer") from error
-        self._load(self._version + 1, manifest)
+        self._publish(
+            version=self._version + 1,
+            schemas=self._schemas | {c.table.name: c.table.schema for c in changes},
+            tables=tables,
+            streams=self.streams if streams is None else streams,
+        )
         for change, write in zip(changes, writes):
             outdated = self._written.intersection(change.replaces)
             self._replaced_at |= dict.fromkeys(outdated, time.monotonic())
@@ -196,13 +193,14 @@ class Store:
                 del self._replaced_at[folder]
 
     def unused_folders(self) -> list[str]:
-        """List the data folders that no table uses, such as those that earlier runs left.
+        """List the folders that this version has no use for, such as those of pruned events.
 
         While a writer is active, its unfinished folders are among them.
         """
         live = {folder.path for folders in self._tables.values() for folder in folders}
         partly_live = {path.rpartition("/")[0] for path in live}
-        unused = []
+        checkpoints = {progress.checkpoint for progress in self.streams.values()}
+        unused = [*self._children("manifests")[:-2], *set(self._children("streams")) - checkpoints]
         for write in (path for table in self._children("tables") for path in self._children(table)):
             if write in partly_live:
                 unused += set(self._children(write, PARTITION_COLUMN)) - live
@@ -211,15 +209,22 @@ class Store:
         return sorted(f"{self.root}/{path}" for path in unused)
 
     def _children(self, path: str, prefix: str = "") -> list[str]:
-        names = self.files.names(f"{self.root}/{path}")
+        names = sorted(self.files.names(f"{self.root}/{path}"))
         return [f"{path}/{name}" for name in names if name.startswith(prefix)]
 
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.root}/manifests/{version:012d}.json"
+    def _publish(self, **state) -> None:
+        manifest = json.dumps(state)
+        folder, number = divmod(state["version"], MANIFESTS_PER_FOLDER)
+        path = f"{self.root}/manifests/{folder:09d}/{number:03d}.json"
+        try:
+            self.files.publish_text(path, manifest)
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"{self.root} was changed by another writer") from error
+        self._load(manifest)
 
-    def _load(self, version: int, manifest: str) -> None:
+    def _load(self, manifest: str) -> None:
         state = json.loads(manifest)
-        self._version = version
+        self._version = state["version"]
         self._schemas = state["schemas"]
         self._tables = {name: [Folder(*f) for f in fs] for name, fs in state["tables"].items()}
         self.streams = {name: Progress(*progress) for name, progress in state["streams"].items()}

@@ -1,6 +1,7 @@
 """A store's life from the command line. The feed lines are made up for the test."""
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -56,6 +57,11 @@ def test_every_plan_is_listed_with_its_purpose(run):
     assert "spike_score" in listed and all(listed.values())
 
 
+def test_the_readme_names_every_plan():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in cli.PLANS if f"`{name}`" not in readme] == []
+
+
 def test_a_clock_is_refused_where_it_means_nothing(run, tmp_path):
     with pytest.raises(SystemExit, match="clock"):
         run("run", "event_count", tmp_path, "--as-of", CLOCK.isoformat())

@@ -59,6 +59,19 @@ def test_a_reader_keeps_its_version_until_it_refreshes(spark, store):
     assert reader.read(NUMBERS).count() == 0
 
 
+def test_the_newest_version_is_found_past_a_torn_write(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MANIFESTS_PER_FOLDER", 2)
+    for table in [NUMBERS] * 4 + [TOTALS]:
+        store.commit(Change(table))
+    torn = Path(store.root, "manifests", "000000003")
+    torn.mkdir()
+    (torn / "000.json.1.draft").write_text("{")
+    reopened = Store(spark, store.root)
+    assert reopened.has(TOTALS)
+    assert [Path(folder).name for folder in reopened.unused_folders()] == ["000000000", "000000001"]
+    reopened.commit(Change(NUMBERS))
+
+
 def test_the_second_of_two_writers_is_refused(spark, store):
     rival = Store(spark, store.root)
     store.commit(Change(NUMBERS))
@@ -166,6 +179,15 @@ def test_merging_a_batch_again_adds_nothing(spark, store):
     assert bag(stored_events(store)) == added
 
 
+def test_rejected_deliveries_are_kept_for_whole_days(spark, store):
+    arrivals = [at("2024-01-01 23:59:59"), at("2024-01-02 00:00:00")]
+    deliveries = frame(spark, [{"received_at": time} for time in arrivals], DELIVERY_SCHEMA)
+    assert rows(loading.flatten_deliveries(store, deliveries)) == []
+    loading.prune_rejected(store, 7, at("2024-01-09 23:00:00"))
+    kept = store.read(loading.REJECTED_DELIVERIES).select("received_at", "status")
+    assert rows(kept) == [(arrivals[1], "bad_envelope")]
+
+
 def test_an_upsert_renews_a_whole_minute_board(spark, store):
     key, stale = f"top_users:minute:{MINUTE}", CLOCK + timedelta(days=1)
     listing = [(key, "ann", 2, stale), (key, "bo", 1, stale), (key, "bo", 1, stale)]
