@@ -1,14 +1,14 @@
 """What users do right after they trip an abuse filter.
 
 A range join would pair every hit with every edit in its window, which is quadratic for a bot that
-trips filters all day. Instead, time is cut into slots as long as the window. A window is then the
-tail of one slot and the head of the next, and running totals within a slot answer both parts.
+trips filters all day. Instead, time is cut into slots of a tenth of the window, which are sorted
+apart. A window is then the tail of one slot and a head of each of the next ten, and running totals
+within a slot answer every part.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.functions.clock import add_seconds, period_number
 from changeflow.operators.filters import filter_named_users
 from changeflow.schemas import FILTER_HIT, require_columns
 
@@ -16,6 +16,8 @@ FOLLOWUP_SECONDS = 600
 
 ACTOR_KEY = ("user", "wiki")
 
+_SLOTS_PER_WINDOW = 10
+
 _HIT_COLUMNS = ("id", "dt", "wiki", "user")
 
 
@@ -49,15 +51,30 @@ def unanswered(hits: DataFrame) -> DataFrame:
     )
 
 
+def _slot_start(time: str, slot_micros: int) -> Column:
+    return F.unix_micros(time) - F.pmod(F.unix_micros(time), F.lit(slot_micros))
+
+
+def _probe_times(slot_micros: int) -> Column:
+    """Expand a hit into its own time, and its window's last instant in each later slot."""
+    window_end = F.unix_micros("dt") + slot_micros * _SLOTS_PER_WINDOW
+    slot_end = _slot_start("dt", slot_micros) + (slot_micros - 1)
+    later_ends = F.sequence(
+        slot_end + slot_micros, slot_end + slot_micros * _SLOTS_PER_WINDOW, F.lit(slot_micros)
+    )
+    heads = F.transform(later_ends, lambda end: F.timestamp_micros(F.least(end, window_end)))
+    return F.explode(F.array_prepend(heads, F.col("dt")))
+
+
 def match_edits(hits: DataFrame, edits: DataFrame, seconds: int = FOLLOWUP_SECONDS) -> DataFrame:
     """Give partial results for the hits that any of the `edit_times` follows within the window."""
     hit = F.struct("id", "dt", "is_edit").alias("hit")
-    window_ends = F.explode(F.array(F.col("dt"), add_seconds("dt", seconds))).alias("at")
+    slot_micros = seconds * 1_000_000 // _SLOTS_PER_WINDOW
     timeline = (
         _with_known_actor(hits)
-        .select(*ACTOR_KEY, hit, window_ends, F.lit(0).alias("edits"))
+        .select(*ACTOR_KEY, hit, _probe_times(slot_micros).alias("at"), F.lit(0).alias("edits"))
         .unionByName(edits.withColumnRenamed("dt", "at"), allowMissingColumns=True)
-        .withColumn("slot", period_number("at", seconds))
+        .withColumn("slot", _slot_start("at", slot_micros))
     )
     slot = Window.partitionBy(*ACTOR_KEY, "slot")
     until_here = slot.orderBy("at")
