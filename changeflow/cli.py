@@ -8,10 +8,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from changeflow.catalog import ANALYSES, PLANS, STREAMS, purpose
 from changeflow.jobs import loading, maintenance, snapshots
 from changeflow.operators.inspection import query_events
 from changeflow.operators.reports import SCOPES
-from changeflow.plans import behavior, history, ingest, live, reports
 from changeflow.schemas import FEED_LINE_SCHEMA
 from changeflow.session import build_session
 from changeflow.sources.capture import stream_capture
@@ -22,21 +22,17 @@ from changeflow.stores.store import Store
 from changeflow.streaming.ingest import LIVE_RUN, IngestOptions, run_ingest
 from changeflow.streaming.runner import RunLimits
 
-PLANS = {
-    name: plan
-    for module in (ingest, history, live, reports, behavior)
-    for name, plan in inspect.getmembers(module, inspect.isfunction)
-    if plan.__module__ == module.__name__ and not name.startswith("_")
-}
-
 _OPTIONS = {
     "store": {"help": "the store's folder"},
     "export": {"help": "a folder of exported Parquet tables"},
     "capture": {"help": "a folder of captured feed text"},
-    "source": {"help": "a folder into which finished files of feed lines are moved"},
+    "source": {"help": "a folder into which finished files are moved"},
     "output": {"help": "the store that takes the result; not one that an ingest is writing to"},
     "statement": {"help": "a SQL query over raw_events"},
-    "name": {"choices": PLANS, "metavar": "name", "help": "a name that `plans` lists"},
+    "analysis": {"choices": ANALYSES, "metavar": "analysis", "help": "see `list analyses`"},
+    "stream": {"choices": STREAMS, "metavar": "stream", "help": "see `list streams`"},
+    "plan": {"choices": PLANS, "metavar": "plan", "help": "see `list plans`"},
+    "kind": {"choices": ("analyses", "streams", "plans")},
     "--as-of": {"type": datetime.fromisoformat, "help": "the clock, in ISO 8601 form"},
     "--retention-hours": {"type": float, "default": RETENTION_HOURS},
     "--format": {"choices": ("text", "parquet"), "default": "text"},
@@ -44,15 +40,20 @@ _OPTIONS = {
     "--drain": {"action": "store_true", "help": "stop when the waiting files are done"},
     "--files-per-batch": {"type": int},
     "--in-place": {"action": "store_true", "help": "use the exported events without a copy"},
-    "--window-hours": {"type": float, "default": 1},
-    "--limit": {"type": int, "default": 10, "help": "the length of the top lists"},
-    "--user-type": {"default": "all", "help": "all, bot or human"},
+    "--window-hours": {"type": float, "help": "how far back a time series goes"},
+    "--limit": {"type": int, "help": "the length of the top lists"},
+    "--user-type": {"help": "all, bot or human"},
     "--scopes": {"nargs": "+", "choices": SCOPES, "default": SCOPES},
     "--values": {"nargs": "+", "default": (), "help": "the values of the ? markers"},
     "--rows": {"type": int, "default": 200, "help": "how many rows to print"},
     "--save": {"help": "write the whole result to this new Parquet folder instead of printing"},
 }
 
+# The options that are handed on, under the same names, to whichever function a command runs.
+_CONTROLS = ("--as-of", "--window-hours", "--limit", "--user-type")
+
+_STREAM_OPTIONS = ("--seconds", "--drain", "--files-per-batch", "--rows")
+
 _COMMANDS: dict[Callable[[Namespace], None], tuple[str, ...]] = {}
 
 
@@ -72,6 +73,19 @@ def _listings(store: Store) -> tuple[DataFrame, DataFrame]:
     return counter_store.stored_counters(store), counter_store.stored_boards(store)
 
 
+def _controls(args: Namespace, function: Callable) -> dict:
+    """Collect the controls that were given, refusing one that `function` would not heed."""
+    names = (option.removeprefix("--").replace("-", "_") for option in _CONTROLS)
+    given = {name: value for name in names if (value := getattr(args, name)) is not None}
+    if unheeded := given.keys() - inspect.signature(function).parameters:
+        raise SystemExit(f"{function.__name__} does not take {', '.join(sorted(unheeded))}")
+    return given
+
+
+def _limits(args: Namespace) -> RunLimits:
+    return RunLimits(seconds=None if args.drain else args.seconds)
+
+
 def _present(result: DataFrame, args: Namespace) -> None:
     if getattr(args, "save", None):
         result.write.parquet(args.save)
@@ -97,17 +111,7 @@ def _export(args: Namespace) -> None:
     maintenance.export(_open(args.store), args.export)
 
 
-@_command(
-    "store",
-    "source",
-    "--format",
-    "--seconds",
-    "--drain",
-    "--files-per-batch",
-    "--retention-hours",
-    "--as-of",
-    "--rows",
-)
+@_command("store", "source", "--format", "--retention-hours", "--as-of", *_STREAM_OPTIONS)
 def _ingest(args: Namespace) -> None:
     """Prune, follow the feed until the deadline, and print the closing report."""
     store = _open(args.store)
@@ -116,12 +120,19 @@ def _ingest(args: Namespace) -> None:
         lines = stream_capture(spark, args.source, files)
     else:
         lines = stream_parquet(spark, args.source, FEED_LINE_SCHEMA, files_per_batch=files)
-    options = IngestOptions(retention_hours=args.retention_hours)
-    limits = RunLimits(seconds=None if args.drain else args.seconds)
+    options, limits = IngestOptions(retention_hours=args.retention_hours), _limits(args)
     report = run_ingest(store, lines, options, limits, started_at=args.as_of, ended_at=args.as_of)
     _present(snapshots.in_reading_order(report), args)
 
 
+@_command("stream", "store", "source", *_STREAM_OPTIONS)
+def _follow(args: Namespace) -> None:
+    """Keep one derived table, in a store of its own, from a folder of Parquet files."""
+    store, (keep, schema) = _open(args.store), STREAMS[args.stream]
+    rows = stream_parquet(store.spark, args.source, schema, files_per_batch=args.files_per_batch)
+    _present(keep(store, rows, _limits(args)), args)
+
+
 @_command("store", "capture")
 def _backfill(args: Namespace) -> None:
     """Load captured feed text into the event table in one batch."""
@@ -159,13 +170,12 @@ def _unused(args: Namespace) -> None:
         print(folder)
 
 
-@_command("store", "output", "--as-of", "--window-hours", "--limit", "--user-type")
+@_command("store", "output", *_CONTROLS)
 def _dashboard(args: Namespace) -> None:
     """Refresh the data of the dashboard's history charts and live section."""
     store, output = _open(args.store), _open(args.output)
-    snapshots.refresh_history_dashboard(
-        output, stored_events(store), args.as_of, args.window_hours, args.limit, args.user_type
-    )
+    controls = _controls(args, snapshots.refresh_history_dashboard)
+    snapshots.refresh_history_dashboard(output, stored_events(store), **controls)
     snapshots.refresh_realtime_dashboard(output, *_listings(store), args.as_of)
 
 
@@ -197,21 +207,29 @@ def _sql(args: Namespace) -> None:
     _present(query_events(stored_events(_open(args.store)), args.statement, args.values), args)
 
 
-@_command()
-def _plans(_: Namespace) -> None:
-    """List the ready-made queries."""
-    for name, plan in PLANS.items():
-        print(f"{name}: {inspect.getdoc(plan).splitlines()[0]}")
+@_command("analysis", "store", *_CONTROLS, "--rows", "--save")
+def _analyze(args: Namespace) -> None:
+    """Run one of the analyses over the stored events."""
+    analysis = ANALYSES[args.analysis]
+    controls = _controls(args, analysis)
+    _present(analysis(stored_events(_open(args.store)), **controls), args)
 
 
-@_command("name", "export", "--as-of", "--rows", "--save")
+@_command("plan", "export", *_CONTROLS, "--rows", "--save")
 def _run(args: Namespace) -> None:
-    """Run a ready-made query over an export."""
-    plan = PLANS[args.name]
-    if args.as_of and "as_of" not in inspect.signature(plan).parameters:
-        raise SystemExit(f"{args.name} does not depend on a clock")
-    clock = {"as_of": args.as_of} if args.as_of else {}
-    _present(plan(build_session(), args.export, **clock), args)
+    """Run one of the plans over an export."""
+    plan = PLANS[args.plan]
+    controls = _controls(args, plan)
+    _present(plan(build_session(), args.export, **controls), args)
+
+
+@_command("kind")
+def _list(args: Namespace) -> None:
+    """List what `analyze`, `follow` or `run` can do."""
+    streams = {name: keep for name, (keep, _) in STREAMS.items()}
+    kinds = {"analyses": ANALYSES, "streams": streams, "plans": PLANS}
+    for name, function in kinds[args.kind].items():
+        print(f"{name}: {purpose(function)}")
 
 
 def build_parser() -> ArgumentParser:

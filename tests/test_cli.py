@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 
 from changeflow import cli
+from changeflow.catalog import PLANS
+from changeflow.schemas import DELIVERY_SCHEMA
 from tests.samples import CLOCK, data_line
-from tests.support import rows
+from tests.support import drop_files, rows
 
 
 @pytest.fixture
@@ -37,6 +39,8 @@ def test_from_setup_to_flush(spark, run, tmp_path):
     assert "invalid_json" in run("quarantine", store)
     statement = "SELECT id FROM raw_events WHERE user = ?"
     assert "|b|" in run("sql", store, statement, "--values", "o'hara")
+    top_user = run("analyze", "top_users_today", store, *clock, "--limit", 1)
+    assert "|ann|1|" in top_user and "hara" not in top_user
 
     run("export", store, export)
     run("run", "top_wikis_today", export, *clock, "--save", tmp_path / "top")
@@ -52,16 +56,27 @@ def test_from_setup_to_flush(spark, run, tmp_path):
     assert f"{store}/tables/events/" in run("unused", store)
 
 
-def test_every_plan_is_listed_with_its_purpose(run):
-    listed = dict(line.split(":", 1) for line in run("plans").splitlines())
-    assert "spike_score" in listed and all(listed.values())
+def test_a_followed_table_resumes_with_new_files(run, tmp_path):
+    for total in (1, 2):
+        delivery = {"type": "edit", "user": "ann", "received_at": CLOCK}
+        source = drop_files(tmp_path / "source", [[delivery]], DELIVERY_SCHEMA)
+        assert f"|ann|{total}|" in run("follow", "total_board", tmp_path / "b", source, "--drain")
+
+
+@pytest.mark.parametrize(
+    ("kind", "name"),
+    [("plans", "spike_score"), ("analyses", "avg_size"), ("streams", "page_state")],
+)
+def test_everything_is_listed_with_its_purpose(run, kind, name):
+    listed = dict(line.split(":", 1) for line in run("list", kind).splitlines())
+    assert name in listed and all(listed.values())
 
 
 def test_the_readme_names_every_plan():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
-    assert [name for name in cli.PLANS if f"`{name}`" not in readme] == []
+    assert [name for name in PLANS if f"`{name}`" not in readme] == []
 
 
 def test_a_clock_is_refused_where_it_means_nothing(run, tmp_path):
-    with pytest.raises(SystemExit, match="clock"):
+    with pytest.raises(SystemExit, match="as_of"):
         run("run", "event_count", tmp_path, "--as-of", CLOCK.isoformat())
