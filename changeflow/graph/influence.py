@@ -11,6 +11,7 @@ those of a hub dealt into parts, and a step shuffles only values.
 """
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from functools import partial
 from itertools import count
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.measures import sum_or_zero
 from changeflow.operators.skew import copy_for_salts, deal_into_salts, hot_keys, join_summary
 from changeflow.scratch import Scratch, cached
+from changeflow.session import SHUFFLE_PARTITIONS, setting
 
 DAMPING = 0.85
 
@@ -27,6 +29,8 @@ DAMPING = 0.85
 # value that circles in a ring of two or three vertices comes back to where it was.
 _STEPS_PER_SAVE = 6
 
+_MIN_LINKS_PER_PARTITION = 50_000
+
 
 def _numbered_vertices(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Count each vertex's links and give it a `number`, which is cheaper to join on than a name."""
@@ -101,6 +105,14 @@ def _iterate(
         values = _extrapolate(earlier, saved, decay) if saves % 2 == 0 and decay < 0.45 else saved
 
 
+def _shuffles_sized_for(links: DataFrame) -> AbstractContextManager:
+    """Use no more partitions than the links fill. Spark cannot merge those that match a cache's."""
+    spark = links.sparkSession
+    needed = links.count() // _MIN_LINKS_PER_PARTITION + 2
+    partitions = min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return setting(spark, SHUFFLE_PARTITIONS, str(partitions))
+
+
 def page_rank(
     links: DataFrame, scratch: Scratch, *, damping: float = DAMPING, tolerance: float = 0.01
 ) -> DataFrame:
@@ -118,7 +130,8 @@ def page_rank(
     if not hubs.isEmpty():
         shares, keys = deal_into_salts(shares, hubs, "receiver"), ["number", "salt"]
 
-    with cached(scratch.save(shares).repartition(*keys)) as laid_out:
+    shares = scratch.save(shares)
+    with _shuffles_sized_for(shares), cached(shares.repartition(*keys)) as laid_out:
         # Spark relies on a cache's partitioning only once the cache is filled.
         laid_out.count()
         start = vertices.select("number", F.lit(1.0).alias("value"))

@@ -8,6 +8,7 @@
 A metric's name may hold colons. The readers skip keys of any other shape.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -36,42 +37,44 @@ BOARD_NAME = "top_users"
 _DAY_FORMAT = "MM-dd-yyyy"
 _DAY = r"\d\d-\d\d-(?!0000)\d{4}"
 _MINUTE = r"[+-]?\d+"
-_METRIC = r"([^:]*):((?s:.*))"
 
 # The epoch minutes of the first and the last minute that a timestamp can name.
 _MINUTE_RANGE = (-1_035_593_280, 4_223_371_679)
 
 
-def _epoch_minute(time: str) -> Column:
-    return period_number(time, MINUTE_SECONDS).cast("string")
+def _period_totals(minutes: DataFrame, keys: Sequence[str], ttl_seconds: int) -> DataFrame:
+    """Total each `value`, whose time is `latest`, by epoch `minute`, by `day`, and in all.
+
+    The totals get their text keys only afterwards, when there are far fewer of them.
+    """
+    minute, day = period_number("latest", MINUTE_SECONDS), day_of("latest")
+    return (
+        minutes.withColumns({"minute": minute, "day": day})
+        .groupingSets([("minute", *keys), ("day", *keys), keys], "minute", "day", *keys)
+        .agg(F.sum("value").alias("value"), F.max("latest").alias("latest"))
+        .withColumn(
+            "expires_at", F.when(F.col("minute").isNotNull(), add_seconds("latest", ttl_seconds))
+        )
+    )
 
 
-def _day_label(time: str) -> Column:
-    return F.date_format(day_of(time), _DAY_FORMAT)
+def _minute_part(prefix: str) -> Column:
+    return F.concat(F.lit(prefix), F.col("minute").cast("string"))
 
 
-def _keyed(key: str, minute_key: Column, suffix: Column, ttl_seconds: int) -> Column:
-    """Expand a row with a `latest` time into its three keys, each with its `expires_at`."""
-    never = F.lit(None).cast("timestamp")
-    entries = [
-        (minute_key, add_seconds("latest", ttl_seconds)),
-        (F.concat_ws(":", _day_label("latest"), suffix), never),
-        (F.concat_ws(":", F.lit(ALL_TIME), suffix), never),
-    ]
-    return F.inline(F.array(*(F.struct(k.alias(key), e.alias("expires_at")) for k, e in entries)))
+def _lasting_part() -> Column:
+    return F.coalesce(F.date_format("day", _DAY_FORMAT), F.lit(ALL_TIME))
 
 
 def counter_increments(
     events: DataFrame, time: str, ttl_seconds: int = MINUTE_TTL_SECONDS
 ) -> DataFrame:
     """Total what the events add to each minute, day and all-time counter."""
-    metric = F.concat_ws(":", *METRIC_KEY)
-    minute_key = F.concat(F.lit(MINUTE_COUNTER_PREFIX), _epoch_minute("latest"), F.lit(":"), metric)
-    return (
-        metric_activity(events, time)
-        .select("value", _keyed("counter_key", minute_key, metric, ttl_seconds))
-        .groupBy("counter_key")
-        .agg(F.sum("value").alias("counter_value"), F.max("expires_at").alias("expires_at"))
+    period = F.coalesce(_minute_part(MINUTE_COUNTER_PREFIX), _lasting_part())
+    return _period_totals(metric_activity(events, time), METRIC_KEY, ttl_seconds).select(
+        F.concat_ws(":", period, *METRIC_KEY).alias("counter_key"),
+        F.col("value").alias("counter_value"),
+        "expires_at",
     )
 
 
@@ -79,14 +82,17 @@ def board_increments(
     events: DataFrame, time: str, ttl_seconds: int = MINUTE_TTL_SECONDS
 ) -> DataFrame:
     """Total what the events add to each user's minute, day and all-time scores."""
-    minute_key = F.concat(F.lit(MINUTE_BOARD_PREFIX), _epoch_minute("latest"))
-    return (
+    minutes = (
         ranked_events(events)
         .groupBy(minute_of(time), "user")
-        .agg(F.count("*").alias("score"), F.max(time).alias("latest"))
-        .select("user", "score", _keyed("board_key", minute_key, F.lit(BOARD_NAME), ttl_seconds))
-        .groupBy("board_key", "user")
-        .agg(F.sum("score").alias("score"), F.max("expires_at").alias("expires_at"))
+        .agg(F.count("*").alias("value"), F.max(time).alias("latest"))
+    )
+    lasting_key = F.concat_ws(":", _lasting_part(), F.lit(BOARD_NAME))
+    return _period_totals(minutes, ["user"], ttl_seconds).select(
+        F.coalesce(_minute_part(MINUTE_BOARD_PREFIX), lasting_key).alias("board_key"),
+        "user",
+        F.col("value").alias("score"),
+        "expires_at",
     )
 
 
@@ -116,10 +122,11 @@ def _parse_day(text: Column) -> Column:
 
 def _counters(listing: DataFrame, prefix: str, period_pattern: str = "") -> DataFrame:
     """Split the keys `<prefix><period>:<group>:<name>`. A null value counts as 0."""
-    key, pattern = F.col("counter_key"), rf"\A{prefix}({period_pattern}):{_METRIC}\z"
-    parts = ("period", *METRIC_KEY)
-    return listing.where(key.startswith(prefix) & key.rlike(pattern)).select(
-        *(F.regexp_extract(key, pattern, n).alias(name) for n, name in enumerate(parts, 1)),
+    key = F.col("counter_key")
+    has_shape = key.startswith(prefix) & key.rlike(rf"\A{prefix}{period_pattern}:[^:]*:")
+    parts = F.split(F.substr(key, F.lit(len(prefix) + 1)), ":", 3)
+    return listing.where(has_shape).select(
+        *(F.get(parts, place).alias(name) for place, name in enumerate(("period", *METRIC_KEY))),
         F.coalesce("counter_value", F.lit(0)).alias("value"),
     )
 

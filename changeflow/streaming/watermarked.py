@@ -19,7 +19,7 @@ from changeflow.functions.measures import (
 from changeflow.operators import counters, rolling
 from changeflow.operators.counters import METRIC_KEY
 from changeflow.operators.listings import MINUTE_TTL_SECONDS
-from changeflow.session import setting
+from changeflow.session import SHUFFLE_PARTITIONS, setting
 from changeflow.stores.layouts import Table
 from changeflow.stores.store import Store
 from changeflow.streaming.counters import ARRIVAL
@@ -122,5 +122,5 @@ def keep_burst_alerts(
     its partitions, so a few suffice. The first run fixes their number.
     """
     alerts = burst_alerts(deliveries)
-    with setting(alerts.sparkSession, "spark.sql.shuffle.partitions", str(state_partitions)):
+    with setting(alerts.sparkSession, SHUFFLE_PARTITIONS, str(state_partitions)):
         return accumulate(store, BURST_ALERTS, alerts, lambda batch: batch, limits)
