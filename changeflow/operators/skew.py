@@ -16,9 +16,12 @@ MAX_SALTS = 4096
 # Only this many of the heaviest keys are split. Any other key has less than 1/4096 of the rows.
 MAX_HOT_KEYS = 4096
 
-# The most that is ever broadcast: rows of this total size, or this many 8-byte hashes.
+# The most that these helpers ever broadcast.
 BROADCAST_BYTES = 32 * 1024**2
-BROADCAST_HASHES = 2_000_000
+
+# A Bloom filter has at most this many 64-bit words. With more keys it would let most rows pass.
+BLOOM_WORDS = 2**21
+BLOOM_KEYS = 16 * BLOOM_WORDS
 
 _BYTES_PER_FIELD = 16
 
@@ -35,15 +38,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Skip, without a shuffle, rows that a later join with `wanted` would not match anyway.
+    """Skip, without a shuffle, most rows that a later join with `wanted` would not match anyway.
 
-    Every row whose keys occur in `wanted` stays. If `wanted` is too large to broadcast the hashes
-    of its keys, all other rows stay too.
+    Every row whose keys occur in `wanted` stays. Each wanted key sets four bits in one word of a
+    Bloom filter, which is broadcast. If there are too many keys for that, no row is skipped.
     """
-    if wanted.count() > BROADCAST_HASHES:
+    if wanted.count() > BLOOM_KEYS:
         return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({hashed}, {BLOOM_WORDS})")
+    bits = F.expr(" | ".join(f"(1L << int(({hashed} >> {at}) & 63))" for at in (40, 46, 52, 58)))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(bloom), may_match, "left_semi")
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -44,7 +44,7 @@ def as_if_large(spark, monkeypatch):
     """Send small inputs down the routes of large ones: nothing fits a broadcast, keys are hot."""
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(skew, "BROADCAST_HASHES", -1)
+    monkeypatch.setattr(skew, "BLOOM_KEYS", -1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
