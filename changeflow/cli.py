@@ -44,7 +44,7 @@ _OPTIONS = {
     "--limit": {"type": int, "help": "the length of the top lists"},
     "--user-type": {"help": "all, bot or human"},
     "--scopes": {"nargs": "+", "choices": SCOPES, "default": SCOPES},
-    "--values": {"nargs": "+", "default": (), "help": "the values of the ? markers"},
+    "--values": {"nargs": "+", "default": (), "help": "the text for each ? marker"},
     "--rows": {"type": int, "default": 200, "help": "how many rows to print"},
     "--save": {"help": "write the whole result to this new Parquet folder instead of printing"},
 }
@@ -172,11 +172,13 @@ def _unused(args: Namespace) -> None:
 
 @_command("store", "output", *_CONTROLS)
 def _dashboard(args: Namespace) -> None:
-    """Refresh the data of the dashboard's history charts and live section."""
+    """Refresh the dashboard's history charts and live section, and print their Parquet folders."""
     store, output = _open(args.store), _open(args.output)
     controls = _controls(args, snapshots.refresh_history_dashboard)
     snapshots.refresh_history_dashboard(output, stored_events(store), **controls)
     snapshots.refresh_realtime_dashboard(output, *_listings(store), args.as_of)
+    for table in (snapshots.HISTORY_DASHBOARD, snapshots.REALTIME_DASHBOARD):
+        print(*map(output.location, output.folders(table)))
 
 
 @_command("store", "output", "--as-of", "--rows")

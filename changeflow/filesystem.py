@@ -35,6 +35,7 @@ class FileSystem:
         return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))]
 
     def read_text(self, path: str) -> str:
+        """Read a small UTF-8 file."""
         stream = self._hadoop.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -111,12 +111,16 @@ class Store:
             if partitions is None or folder.partition == MIXED or folder.partition in partitions
         )
 
+    def location(self, folder: Folder) -> str:
+        """Say where a folder's Parquet files lie."""
+        return folder.path if folder.external else f"{self.root}/{folder.path}"
+
     def scan(self, table: Table, folders: Iterable[Folder]) -> DataFrame:
         """Read folders as they were written, without folding."""
-        paths = [f.path if f.external else f"{self.root}/{f.path}" for f in folders]
+        paths = [escape_glob(self.location(folder)) for folder in folders]
         if not paths:
             return self.spark.range(1).limit(0).select().to(StructType.fromDDL(table.schema))
-        return self.spark.read.schema(table.schema).parquet(*map(escape_glob, paths))
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
     def read(self, table: Table, partitions: Container[int] | None = None) -> DataFrame:
         """Read a table, or the folders of some partitions. A missing table is empty."""

@@ -48,7 +48,9 @@ def test_from_setup_to_flush(spark, run, tmp_path):
 
     run("restore", copy, export, "--in-place")
     run("rebuild-counters", copy)
-    run("dashboard", copy, output, *clock)
+    charts, live = map(spark.read.parquet, run("dashboard", copy, output, *clock).splitlines())
+    assert ("top_wikis", "en", "events", 2) in rows(charts)
+    assert ("cards", "events_5m", 2) in rows(live)
     report = run("realtime-report", copy, output, *clock, "--scopes", "all")
     assert "|all|counter|events:total|2.0|" in report and "|all|top_user|ann|2.0|" in report
     assert run("prune", copy) == "deleted2events\n"
