@@ -83,16 +83,20 @@ def prune_events(
 ) -> int:
     """Delete the events older than the retention period and return how many went.
 
-    An event exactly on the cutoff stays. Earlier hours are dropped whole and later ones are not
-    opened. Only the hour of the cutoff and the folders of mixed hours are rewritten.
+    An event exactly on the cutoff stays. Earlier hours are counted from their footers and dropped
+    whole, and later ones are not opened. Only the hour of the cutoff and the folders of mixed
+    hours are read and rewritten.
     """
     if retention_hours < 0:
         raise ValueError("retention_hours must not be negative")
     cutoff = resolve_clock(as_of) - timedelta(hours=retention_hours)
-    deleted = stored_events(store, until=cutoff).count()
+    affected = store.folders(EVENTS, _HOURS.between(None, cutoff))
+    straddling = store.folders(EVENTS, [_HOURS.of(cutoff)])
+    earlier = store.scan(EVENTS, set(affected).difference(straddling))
+    undecided = store.scan(EVENTS, straddling)
+    deleted = earlier.union(undecided.where(F.col("dt") < cutoff)).count()
     if deleted:
-        survivors = store.read(EVENTS, [_HOURS.of(cutoff)]).where(F.col("dt") >= cutoff)
-        store.commit(store.overwrite(EVENTS, survivors, _HOURS.between(None, cutoff)))
+        store.commit(Change(EVENTS, undecided.where(F.col("dt") >= cutoff), replaces=affected))
     log.info("pruned %d events dated before %s", deleted, cutoff)
     return deleted
 
