@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.measures import ratio2
 from changeflow.operators import breakdowns, filters, inspection, rankings, time_series
-from tests.samples import BOUNDARY_EVENTS, CLOCK
-from tests.support import at, event, events_frame, rows, tuples_frame
+from tests.samples import BOUNDARY_EVENTS, CLOCK, odd_events
+from tests.support import at, bag, event, events_frame, rows, tuples_frame
 
 
 @pytest.fixture(scope="module")
@@ -132,6 +132,13 @@ def test_a_missing_user_column_is_not_taken_for_the_job_owner(events):
         breakdowns.user_type_counts(events.drop("user"))
 
 
+def test_a_preview_of_a_small_table_is_the_whole_table(spark):
+    few = events_frame(spark, odd_events(60))
+    assert bag(inspection.preview_events(few)) == bag(few)
+    shorter = bag(inspection.preview_events(few, 7))
+    assert shorter.total() == 7 and shorter < bag(few)
+
+
 def test_parameters_are_plain_data(events):
     statement = "SELECT count(*) FROM raw_events WHERE user = ?"
     assert rows(inspection.query_events(events, statement, ["ann"])) == [(4,)]
