@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.measures import sum_or_zero
 from changeflow.operators.decoding import Status, check_constraints, is_accepted, validate_envelope
-from changeflow.operators.skew import join_summary
+from changeflow.operators.skew import join_summary, narrow_to
 
 
 def dedup_events(events: DataFrame, order: str, existing: DataFrame | None = None) -> DataFrame:
@@ -62,11 +62,12 @@ def counted_versus_stored(deliveries: DataFrame, existing: DataFrame) -> DataFra
     Each counted delivery is `rejected` as unstorable, `replayed` from the table, `repeated`
     within the deliveries, or `stored`. The join and the window see one row per id, wiki and type.
     """
+    known = narrow_to(existing.select("id"), deliveries.select("meta.id"), ["id"])
     copies = (
         check_constraints(validate_envelope(deliveries))
         .groupBy(F.when(is_accepted(), F.col("id")).alias("id"), "wiki", "type")
         .agg(F.count("*").alias("copies"), F.min("arrival_no").alias("first_here"))
-        .join(existing.select("id", F.lit(True).alias("in_table")), "id", "left")
+        .join(known.withColumn("in_table", F.lit(True)), "id", "left")
         .withColumn("first_anywhere", F.min("first_here").over(Window.partitionBy("id")))
     )
     is_new = F.col("id").isNotNull() & F.col("in_table").isNull()

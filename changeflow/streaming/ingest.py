@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterator
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from changeflow.functions.clock import minute_of
 from changeflow.functions.measures import sum_or_zero
 from changeflow.jobs.loading import check_lines, judging, storing_lines
-from changeflow.operators.counters import is_total_metric
+from changeflow.operators.counters import is_total_metric, metric_inputs
 from changeflow.operators.decoding import accepted, countable
 from changeflow.operators.dedup import status_counts
 from changeflow.operators.listings import MINUTE_TTL_SECONDS, minute_counters
 from changeflow.operators.reports import closing_report
+from changeflow.scratch import cached
 from changeflow.stores import counter_store, event_table
 from changeflow.stores.layouts import SumOf, Table
 from changeflow.stores.store import Change, Store
@@ -67,6 +69,13 @@ def _tallying(counted: DataFrame, options: IngestOptions) -> Iterator[Change]:
         yield counter_store.scoring(counted, options.count_by, options.ttl_seconds)
 
 
+def _only_count(counted: DataFrame, options: IngestOptions, commit: Commit) -> None:
+    """Tally a batch that is not stored. It is cached only if two tallies would each decode it."""
+    narrow = counted.select(options.count_by, "user", *metric_inputs(counted))
+    with cached(narrow) if options.counters and options.leaderboards else nullcontext():
+        commit(*_tallying(narrow, options))
+
+
 def _log_totals(store: Store, table: Table) -> None:
     if log.isEnabledFor(logging.INFO):
         log.info("data lines so far: %s", dict(sorted(store.read(table).collect())))
@@ -90,7 +99,7 @@ def ingest_feed(
 
     def handle(arrived: DataFrame, commit: Commit) -> None:
         if not options.events:
-            commit(*_tallying(countable(check_lines(arrived)), options))
+            _only_count(countable(check_lines(arrived)), options, commit)
             return
         with judging(store, check_lines(arrived), "arrival") as batch:
             counted = countable(batch.checked) if options.count_rejected else accepted(batch.judged)

@@ -106,7 +106,10 @@ def test_a_pruned_id_can_return_and_a_kept_one_never_changes(spark, store, tmp_p
     ]
 
 
-def test_a_batch_is_decoded_once_for_all_of_its_writes(store, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    ("events", "others"), [(True, {"events", "quarantine", "ingest_stats"}), (False, set())]
+)
+def test_a_batch_is_decoded_once_for_all_its_writes(store, tmp_path, monkeypatch, events, others):
     plans, commit = {}, Store.commit
 
     def noting_plans(store, *changes, **progress):
@@ -114,8 +117,9 @@ def test_a_batch_is_decoded_once_for_all_of_its_writes(store, tmp_path, monkeypa
         commit(store, *changes, **progress)
 
     monkeypatch.setattr(Store, "commit", noting_plans)
-    run(store, drop_files(tmp_path / "inbox", [FEED], FEED_LINE_SCHEMA), expire_minutes=False)
-    assert set(plans) == {"events", "quarantine", "ingest_stats", "counters", "leaderboards"}
+    inbox = drop_files(tmp_path / "inbox", [FEED], FEED_LINE_SCHEMA)
+    run(store, inbox, events=events, expire_minutes=False)
+    assert set(plans) == {"counters", "leaderboards"} | others
     assert all("InMemoryTableScan" in plan for plan in plans.values())
 
 
