@@ -25,7 +25,7 @@ _CHUNK_EDGES = 2_000_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """Return, for each of `size` numbered vertices, the lowest one that the edges connect it to."""
     lowest = np.arange(size)
     while left.size:
@@ -48,7 +48,7 @@ def _name_components(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = np.empty(len(ends), dtype=np.int64)
     numbers[by_draw] = numbered.indices.to_numpy()
     vertices = numbered.dictionary
-    roots = _lowest_connected(*np.split(numbers, 2), len(vertices))
+    roots = lowest_connected(*np.split(numbers, 2), len(vertices))
     yield pa.record_batch({"vertex": vertices, "root": vertices.take(roots)})
 
 

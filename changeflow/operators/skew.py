@@ -31,10 +31,19 @@ _PROBE_HITS = 100
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether every executor can be sent a copy of `rows`."""
-    texts = (name for name, data_type in rows.dtypes if "string" in data_type)
-    text_bytes = [F.sum(F.octet_length(F.col(name).cast("string"))) for name in texts]
-    fixed_bytes = F.count("*") * (_BYTES_PER_FIELD * len(rows.columns))
-    return sum(size or 0 for size in rows.agg(fixed_bytes, *text_bytes).first()) <= BROADCAST_BYTES
+    sizes = [F.count("*") * (_BYTES_PER_FIELD * len(rows.columns))]
+    for name, data_type in rows.dtypes:
+        if "string" in data_type or "binary" in data_type:
+            sizes.append(F.sum(F.octet_length(F.col(name).cast("string"))))
+        if data_type.startswith("array"):
+            fields = data_type.count(",") + 1
+            sizes.append(F.sum(F.array_size(name)) * (_BYTES_PER_FIELD * fields))
+    return sum(size or 0 for size in rows.agg(*sizes).first()) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark saved or cached rows for broadcast if they measure small; else a join shuffles them."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.filesystem import FileSystem
+from changeflow.session import moved_to, separate_session
+
+# Once a table is written, the shuffle files behind it are of no use and only fill the disks.
+_WRITER_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="changeflow-"))
     return context.getCheckpointDir()
@@ -40,13 +44,14 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
+        self._writer = separate_session(spark, _WRITER_SETTINGS)
         self._folder = new_folder(spark, label)
         self._paths: dict[DataFrame, str] = {}
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now and return them as read back."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        moved_to(self._writer, rows).write.parquet(path)
         saved = self._spark.read.schema(rows.schema).parquet(path)
         self._paths[saved] = path
         return saved

@@ -1,9 +1,10 @@
 """Spark sessions and the settings that the library depends on."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -41,6 +42,26 @@ def build_session(
     return configure(builder.getOrCreate())
 
 
+def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Open a session like `spark` with further settings, which no query of `spark` will see."""
+    separate = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - separate.conf.getAll.items())
+    for key, value in (changed | dict(settings)).items():
+        separate.conf.set(key, value)
+    return separate
+
+
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Return the same rows, to be planned and run under the settings of another session."""
+    name = f"changeflow_{uuid.uuid4().hex}"
+    # Dropping a view uncaches an equal plan, so the view gets a filter that makes it differ.
+    rows.where("true").createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one setting of the session for the length of a block."""
