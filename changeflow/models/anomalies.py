@@ -1,20 +1,31 @@
 """Flag the hours in which an account did not act like itself, such as those of a runaway bot.
 
-Each active hour is set against the account's other active hours. Where an account has little
-history, its baseline leans on that of all accounts. Events are reduced to hours first, so even the
-busiest account brings only one row per hour into a window.
+An account's active hours are taken in order. Each is set against the habits learned from the
+earlier ones, and is learned from only if it was not flagged, so that a long runaway cannot become
+its own excuse. Events are reduced to hours first, so even the busiest account has one row per hour.
 """
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import hour_of
+from changeflow.functions.json_values import evaluate_once
 from changeflow.functions.measures import sum_or_zero, type_counts
 from changeflow.operators.filters import filter_named_users
 from changeflow.schemas import MAIN_TYPES
 from changeflow.scratch import Scratch
 
-# How much the behaviour of all accounts weighs in a baseline, in hours and in events.
+# In standard errors. Three tests are made of every hour, and most hours have few events.
+THRESHOLD = 4
+
+# After this many flagged hours in a row, an account is taken to have changed its habits.
+RELEARN_HOURS = 72
+
+# An account's first hours are learned from whatever their score, since any of them may be the odd
+# one out.
+_FIRST_HOURS = 3
+
+# How much the variance among all accounts weighs in an account's own, in hours and in events.
 _PRIOR_HOURS = 3
 _PRIOR_EVENTS = 10
 
@@ -24,23 +35,29 @@ _MIN_VARIANCE = 0.05
 # By chance alone, the logarithm of a count near n has a variance of about this much over n.
 _CHANCE_VARIANCE = 0.5
 
-# The distance between the quartiles of a normal distribution, in standard deviations.
-_QUARTILE_SPAN = 1.349
-
 _TYPE_COUNTS = [f"{name}_count" for name in (*MAIN_TYPES, "other")]
+_PACE_MOMENTS = ["hours", "pace", "pace_squares"]
 _SIZE_MOMENTS = ["sized", "size_sum", "size_squares"]
-_TOTALS = ["events", *_SIZE_MOMENTS, *_TYPE_COUNTS]
+_HABITS = ["events", *_PACE_MOMENTS, *_SIZE_MOMENTS, *_TYPE_COUNTS]
+
+_SCORED = (
+    "struct<hour_ts: timestamp, events: bigint, usual_events: double, "
+    "pace_score: double, size_score: double, mix_score: double>"
+)
 
 
 def _hourly_conduct(events: DataFrame) -> DataFrame:
     """Sum up each account's hours. Pace and size are on a log scale, and size keeps its sign."""
     size = F.signum("length") * F.log1p(F.abs(F.col("length").cast("double")))
+    pace = F.log(F.count("*"))
     return (
         filter_named_users(events)
         .groupBy("user", hour_of("dt"))
         .agg(
             F.count("*").alias("events"),
-            F.log(F.count("*")).alias("pace"),
+            F.lit(1).alias("hours"),
+            pace.alias("pace"),
+            (pace**2).alias("pace_squares"),
             F.count(size).alias("sized"),
             sum_or_zero(size).alias("size_sum"),
             sum_or_zero(size**2).alias("size_squares"),
@@ -50,95 +67,94 @@ def _hourly_conduct(events: DataFrame) -> DataFrame:
     )
 
 
-def _elsewhere(name: str) -> Column:
-    """Sum a column over the account's other hours."""
-    return F.col("account")[name] - F.col(name)
-
-
-def _blend(own_total: Column, own_weight: Column, overall: float | None, prior: int) -> Column:
-    """Average an account's own evidence with `prior` observations of the overall value."""
-    return (own_total + prior * (overall or 0.0)) / (own_weight + prior)
-
-
-def _usual_pace(everyone: Row) -> Column:
-    others = F.col("other_hours")
-    return _blend(F.col("quartiles")[1] * others, others, everyone["pace"], _PRIOR_HOURS)
-
+def _departure(
+    hour: Column, habits: Column, everyone: Row, moments: list[str], prior: int, floor: Column
+) -> Column:
+    """Say by how many standard errors the hour's mean lies above the usual; 0 without data."""
+    count, total, squares = (habits[name] for name in moments)
+    _, overall_mean, overall_square = (everyone[n] / max(everyone[moments[0]], 1) for n in moments)
+    usual = F.try_divide(total, count)
+    scatter = squares - total * usual + prior * (overall_square - overall_mean**2)
+    variance = F.greatest(scatter / (count - 1 + prior), floor)
+    here, here_total = hour[moments[0]], hour[moments[1]]
+    error = F.sqrt(variance * F.try_divide(here + count, here * count))
+    return F.coalesce((F.try_divide(here_total, here) - usual) / error, F.lit(0.0))
 
-def _pace_departure(everyone: Row) -> Column:
-    """Measure the pace by median and quartiles, so that one outburst cannot excuse the next."""
-    others, quartiles, usual = F.col("other_hours"), F.col("quartiles"), _usual_pace(everyone)
-    own_variance = ((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN) ** 2
-    variance = _blend(own_variance * others, others, everyone["pace_variance"], _PRIOR_HOURS)
-    floor = _MIN_VARIANCE + _CHANCE_VARIANCE / F.exp(usual)
-    return (F.col("pace") - usual) / F.sqrt(F.greatest(variance, floor))
 
-
-def _size_departure(everyone: Row) -> Column:
-    """Say by how many standard errors the hour's mean size lies above the usual; 0 without data."""
-    count, total, squares = map(_elsewhere, _SIZE_MOMENTS)
-    _, overall_mean, overall_square = (everyone[n] / max(everyone.sized, 1) for n in _SIZE_MOMENTS)
-    scatter = squares - F.coalesce(F.try_divide(total**2, count), F.lit(0.0))
-    mean = _blend(total, count, overall_mean, _PRIOR_EVENTS)
-    variance = _blend(scatter, count, overall_square - overall_mean**2, _PRIOR_EVENTS)
-    here = F.nullif(F.col("sized"), F.lit(0))
-    uncertainty = F.greatest(variance, F.lit(_MIN_VARIANCE)) * (1 / here + 1 / (count + 1))
-    return F.coalesce((F.col("size_sum") / here - mean) / F.sqrt(uncertainty), F.lit(0.0))
-
-
-def _mix_departure(everyone: Row) -> Column:
-    """Test the hour's types against the baseline's with a G-test, rescaled to standard errors."""
-    here, elsewhere = F.col("events"), _elsewhere("events") + _PRIOR_EVENTS
+def _mix_departure(hour: Column, habits: Column) -> Column:
+    """Test the hour's types against the usual ones with a G-test, rescaled to standard errors."""
     statistic = F.lit(0.0)
     for name in _TYPE_COUNTS:
-        overall = (everyone[name] + 1) / (everyone["events"] + len(_TYPE_COUNTS))
-        seen, usual = F.col(name), _elsewhere(name) + _PRIOR_EVENTS * overall
-        pooled = (seen + usual) / (here + elsewhere)
-        statistic += 2 * F.coalesce(seen * F.log(seen / here / pooled), F.lit(0.0))
-        statistic += 2 * usual * F.log(usual / elsewhere / pooled)
+        pooled = (hour[name] + habits[name]) / (hour.events + habits.events)
+        for side in (hour, habits):
+            surprise = side[name] * F.log(F.try_divide(side[name], side.events * pooled))
+            statistic += 2 * F.coalesce(surprise, F.lit(0.0))
     # Wilson and Hilferty's cube root makes a chi-squared variable close to normal.
     freedom = len(_TYPE_COUNTS) - 1
     spread = 2 / (9 * freedom)
     return (F.cbrt(statistic / freedom) - 1 + spread) / spread**0.5
 
 
-def score_user_hours(events: DataFrame, min_events: int = 5) -> DataFrame:
-    """Score every account's hours of at least `min_events`, in standard errors off its baseline.
+def _score_hour(hour: Column, habits: Column, everyone: Row) -> Column:
+    usual_events = F.exp(F.try_divide(habits.pace, habits.hours))
+    pace_floor = _MIN_VARIANCE + _CHANCE_VARIANCE / usual_events
+    return F.struct(
+        hour.hour_ts,
+        hour.events,
+        usual_events,
+        _departure(hour, habits, everyone, _PACE_MOMENTS, _PRIOR_HOURS, pace_floor),
+        _departure(hour, habits, everyone, _SIZE_MOMENTS, _PRIOR_EVENTS, F.lit(_MIN_VARIANCE)),
+        _mix_departure(hour, habits),
+    ).cast(_SCORED)
+
+
+def _top_score(scored: Column | DataFrame) -> Column:
+    return F.greatest(scored.pace_score, F.abs(scored.size_score), scored.mix_score)
+
+
+def score_user_hours(
+    events: DataFrame, threshold: float = THRESHOLD, relearn_hours: int = RELEARN_HOURS
+) -> DataFrame:
+    """Score every active hour of every account, in standard errors off its earlier habits.
 
     `pace_score` is high when the account was faster than its `usual_events`, `size_score` is
     signed like the shift of its size changes, and `mix_score` is high when it did other kinds of
-    things.
+    things. An account's first hour has nothing to depart from, and no score above 0.
     """
     hours = Scratch(events.sparkSession, "unusual-activity").save(_hourly_conduct(events))
-    everyone = hours.agg(
-        *(sum_or_zero(name).alias(name) for name in _TOTALS),
-        F.avg("pace").alias("pace"),
-        F.var_pop("pace").alias("pace_variance"),
-    ).first()
-    account = Window.partitionBy("user")
-    history = {
-        "account": F.struct(*(F.sum(name).over(account).alias(name) for name in _TOTALS)),
-        "quartiles": F.percentile("pace", [0.25, 0.5, 0.75]).over(account),
-        "other_hours": F.count("*").over(account) - 1,
-    }
-    busy_hours = hours.withColumns(history).where(F.col("events") >= min_events)
-    return busy_hours.select(
-        "user",
-        "hour_ts",
-        "events",
-        F.exp(_usual_pace(everyone)).alias("usual_events"),
-        _pace_departure(everyone).alias("pace_score"),
-        _size_departure(everyone).alias("size_score"),
-        _mix_departure(everyone).alias("mix_score"),
+    everyone = hours.agg(*(sum_or_zero(name).alias(name) for name in _HABITS)).first()
+
+    def state(habits: list[Column], streak: Column, scored: Column) -> Column:
+        learned = F.struct(*(total.alias(name) for name, total in zip(_HABITS, habits)))
+        return F.struct(learned.alias("habits"), streak.alias("streak"), scored.alias("scored"))
+
+    def take_hour(so_far: Column, hour: Column) -> Column:
+        def learn(scored: Column) -> Column:
+            flagged = _top_score(scored) >= threshold
+            trusted = (so_far.habits.hours < _FIRST_HOURS) | (so_far.streak >= relearn_hours)
+            weight = (~flagged | trusted).cast("int")
+            return state(
+                [so_far.habits[name] + weight * hour[name] for name in _HABITS],
+                F.when(flagged, so_far.streak + 1).otherwise(0),
+                F.concat(so_far.scored, F.array(scored)),
+            )
+
+        return evaluate_once(_score_hour(hour, so_far.habits, everyone), learn)
+
+    newcomer = state([F.lit(0.0)] * len(_HABITS), F.lit(0), F.array().cast(f"array<{_SCORED}>"))
+    return (
+        hours.groupBy("user")
+        .agg(F.sort_array(F.collect_list(F.struct("hour_ts", *_HABITS))).alias("in_order"))
+        .select("user", F.inline(F.aggregate("in_order", newcomer, take_hour).scored))
     )
 
 
 def unusual_user_activity(
-    events: DataFrame, threshold: float = 3, min_events: int = 5
+    events: DataFrame, threshold: float = THRESHOLD, relearn_hours: int = RELEARN_HOURS
 ) -> DataFrame:
     """Keep the `score_user_hours` whose top `score` reaches `threshold`, and name its `reason`."""
-    pace, size, mix = F.col("pace_score"), F.abs("size_score"), F.col("mix_score")
-    score = F.greatest(pace, size, mix)
-    reason = F.when(score == pace, "pace").when(score == size, "size").otherwise("type_mix")
-    scored = score_user_hours(events, min_events).withColumns({"score": score, "reason": reason})
-    return scored.where(F.col("score") >= threshold)
+    scored = score_user_hours(events, threshold, relearn_hours)
+    score = _top_score(scored)
+    reason = F.when(score == scored.pace_score, "pace").when(score == scored.mix_score, "type_mix")
+    named = scored.withColumns({"score": score, "reason": reason.otherwise("size")})
+    return named.where(F.col("score") >= threshold)

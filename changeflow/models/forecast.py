@@ -23,6 +23,9 @@ _RADIANS_PER_HOUR = 2 * math.pi / _DAY_HOURS
 # The feed's rhythm is a sum of waves that repeat up to this many times a day.
 _HARMONICS = 2
 
+# How hard the waves and the trend are pulled towards zero, in about as many hours of evidence.
+_RIDGE = 0.5
+
 # An hour with less than this part of the median hour's volume counts as an outage.
 _OUTAGE_SHARE = 0.2
 
@@ -52,12 +55,14 @@ def _relative_volumes(totals: dict[int, int], hours: range) -> tuple[list[int],
         angles = np.outer(at, np.arange(1, _HARMONICS + 1)) * _RADIANS_PER_HOUR
         return np.column_stack([at / _DAY_HOURS, np.ones(len(at)), np.sin(angles), np.cos(angles)])
 
-    if len({hour % _DAY_HOURS for hour in recorded}) < _DAY_HOURS * 3 / 4:
-        return recorded, [1.0] * len(hours)
+    def fit(known: np.ndarray, observed: np.ndarray) -> np.ndarray:
+        """Ridge regression that leaves the level free, so that few hours give a flat rhythm."""
+        penalty = np.diag([_RIDGE, 0, *[_RIDGE] * (2 * _HARMONICS)])
+        return np.linalg.lstsq(known.T @ known + penalty, known.T @ observed, rcond=None)[0]
+
     known, observed = terms(np.array(recorded)), np.log([totals[hour] for hour in recorded])
-    rough_fit = known @ np.linalg.lstsq(known, observed, rcond=None)[0]
-    calm = observed - rough_fit < np.log(_BURST_FACTOR)
-    weights = np.linalg.lstsq(known[calm], observed[calm], rcond=None)[0]
+    calm = observed - known @ fit(known, observed) < np.log(_BURST_FACTOR)
+    weights = fit(known[calm], observed[calm])
     steepest = np.log(_MAX_DAILY_GROWTH)
     weights[0] = _TREND_DAMPING * np.clip(weights[0], -steepest, steepest)
     return recorded, np.exp(terms(np.array(hours)) @ weights).tolist()

@@ -132,3 +132,58 @@ def test_only_planted_departures_are_flagged(spark):
         ("runaway", 6, "pace"),
         ("uploader", 8, "type_mix"),
     ]
+
+
+def work(rng: random.Random, user: str, hours: range, pace: int, **fields) -> list[dict]:
+    """Draw hours of about `pace` events, mostly small edits that add text."""
+    return [
+        event(
+            user=user,
+            dt=MIDNIGHT + timedelta(hours=hour),
+            type=rng.choice(["edit"] * 8 + ["new", "log"]),
+            length=round(rng.choice([1, 1, 1, -1]) * rng.lognormvariate(3.5, 1.2)),
+        )
+        | fields
+        for hour in hours
+        for _ in range(sum(rng.random() < 0.25 for _ in range(4 * pace)))
+    ]
+
+
+def flagged_hours(spark, events: list[dict], **options) -> set[tuple]:
+    flagged = rows(anomalies.unusual_user_activity(events_frame(spark, events), **options))
+    return {(user, (hour - MIDNIGHT) // timedelta(hours=1)) for user, hour, *_ in flagged}
+
+
+def test_runaways_of_any_length_are_flagged_and_steady_accounts_hardly_ever(spark):
+    rng, events, planted = random.Random(9), [], {("blanker", 30)}
+    for user in ("1", "12", "40", "blanker", *(f"steady {n}" for n in range(100))):
+        events += work(rng, user, range(30), rng.choice([2, 5, 9]) if "steady" in user else 9)
+    for length in (1, 12, 40):
+        events += work(rng, str(length), range(30, 30 + length), 400)
+        planted |= {(str(length), hour) for hour in range(30, 30 + length)}
+    blankings = work(rng, "blanker", range(30, 31), 99, type="edit", length=-500_000)[:4]
+    flagged = flagged_hours(spark, events + blankings)
+    assert planted <= flagged
+    assert len(flagged - planted) <= 0.002 * 104 * 30
+
+
+def test_every_hour_is_scored_and_lasting_change_is_learned(spark):
+    rng = random.Random(10)
+    events = work(rng, "ann", range(10), 2) + work(rng, "ann", range(10, 40), 300)
+    events += [row for n in range(40) for row in work(rng, f"steady {n}", range(20), 2)]
+    scored = rows(anomalies.score_user_hours(events_frame(spark, events)))
+    assert {row[:2] for row in scored} == {(row["user"], row["dt"]) for row in events}
+    flagged = {at for user, at in flagged_hours(spark, events, relearn_hours=5) if user == "ann"}
+    assert set(range(10, 16)) <= flagged <= set(range(10, 20))
+
+
+def test_a_short_history_still_shapes_the_forecast(spark):
+    volumes = {hour: 10 + 5 * (hour + 24) for hour in range(-24, -12)}
+    events = [
+        event(wiki="en", dt=MIDNIGHT + timedelta(hours=hour))
+        for hour, volume in volumes.items()
+        for _ in range(volume)
+    ]
+    result = forecast.wiki_volume_forecast(events_frame(spark, events), CLOCK + timedelta(hours=12))
+    yesterday = pytest.approx([*volumes.values()], rel=0.25, abs=5)
+    assert [row[3] for row in sorted(rows(result))] == yesterday
