@@ -18,7 +18,7 @@ from changeflow.operators import (
 )
 from changeflow.plans import behavior, history, ingest, live, reports
 from changeflow.schemas import DELIVERY_SCHEMA, EVENT_SCHEMA, FEED_LINE_SCHEMA
-from changeflow.streaming import activity, counters, event_time, followups, watermarked, windows
+from changeflow.streaming import activity, counters, event_time, followups, windows
 from changeflow.streaming.ingest import monitor_feed
 
 _OPERATORS = (breakdowns, rankings, time_series, inspection, pages, users, rolling, sketches)
@@ -66,7 +66,7 @@ STREAMS = {
     "sliding_counters": (windows.publish_sliding_counters, DELIVERY_SCHEMA),
     "sliding_top_users": (windows.publish_top_users, DELIVERY_SCHEMA),
     "wiki_spike_scores": (windows.publish_wiki_spike_scores, DELIVERY_SCHEMA),
-    "burst_alerts": (watermarked.keep_burst_alerts, DELIVERY_SCHEMA),
+    "burst_alerts": (windows.publish_burst_alerts, DELIVERY_SCHEMA),
     "minute_activity": (activity.keep_minute_activity, DELIVERY_SCHEMA),
     "page_state": (event_time.keep_page_state, EVENT_SCHEMA),
     "user_sessions": (event_time.keep_user_sessions, EVENT_SCHEMA),

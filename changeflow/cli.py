@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from changeflow.catalog import ANALYSES, PLANS, STREAMS, purpose
 from changeflow.jobs import loading, maintenance, snapshots
+from changeflow.operators.filters import EPOCH_HOUR
 from changeflow.operators.inspection import query_events
 from changeflow.operators.reports import SCOPES
 from changeflow.schemas import FEED_LINE_SCHEMA
@@ -17,7 +18,7 @@ from changeflow.session import build_session
 from changeflow.sources.capture import stream_capture
 from changeflow.sources.tables import stream_parquet
 from changeflow.stores import counter_store, event_table
-from changeflow.stores.event_table import RETENTION_HOURS, stored_events
+from changeflow.stores.event_table import RETENTION_HOURS, hourly_events, stored_events
 from changeflow.stores.store import Store
 from changeflow.streaming.ingest import LIVE_RUN, IngestOptions, run_ingest
 from changeflow.streaming.runner import RunLimits
@@ -34,12 +35,13 @@ _OPTIONS = {
     "plan": {"choices": PLANS, "metavar": "plan", "help": "see `list plans`"},
     "kind": {"choices": ("analyses", "streams", "plans")},
     "--as-of": {"type": datetime.fromisoformat, "help": "the clock, in ISO 8601 form"},
+    "--since": {"type": datetime.fromisoformat, "help": "read no events before this time"},
+    "--until": {"type": datetime.fromisoformat, "help": "read only events before this time"},
     "--retention-hours": {"type": float, "default": RETENTION_HOURS},
     "--format": {"choices": ("text", "parquet"), "default": "text"},
     "--seconds": {"type": float, "default": LIVE_RUN.seconds, "help": "how long to run"},
     "--drain": {"action": "store_true", "help": "stop when the waiting files are done"},
     "--files-per-batch": {"type": int},
-    "--in-place": {"action": "store_true", "help": "use the exported events without a copy"},
     "--window-hours": {"type": float, "help": "how far back a time series goes"},
     "--limit": {"type": int, "help": "the length of the top lists"},
     "--user-type": {"help": "all, bot or human"},
@@ -93,16 +95,20 @@ def _present(result: DataFrame, args: Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _report_unused(store: Store) -> None:
+    print("no space was freed; these await removal:", *store.unused_folders(), sep="\n")
+
+
 @_command("store")
 def _setup(args: Namespace) -> None:
     """Create the event table unless it exists."""
     print("created" if event_table.create_event_table(_open(args.store)) else "already set up")
 
 
-@_command("store", "export", "--in-place")
+@_command("store", "export")
 def _restore(args: Namespace) -> None:
     """Fill an empty store from an export."""
-    maintenance.restore_export(_open(args.store), args.export, in_place=args.in_place)
+    maintenance.restore_export(_open(args.store), args.export)
 
 
 @_command("store", "export")
@@ -147,6 +153,7 @@ def _prune(args: Namespace) -> None:
     counter_store.expire_entries(store, args.as_of)
     loading.prune_rejected(store, as_of=args.as_of)
     print(f"deleted {deleted} events")
+    _report_unused(store)
 
 
 @_command("store")
@@ -159,8 +166,10 @@ def _rebuild_counters(args: Namespace) -> None:
 @_command("store")
 def _flush(args: Namespace) -> None:
     """Empty the event table, the counters and the leaderboards."""
-    for flushed in maintenance.flush_stores(_open(args.store)):
+    store = _open(args.store)
+    for flushed in maintenance.flush_stores(store):
         print(f"{flushed.store}: {flushed.rows_before} rows before, {flushed.rows_after} after")
+    _report_unused(store)
 
 
 @_command("store")
@@ -175,7 +184,7 @@ def _dashboard(args: Namespace) -> None:
     """Refresh the dashboard's history charts and live section, and print their Parquet folders."""
     store, output = _open(args.store), _open(args.output)
     controls = _controls(args, snapshots.refresh_history_dashboard)
-    snapshots.refresh_history_dashboard(output, stored_events(store), **controls)
+    snapshots.refresh_history_dashboard(output, hourly_events(store), **controls)
     snapshots.refresh_realtime_dashboard(output, *_listings(store), args.as_of)
     for table in (snapshots.HISTORY_DASHBOARD, snapshots.REALTIME_DASHBOARD):
         print(*map(output.location, output.folders(table)))
@@ -184,7 +193,7 @@ def _dashboard(args: Namespace) -> None:
 @_command("store", "output", "--as-of", "--rows")
 def _history_report(args: Namespace) -> None:
     """Write and print the first rows of the eight everyday analytics."""
-    events = stored_events(_open(args.store))
+    events = hourly_events(_open(args.store))
     report = snapshots.write_history_report(_open(args.output), events, args.as_of)
     _present(report.orderBy("report", "position", "measure"), args)
 
@@ -197,16 +206,24 @@ def _realtime_report(args: Namespace) -> None:
     _present(snapshots.in_reading_order(report), args)
 
 
+@_command("store", "output", "--rows", "--save")
+def _audit(args: Namespace) -> None:
+    """Show the periods whose counters and leaderboard contradict each other."""
+    periods = snapshots.audit_counter_store(_open(args.output), *_listings(_open(args.store)))
+    _present(periods.where(~periods.consistent), args)
+
+
 @_command("store", "--rows", "--save")
 def _quarantine(args: Namespace) -> None:
     """Show the lines that were not stored, with the reason."""
     _present(_open(args.store).read(loading.QUARANTINE), args)
 
 
-@_command("store", "statement", "--values", "--rows", "--save")
+@_command("store", "statement", "--values", "--since", "--until", "--rows", "--save")
 def _sql(args: Namespace) -> None:
     """Run a query of your own over the stored events."""
-    _present(query_events(stored_events(_open(args.store)), args.statement, args.values), args)
+    events = stored_events(_open(args.store), args.since, args.until)
+    _present(query_events(events, args.statement, args.values), args)
 
 
 @_command("analysis", "store", *_CONTROLS, "--rows", "--save")
@@ -214,7 +231,7 @@ def _analyze(args: Namespace) -> None:
     """Run one of the analyses over the stored events."""
     analysis = ANALYSES[args.analysis]
     controls = _controls(args, analysis)
-    _present(analysis(stored_events(_open(args.store)), **controls), args)
+    _present(analysis(hourly_events(_open(args.store)), **controls).drop(EPOCH_HOUR), args)
 
 
 @_command("plan", "export", *_CONTROLS, "--rows", "--save")

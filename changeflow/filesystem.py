@@ -1,6 +1,7 @@
 """Small file operations on whatever file system Spark uses for a path."""
 
 import re
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,10 +19,6 @@ class FileSystem:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def absolute(self, path: str) -> str:
-        """Spell a path so that it means the same from any working directory."""
-        return self._hadoop.makeQualified(self._path(path)).toString()
-
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
@@ -54,6 +51,12 @@ class FileSystem:
             self._hadoop.delete(draft, False)
             raise FileExistsError(path)
 
+    def date_by_name(self, folder: str) -> None:
+        """Date a folder's files a second apart, so that a stream takes them in name order."""
+        names, now = sorted(self.names(folder)), int(time.time())
+        for second, name in enumerate(names, now - len(names)):
+            self._hadoop.setTimes(self._path(f"{folder}/{name}"), 1000 * second, -1)
+
     def remove(self, path: str) -> None:
         """Remove a folder. Callers pass only folders that they created in this run."""
         self._hadoop.delete(self._path(path), True)

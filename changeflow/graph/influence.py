@@ -11,17 +11,16 @@ those of a hub dealt into parts, and a step shuffles only values.
 """
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.measures import sum_or_zero
 from changeflow.operators.skew import copy_for_salts, deal_into_salts, hot_keys, join_summary
 from changeflow.scratch import Scratch, cached
-from changeflow.session import SHUFFLE_PARTITIONS, setting
+from changeflow.session import SHUFFLE_PARTITIONS, moved_to, separate_session
 
 DAMPING = 0.85
 
@@ -105,12 +104,12 @@ def _iterate(
         values = _extrapolate(earlier, saved, decay) if saves % 2 == 0 and decay < 0.45 else saved
 
 
-def _shuffles_sized_for(links: DataFrame) -> AbstractContextManager:
+def _session_sized_for(links: DataFrame) -> SparkSession:
     """Use no more partitions than the links fill. Spark cannot merge those that match a cache's."""
     spark = links.sparkSession
     needed = links.count() // _MIN_LINKS_PER_PARTITION + 2
     partitions = min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
-    return setting(spark, SHUFFLE_PARTITIONS, str(partitions))
+    return separate_session(spark, {SHUFFLE_PARTITIONS: str(partitions)})
 
 
 def page_rank(
@@ -131,12 +130,15 @@ def page_rank(
         shares, keys = deal_into_salts(shares, hubs, "receiver"), ["number", "salt"]
 
     shares = scratch.save(shares)
-    with _shuffles_sized_for(shares), cached(shares.repartition(*keys)) as laid_out:
+    own = _session_sized_for(shares)
+    steps = Scratch(own, "page-rank-steps")
+    with cached(moved_to(own, shares).repartition(*keys)) as laid_out:
         # Spark relies on a cache's partitioning only once the cache is filled.
         laid_out.count()
         start = vertices.select("number", F.lit(1.0).alias("value"))
         step = partial(_step, laid_out, hubs, damping)
-        values, total = _iterate(start, step, scratch, damping, tolerance)
-    scratch.release_all_but(vertices, values)
+        values, total = _iterate(start, step, steps, damping, tolerance)
+    scratch.release_all_but(vertices)
+    steps.release_all_but(values)
     rank = (F.col("before") / total).alias("rank")
     return vertices.join(values, "number").select("vertex", rank, "followers")

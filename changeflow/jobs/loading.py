@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from changeflow.functions.clock import DAY_SECONDS, resolve_clock
 from changeflow.operators.decoding import accepted, check_constraints, decode_lines, rejected
 from changeflow.operators.dedup import contested_ids, mark_duplicates
-from changeflow.scratch import cached, cached_packed
+from changeflow.operators.skew import BROADCAST_BYTES, broadcast_if_small
+from changeflow.scratch import Scratch
 from changeflow.sources.capture import read_capture
 from changeflow.sources.lines import spread_over_cores, with_arrival_order
 from changeflow.stores.event_table import EVENTS
@@ -26,6 +27,7 @@ QUARANTINE = Table(
     "quarantine",
     "line_no bigint, file string, received_at timestamp, line string, status string",
     _ARRIVAL_DAYS,
+    rebalance=False,
 )
 LINE_VERDICTS = Table("line_verdicts", "line_no bigint, status string")
 REJECTED_DELIVERIES = Table(
@@ -33,46 +35,79 @@ REJECTED_DELIVERIES = Table(
     "arrival_no bigint, received_at timestamp, id string, wiki string, type string, status string",
     _ARRIVAL_DAYS,
 )
+_LOADED_FILES = Table("loaded_files", "file string, received_at timestamp")
+
+# Spark keeps most stored ids out of the shuffle with a Bloom filter of the batch's. By default it
+# does so only for batches of a few megabytes.
+RUNTIME_FILTER = {
+    f"spark.sql.optimizer.runtime.bloomFilter.{name}": str(value)
+    for name, value in {
+        "creationSideThreshold": "64g",
+        "expectedNumItems": BROADCAST_BYTES,
+        "maxNumItems": BROADCAST_BYTES,
+        "numBits": 8 * BROADCAST_BYTES,
+        "maxNumBits": 8 * BROADCAST_BYTES,
+    }.items()
+}
 
 
 class Batch(NamedTuple):
-    """The same cached deliveries, before and after the duplicates among them were marked."""
+    """The same saved deliveries, before and after the duplicates among them were marked."""
 
     checked: DataFrame
     judged: DataFrame
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Decode a scanned batch of lines into flat rows with a `status` and an `arrival` order."""
-    return decode_lines(spread_over_cores(with_arrival_order(lines), "arrival"))
+    """Decode lines that have their `arrival` order into flat rows with a `status` but no text."""
+    return decode_lines(spread_over_cores(lines, "arrival")).drop("line")
 
 
 @contextmanager
 def judging(
-    store: Store, checked: DataFrame, order: str, known: Table | None = EVENTS
+    store: Store, checked: DataFrame, order: str, against_stored: bool = True
 ) -> Iterator[Batch]:
     """Complete the verdicts of a checked batch with `duplicate`, for several writes to share.
 
-    An id is a duplicate if it came earlier in the batch or the table `known` holds it. Within the
-    block, the batch is decoded only once.
+    An id is a duplicate if it came earlier in the batch or, `against_stored`, if the event table
+    holds it in any hour. The batch is decoded once, to Parquet files that last as long as the
+    block, so that each use reads only its own columns.
     """
-    with cached_packed(checked, order, "id", "status") as kept:
-        storable = accepted(kept)
-        # A repeated id may carry another time, so its first copy can be in any partition.
-        existing = store.lookup(known, storable, ["id"], any_partition=True) if known else None
-        with cached(contested_ids(storable, order, existing)) as contested:
-            yield Batch(kept, mark_duplicates(kept, order, contested))
+    with Scratch(store.spark, "batch", RUNTIME_FILTER) as scratch:
+        saved = scratch.save(checked)
+        existing = store.read(EVENTS) if against_stored and store.folders(EVENTS) else None
+        contested = scratch.save(contested_ids(accepted(saved), order, existing))
+        yield Batch(saved, mark_duplicates(saved, order, contested))
 
 
-def storing_lines(judged: DataFrame) -> list[Change]:
+def _quarantining(lines: DataFrame, judged: DataFrame) -> Change:
+    """Describe setting the refused lines aside. Their text is taken from the source again."""
+    refused = broadcast_if_small(rejected(judged).select("arrival", "status"))
+    return Change(QUARANTINE, lines.join(refused, "arrival"))
+
+
+def storing_lines(lines: DataFrame, judged: DataFrame) -> list[Change]:
     """Describe appending the accepted lines to the event table and quarantining the others."""
-    return [Change(EVENTS, accepted(judged)), Change(QUARANTINE, rejected(judged))]
+    return [Change(EVENTS, accepted(judged)), _quarantining(lines, judged)]
 
 
 def backfill_capture(store: Store, folder: str) -> None:
-    """Load a folder of captured feed text in one batch. Loading it again adds no event."""
-    with judging(store, check_lines(read_capture(store.spark, folder)), "arrival") as batch:
-        store.commit(*storing_lines(batch.judged))
+    """Load a folder of captured feed text in one batch.
+
+    A file whose name and modification time were loaded before is skipped, so loading the folder
+    again adds nothing, not to the quarantine either.
+    """
+    lines, file_key = with_arrival_order(read_capture(store.spark, folder)), ["file", "received_at"]
+    if store.folders(_LOADED_FILES):
+        lines = lines.join(broadcast_if_small(store.read(_LOADED_FILES)), file_key, "left_anti")
+    with judging(store, check_lines(lines), "arrival") as batch:
+        loaded = Change(_LOADED_FILES, batch.checked.select(file_key).distinct())
+        store.commit(*storing_lines(lines, batch.judged), loaded)
+
+
+def forget_backfills(store: Store) -> None:
+    """Let the next backfill read every file again."""
+    store.commit(store.overwrite(_LOADED_FILES, None))
 
 
 def audit_feed(store: Store, lines: DataFrame) -> DataFrame:
@@ -80,10 +115,11 @@ def audit_feed(store: Store, lines: DataFrame) -> DataFrame:
 
     No event is stored, and only the feed's own earlier lines make a duplicate.
     """
-    checked = check_lines(lines).select("line_no", "file", "received_at", "line", "id", "status")
-    with judging(store, checked, "line_no", known=None) as batch:
-        verdicts = store.overwrite(LINE_VERDICTS, batch.judged)
-        store.commit(verdicts, Change(QUARANTINE, rejected(batch.judged)))
+    lines = with_arrival_order(lines)
+    checked = check_lines(lines).select("arrival", "id", "status")
+    with judging(store, checked, "arrival", against_stored=False) as batch:
+        verdicts = batch.judged.withColumnRenamed("arrival", "line_no")
+        store.commit(store.overwrite(LINE_VERDICTS, verdicts), _quarantining(lines, batch.judged))
     return store.read(LINE_VERDICTS)
 
 
@@ -96,18 +132,17 @@ def flatten_deliveries(store: Store, deliveries: DataFrame) -> DataFrame:
 
 def append_events(store: Store, deliveries: DataFrame) -> DataFrame:
     """Merge decoded deliveries into the event table, insert-only, and return the added rows."""
-    before = set(store.folders(EVENTS))
+    before = store.folders(EVENTS)
     with judging(store, check_constraints(deliveries), "arrival_no") as batch:
         added = Change(EVENTS, accepted(batch.judged))
         store.commit(added, Change(REJECTED_DELIVERIES, rejected(batch.judged)))
-    return store.scan(EVENTS, [folder for folder in store.folders(EVENTS) if folder not in before])
+    return store.scan(EVENTS, store.folders(EVENTS) - before).drop(EVENTS.partition_name)
 
 
 def prune_rejected(
     store: Store, retention_days: int = REJECTED_RETENTION_DAYS, as_of: datetime | None = None
 ) -> None:
     """Drop what was set aside, except on the clock's date and that many days before it."""
-    last_day = resolve_clock(as_of) - timedelta(days=retention_days + 1)
-    old_days = _ARRIVAL_DAYS.between(None, last_day)
+    old_days = _ARRIVAL_DAYS.before(resolve_clock(as_of) - timedelta(days=retention_days))
     tables = filter(store.has, (QUARANTINE, REJECTED_DELIVERIES))
     store.commit(*(store.overwrite(table, None, old_days) for table in tables))

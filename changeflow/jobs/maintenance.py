@@ -1,11 +1,17 @@
-"""Fill a store from an export, export it, and empty it again."""
+"""Fill a store from an export, export it, keep it bounded, and empty it again."""
 
 import logging
-from collections.abc import Container
+from collections.abc import Container, Iterable
+from datetime import datetime
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from changeflow.functions.clock import resolve_clock
+from changeflow.jobs.loading import append_events, forget_backfills
+from changeflow.session import WRITER_SETTINGS, moved_to, separate_session
 from changeflow.sources.tables import read_events, read_table, table_path
 from changeflow.stores import counter_store, event_table
 from changeflow.stores.counter_store import BOARDS, COUNTERS
@@ -36,35 +42,24 @@ class FlushError(RuntimeError):
 def restore(
     store: Store,
     *,
-    events: DataFrame | str | None = None,
+    events: DataFrame | None = None,
     counters: DataFrame | None = None,
     boards: DataFrame | None = None,
 ) -> None:
-    """Start from an exported event table and listings of counters and boards, all or nothing.
-
-    Events given as rows are copied into the store. Given as the path of a Parquet export, they
-    are used where they lie.
-    """
-    changes = []
-    if isinstance(events, str):
-        changes.append(event_table.attaching(store, events))
-    elif events is not None:
-        changes += event_table.loading(store, events)
+    """Start from an exported event table and listings of counters and boards, all or nothing."""
+    changes = [] if events is None else event_table.loading(store, events)
     for table, listing in ((COUNTERS, counters), (BOARDS, boards)):
         if listing is not None:
             changes.append(counter_store.restoring(store, table, listing))
     store.commit(*changes)
 
 
-def restore_export(
-    store: Store, data_dir: str, tables: Container[Table] = MAIN_TABLES, *, in_place: bool = False
-) -> None:
+def restore_export(store: Store, data_dir: str, tables: Container[Table] = MAIN_TABLES) -> None:
     """`restore` some or all tables from a folder as `export` writes it."""
     spark = store.spark
-    events = table_path(data_dir, "raw_events") if in_place else read_events(spark, data_dir)
     restore(
         store,
-        events=events if EVENTS in tables else None,
+        events=read_events(spark, data_dir) if EVENTS in tables else None,
         counters=read_table(spark, data_dir, "counter_keys") if COUNTERS in tables else None,
         boards=read_table(spark, data_dir, "board_scores") if BOARDS in tables else None,
     )
@@ -75,16 +70,52 @@ def export(store: Store, data_dir: str) -> None:
 
     An existing table in `data_dir` is an error, and is left as it is.
     """
-    event_table.stored_events(store).write.parquet(table_path(data_dir, "raw_events"))
-    counter_store.stored_counters(store).write.parquet(table_path(data_dir, "counter_keys"))
-    counter_store.stored_boards(store).write.parquet(table_path(data_dir, "board_scores"))
+    writer = separate_session(store.spark, WRITER_SETTINGS)
+    for name, rows in (
+        ("raw_events", event_table.stored_events(store)),
+        ("counter_keys", counter_store.stored_counters(store)),
+        ("board_scores", counter_store.stored_boards(store)),
+    ):
+        moved_to(writer, rows).write.parquet(table_path(data_dir, name))
+
+
+def run_retention_cycles(
+    store: Store,
+    deliveries: DataFrame,
+    clocks: Iterable[datetime],
+    retention_hours: float = event_table.RETENTION_HOURS,
+) -> DataFrame:
+    """At each clock, prune the event table and then merge what arrives until the next one.
+
+    The first run also takes all earlier deliveries, and the last all later ones. Returns one row
+    per run, and logs how many `unused_folders` await removal in the end.
+    """
+    clocks, runs = sorted(set(map(resolve_clock, clocks))), []
+    if not clocks:
+        raise ValueError("give the clock of at least one run")
+    for run_at, following in zip(clocks, [*clocks[1:], None]):
+        batch = deliveries.where(F.col("received_at") >= run_at) if runs else deliveries
+        batch = batch.where(F.col("received_at") < following) if following else batch
+        deleted = event_table.prune_events(store, retention_hours, run_at)
+        added = append_events(store, batch).count()
+        outcome = event_table.stored_events(store).agg(
+            F.lit(run_at).alias("run_at"),
+            F.lit(deleted).cast("bigint").alias("deleted_rows"),
+            F.lit(added).cast("bigint").alias("added_rows"),
+            F.count("*").alias("table_rows"),
+            F.min("dt").alias("oldest_dt"),
+        )
+        runs.append(outcome.toArrow())
+    log.warning("%d unused paths under %s await removal", len(store.unused_folders()), store.root)
+    return store.spark.createDataFrame(pa.concat_tables(runs))
 
 
 def flush_stores(store: Store) -> list[Flushed]:
     """Empty the counters, the leaderboards and the event table, which all keep their columns.
 
-    One that fails does not keep the others from being emptied. Once all are empty, the ingest's
-    progress is dropped too, so its next run reads its source from the beginning.
+    One that fails does not keep the others from being emptied. Once all are empty, the progress
+    of ingests and backfills is dropped too, so they read their sources from the beginning. No space
+    is freed until the store's `unused_folders` are removed.
     """
     flushed, failures = [], {}
     for table in MAIN_TABLES:
@@ -98,4 +129,5 @@ def flush_stores(store: Store) -> list[Flushed]:
     if failures:
         raise FlushError(failures)
     forget_ingest(store)
+    forget_backfills(store)
     return flushed

@@ -1,15 +1,18 @@
 """Publish dashboard snapshots and console reports. Each replaces its predecessor in one step."""
 
+import logging
 from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.operators import reports
+from changeflow.operators import reports, store_health
 from changeflow.stores.layouts import Table
 from changeflow.stores.store import Store
 
+log = logging.getLogger(__name__)
+
 HISTORY_DASHBOARD = Table(
     "history_dashboard", "chart string, item string, measure string, value double"
 )
@@ -21,11 +24,11 @@ REALTIME_DASHBOARD = Table("realtime_dashboard", "section string, item string, v
 REALTIME_REPORT = Table(
     "realtime_report", "scope string, section string, item string, value double"
 )
+MALFORMED_KEYS = Table("malformed_keys", "store string, entry_key string")
 
 
 def _publish(store: Store, table: Table, rows: DataFrame) -> DataFrame:
     store.commit(store.overwrite(table, rows))
-    store.sweep()
     return store.read(table)
 
 
@@ -38,8 +41,8 @@ def refresh_history_dashboard(
     user_type: str | None = "all",
 ) -> DataFrame:
     """Write the six history charts for one clock and one setting of the controls."""
-    charts = reports.history_charts(events, as_of, window_hours, limit, user_type)
-    return _publish(store, HISTORY_DASHBOARD, reports.stack_charts(charts))
+    charts = reports.history_dashboard(events, as_of, window_hours, limit, user_type)
+    return _publish(store, HISTORY_DASHBOARD, charts)
 
 
 def write_history_report(
@@ -68,6 +71,14 @@ def write_realtime_report(
     return _publish(store, REALTIME_REPORT, report)
 
 
+def audit_counter_store(store: Store, counters: DataFrame, boards: DataFrame) -> DataFrame:
+    """Write the keys that fit no known shape to `MALFORMED_KEYS`, and audit all the others."""
+    skipped = _publish(store, MALFORMED_KEYS, store_health.malformed_keys(counters, boards))
+    if n_skipped := skipped.count():
+        log.warning("skipped %d malformed keys; see the table %s", n_skipped, MALFORMED_KEYS.name)
+    return store_health.audit_counters(counters, boards)
+
+
 def in_reading_order(report: DataFrame) -> DataFrame:
     """Sort a realtime or closing report for print: counters by name, top users by score."""
     score = F.when(F.col("section") == "top_user", F.col("value"))

@@ -16,11 +16,12 @@ from changeflow.functions.json_values import (
     has_value,
     json_boolean,
     json_integer,
+    json_kind,
     parse_value,
     with_object,
 )
 from changeflow.schemas import COPIED_FIELDS, WIRE_FIELDS, ddl, require_columns
-from changeflow.session import configure
+from changeflow.session import allow_repeated_json_keys
 
 DATA_PREFIX = "data: "
 
@@ -112,7 +113,11 @@ def _parse_irregular(payload: Column) -> Column:
         fault = fault.when(sent["meta"].isNull(), Status.BAD_ENVELOPE)
         for name, value in checked.items():
             fault = fault.when(value.isNull() & has_value(sent[name]), Status.BAD_VALUE)
-        return _parsed(sent | checked | nested, sent["namespace"], fault)
+        # VARIANT would spell 1.0 as 1, and so count it for the namespace 1.
+        as_sent = F.get_json_object(payload, "$.namespace")
+        is_odd_number = checked["namespace"].isNull() & (json_kind(sent["namespace"]) == "number")
+        namespace = F.when(is_odd_number, as_sent).otherwise(sent["namespace"].try_cast("string"))
+        return _parsed(sent | checked | nested, namespace, fault)
 
     return evaluate_once(parse_value(payload, f"struct<{ddl(_PAYLOAD_FIELDS)}>"), fields_of)
 
@@ -124,7 +129,7 @@ def parse_events(payloads: DataFrame) -> DataFrame:
     namespace as sent, which the counters use even if it is no integer. Only the few payloads that
     do not fit the schema take the slower, thorough parse.
     """
-    configure(payloads.sparkSession)
+    allow_repeated_json_keys(payloads.sparkSession)
     payload = F.col("payload")
     typed = with_object(payloads, "event", payload, ddl(WIRE_FIELDS))
     parsed = F.coalesce(_if_regular(F.col("event"), payload), _parse_irregular(payload))

@@ -9,16 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.measures import sum_or_zero
-from changeflow.operators.decoding import Status, check_constraints, is_accepted, validate_envelope
-from changeflow.operators.skew import join_summary, narrow_to
-
-
-def dedup_events(events: DataFrame, order: str, existing: DataFrame | None = None) -> DataFrame:
-    """Keep the first row, by the unique column `order`, of every id that `existing` lacks."""
-    firsts = events.groupBy("id").agg(F.min(order).alias(order))
-    if existing is not None:
-        firsts = firsts.join(existing.select("id"), "id", "left_anti")
-    return events.join(firsts.select(order), order, "left_semi").select(events.columns)
+from changeflow.operators.decoding import (
+    Status,
+    accepted,
+    check_constraints,
+    is_accepted,
+    validate_envelope,
+)
+from changeflow.operators.skew import join_summary
+from changeflow.scratch import Scratch
 
 
 def contested_ids(events: DataFrame, order: str, existing: DataFrame | None = None) -> DataFrame:
@@ -29,7 +28,9 @@ def contested_ids(events: DataFrame, order: str, existing: DataFrame | None = No
     """
     claims = events.select("id", order)
     if existing is not None:
-        claims = claims.unionByName(existing.select("id"), allowMissingColumns=True)
+        # With this join Spark can filter the stored ids where they lie, instead of shuffling all.
+        stored = existing.select("id").join(claims.select("id"), "id")
+        claims = claims.unionByName(stored, allowMissingColumns=True)
     winner = F.when(F.count(order) == F.count("*"), F.min(order))
     return (
         claims.groupBy("id")
@@ -51,6 +52,13 @@ def mark_duplicates(checked: DataFrame, order: str, contested: DataFrame) -> Dat
     )
 
 
+def dedup_events(events: DataFrame, order: str, existing: DataFrame | None = None) -> DataFrame:
+    """Keep the first row, by the unique column `order`, of every id that `existing` lacks."""
+    contested = Scratch(events.sparkSession, "dedup").save(contested_ids(events, order, existing))
+    storable = events.withColumn("status", F.lit(Status.ACCEPTED))
+    return accepted(mark_duplicates(storable, order, contested))
+
+
 def status_counts(judged: DataFrame) -> DataFrame:
     """Count the data lines of each status."""
     return judged.groupBy("status").agg(F.count("*").alias("lines"))
@@ -62,12 +70,11 @@ def counted_versus_stored(deliveries: DataFrame, existing: DataFrame) -> DataFra
     Each counted delivery is `rejected` as unstorable, `replayed` from the table, `repeated`
     within the deliveries, or `stored`. The join and the window see one row per id, wiki and type.
     """
-    known = narrow_to(existing.select("id"), deliveries.select("meta.id"), ["id"])
     copies = (
         check_constraints(validate_envelope(deliveries))
         .groupBy(F.when(is_accepted(), F.col("id")).alias("id"), "wiki", "type")
         .agg(F.count("*").alias("copies"), F.min("arrival_no").alias("first_here"))
-        .join(known.withColumn("in_table", F.lit(True)), "id", "left")
+        .join(existing.select("id", F.lit(True).alias("in_table")), "id", "left")
         .withColumn("first_anywhere", F.min("first_here").over(Window.partitionBy("id")))
     )
     is_new = F.col("id").isNotNull() & F.col("in_table").isNull()

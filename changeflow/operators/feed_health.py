@@ -7,7 +7,7 @@ from changeflow.functions.clock import minute_of, parse_iso_time, period_number,
 from changeflow.functions.json_values import json_kind, parse_value
 from changeflow.operators.decoding import data_payloads
 from changeflow.operators.ordering import exact_percentiles, with_previous_in_slices
-from changeflow.session import configure
+from changeflow.session import allow_repeated_json_keys
 
 # The longest ordinary wait before the capture reconnects.
 RECONNECT_SECONDS = 10
@@ -62,7 +62,7 @@ def feed_silences(lines: DataFrame, longer_than: int = RECONNECT_SECONDS) -> Dat
 
 def feed_field_census(lines: DataFrame) -> DataFrame:
     """List every top-level payload field by JSON kind, with how often and when it was seen."""
-    configure(lines.sparkSession)
+    allow_repeated_json_keys(lines.sparkSession)
     fields = parse_value(F.col("payload"), "map<string, variant>")
     return (
         data_payloads(lines)

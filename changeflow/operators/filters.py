@@ -1,20 +1,46 @@
 """The row selections that the reports share."""
 
+import math
+import operator
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.clock import day_start, in_span, trailing_span
+from changeflow.functions.clock import (
+    HOUR_SECONDS,
+    day_start,
+    in_span,
+    resolve_clock,
+    trailing_span,
+)
 from changeflow.schemas import REVISION_TYPES, require_columns
 
 USER_TYPES = ("all", "bot", "human")
 
+# The partition column of the stored event table: the whole hours from 1970 until `dt`.
+EPOCH_HOUR = "epoch_hour"
+
+
+def filter_span(events: DataFrame, since: datetime | None, until: datetime | None) -> DataFrame:
+    """Keep `since <= dt < until`; a missing end is open.
+
+    Spark cannot derive a partition filter from that, so events with an `EPOCH_HOUR` get one too.
+    """
+    for bound, whole, test in ((since, math.floor, operator.ge), (until, math.ceil, operator.lt)):
+        if bound is not None:
+            bound = resolve_clock(bound)
+            events = events.where(test(F.col("dt"), bound))
+            if EPOCH_HOUR in events.columns:
+                hour = whole(bound.timestamp() / HOUR_SECONDS)
+                events = events.where(test(F.col(EPOCH_HOUR), hour))
+    return events
+
 
 def filter_today(events: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Keep the clock's whole UTC date, also the events dated later than the clock."""
     midnight = day_start(as_of)
-    return events.where(in_span("dt", midnight, midnight + timedelta(days=1)))
+    return filter_span(events, midnight, midnight + timedelta(days=1))
 
 
 def filter_recent(rows: DataFrame, time: str, as_of: datetime | None, minutes: int) -> DataFrame:

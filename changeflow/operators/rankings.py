@@ -6,13 +6,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.clock import day_start, in_span, resolve_clock, trailing_span
+from changeflow.functions.clock import day_start, resolve_clock, trailing_span
 from changeflow.functions.measures import ratio2, sum_or_zero
 from changeflow.operators.filters import (
     USER_TYPES,
     filter_actor,
     filter_known_users,
     filter_page_revisions,
+    filter_span,
     filter_today,
     normalize_user_type,
 )
@@ -93,7 +94,7 @@ def trending_pages(events: DataFrame, as_of: datetime | None = None, limit: int
     is_recent = F.col("dt") >= hour_start
     excess = F.col("revisions_1h") * 24 - F.col("revisions_day_before")
     pages = (
-        filter_page_revisions(events.where(in_span("dt", hour_start - timedelta(days=1), end)))
+        filter_page_revisions(filter_span(events, hour_start - timedelta(days=1), end))
         .groupBy(*PAGE_KEY)
         .agg(
             F.count_if(is_recent).alias("revisions_1h"),
@@ -111,7 +112,8 @@ def wiki_day_over_day(events: DataFrame, as_of: datetime | None = None) -> DataF
     ends = {"today": as_of, "yesterday": as_of - timedelta(days=1)}
     spans = {name: F.col("dt").between(day_start(end), end) for name, end in ends.items()}
     volumes = (
-        events.where(F.col("wiki").isNotNull() & (spans["today"] | spans["yesterday"]))
+        filter_span(events, day_start(ends["yesterday"]), None)
+        .where(F.col("wiki").isNotNull() & (spans["today"] | spans["yesterday"]))
         .groupBy("wiki")
         .agg(*(F.count_if(test).alias(name) for name, test in spans.items()))
         .unpivot("wiki", list(spans), "span", "events")

@@ -1,16 +1,26 @@
 """Dashboard snapshots and console reports: several results for one clock, in one long table."""
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.functions.clock import minute_label, resolve_clock
-from changeflow.functions.measures import LONG_WINDOW_MINUTES, SHORT_WINDOW_MINUTES
-from changeflow.operators import breakdowns, listings, rankings, rolling, time_series
+from changeflow.functions.clock import day_start, in_span, minute_label, minute_of, resolve_clock
+from changeflow.functions.measures import (
+    LONG_WINDOW_MINUTES,
+    SHORT_WINDOW_MINUTES,
+    flag_label,
+    ratio2,
+    type_counts,
+)
+from changeflow.operators import breakdowns, listings, rolling, time_series
 from changeflow.operators.counters import METRIC_KEY, top_users_all_time
+from changeflow.operators.filters import filter_span, normalize_user_type
+from changeflow.operators.ordering import top_per_group
+from changeflow.schemas import MAIN_TYPES, require_columns
 
 WINDOW_SCOPES = {"5m": SHORT_WINDOW_MINUTES, "1h": LONG_WINDOW_MINUTES}
 SCOPES = ("today", *WINDOW_SCOPES, "all")
@@ -26,76 +36,152 @@ def _melt(rows: DataFrame, keys: list[Column], measures: list[str]) -> DataFrame
     return narrow.unpivot(narrow.columns[: len(keys)], measures, "measure", "value")
 
 
-def history_charts(
+class _Section(NamedTuple):
+    """One analytic of a history report: its grouping, and which count it shows under each name."""
+
+    grouping: str
+    measures: dict[str, str]
+
+
+def _showing(grouping: str, *measures: str) -> _Section:
+    return _Section(grouping, {name: name for name in measures})
+
+
+_EVENTS = {"events": "event_count"}
+_PATROL = {"patrolled": "patrolled_count", "unpatrolled": "unpatrolled_count"}
+
+_CHARTS = {
+    "per_minute": _Section("chart_minute", _EVENTS),
+    "top_users": _Section("user", _EVENTS),
+    "top_wikis": _Section("wiki", _EVENTS),
+    "type_mix": _Section("type", _EVENTS | {"pct": "pct"}),
+    "patrol": _Section("actor", _PATROL),
+}
+
+_CONSOLE = {
+    "user_events_per_minute_today": _showing("user_minute", "event_count"),
+    "top_users_today": _showing("user", "event_count"),
+    "top_wikis_today": _showing("wiki", "event_count"),
+    "events_per_minute_filled": _Section("chart_minute", _EVENTS),
+    "type_share_today": _showing("type", "event_count", "pct"),
+    "wiki_type_counts_today": _Section(
+        "wiki", {"total_count": "event_count"} | {f"{t}_count": f"{t}_count" for t in MAIN_TYPES}
+    ),
+    "patrol_by_actor_today": _showing("actor", "event_count", *_PATROL.values()),
+}
+
+
+def _section_counts(
+    events: DataFrame,
+    sections: dict[str, _Section],
+    as_of: datetime,
+    window_hours: float,
+    user_type: str | None,
+) -> DataFrame:
+    """Count today and the chart's window by `section`, `minute_ts` and `label`, in one scan."""
+    midnight, chart = day_start(as_of), time_series.chart_span(as_of, window_hours)
+    tomorrow, user_type = midnight + timedelta(days=1), normalize_user_type(user_type)
+    today, actor = F.col("dt") >= midnight, flag_label("bot", "bot", "human")
+
+    def labelled(label: Column, minute: Column | None = None) -> tuple:
+        return today & label.isNotNull(), minute, label
+
+    # Which rows each grouping takes, and under which minute and label.
+    groupings = {
+        "chart_minute": (in_span("dt", *chart), minute_of("dt"), None),
+        "user_minute": labelled(F.col("user"), minute_of("dt")),
+        "user": labelled(F.when((actor == user_type) | (user_type == "all"), F.col("user"))),
+        "wiki": labelled(F.col("wiki")),
+        "type": labelled(F.when(F.col("type").isin(*MAIN_TYPES), F.col("type"))),
+        "actor": labelled(F.when(F.col("patrolled").isNotNull(), actor)),
+    }
+    key_type = "struct<section: string, applies: boolean, minute_ts: timestamp, label: string>"
+    keys = (
+        F.struct(*map(F.lit, (name, *groupings[section.grouping]))).cast(key_type)
+        for name, section in sections.items()
+    )
+    spine = time_series.minute_spine(events.sparkSession, as_of, window_hours).toDF("dt")
+    return (
+        filter_span(require_columns(events, "user"), min(chart[0], midnight), tomorrow)
+        .withColumn("is_event", F.lit(True))
+        .unionByName(spine, allowMissingColumns=True)
+        .select("is_event", "type", "patrolled", F.inline(F.array(*keys)))
+        .where("applies")
+        .groupBy("section", "minute_ts", "label")
+        .agg(
+            F.count("is_event").alias("event_count"),
+            *type_counts(),
+            F.count_if("patrolled").alias("patrolled_count"),
+            F.count_if(~F.col("patrolled")).alias("unpatrolled_count"),
+        )
+    )
+
+
+def _leading_values(
+    counts: DataFrame, sections: dict[str, _Section], groups: list[str], rows: int, limit: int
+) -> DataFrame:
+    """Give the first `rows` of each group their `position`, and one row per `measure` and `value`.
+
+    The main types all stay, since their percentages need them. A `top_` section ends at `limit`.
+    """
+    seconds = F.unix_seconds("minute_ts")
+    in_time = F.when(F.col("label").isNull(), seconds).otherwise(-seconds)
+    order = [in_time.asc(), F.desc("event_count"), F.asc("label")]
+    total = F.sum("event_count").over(Window.partitionBy(*groups))
+
+    def values(section: _Section) -> Column:
+        shown = F.array(*(F.col(count).cast("double") for count in section.measures.values()))
+        return F.map_from_arrays(F.lit(list(section.measures)), shown)
+
+    own = (F.when(F.col("section") == name, values(section)) for name, section in sections.items())
+    return (
+        top_per_group(counts, groups, order, max(rows, len(MAIN_TYPES)))
+        .withColumn("pct", ratio2(F.col("event_count") * 100, total))
+        .where((F.col("position") <= limit) | ~F.col("section").startswith("top_"))
+        .select("*", F.explode(F.coalesce(*own)).alias("measure", "value"))
+    )
+
+
+def history_dashboard(
     events: DataFrame,
     as_of: datetime | None = None,
     window_hours: float = 1,
     limit: int = 10,
     user_type: str | None = "all",
-) -> dict[str, DataFrame]:
-    """Name the six history charts for one clock. Each reads only the few columns that it needs."""
-    as_of = resolve_clock(as_of)
-    return {
-        "per_minute": time_series.events_per_minute_filled(events, as_of, window_hours),
-        "top_users": rankings.top_users_today(events, as_of, limit, user_type),
-        "top_wikis": rankings.top_wikis_today(events, as_of, limit),
-        "type_mix": breakdowns.type_share_today(events, as_of),
-        "avg_size": breakdowns.avg_size_long(events),
-        "patrol": breakdowns.patrol_status_long(events, as_of),
-    }
+) -> DataFrame:
+    """Give the six history charts as `chart`, `item`, `measure` and `value`.
 
+    One scan covers today and the window, and a second the sizes of all dates.
+    """
+    counts = _section_counts(events, _CHARTS, resolve_clock(as_of), window_hours, user_type)
+    item = F.coalesce("label", minute_label("minute_ts")).alias("item")
+    sizes = breakdowns.avg_size_long(events)
+    return (
+        _leading_values(counts, _CHARTS, ["section", "minute_ts"], limit, limit)
+        .select(F.col("section").alias("chart"), item, "measure", "value")
+        .union(sizes.select(F.lit("avg_size"), "segment", F.lit("avg_length"), "avg_length"))
+    )
 
-def _chart_rows(chart: str, rows: DataFrame) -> DataFrame:
-    name = F.lit(chart).alias("chart")
-    if chart == "patrol":
-        return rows.toDF("item", "measure", "value").select(name, "*")
-    key, *measures = rows.columns
-    item = minute_label(key) if key == "minute_ts" else F.col(key)
-    return _melt(rows, [name, item.alias("item")], measures)
 
+def history_console(
+    events: DataFrame, as_of: datetime | None = None, rows: int = 20, limit: int = 10
+) -> DataFrame:
+    """Give the first rows of each of the eight everyday analytics, one row per number.
 
-def stack_charts(charts: dict[str, DataFrame]) -> DataFrame:
-    """Lay the `history_charts` out in one table of `chart`, `item`, `measure` and `value`."""
-    return _stack(
-        _chart_rows(chart, rows.withColumnRenamed("event_count", "events"))
-        for chart, rows in charts.items()
+    One scan covers today and the last hour, and a second the sizes of all dates.
+    """
+    counts = _section_counts(events, _CONSOLE, resolve_clock(as_of), 1, "all")
+    sizes = breakdowns.avg_size(events)
+    heading = [F.lit("avg_size").alias("section"), F.lit(1).alias("position")]
+    return (
+        _leading_values(counts, _CONSOLE, ["section"], rows, limit)
+        .select("section", "position", "minute_ts", "label", "measure", "value")
+        .unionByName(_melt(sizes, heading, sizes.columns), allowMissingColumns=True)
+        .where(F.col("position") <= rows)
+        .withColumnRenamed("section", "report")
     )
 
 
-def _head(report: str, rows: DataFrame, order: list[Column], limit: int) -> DataFrame:
-    """Number a result's first rows and melt their numbers. Its text column is the label."""
-    labels = [name for name, data_type in rows.dtypes if data_type == "string"]
-    measures = [name for name, data_type in rows.dtypes if data_type in ("bigint", "double")]
-    order = [*order, *labels]
-    minute = F.col("minute_ts") if "minute_ts" in rows.columns else F.lit(None)
-    label = F.col(labels[0]) if labels else F.lit(None)
-    keys = [
-        F.lit(report).alias("report"),
-        F.row_number().over(Window.orderBy(*order)).alias("position"),
-        minute.cast("timestamp").alias("minute_ts"),
-        label.cast("string").alias("label"),
-    ]
-    return _melt(rows.orderBy(*order).limit(limit), keys, measures)
-
-
-def history_console(events: DataFrame, as_of: datetime | None = None, rows: int = 20) -> DataFrame:
-    """Give the first rows of each of the eight everyday analytics, one row per number."""
-    as_of = resolve_clock(as_of)
-    busiest = [F.desc("event_count")]
-    timed = {
-        time_series.user_events_per_minute_today: [F.desc("minute_ts"), *busiest],
-        rankings.top_users_today: busiest,
-        rankings.top_wikis_today: busiest,
-        time_series.events_per_minute_filled: [F.asc("minute_ts")],
-        breakdowns.type_share_today: busiest,
-        breakdowns.wiki_type_counts_today: [F.desc("total_count")],
-        breakdowns.patrol_by_actor_today: busiest,
-    }
-    parts = [_head(run.__name__, run(events, as_of), order, rows) for run, order in timed.items()]
-    sizes = _head("avg_size", breakdowns.avg_size(events), [F.asc("all_avg_length")], rows)
-    return _stack([*parts, sizes])
-
-
 def _items(rows: DataFrame, item: Column, value: str, **headings: Column | str) -> DataFrame:
     """Lay rows out as the heading columns, `item` and a double `value`."""
     return rows.select(

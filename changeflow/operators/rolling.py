@@ -152,23 +152,29 @@ def is_burst(min_events: int = BURST_EVENTS, min_score: float = BURST_SCORE) ->
     return (F.col("events_5m") >= min_events) & (F.col("spike_score") >= min_score)
 
 
-def wiki_burst_episodes(
-    events: DataFrame, min_events: int = BURST_EVENTS, min_score: float = BURST_SCORE
+def wiki_burst_minutes(
+    wiki_buckets: DataFrame, min_events: int = BURST_EVENTS, min_score: float = BURST_SCORE
 ) -> DataFrame:
-    """List each wiki's runs of consecutive minutes in which the spike score stood high.
+    """Keep each wiki's minutes in which the spike score stood high.
 
     A burst minute may itself be empty, hence the four minutes after each active one are scored.
     """
     own_events = F.when(F.col("minutes_ago") == 0, F.col("events"))
     candidates = (
-        spread_over_windows(wiki_counts_by_minute(events, "dt"), SHORT_WINDOW_MINUTES)
+        spread_over_windows(wiki_buckets, SHORT_WINDOW_MINUTES)
         .groupBy("wiki", "minute_ts")
         .agg(sum_or_zero(own_events).alias("events"))
     )
+    return wiki_spike_scores(candidates).where(is_burst(min_events, min_score))
+
+
+def wiki_burst_episodes(
+    events: DataFrame, min_events: int = BURST_EVENTS, min_score: float = BURST_SCORE
+) -> DataFrame:
+    """List each wiki's runs of consecutive minutes in which the spike score stood high."""
     place = F.row_number().over(Window.partitionBy("wiki").orderBy("minute_ts"))
     return (
-        wiki_spike_scores(candidates)
-        .where(is_burst(min_events, min_score))
+        wiki_burst_minutes(wiki_counts_by_minute(events, "dt"), min_events, min_score)
         .withColumn("episode", period_number("minute_ts", MINUTE_SECONDS) - place)
         .groupBy("wiki", "episode")
         .agg(

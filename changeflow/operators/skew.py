@@ -19,10 +19,6 @@ MAX_HOT_KEYS = 4096
 # The most that these helpers ever broadcast.
 BROADCAST_BYTES = 32 * 1024**2
 
-# A Bloom filter has at most this many 64-bit words. With more keys it would let most rows pass.
-BLOOM_WORDS = 2**21
-BLOOM_KEYS = 16 * BLOOM_WORDS
-
 _BYTES_PER_FIELD = 16
 
 # A key with `ROWS_PER_SALT` rows shows up about this often in the probe for hot keys.
@@ -46,22 +42,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Skip, without a shuffle, most rows that a later join with `wanted` would not match anyway.
-
-    Every row whose keys occur in `wanted` stays. Each wanted key sets four bits in one word of a
-    Bloom filter, which is broadcast. If there are too many keys for that, no row is skipped.
-    """
-    if wanted.count() > BLOOM_KEYS:
-        return rows
-    hashed = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"pmod({hashed}, {BLOOM_WORDS})")
-    bits = F.expr(" | ".join(f"(1L << int(({hashed} >> {at}) & 63))" for at in (40, 46, 52, 58)))
-    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(bloom), may_match, "left_semi")
-
-
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Return a test for the keys that are too heavy for one task, or None if a probe finds none."""
     key = F.xxhash64(*keys)

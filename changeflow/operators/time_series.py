@@ -1,5 +1,6 @@
 """Per-minute series over the event table, by event time."""
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.clock import (
     MINUTE_SECONDS,
+    day_start,
     hour_of,
     in_span,
     minute_of,
@@ -14,11 +16,14 @@ from changeflow.functions.clock import (
     resolve_clock,
 )
 from changeflow.functions.measures import actor_counts, mean2, sum_or_zero, type_counts
-from changeflow.operators.filters import filter_known_users, filter_today
+from changeflow.operators.filters import filter_known_users, filter_span, filter_today
 from changeflow.schemas import require_columns
 
+# The windows that the dashboard offers.
+CHART_HOURS = (1, 2, 4, 6, 8)
 
-def _chart_span(as_of: datetime, window_hours: float) -> tuple[datetime, datetime]:
+
+def chart_span(as_of: datetime, window_hours: float) -> tuple[datetime, datetime]:
     """Return the start of a chart's first minute and the end of its last."""
     if window_hours < 0:
         raise ValueError("window_hours must not be negative")
@@ -30,7 +35,7 @@ def minute_spine(
     spark: SparkSession, as_of: datetime | None = None, window_hours: float = 1
 ) -> DataFrame:
     """List every minute of the last hours. Both ends count, so one hour has 61 minutes."""
-    start, end = _chart_span(resolve_clock(as_of), window_hours)
+    start, end = chart_span(resolve_clock(as_of), window_hours)
     seconds = spark.range(int(start.timestamp()), int(end.timestamp()), MINUTE_SECONDS, 1)
     return seconds.select(F.timestamp_seconds("id").alias("minute_ts"))
 
@@ -47,7 +52,7 @@ def events_per_minute_filled(
     """Count the events of every minute of the last hours, 0 included. End minutes count whole."""
     as_of = resolve_clock(as_of)
     counts = (
-        events.where(in_span("dt", *_chart_span(as_of, window_hours)))
+        filter_span(events, *chart_span(as_of, window_hours))
         .groupBy(minute_of("dt"))
         .agg(F.count("*").alias("events"))
     )
@@ -62,9 +67,9 @@ def type_mix_per_minute_filled(
     Events are cut at exactly `window_hours` before the clock, so the first minute is partial.
     """
     as_of = resolve_clock(as_of)
-    _, end = _chart_span(as_of, window_hours)
+    _, end = chart_span(as_of, window_hours)
     counts = (
-        events.where(in_span("dt", as_of - timedelta(hours=window_hours), end))
+        filter_span(events, as_of - timedelta(hours=window_hours), end)
         .groupBy(minute_of("dt"))
         .agg(*type_counts())
     )
@@ -125,3 +130,27 @@ def wiki_volume_per_hour(events: DataFrame) -> DataFrame:
     return events.groupBy(hour_of("dt"), "wiki").agg(
         F.count("*").alias("events"), sum_or_zero("length").alias("net_length")
     )
+
+
+def hours_of_dashboard_ranges(
+    events: DataFrame, as_of: datetime | None = None, chart_hours: Iterable[int] = CHART_HOURS
+) -> DataFrame:
+    """Sum up every hour of today and of each chart window, from one read of their hours."""
+    as_of = resolve_clock(as_of)
+    spans = {"today": (day_start(as_of), day_start(as_of) + timedelta(days=1))}
+    spans |= {f"{hours}h": chart_span(as_of, hours) for hours in chart_hours}
+    starts, ends = zip(*spans.values())
+    names = F.array(*(F.when(in_span("dt", *span), name) for name, span in spans.items()))
+    return (
+        filter_span(require_columns(events, "user"), min(starts), max(ends))
+        .withColumn("range_name", F.explode(names))
+        .where(F.col("range_name").isNotNull())
+        .groupBy("range_name", hour_of("dt"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count_distinct("user").alias("user_count"),
+            sum_or_zero("length").alias("net_length"),
+            F.min("dt").alias("first_dt"),
+            F.max("dt").alias("last_dt"),
+        )
+    )

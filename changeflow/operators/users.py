@@ -77,3 +77,36 @@ def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
         F.coalesce("length", F.lit(0)).alias("net_length"),
     )
     return merge_sessions(single_events, gap_seconds)
+
+
+def return_cohorts(boards: DataFrame) -> DataFrame:
+    """Follow the users who first appeared in each week through every week since, Monday to Sunday.
+
+    `boards` has `day`, `user` and `events`, and may repeat rows. The windows see one row per user
+    and week, and then one per cohort.
+    """
+    weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    by_week = F.collect_list(F.struct("weeks_later", F.struct("active_users", "events")))
+    cohorts = (
+        boards.repartition("user")
+        .distinct()
+        .groupBy("user", F.trunc("day", "week").alias("week"))
+        .agg(*sums("events"))
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user")))
+        .groupBy("cohort_week", "week", weeks_later)
+        .agg(F.count("*").alias("active_users"), *sums("events"))
+        .groupBy("cohort_week")
+        .agg(F.map_from_entries(by_week).alias("by_week"), F.max("week").alias("week"))
+        .withColumn("week", F.max("week").over(Window.partitionBy()))
+    )
+    cohort_users = F.col("by_week")[0].active_users
+    that_week = F.try_element_at("by_week", F.col("weeks_later"))
+    active_users = F.coalesce(that_week.active_users, F.lit(0))
+    return cohorts.withColumn("weeks_later", F.explode(F.sequence(F.lit(0), weeks_later))).select(
+        "cohort_week",
+        "weeks_later",
+        cohort_users.alias("cohort_users"),
+        active_users.alias("active_users"),
+        F.coalesce(that_week.events, F.lit(0)).alias("events"),
+        (active_users / cohort_users).alias("return_rate"),
+    )

@@ -17,13 +17,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.scratch import new_folder
+from changeflow.session import SHUFFLE_PARTITIONS, STATE_ON_DISK, separate_session
+from changeflow.sources.replay import stream_in_order
 from changeflow.sources.tables import stream_table
 from changeflow.stores.store import Store
 
 EXPORTED_AT = datetime(2025, 3, 12, 21, 30, 30, tzinfo=UTC)
 CAPTURED_UNTIL = datetime(2025, 3, 13, 1, 30, 30, tzinfo=UTC)
 
-_REPLAY_BATCH_BYTES = 256 * 1024**3
+# A replayed batch takes this much of an export for each core of the cluster.
+_BATCH_BYTES_PER_CORE = 256 * 1024**2
+
+_ARRIVAL_ORDERS = {"feed_lines": "line_no", "change_events": "arrival_no"}
 
 
 def new_store(spark: SparkSession) -> Store:
@@ -31,15 +36,24 @@ def new_store(spark: SparkSession) -> Store:
     return Store(spark, new_folder(spark, "store"))
 
 
+def _batch_bytes(spark: SparkSession) -> int:
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Stream an exported table in bounded batches, for jobs that take its files in any order."""
-    return stream_table(spark, data_dir, table, bytes_per_batch=_REPLAY_BATCH_BYTES)
+    return stream_table(spark, data_dir, table, bytes_per_batch=_batch_bytes(spark))
+
 
+def replay_in_order(
+    spark: SparkSession, data_dir: str, table: str, min_batches: int = 1
+) -> DataFrame:
+    """Stream the exported lines or deliveries in bounded batches, in the order of their arrival."""
+    order = _ARRIVAL_ORDERS[table]
+    return stream_in_order(spark, data_dir, table, order, _batch_bytes(spark), min_batches)
 
-def replay_at_once(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Stream all of an exported table's waiting files as one batch.
 
-    This suits the jobs that depend on arrival order, which an export's files need not be in, and
-    those that search all earlier rows for every batch.
-    """
-    return stream_table(spark, data_dir, table)
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """Open a session for a stream with keyed state: on disk, in one partition for each core."""
+    cores = spark.sparkContext.defaultParallelism
+    return separate_session(spark, STATE_ON_DISK | {SHUFFLE_PARTITIONS: str(cores)})

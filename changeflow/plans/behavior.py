@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changeflow.graph import editors
 from changeflow.models import anomalies, forecast, likelihood, segments
 from changeflow.operators import pages, rolling, sketches, users
-from changeflow.plans import EXPORTED_AT, new_store, replay, replay_at_once
+from changeflow.plans import EXPORTED_AT, new_store, replay
 from changeflow.sources.tables import read_deliveries, read_events
 from changeflow.streaming import event_time, followups
 from changeflow.streaming.counters import ARRIVAL
@@ -52,7 +52,7 @@ def stream_page_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_filter_hit_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edits that follow each abuse filter hit, matched on the stream of events."""
-    events = replay_at_once(spark, data_dir, "raw_events")
+    events = replay(spark, data_dir, "raw_events")
     return followups.keep_filter_followups(new_store(spark), events)
 
 
@@ -106,12 +106,18 @@ def user_behavior_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wiki_volume_forecast(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORTED_AT
+    spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORTED_AT, history_days: int = 2
 ) -> DataFrame:
-    """Each wiki's hourly volume of today, beside a forecast from the two days before."""
-    return forecast.wiki_volume_forecast(read_events(spark, data_dir), as_of)
+    """Each wiki's hourly volume of today, beside a forecast from the days before."""
+    return forecast.wiki_volume_forecast(read_events(spark, data_dir), as_of, history_days)
 
 
-def unusual_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_user_activity(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = anomalies.THRESHOLD,
+    relearn_hours: int = anomalies.RELEARN_HOURS,
+) -> DataFrame:
     """The hours in which an account departed from its own pace, size changes or type mix."""
-    return anomalies.unusual_user_activity(read_events(spark, data_dir))
+    return anomalies.unusual_user_activity(read_events(spark, data_dir), threshold, relearn_hours)

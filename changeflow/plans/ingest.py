@@ -1,17 +1,25 @@
 """Decoding the feed, running the ingest and maintaining its stores."""
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.jobs import loading, maintenance
-from changeflow.operators import decoding, dedup, feed_health
-from changeflow.plans import CAPTURED_UNTIL, EXPORTED_AT, new_store, replay, replay_at_once
+from changeflow.jobs import loading, maintenance, snapshots
+from changeflow.operators import decoding, dedup, feed_health, time_series
+from changeflow.plans import (
+    CAPTURED_UNTIL,
+    EXPORTED_AT,
+    new_store,
+    replay,
+    replay_in_order,
+    stateful_session,
+)
 from changeflow.schemas import COPIED_FIELDS, EVENT_FIELDS
 from changeflow.sources.lines import spread_over_cores
-from changeflow.sources.tables import read_deliveries, read_events, read_feed
+from changeflow.sources.tables import read_deliveries, read_events, read_feed, read_table
 from changeflow.stores import counter_store, event_table
 from changeflow.stores.counter_store import BOARDS, COUNTERS
 from changeflow.stores.event_table import EVENTS, RETENTION_HOURS
@@ -20,11 +28,13 @@ from changeflow.stores.store import Store
 from changeflow.streaming.ingest import IngestOptions, ingest_feed, monitor_feed, run_ingest
 from changeflow.streaming.runner import UNTIL_DRAINED, RunLimits
 
+_HOURLY_RUNS = tuple(EXPORTED_AT + timedelta(hours=hours) for hours in range(5))
+
 
 def _restored_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     """Open a new store that starts with these tables of the export."""
     store = new_store(spark)
-    maintenance.restore_export(store, data_dir, tables, in_place=True)
+    maintenance.restore_export(store, data_dir, tables)
     return store
 
 
@@ -40,7 +50,7 @@ def ingest_run(
     """The closing report of a whole ingest run over the feed, on top of the exported stores."""
     return run_ingest(
         _restored_store(spark, data_dir, EVENTS, COUNTERS, BOARDS),
-        replay_at_once(spark, data_dir, "feed_lines"),
+        replay_in_order(spark, data_dir, "feed_lines"),
         IngestOptions(retention_hours=retention_hours),
         RunLimits(seconds=run_seconds),
         started_at=started_at,
@@ -58,7 +68,7 @@ def ingest_event_table(
     """The event table after it was pruned at the clock and then took in the feed."""
     store = _restored_store(spark, data_dir, EVENTS)
     options = IngestOptions(counters=False, leaderboards=False, retention_hours=retention_hours)
-    lines = replay_at_once(spark, data_dir, "feed_lines")
+    lines = replay_in_order(spark, data_dir, "feed_lines")
     ingest_feed(store, lines, options, UNTIL_DRAINED, started_at=as_of)
     return event_table.stored_events(store)
 
@@ -85,9 +95,13 @@ def ingest_leaderboard_store(
     return counter_store.stored_boards(store)
 
 
-def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many data lines of the streamed feed were accepted, repeated or rejected, by reason."""
-    return monitor_feed(new_store(spark), replay_at_once(spark, data_dir, "feed_lines"))
+def ingest_stats(spark: SparkSession, data_dir: str, *, reports: int = 3) -> DataFrame:
+    """How many data lines of the streamed feed were accepted, repeated or rejected, by reason.
+
+    Progress is logged after every batch, and even a short feed is cut into that many `reports`.
+    """
+    lines = replay_in_order(stateful_session(spark), data_dir, "feed_lines", reports)
+    return monitor_feed(new_store(spark), lines)
 
 
 def feed_line_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,6 +183,32 @@ def retention_prune(
     )
 
 
+def retention_cycles(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    clocks: Iterable[datetime] = _HOURLY_RUNS,
+    retention_hours: float = RETENTION_HOURS,
+) -> DataFrame:
+    """What each of five hourly runs prunes from the event table and adds to it."""
+    store, deliveries = _restored_store(spark, data_dir, EVENTS), read_deliveries(spark, data_dir)
+    return maintenance.run_retention_cycles(store, deliveries, clocks, retention_hours)
+
+
+def stored_range_reads(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORTED_AT
+) -> DataFrame:
+    """The hours of the dashboard's time ranges, read from those hours of a written event table."""
+    events = event_table.hourly_events(_restored_store(spark, data_dir, EVENTS))
+    return time_series.hours_of_dashboard_ranges(events, as_of)
+
+
+def counter_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each period's counters and leaderboard add up. Malformed keys are set aside."""
+    listings = (read_table(spark, data_dir, name) for name in ("counter_keys", "board_scores"))
+    return snapshots.audit_counter_store(new_store(spark), *listings)
+
+
 def expire_buckets(
     spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORTED_AT + timedelta(hours=1)
 ) -> DataFrame:

@@ -264,3 +264,82 @@ FEED_FIELD_CENSUS = f"""
     )
     GROUP BY 1, 2
 """
+
+
+def _retention_run(number: int, runs: int) -> str:
+    """The table after one more hourly run, and that run's row of the report."""
+    clock = f"({EXPORTED_AT} + to_hours({number}))"
+    since = f"received_at >= {clock}" if number else "true"
+    until = f"received_at < {clock} + to_hours(1)" if number + 1 < runs else "true"
+    return f"""
+        kept{number} AS MATERIALIZED (FROM held{number} WHERE dt >= {clock} - to_hours(6)),
+        added{number} AS MATERIALIZED (
+            SELECT id, arg_min(dt, arrival_no) AS dt FROM storable ANTI JOIN kept{number} USING (id)
+            WHERE {since} AND {until} GROUP BY id
+        ),
+        held{number + 1} AS MATERIALIZED (FROM kept{number} UNION ALL FROM added{number}),
+        run{number} AS (
+            SELECT {clock} AS run_at,
+                (SELECT count(*) FROM held{number}) - (SELECT count(*) FROM kept{number})
+                    AS deleted_rows,
+                (SELECT count(*) FROM added{number}) AS added_rows,
+                count(*) AS table_rows, min(dt) AS oldest_dt
+            FROM held{number + 1}
+        )"""
+
+
+RETENTION_CYCLES = f"""
+    WITH storable AS MATERIALIZED (FROM {CHECKED_DELIVERIES} WHERE status = 'accepted'),
+    held0 AS (SELECT id, dt FROM raw_events),
+    {",".join(_retention_run(number, 5) for number in range(5))}
+    {" UNION ALL ".join(f"FROM run{number}" for number in range(5))}
+"""
+
+STORED_RANGE_READS = f"""
+    WITH clock AS (SELECT date_trunc('minute', {EXPORTED_AT}) AS minute),
+    ranges AS (
+        SELECT hours || 'h' AS range_name, minute - to_hours(hours) AS since,
+            minute + to_minutes(1) AS until
+        FROM (SELECT minute, unnest([1, 2, 4, 6, 8]) AS hours FROM clock)
+        UNION ALL
+        SELECT 'today', date_trunc('day', minute), date_trunc('day', minute) + to_hours(24)
+        FROM clock
+    )
+    SELECT range_name, date_trunc('hour', dt) AS hour_ts, count(*) AS events,
+        count(DISTINCT "user") AS user_count, coalesce(sum(length), 0)::BIGINT AS net_length,
+        min(dt) AS first_dt, max(dt) AS last_dt
+    FROM raw_events JOIN ranges ON dt >= since AND dt < until GROUP BY 1, 2
+"""
+
+
+def _amount(condition: str) -> str:
+    return f"coalesce(sum(value) FILTER (WHERE metric {condition}), 0)::BIGINT"
+
+
+COUNTER_STORE_AUDIT = rf"""
+    WITH amounts AS (
+        SELECT regexp_extract(counter_key, '^(all|minute:\d+|\d\d-\d\d-\d{{4}}):[^:]*:', 1)
+                AS period,
+            counter_key[length(period) + 2:] AS metric, counter_value AS value
+        FROM (SELECT DISTINCT * FROM counter_keys) WHERE period <> ''
+        UNION ALL
+        SELECT trim(replace(board_key, 'top_users', ''), ':'), 'scores', score
+        FROM (SELECT DISTINCT * FROM board_scores)
+        WHERE regexp_full_match(board_key, '(all|\d\d-\d\d-\d{{4}}):top_users|top_users:minute:\d+')
+    ),
+    gaps AS (
+        SELECT period, {_amount("= 'events:total'")} AS total,
+            total - {_amount("^@ 'type:'")} AS type_gap,
+            total - {_amount("^@ 'namespace:'")} AS namespace_gap,
+            total - {_amount("= 'scores'")} AS user_gap,
+            {_amount("= 'type:log'")} - {_amount("^@ 'log_type:'")} AS log_gap,
+            {_amount("= 'type:edit'")} - {_amount("IN ('edits:bot', 'edits:human')")} AS actor_gap,
+            {_amount("= 'type:edit'")} - {_amount("IN ('edits:minor', 'edits:major')")} AS minor_gap
+        FROM amounts GROUP BY 1
+    )
+    SELECT *, if(period = 'all', total - sum(if(period LIKE '%-%', total, 0)) OVER (), 0)::BIGINT
+            AS day_gap,
+        type_gap = 0 AND day_gap = 0
+            AND least(namespace_gap, user_gap, log_gap, actor_gap, minor_gap) >= 0 AS consistent
+    FROM gaps
+"""

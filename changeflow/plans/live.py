@@ -6,12 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.functions.measures import DEFAULT_WINDOWS, LONG_WINDOW_MINUTES
-from changeflow.operators import counters, listings, rankings, rolling
+from changeflow.operators import counters, listings, rankings, rolling, users
 from changeflow.operators.filters import filter_recent
-from changeflow.plans import CAPTURED_UNTIL, new_store, replay, replay_at_once
+from changeflow.plans import CAPTURED_UNTIL, new_store, replay, replay_in_order, stateful_session
 from changeflow.sources.tables import read_deliveries, read_events, read_table
 from changeflow.stores import counter_store
-from changeflow.streaming import activity, watermarked, windows
+from changeflow.streaming import activity, windows
 from changeflow.streaming import counters as live_counters
 from changeflow.streaming.counters import ARRIVAL
 
@@ -111,14 +111,13 @@ def stream_wiki_spike_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One final alert for each minute in which a wiki was bursting, raised a minute later."""
-    deliveries = replay_at_once(spark, data_dir, "change_events")
-    return watermarked.keep_burst_alerts(new_store(spark), deliveries)
+    """One alert for each minute in which a wiki was bursting, kept from the stream."""
+    return windows.publish_burst_alerts(new_store(spark), _delivery_stream(spark, data_dir))
 
 
 def stream_event_time_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, distinct users and the bot mix per minute of event time, each id counted once."""
-    deliveries = replay_at_once(spark, data_dir, "change_events")
+    deliveries = replay_in_order(stateful_session(spark), data_dir, "change_events")
     return activity.keep_minute_activity(new_store(spark), deliveries)
 
 
@@ -133,3 +132,8 @@ def daily_leaderboard_history(spark: SparkSession, data_dir: str, *, limit: int
     """Each stored day's top ten, and where those users stood on the day before."""
     boards = listings.day_boards(read_table(spark, data_dir, "board_scores"))
     return rankings.daily_leaderboard_history(boards, limit)
+
+
+def user_return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users come back in the weeks after their first, by the daily leaderboards."""
+    return users.return_cohorts(listings.day_boards(read_table(spark, data_dir, "board_scores")))

@@ -85,7 +85,6 @@ STREAM_BURST_ALERTS = f"""
         {count_where("ahead < 5")} AS events_5m, count(*) AS events_1h,
         12 * events_5m / events_1h AS spike_score
     FROM (SELECT wiki, received_at, unnest(range(60)) AS ahead FROM known)
-    WHERE minute_ts + to_minutes(2) <= (SELECT max(received_at) FROM known)
     GROUP BY 1, 2 HAVING events_5m >= 5 AND spike_score >= 3
 """
 
@@ -121,3 +120,27 @@ DAILY_LEADERBOARD_HISTORY = r"""
     LEFT JOIN ranked AS earlier ON earlier.day = this.day - 1 AND earlier."user" = this."user"
     WHERE this.place <= 10
 """
+
+USER_RETURN_COHORTS = r"""
+    WITH listed AS (
+        SELECT "user", score,
+            date_trunc('week', try_strptime(board_key[:10], '%m-%d-%Y'))::DATE AS week
+        FROM (SELECT DISTINCT * FROM board_scores)
+        WHERE regexp_full_match(board_key, '\d\d-\d\d-\d{4}:top_users') AND week IS NOT NULL
+    ),
+    firsts AS (SELECT "user", min(week) AS cohort_week FROM listed GROUP BY 1),
+    grid AS (
+        SELECT cohort_week, count(*) AS cohort_users,
+            unnest(range(((SELECT max(week) FROM listed) - cohort_week) // 7 + 1))::INT
+                AS weeks_later
+        FROM firsts GROUP BY 1
+    ),
+    active AS (
+        SELECT cohort_week, (week - cohort_week) // 7 AS later,
+            count(DISTINCT "user") AS users, sum(score) AS scores
+        FROM listed JOIN firsts USING ("user") GROUP BY 1, 2
+    )
+    SELECT grid.cohort_week, weeks_later, cohort_users, coalesce(users, 0) AS active_users,
+        coalesce(scores, 0)::BIGINT AS events, active_users / cohort_users AS return_rate
+    FROM grid LEFT JOIN active ON grid.cohort_week = active.cohort_week AND weeks_later = later
+"""

@@ -2,17 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changeflow.filesystem import FileSystem
-from changeflow.session import moved_to, separate_session
-
-# Once a table is written, the shuffle files behind it are of no use and only fill the disks.
-_WRITER_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+from changeflow.session import WRITER_SETTINGS, moved_to, separate_session
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,12 +35,12 @@ class Scratch:
     """Cuts lineage by writing tables to a new folder inside the shared one.
 
     Unlike an RDD checkpoint, a written table has a known size and prunable columns, so Spark
-    plans the joins that follow it well.
+    plans the joins that follow it well. The writes run in a separate session with `settings`.
     """
 
-    def __init__(self, spark: SparkSession, label: str):
+    def __init__(self, spark: SparkSession, label: str, settings: Mapping[str, str] | None = None):
         self._spark = spark
-        self._writer = separate_session(spark, _WRITER_SETTINGS)
+        self._writer = separate_session(spark, WRITER_SETTINGS | dict(settings or {}))
         self._folder = new_folder(spark, label)
         self._paths: dict[DataFrame, str] = {}
 
@@ -65,6 +61,13 @@ class Scratch:
         for saved in self._paths.keys() - kept:
             self.release(saved)
 
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        """Remove all that was saved within the block."""
+        FileSystem(self._spark, self._folder).remove(self._folder)
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -74,15 +77,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-@contextmanager
-def cached_packed(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
-    """Cache wide rows with all columns but `keys` packed into one.
-
-    Spark tries to compress each cached text column, which takes as long as parsing it did. A
-    struct is stored as it is.
-    """
-    rest = F.struct(*rows.drop(*keys).columns).alias("_rest")
-    with cached(rows.select(*keys, rest)) as packed:
-        yield packed.select(*keys, "_rest.*")

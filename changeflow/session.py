@@ -1,18 +1,27 @@
-"""Spark sessions and the settings that the library depends on."""
+"""Spark sessions. A job that needs settings of its own runs in a separate one."""
 
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-REQUIRED_SETTINGS = {
+_REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+# State that grows with the stream, such as its ids, belongs on disk rather than on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
+WRITER_SETTINGS = {
     # The default, INT96, has no min/max statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # JSON lets an object repeat a key; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Once a table is written, the shuffle files behind it are of no use and only fill the disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    _REPEATED_JSON_KEYS: "true",
 }
 
 _DEFAULTS = {
@@ -22,16 +31,10 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # An ingest batch generates more than the default 100 classes, and would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    **STATE_ON_DISK,
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that someone else built."""
-    for key, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(key, value)
-    return spark
-
-
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
@@ -39,7 +42,16 @@ def build_session(
     builder = SparkSession.builder.appName("changeflow").config(map=_DEFAULTS | (settings or {}))
     if master:
         builder = builder.master(master)
-    return configure(builder.getOrCreate())
+    return builder.getOrCreate()
+
+
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Let a JSON object repeat a key, of which the last value counts.
+
+    Spark has this only as a setting of the session that runs a plan, so the lazy operators that
+    parse payloads must change the caller's. It is the only setting that the library changes there.
+    """
+    spark.conf.set(_REPEATED_JSON_KEYS, "true")
 
 
 def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
@@ -60,14 +72,3 @@ def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
         return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
         spark.catalog.dropGlobalTempView(name)
-
-
-@contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one setting of the session for the length of a block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)

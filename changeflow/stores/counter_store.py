@@ -116,8 +116,8 @@ def expire_entries(store: Store, as_of: datetime | None = None) -> None:
     as_of = resolve_clock(as_of)
     changes = []
     for table in filter(store.folders, (COUNTERS, BOARDS)):
-        lapsed = store.scan(table, store.folders(table)).where(listings.is_expired(as_of))
-        for (partition,) in lapsed.select(table.partition()).distinct().collect():
+        lapsed = store.scan(table).where(listings.is_expired(as_of))
+        for partition in table.partitions_of(lapsed):
             survivors = listings.expire_buckets(_entries(store, table, partition), as_of)
             changes.append(store.overwrite(table, survivors, [partition]))
     if changes:

@@ -3,14 +3,14 @@
 import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.filesystem import FileSystem
 from changeflow.functions.clock import HOUR_SECONDS, resolve_clock
+from changeflow.operators.filters import EPOCH_HOUR, filter_span
 from changeflow.schemas import EVENT_SCHEMA
 from changeflow.stores.layouts import ByPeriod, Table
-from changeflow.stores.store import Change, Folder, Store
+from changeflow.stores.store import Change, Store
 
 log = logging.getLogger(__name__)
 
@@ -18,7 +18,7 @@ RETENTION_HOURS = 6
 
 _HOURS = ByPeriod("dt", HOUR_SECONDS)
 
-EVENTS = Table("events", EVENT_SCHEMA, _HOURS, sort_by=("dt",), min_partition_rows=50_000)
+EVENTS = Table("events", EVENT_SCHEMA, _HOURS, sort_by=("dt",), partition_name=EPOCH_HOUR)
 
 # Rows of a loaded export that had no id or no time.
 REFUSED_EVENTS = Table("refused_events", EVENT_SCHEMA)
@@ -32,50 +32,30 @@ def create_event_table(store: Store) -> bool:
     return True
 
 
-def _is_incomplete() -> Column:
-    return F.col("id").isNull() | F.col("dt").isNull()
-
-
-def _require_empty(store: Store) -> None:
-    if store.folders(EVENTS):
-        raise ValueError("the event table is not empty; merge the rows as deliveries instead")
-
-
 def loading(store: Store, export: DataFrame) -> list[Change]:
     """Describe filling the empty table from an export of an event table, whose ids are unique.
 
     Rows without an id or a time are refused and set aside.
     """
-    _require_empty(store)
+    if store.folders(EVENTS):
+        raise ValueError("the event table is not empty; merge the rows as deliveries instead")
+    is_incomplete = F.col("id").isNull() | F.col("dt").isNull()
     return [
-        Change(EVENTS, export.where(~_is_incomplete())),
-        Change(REFUSED_EVENTS, export.where(_is_incomplete())),
+        Change(EVENTS, export.where(~is_incomplete)),
+        Change(REFUSED_EVENTS, export.where(is_incomplete)),
     ]
 
 
-def attaching(store: Store, path: str) -> Change:
-    """Describe starting the empty table from a Parquet export, without copying it.
-
-    The export's files count as the table's own until a prune rewrites what is left of them. They
-    are never changed. An export with a row that lacks its id or time is refused whole.
-    """
-    _require_empty(store)
-    export = Folder(FileSystem(store.spark, path).absolute(path), external=True)
-    if store.scan(EVENTS, [export]).where(_is_incomplete()).count():
-        raise ValueError(f"{path} has rows without an id or a time; load it instead")
-    return Change(EVENTS, attaches=(export,))
+def hourly_events(store: Store) -> DataFrame:
+    """Read the events with their partition column, by which every time filter then skips hours."""
+    return store.scan(EVENTS)
 
 
 def stored_events(
     store: Store, since: datetime | None = None, until: datetime | None = None
 ) -> DataFrame:
-    """Read the events with `since <= dt < until`, opening only the folders that can hold them."""
-    events = store.read(EVENTS, _HOURS.between(since, until))
-    if since is not None:
-        events = events.where(F.col("dt") >= resolve_clock(since))
-    if until is not None:
-        events = events.where(F.col("dt") < resolve_clock(until))
-    return events
+    """Read the events with `since <= dt < until`, opening only the hours that can hold them."""
+    return filter_span(hourly_events(store), since, until).drop(EPOCH_HOUR)
 
 
 def prune_events(
@@ -84,20 +64,20 @@ def prune_events(
     """Delete the events older than the retention period and return how many went.
 
     An event exactly on the cutoff stays. Earlier hours are counted from their footers and dropped
-    whole, and later ones are not opened. Only the hour of the cutoff and the folders of mixed
-    hours are read and rewritten.
+    whole, later ones are not opened, and only the hour of the cutoff is rewritten. No space is
+    freed until the store's `unused_folders` are removed.
     """
     if retention_hours < 0:
         raise ValueError("retention_hours must not be negative")
     cutoff = resolve_clock(as_of) - timedelta(hours=retention_hours)
-    affected = store.folders(EVENTS, _HOURS.between(None, cutoff))
+    earlier = store.folders(EVENTS, _HOURS.before(cutoff))
     straddling = store.folders(EVENTS, [_HOURS.of(cutoff)])
-    earlier = store.scan(EVENTS, set(affected).difference(straddling))
     undecided = store.scan(EVENTS, straddling)
-    deleted = earlier.union(undecided.where(F.col("dt") < cutoff)).count()
+    deleted = store.scan(EVENTS, earlier).union(undecided.where(F.col("dt") < cutoff)).count()
     if deleted:
-        store.commit(Change(EVENTS, undecided.where(F.col("dt") >= cutoff), replaces=affected))
-    log.info("pruned %d events dated before %s", deleted, cutoff)
+        outdated = earlier | straddling
+        store.commit(Change(EVENTS, undecided.where(F.col("dt") >= cutoff), outdated))
+        log.info("pruned %d events; their %d folders await removal", deleted, len(outdated))
     return deleted
 
 

@@ -5,18 +5,12 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeflow.functions.clock import period_number, resolve_clock
 from changeflow.functions.measures import sums
 from changeflow.schemas import require_columns
 
-PARTITION_COLUMN = "part"
-
-# Stands in for the partition number of a folder that may hold rows of any partition.
-MIXED = -(2**63)
-
 _ENDLESS = 2**62
 
 
@@ -25,12 +19,11 @@ class Table:
     """The name, columns and layout of a stored table.
 
     `partition` gives each row's partition number. Rows are shuffled to their partitions before a
-    write, unless there are so few that `rebalance` can be off. Partitions that get fewer than
-    `min_partition_rows` in a write share one `MIXED` folder, so stragglers leave no tiny files.
+    write, unless there are so few that `rebalance` can be off.
 
     `fold` makes the table an upsert target. It merges the rows of one key, gives the same result
-    however often it is applied, and runs when the table is read or compacted. Rows of one key
-    must share a partition, and each write must be folded already.
+    however often it is applied, and runs when the table is read. Rows of one key must share
+    a partition, and each write must be folded already.
     """
 
     name: str
@@ -39,11 +32,15 @@ class Table:
     sort_by: tuple[str, ...] = ()
     fold: Callable[[DataFrame], DataFrame] | None = None
     rebalance: bool = True
-    min_partition_rows: int = 0
+    partition_name: str = "part"
 
-    def __post_init__(self):
-        if self.fold and self.min_partition_rows:
-            raise ValueError("the rows of one key must not be split over a mixed folder")
+    @property
+    def stored_schema(self) -> str:
+        return f"{self.schema}, {self.partition_name} bigint" if self.partition else self.schema
+
+    def partitions_of(self, batch: DataFrame) -> list[int]:
+        """List the partitions, such as hours or days, that a stream's batch touches."""
+        return [row[0] for row in batch.select(self.partition()).distinct().collect()]
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write the table's columns of `rows` to a new folder, with a subfolder per partition."""
@@ -52,20 +49,12 @@ class Table:
         if self.partition is None:
             rows.write.parquet(folder)
             return
-        placed = rows.withColumn(PARTITION_COLUMN, self.partition())
+        placed = rows.withColumn(self.partition_name, self.partition())
         if self.rebalance:
             # An oversized partition is split across tasks, and small ones share a task.
-            placed = placed.hint("rebalance", PARTITION_COLUMN)
-        if self.min_partition_rows:
-            placed = placed.withColumn(PARTITION_COLUMN, self._pooled_partition(rows))
-        ordered = placed.sortWithinPartitions(PARTITION_COLUMN, *self.sort_by)
-        ordered.write.partitionBy(PARTITION_COLUMN).parquet(folder)
-
-    def _pooled_partition(self, rows: DataFrame) -> Column:
-        sizes = rows.groupBy(self.partition()).count()
-        large = [row[0] for row in sizes.where(F.col("count") >= self.min_partition_rows).collect()]
-        partition = F.col(PARTITION_COLUMN)
-        return F.when(partition.isin(large), partition).otherwise(MIXED)
+            placed = placed.hint("rebalance", self.partition_name)
+        ordered = placed.sortWithinPartitions(self.partition_name, *self.sort_by)
+        ordered.write.partitionBy(self.partition_name).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -82,12 +71,9 @@ class ByPeriod:
         """Return the partition that holds an instant."""
         return int(resolve_clock(instant).timestamp() // self.seconds)
 
-    def between(self, first: datetime | None, last: datetime | None) -> range:
-        """Return the partitions from one instant to another; a missing end is open."""
-        return range(
-            -_ENDLESS if first is None else self.of(first),
-            _ENDLESS if last is None else self.of(last) + 1,
-        )
+    def before(self, instant: datetime) -> range:
+        """Return the partitions that end at or before an instant."""
+        return range(-_ENDLESS, self.of(instant))
 
 
 class SumOf:

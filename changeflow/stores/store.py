@@ -1,54 +1,37 @@
-"""A folder of Parquet tables that change together.
+"""Partitioned Parquet tables with a commit marker.
 
 Plain Parquet cannot change two tables at once, and a stream may hand over a batch twice. So Spark
-writes every change to a new folder, and then one small manifest names the folders that now make up
-each table, with the last batch of each stream. A job that dies before that has changed nothing.
+writes every change to a new folder, and then one small marker names the folders that count, with
+the last batch of each stream. A job that dies before its marker has changed nothing.
 
-    <root>/tables/<table>/<write>/part=<n>/   Parquet files, never modified
-    <root>/manifests/<thousand>/<n>.json      one per version
-    <root>/streams/<checkpoint>/              Structured Streaming checkpoints
+    <root>/tables/<table>/write=<id>/<partition>=<n>/   Parquet files, never modified
+    <root>/commits/<n>.json                             the marker; only the last one is read
+    <root>/streams/<checkpoint>/                        Structured Streaming checkpoints
 
-A store takes one writer at a time and any number of readers.
+A store takes one writer at a time. It never removes a file.
 """
 
 import json
-import time
 import uuid
-from collections import defaultdict
-from collections.abc import Container, Iterable
+from collections.abc import Collection, Container, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeflow.filesystem import FileSystem, escape_glob
-from changeflow.operators.skew import narrow_to
-from changeflow.session import configure
-from changeflow.stores.layouts import MIXED, PARTITION_COLUMN, Table
-
-# A partition's folders are merged once this many have been through equally many merges.
-MERGE_FAN_IN = 8
-
-# How long a replaced folder is kept for readers that still hold an older manifest.
-READER_GRACE_SECONDS = 3600
-
-MANIFESTS_PER_FOLDER = 1000
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the store first."""
+from changeflow.session import WRITER_SETTINGS, moved_to, separate_session
+from changeflow.stores.layouts import Table
 
 
 class Folder(NamedTuple):
-    """Parquet files of one table. The path lies inside the store, unless it is `external`."""
+    """The files that one write left in one partition. The path is relative to the store."""
 
     path: str
-    partition: int = MIXED
-    merges: int = 0
-    external: bool = False
+    partition: int | None = None
 
 
 class Progress(NamedTuple):
@@ -58,187 +41,113 @@ class Progress(NamedTuple):
     batch: int
 
 
-@dataclass(frozen=True)
-class Change:
-    """Add `rows` and the ready folders in `attaches` to a table, in place of `replaces`."""
+class Change(NamedTuple):
+    """Add `rows` to a table, in place of the folders that it `replaces`."""
 
     table: Table
     rows: DataFrame | None = None
-    replaces: tuple[Folder, ...] = ()
-    attaches: tuple[Folder, ...] = ()
-    merges: int = 0
-
-
-def _folded(table: Table, folders: tuple[Folder, ...], rows: DataFrame) -> DataFrame:
-    """Fold rows read from these folders, unless each partition is a single write."""
-    overlapping = len({folder.partition for folder in folders}) < len(folders)
-    return table.fold(rows) if table.fold and overlapping else rows
+    replaces: Collection[Folder] = ()
 
 
 class Store:
-    """One version of the tables under `root`. It moves on when it commits or is refreshed."""
+    """The tables under `root`, as the last marker and this object's own commits leave them."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = configure(spark)
+        self.spark = spark
         self.root = str(root).rstrip("/")
         self.files = FileSystem(spark, self.root)
-        self.streams: dict[str, Progress] = {}
-        self._version = 0
-        self._tables: dict[str, list[Folder]] = {}
-        self._schemas: dict[str, str] = {}
-        self._written: set[Folder] = set()
-        self._replaced_at: dict[Folder, float] = {}
-        self.refresh()
-
-    def refresh(self) -> None:
-        """Move to the newest version."""
-        for folder in reversed(self._children("manifests")):
-            if published := [path for path in self._children(folder) if path.endswith(".json")]:
-                self._load(self.files.read_text(f"{self.root}/{published[-1]}"))
-                return
+        self._writer = separate_session(spark, WRITER_SETTINGS)
+        self._marker = {"number": 0, "tables": {}, "streams": {}}
+        if markers := [path for path in self._children("commits") if path.endswith(".json")]:
+            self._marker = json.loads(self.files.read_text(f"{self.root}/{markers[-1]}"))
+
+    @property
+    def streams(self) -> dict[str, Progress]:
+        return {name: Progress(*progress) for name, progress in self._marker["streams"].items()}
 
     def has(self, table: Table) -> bool:
         """Tell whether a table was ever created, even if it is empty now."""
-        return table.name in self._tables
-
-    def folders(self, table: Table, partitions: Container[int] | None = None) -> tuple[Folder, ...]:
-        """List the folders that make up a table, or those that can hold some partitions."""
-        if self._schemas.get(table.name, table.schema) != table.schema:
-            raise ValueError(f"{table.name} exists with other columns: {self._schemas[table.name]}")
-        return tuple(
-            folder
-            for folder in self._tables.get(table.name, [])
-            if partitions is None or folder.partition == MIXED or folder.partition in partitions
-        )
+        return table.name in self._marker["tables"]
+
+    def folders(self, table: Table, partitions: Container[int] | None = None) -> set[Folder]:
+        """List the folders that make up a table, or some of its partitions."""
+        folders = (Folder(*folder) for folder in self._marker["tables"].get(table.name, ()))
+        return {f for f in folders if partitions is None or f.partition in partitions}
 
     def location(self, folder: Folder) -> str:
         """Say where a folder's Parquet files lie."""
-        return folder.path if folder.external else f"{self.root}/{folder.path}"
+        return f"{self.root}/{folder.path}"
 
-    def scan(self, table: Table, folders: Iterable[Folder]) -> DataFrame:
-        """Read folders as they were written, without folding."""
-        paths = [escape_glob(self.location(folder)) for folder in folders]
+    def scan(self, table: Table, folders: Iterable[Folder] | None = None) -> DataFrame:
+        """Read a table, or some folders, as written: unfolded, and with the partition column."""
+        folders = self.folders(table) if folders is None else folders
+        paths = sorted(escape_glob(self.location(folder)) for folder in folders)
         if not paths:
-            return self.spark.range(1).limit(0).select().to(StructType.fromDDL(table.schema))
-        return self.spark.read.schema(table.schema).parquet(*paths)
-
-    def read(self, table: Table, partitions: Container[int] | None = None) -> DataFrame:
-        """Read a table, or the folders of some partitions. A missing table is empty."""
-        folders = self.folders(table, partitions)
-        return _folded(table, folders, self.scan(table, folders))
-
-    def lookup(
-        self, table: Table, wanted: DataFrame, keys: list[str], *, any_partition: bool = False
-    ) -> DataFrame:
-        """Read at least the rows whose `keys` occur in `wanted`, for a join with it.
-
-        When the keys are few, as those of a stream's batch are, the table is filtered where it
-        lies and not shuffled. Only the partitions of the wanted rows are opened, unless a match
-        can be in `any_partition`.
-        """
-        folders = self.folders(table)
-        if folders and table.partition and not any_partition:
-            partitions = wanted.select(table.partition()).distinct().collect()
-            folders = self.folders(table, {row[0] for row in partitions})
-        rows = self.scan(table, folders)
-        return _folded(table, folders, narrow_to(rows, wanted, keys)) if folders else rows
+            return self.spark.range(1).limit(0).select().to(StructType.fromDDL(table.stored_schema))
+        reader = self.spark.read.option("basePath", f"{self.root}/tables/{table.name}")
+        return reader.schema(f"{table.stored_schema}, write string").parquet(*paths).drop("write")
+
+    def read(self, table: Table, partitions: Iterable[int] | None = None) -> DataFrame:
+        """Read a table, or some of its partitions. A missing table is empty."""
+        rows, folders = self.scan(table), self.folders(table)
+        if partitions is not None:
+            rows = rows.where(F.col(table.partition_name).isin(list(partitions)))
+        rows = rows.drop(table.partition_name)
+        written_twice = len({folder.partition for folder in folders}) < len(folders)
+        return table.fold(rows) if table.fold and written_twice else rows
 
     def overwrite(
         self, table: Table, rows: DataFrame | None, partitions: Container[int] | None = None
     ) -> Change:
-        """Describe putting `rows` in place of all that `read` gives for those partitions."""
+        """Describe putting `rows` in place of a table, or of some of its partitions."""
         return Change(table, rows, self.folders(table, partitions))
 
     def commit(self, *changes: Change, streams: dict[str, Progress] | None = None) -> None:
         """Apply all the changes, and the streams' new progress, or nothing."""
-        tables = self._tables | {c.table.name: list(self.folders(c.table)) for c in changes}
         with ThreadPoolExecutor(max(len(changes), 1)) as pool:
             writes = [
                 pool.submit(inheritable_thread_target(self.spark)(self._write), change)
                 for change in changes
             ]
+        changed = {change.table.name: self.folders(change.table) for change in changes}
         for change, write in zip(changes, writes):
-            replaced = set(change.replaces)
-            kept = [folder for folder in tables[change.table.name] if folder not in replaced]
-            tables[change.table.name] = [*kept, *change.attaches, *write.result()]
-        self._publish(
-            version=self._version + 1,
-            schemas=self._schemas | {c.table.name: c.table.schema for c in changes},
-            tables=tables,
-            streams=self.streams if streams is None else streams,
-        )
-        for change, write in zip(changes, writes):
-            outdated = self._written.intersection(change.replaces)
-            self._replaced_at |= dict.fromkeys(outdated, time.monotonic())
-            self._written = self._written.union(write.result()) - outdated
-
-    def compact(self, *tables: Table) -> None:
-        """Merge piled-up folders of like age, so that a row is rewritten only now and then."""
-        piles, due = defaultdict(list), defaultdict(tuple)
-        for table in tables:
-            for folder in self.folders(table):
-                if not folder.external:
-                    piles[table, folder.merges, folder.partition].append(folder)
-        for (table, merges, _), pile in piles.items():
-            if len(pile) >= MERGE_FAN_IN:
-                due[table, merges] += tuple(pile)
-        changes = [
-            Change(table, _folded(table, pile, self.scan(table, pile)), pile, merges=merges + 1)
-            for (table, merges), pile in due.items()
-        ]
-        if changes:
-            self.commit(*changes)
-
-    def sweep(self, grace_seconds: float = READER_GRACE_SECONDS) -> None:
-        """Remove the folders that this very object wrote and replaced, once readers moved on."""
-        for folder, replaced_at in list(self._replaced_at.items()):
-            if time.monotonic() - replaced_at >= grace_seconds:
-                self.files.remove(f"{self.root}/{folder.path}")
-                del self._replaced_at[folder]
+            changed[change.table.name].difference_update(change.replaces)
+            changed[change.table.name].update(write.result())
+        marker = {
+            "number": self._marker["number"] + 1,
+            "tables": self._marker["tables"] | {name: sorted(own) for name, own in changed.items()},
+            "streams": self.streams if streams is None else streams,
+        }
+        path = f"{self.root}/commits/{marker['number']:012d}.json"
+        self.files.publish_text(path, json.dumps(marker))
+        self._marker = marker
 
     def unused_folders(self) -> list[str]:
-        """List the folders that this version has no use for, such as those of pruned events.
+        """List what awaits removal: replaced folders, abandoned checkpoints and old markers.
 
         While a writer is active, its unfinished folders are among them.
         """
-        live = {folder.path for folders in self._tables.values() for folder in folders}
+        live = {path for folders in self._marker["tables"].values() for path, _ in folders}
         partly_live = {path.rpartition("/")[0] for path in live}
         checkpoints = {progress.checkpoint for progress in self.streams.values()}
-        unused = [*self._children("manifests")[:-2], *set(self._children("streams")) - checkpoints]
+        markers = [path for path in self._children("commits") if path.endswith(".json")]
+        unused = [*markers[:-1], *set(self._children("streams")) - checkpoints]
         for write in (path for table in self._children("tables") for path in self._children(table)):
             if write in partly_live:
-                unused += set(self._children(write, PARTITION_COLUMN)) - live
+                unused += set(self._children(write)) - live
             elif write not in live:
                 unused.append(write)
         return sorted(f"{self.root}/{path}" for path in unused)
 
-    def _children(self, path: str, prefix: str = "") -> list[str]:
+    def _children(self, path: str) -> list[str]:
         names = sorted(self.files.names(f"{self.root}/{path}"))
-        return [f"{path}/{name}" for name in names if name.startswith(prefix)]
-
-    def _publish(self, **state) -> None:
-        manifest = json.dumps(state)
-        folder, number = divmod(state["version"], MANIFESTS_PER_FOLDER)
-        path = f"{self.root}/manifests/{folder:09d}/{number:03d}.json"
-        try:
-            self.files.publish_text(path, manifest)
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.root} was changed by another writer") from error
-        self._load(manifest)
-
-    def _load(self, manifest: str) -> None:
-        state = json.loads(manifest)
-        self._version = state["version"]
-        self._schemas = state["schemas"]
-        self._tables = {name: [Folder(*f) for f in fs] for name, fs in state["tables"].items()}
-        self.streams = {name: Progress(*progress) for name, progress in state["streams"].items()}
+        return [f"{path}/{name}" for name in names if not name.startswith(("_", "."))]
 
     def _write(self, change: Change) -> list[Folder]:
         if change.rows is None:
             return []
-        path = f"tables/{change.table.name}/{uuid.uuid4().hex}"
-        change.table.write(change.rows, f"{self.root}/{path}")
+        path = f"tables/{change.table.name}/write={uuid.uuid4().hex}"
+        change.table.write(moved_to(self._writer, change.rows), f"{self.root}/{path}")
         if change.table.partition is None:
-            return [Folder(path, MIXED, change.merges)]
-        parts = self._children(path, PARTITION_COLUMN)
-        return [Folder(part, int(part.rpartition("=")[2]), change.merges) for part in parts]
+            return [Folder(path)]
+        return [Folder(part, int(part.rpartition("=")[2])) for part in self._children(path)]

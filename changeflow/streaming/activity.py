@@ -1,17 +1,18 @@
 """Keep per-minute activity by event time, counting each event id once.
 
-A batch writes only differences: a new id adds to its minute, and a copy that turns out to have
-arrived before the one counted so far takes that one's place. The result is therefore the same in
-whatever order the deliveries are read.
+Each id's earliest copy lives in Spark's keyed state, without a watermark. A batch writes only
+differences: a new id adds to its minute, and a copy that turns out to have arrived before the one
+counted so far takes that one's place. The result is therefore the same in whatever order the
+deliveries are read.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.clock import DAY_SECONDS, minute_of
+from changeflow.functions.clock import DAY_SECONDS, HOUR_SECONDS, minute_of
 from changeflow.functions.measures import sum_or_zero, sums
 from changeflow.operators.decoding import flatten_events
-from changeflow.scratch import cached
+from changeflow.scratch import Scratch
 from changeflow.stores.layouts import ByPeriod, SumOf, Table
 from changeflow.stores.store import Change, Store
 from changeflow.streaming.runner import UNTIL_DRAINED, Commit, RunLimits, run_stream
@@ -35,32 +36,47 @@ ACTIVITY = Table(
 _COUNTED_COPIES = Table(
     "minute_activity_ids",
     "id string, arrival_no bigint, minute_ts timestamp, user string, bot boolean",
-    fold=_earliest_copies,
 )
 _USER_MINUTES = Table(
     "minute_activity_users",
     "minute_ts timestamp, user string, events bigint",
-    _BY_DAY,
+    ByPeriod("minute_ts", HOUR_SECONDS),
     fold=SumOf("events"),
 )
 
 
-def _new_winners(store: Store, batch: DataFrame) -> DataFrame:
-    """Keep the copies that count from now on, each with the one it `displaced`, if any."""
-    counted = store.lookup(_COUNTED_COPIES, batch, ["id"])
-    counted = counted.select("id", F.struct(*counted.columns).alias("displaced"))
-    rivals = _earliest_copies(batch).join(counted, "id", "left")
-    return rivals.where(
-        F.col("displaced").isNull() | (F.col("arrival_no") < F.col("displaced.arrival_no"))
+def _changed_winners(deliveries: DataFrame) -> DataFrame:
+    """Stream each id's earliest copy whenever that changes, and whether it `displaces` another."""
+    batch = F.current_timestamp().alias("batch")
+    copy = F.struct("arrival_no", minute_of("dt"), "user", "bot", batch).alias("copy")
+    return (
+        flatten_events(deliveries)
+        .select("id", copy)
+        .groupBy("id")
+        .agg(
+            F.min("copy").alias("winner"),
+            F.min("copy.batch").alias("first_batch"),
+            F.max("copy.batch").alias("last_batch"),
+        )
+        .where(F.col("winner.batch") == F.col("last_batch"))
+        .select("id", "winner.*", (F.col("first_batch") != F.col("last_batch")).alias("displaces"))
+        .drop("batch")
     )
 
 
-def _user_minute_changes(winners: DataFrame) -> DataFrame:
-    added = winners.drop("displaced").withColumn("sign", F.lit(1))
-    removed = winners.where(F.col("displaced").isNotNull()).select("displaced.*", F.lit(-1))
+def _displaced_copies(store: Store, winners: DataFrame) -> DataFrame:
+    """Look up the copies that no longer count. Batches in arrival order never need to."""
+    displacing = winners.where("displaces")
+    counted = store.scan(_COUNTED_COPIES, () if displacing.count() == 0 else None)
+    return _earliest_copies(counted.join(displacing, "id", "left_semi"))
+
+
+def _user_minute_changes(winners: DataFrame, displaced: DataFrame) -> DataFrame:
+    added = winners.drop("displaces").withColumn("sign", F.lit(1))
+    removed = displaced.withColumn("sign", F.lit(-1))
     sign, bot = F.col("sign"), F.col("bot")
     return (
-        added.union(removed)
+        added.unionByName(removed)
         .groupBy(*_USER_MINUTE)
         .agg(
             F.sum(sign).alias("events"),
@@ -72,7 +88,8 @@ def _user_minute_changes(winners: DataFrame) -> DataFrame:
 
 def _minute_changes(store: Store, changes: DataFrame) -> DataFrame:
     """Total the changes per minute. A user counts on first appearing there, until leaving it."""
-    earlier = store.lookup(_USER_MINUTES, changes, _USER_MINUTE).withColumnRenamed("events", "had")
+    hours = _USER_MINUTES.partitions_of(changes)
+    earlier = store.read(_USER_MINUTES, hours).withColumnRenamed("events", "had")
     had = F.coalesce("had", F.lit(0))
     presence = (had + F.col("events") > 0).cast("int") - (had > 0).cast("int")
     return (
@@ -96,16 +113,14 @@ def keep_minute_activity(
     """Keep `minute_activity` from a stream of deliveries, and return it."""
 
     def handle(batch: DataFrame, commit: Commit) -> None:
-        with (
-            cached(_new_winners(store, batch)) as winners,
-            cached(_user_minute_changes(winners)) as changes,
-        ):
+        with Scratch(store.spark, "batch") as scratch:
+            winners = scratch.save(batch)
+            changes = scratch.save(_user_minute_changes(winners, _displaced_copies(store, winners)))
             commit(
                 Change(_COUNTED_COPIES, winners),
                 Change(_USER_MINUTES, changes),
                 Change(ACTIVITY, _minute_changes(store, changes)),
             )
 
-    stream = flatten_events(deliveries).select("id", "arrival_no", minute_of("dt"), "user", "bot")
-    run_stream(store, ACTIVITY.name, stream, handle, limits)
+    run_stream(store, ACTIVITY.name, _changed_winners(deliveries), handle, limits)
     return minute_activity(store)

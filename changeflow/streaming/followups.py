@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from changeflow.functions.clock import DAY_SECONDS, add_seconds, period_number
 from changeflow.operators import followups
 from changeflow.operators.followups import ACTOR_KEY, FOLLOWUP_SECONDS
-from changeflow.operators.skew import narrow_to
 from changeflow.schemas import FILTER_HIT
 from changeflow.scratch import cached
 from changeflow.stores.layouts import ByPeriod, SumOf, Table
@@ -42,18 +41,26 @@ def _slots_near(rows: DataFrame, seconds: int) -> DataFrame:
     return _with_slot(rows.select(*ACTOR_KEY, times))
 
 
+def _in_slots(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    return rows.join(slots.select(_SLOT_KEY).distinct(), _SLOT_KEY, "left_semi")
+
+
+def _stored_in_slots(store: Store, table: Table, slots: DataFrame) -> DataFrame:
+    rows = store.scan(table).where(F.col(table.partition_name).isin(table.partitions_of(slots)))
+    return _in_slots(rows.drop(table.partition_name), slots)
+
+
 def _new_matches(store: Store, hits: DataFrame, edits: DataFrame) -> DataFrame:
     """Match a batch's hits with all edits so far, and its edits with the earlier hits.
 
     Every pair is thus counted in exactly one batch.
     """
     after_hits = _slots_near(hits, FOLLOWUP_SECONDS)
-    nearby_edits = narrow_to(edits, after_hits, _SLOT_KEY).unionByName(
-        store.lookup(_EDITS, after_hits, _SLOT_KEY)
-    )
+    stored_edits = _stored_in_slots(store, _EDITS, after_hits)
+    nearby_edits = _in_slots(edits, after_hits).unionByName(stored_edits)
     found = followups.unanswered(hits).union(followups.match_edits(hits, nearby_edits))
     if store.folders(_HITS):
-        earlier_hits = store.lookup(_HITS, _slots_near(edits, -FOLLOWUP_SECONDS), _SLOT_KEY)
+        earlier_hits = _stored_in_slots(store, _HITS, _slots_near(edits, -FOLLOWUP_SECONDS))
         found = found.union(followups.match_edits(earlier_hits, edits))
     return followups.merge_followups(found)
 

@@ -1,7 +1,7 @@
 """The ingest: one stream of feed lines keeps the event table, counters and leaderboards."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime
@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import minute_of
-from changeflow.functions.measures import sum_or_zero
+from changeflow.functions.measures import sum_or_zero, sums
 from changeflow.jobs.loading import check_lines, judging, storing_lines
 from changeflow.operators.counters import is_total_metric, metric_inputs
-from changeflow.operators.decoding import accepted, countable
+from changeflow.operators.decoding import Status, accepted, countable, decode_lines, is_accepted
 from changeflow.operators.dedup import status_counts
 from changeflow.operators.listings import MINUTE_TTL_SECONDS, minute_counters
 from changeflow.operators.reports import closing_report
 from changeflow.scratch import cached
+from changeflow.sources.lines import with_arrival_order
 from changeflow.stores import counter_store, event_table
 from changeflow.stores.layouts import SumOf, Table
 from changeflow.stores.store import Change, Store
@@ -28,11 +29,15 @@ log = logging.getLogger(__name__)
 LIVE_RUN = RunLimits(seconds=360)
 
 _INGEST = "ingest"
-_STATUS_SCHEMA = "status string, lines bigint"
 
-INGEST_STATS = Table("ingest_stats", _STATUS_SCHEMA, fold=SumOf("lines"))
-FEED_STATS = Table("feed_stats", _STATUS_SCHEMA, fold=SumOf("lines"))
-_SEEN_IDS = Table("feed_seen_ids", "id string")
+
+def _merge_feed_stats(rows: DataFrame) -> DataFrame:
+    """A status's `lines` are a running total already, while `new_ids` are those of one batch."""
+    return rows.groupBy("status").agg(F.max("lines").alias("lines"), *sums("new_ids"))
+
+
+INGEST_STATS = Table("ingest_stats", "status string, lines bigint", fold=SumOf("lines"))
+_FEED_STATS = Table("feed_stats", f"{INGEST_STATS.schema}, new_ids bigint", fold=_merge_feed_stats)
 
 
 @dataclass(frozen=True)
@@ -76,9 +81,9 @@ def _only_count(counted: DataFrame, options: IngestOptions, commit: Commit) -> N
         commit(*_tallying(narrow, options))
 
 
-def _log_totals(store: Store, table: Table) -> None:
+def _log_totals(read: Callable[[], DataFrame]) -> None:
     if log.isEnabledFor(logging.INFO):
-        log.info("data lines so far: %s", dict(sorted(store.read(table).collect())))
+        log.info("data lines so far: %s", dict(sorted(read().collect())))
 
 
 def ingest_feed(
@@ -98,14 +103,15 @@ def ingest_feed(
     """
 
     def handle(arrived: DataFrame, commit: Commit) -> None:
+        arrived = with_arrival_order(arrived)
         if not options.events:
             _only_count(countable(check_lines(arrived)), options, commit)
             return
         with judging(store, check_lines(arrived), "arrival") as batch:
             counted = countable(batch.checked) if options.count_rejected else accepted(batch.judged)
             stats = Change(INGEST_STATS, status_counts(batch.judged))
-            commit(*storing_lines(batch.judged), stats, *_tallying(counted, options))
-        _log_totals(store, INGEST_STATS)
+            commit(*storing_lines(arrived, batch.judged), stats, *_tallying(counted, options))
+        _log_totals(lambda: store.read(INGEST_STATS))
 
     if options.events:
         event_table.create_event_table(store)
@@ -152,18 +158,38 @@ def forget_ingest(store: Store) -> None:
     store.commit(store.overwrite(INGEST_STATS, None), streams=others)
 
 
+def feed_stats(store: Store) -> DataFrame:
+    """Read how many data `lines` of each `status` the monitor has seen."""
+    firsts = F.struct("status", F.col("new_ids").alias("lines"))
+    status = F.when(is_accepted(), Status.DUPLICATE).otherwise(F.col("status"))
+    others = F.struct(status.alias("status"), (F.col("lines") - F.col("new_ids")).alias("lines"))
+    counts = store.read(_FEED_STATS).select(F.inline(F.array(firsts, others)))
+    return counts.where(F.col("lines") > 0)
+
+
 def monitor_feed(store: Store, lines: DataFrame, limits: RunLimits = UNTIL_DRAINED) -> DataFrame:
     """Count a stream's data lines by status, remembering only ids rather than whole events.
 
-    The running counts are stored and logged after every batch; the final ones are returned.
+    The ids are keys of Spark's state, without a watermark, so a batch looks up only its own. The
+    running counts are stored and logged after every batch; the final ones are returned.
     """
 
-    def handle(arrived: DataFrame, commit: Commit) -> None:
-        checked = check_lines(arrived).select("arrival", "id", "status")
-        with judging(store, checked, "arrival", _SEEN_IDS) as batch:
-            new_ids = Change(_SEEN_IDS, accepted(batch.judged))
-            commit(new_ids, Change(FEED_STATS, status_counts(batch.judged)))
-        _log_totals(store, FEED_STATS)
-
-    run_stream(store, FEED_STATS.name, lines, handle, limits)
-    return store.read(FEED_STATS)
+    def handle(changed: DataFrame, commit: Commit) -> None:
+        is_id = F.col("id").isNotNull()
+        stats = changed.groupBy("status").agg(
+            F.max("lines").alias("lines"), F.count_if(is_id & F.col("is_new")).alias("new_ids")
+        )
+        commit(Change(_FEED_STATS, stats))
+        _log_totals(lambda: feed_stats(store))
+
+    # Every line counts for its status under no id, and a storable one also under its own.
+    no_id = F.lit(None).cast("string")
+    ids = F.when(is_accepted(), F.array(no_id, "id")).otherwise(F.array(no_id))
+    totals = (
+        decode_lines(lines)
+        .select("status", F.explode(ids).alias("id"), F.current_timestamp().alias("batch"))
+        .groupBy("status", "id")
+        .agg(F.count("*").alias("lines"), (F.min("batch") == F.max("batch")).alias("is_new"))
+    )
+    run_stream(store, _FEED_STATS.name, totals, handle, limits)
+    return feed_stats(store)

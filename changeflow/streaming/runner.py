@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.stores.layouts import Table
-from changeflow.stores.store import Change, Progress, Store
+from changeflow.stores.store import Change, Folder, Progress, Store
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +49,7 @@ class _Sink:
         self.closed = threading.Event()
         self.busy = threading.Lock()
         self.error: Exception | None = None
+        self.folders_at_start: dict[Table, set[Folder]] = {}
         self._store, self._name, self._handle = store, name, handle
         self._batches_left = math.inf if batches is None else batches
 
@@ -73,11 +74,23 @@ class _Sink:
 
     def _commit(self, batch: int, changes: tuple[Change, ...]) -> None:
         store = self._store
+        for table in {change.table for change in changes} - self.folders_at_start.keys():
+            self.folders_at_start[table] = store.folders(table)
         progress = store.streams[self._name]._replace(batch=batch)
         store.commit(*changes, streams=store.streams | {self._name: progress})
         log.info("%s: stored batch %d", self._name, batch)
-        store.compact(*{change.table for change in changes})
-        store.sweep()
+
+
+def _merge_small_writes(store: Store, folders_at_start: dict[Table, set[Folder]]) -> None:
+    """Rewrite what a live run's many small batches added, as one folder for each partition."""
+    changes = []
+    for table, at_start in folders_at_start.items():
+        added = store.folders(table) - at_start
+        if len({folder.partition for folder in added}) < len(added):
+            rows = store.scan(table, added).drop(table.partition_name)
+            changes.append(Change(table, table.fold(rows) if table.fold else rows, added))
+    if changes:
+        store.commit(*changes)
 
 
 def _checkpoint_folder(store: Store, name: str) -> str:
@@ -106,9 +119,12 @@ def run_stream(
     handle: BatchHandler,
     limits: RunLimits = UNTIL_DRAINED,
 ) -> None:
-    """Feed a stream's batches to `handle`, resuming where the last run of that name stopped."""
+    """Feed a stream's batches to `handle`, resuming where the last run of that name stopped.
+
+    If the stream aggregates, a batch holds the groups that its rows have changed.
+    """
     sink = _Sink(store, name, handle, limits.batches)
-    writer = stream.writeStream.foreachBatch(sink)
+    writer = stream.writeStream.outputMode("update").foreachBatch(sink)
     if limits.seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
@@ -124,6 +140,8 @@ def run_stream(
         query.stop()
     if sink.error or failure:
         raise sink.error or failure
+    if limits.seconds is not None:
+        _merge_small_writes(store, sink.folders_at_start)
 
 
 def accumulate(

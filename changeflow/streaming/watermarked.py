@@ -6,27 +6,15 @@ it is final. The price is that a row later than `lateness_seconds` is ignored, s
 time, which hardly runs backwards.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import MINUTE_SECONDS, add_seconds
-from changeflow.functions.measures import (
-    LONG_WINDOW_MINUTES,
-    SHORT_WINDOW_MINUTES,
-    sum_or_zero,
-    sums,
-)
-from changeflow.operators import counters, rolling
+from changeflow.functions.measures import SHORT_WINDOW_MINUTES, sums
+from changeflow.operators import counters
 from changeflow.operators.counters import METRIC_KEY
 from changeflow.operators.listings import MINUTE_TTL_SECONDS
-from changeflow.session import SHUFFLE_PARTITIONS, setting
-from changeflow.stores.layouts import Table
-from changeflow.stores.store import Store
 from changeflow.streaming.counters import ARRIVAL
-from changeflow.streaming.runner import UNTIL_DRAINED, RunLimits, accumulate
-from changeflow.streaming.windows import WIKI_SPIKE_SCORES
-
-BURST_ALERTS = Table("burst_alerts", WIKI_SPIKE_SCORES.schema)
 
 
 def _in_minutes(rows: DataFrame, time: str, lateness_seconds: int) -> DataFrame:
@@ -41,7 +29,7 @@ def _counted(rows: DataFrame, keys: tuple[str, ...], name: str) -> DataFrame:
 def _in_spans(minutes: DataFrame, width: int) -> DataFrame:
     """Repeat each finished minute for every `span` of that many minutes that holds it."""
     span = F.window("minute", f"{width} minutes", "1 minute")
-    return minutes.withColumns({"span": span, "minute_end": F.col("minute.end")}).drop("minute")
+    return minutes.withColumn("span", span).drop("minute")
 
 
 def _labelled(rows: DataFrame, window: str) -> DataFrame:
@@ -87,40 +75,3 @@ def sliding_counters(
     """Sum every metric over the window that ends with each minute, in append mode."""
     spans = _in_spans(_metric_minutes(deliveries, time, lateness_seconds), window_minutes)
     return _labelled(spans.groupBy("span", *METRIC_KEY).agg(*sums("value")), "span")
-
-
-def _is_recent() -> Column:
-    return F.col("minute_end") > add_seconds("span.end", -SHORT_WINDOW_MINUTES * MINUTE_SECONDS)
-
-
-def burst_alerts(
-    deliveries: DataFrame, time: str = ARRIVAL, lateness_seconds: int = MINUTE_SECONDS
-) -> DataFrame:
-    """Give each wiki's burst minutes with their spike scores, in append mode."""
-    known = counters.typed_events(deliveries).where(F.col("wiki").isNotNull())
-    minutes = _counted(_in_minutes(known, time, lateness_seconds), ("wiki",), "events")
-    hours = (
-        _in_spans(minutes, LONG_WINDOW_MINUTES)
-        .groupBy("span", "wiki")
-        .agg(
-            sum_or_zero(F.when(_is_recent(), F.col("events"))).alias("events_5m"),
-            F.sum("events").alias("events_1h"),
-        )
-    )
-    return rolling.with_spike_score(_labelled(hours, "span")).where(rolling.is_burst())
-
-
-def keep_burst_alerts(
-    store: Store,
-    deliveries: DataFrame,
-    limits: RunLimits = UNTIL_DRAINED,
-    state_partitions: int = 4,
-) -> DataFrame:
-    """Append the `burst_alerts` to a table and return it. An alert is never repeated or revised.
-
-    The state has about sixty rows per wiki however busy the feed is, and every batch saves each of
-    its partitions, so a few suffice. The first run fixes their number.
-    """
-    alerts = burst_alerts(deliveries)
-    with setting(alerts.sparkSession, SHUFFLE_PARTITIONS, str(state_partitions)):
-        return accumulate(store, BURST_ALERTS, alerts, lambda batch: batch, limits)

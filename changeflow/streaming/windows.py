@@ -4,12 +4,12 @@ A window is published as soon as it holds a delivery and corrected when more arr
 late. Every job returns its table.
 """
 
+import math
 from collections.abc import Callable, Iterable
-from datetime import UTC, datetime, timedelta
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from changeflow.functions.measures import DEFAULT_WINDOWS, LONG_WINDOW_MINUTES, SHORT_WINDOW_MINUTES
 from changeflow.operators import counters, rolling
@@ -46,6 +46,8 @@ _USER_BUCKETS = _minute_table(
 _WIKI_BUCKETS = _minute_table(
     "wiki_spike_buckets", "wiki string, minute_ts timestamp, events bigint", fold=SumOf("events")
 )
+BURST_ALERTS = replace(WIKI_SPIKE_SCORES, name="burst_alerts")
+_ALERT_BUCKETS = replace(_WIKI_BUCKETS, name="burst_alerts_buckets")
 
 
 def publish_sliding_counters(
@@ -70,22 +72,12 @@ def _republishing(
     width: int,
     compute: Callable[[DataFrame], DataFrame],
 ) -> list[Change]:
-    """Describe adding minute buckets and recomputing just the windows that can hold them."""
-    seconds = F.unix_seconds("minute_ts")
-    extent = added.rows.agg(F.min(seconds), F.max(seconds)).first()
-    if extent[0] is None:
-        return []
-    reach = timedelta(minutes=width - 1)
-    first, last = (datetime.fromtimestamp(second, UTC) for second in extent)
-    last += reach
-    minute = F.col("minute_ts")
-
-    stored = store.read(added.table, BY_HOUR.between(first - reach, last))
-    buckets = added.table.fold(stored.where(minute.between(first - reach, last)).union(added.rows))
-    fresh = compute(buckets).where(minute.between(first, last))
-    hours = BY_HOUR.between(first, last)
-    untouched = store.read(published, hours).where(~minute.between(first, last))
-    return [added, store.overwrite(published, untouched.unionByName(fresh), hours)]
+    """Describe adding minute buckets and recomputing just the hours whose windows can hold them."""
+    reach = range(math.ceil((width - 1) / 60) + 1)
+    hours = {hour + later for hour in added.table.partitions_of(added.rows) for later in reach}
+    stored = store.read(added.table, {hour - earlier for hour in hours for earlier in reach})
+    fresh = compute(added.table.fold(stored.union(added.rows))).where(BY_HOUR().isin(hours))
+    return [added, store.overwrite(published, fresh, hours)]
 
 
 def publish_top_users(
@@ -107,17 +99,39 @@ def publish_top_users(
     return store.read(SLIDING_TOP_USERS)
 
 
+def _publish_by_wiki(
+    store: Store,
+    deliveries: DataFrame,
+    limits: RunLimits,
+    buckets: Table,
+    published: Table,
+    score: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    def handle(batch: DataFrame, commit: Commit) -> None:
+        with cached(rolling.wiki_counts_by_minute(batch, ARRIVAL)) as counts:
+            added = Change(buckets, counts)
+            commit(*_republishing(store, added, published, LONG_WINDOW_MINUTES, score))
+
+    stream = counters.typed_events(deliveries).select(ARRIVAL, "wiki")
+    run_stream(store, published.name, stream, handle, limits)
+    return store.read(published)
+
+
 def publish_wiki_spike_scores(
     store: Store, deliveries: DataFrame, limits: RunLimits = UNTIL_DRAINED
 ) -> DataFrame:
     """Keep the spike score of every wiki for each minute in which it was active."""
     score = rolling.wiki_spike_scores
+    return _publish_by_wiki(store, deliveries, limits, _WIKI_BUCKETS, WIKI_SPIKE_SCORES, score)
 
-    def handle(batch: DataFrame, commit: Commit) -> None:
-        with cached(rolling.wiki_counts_by_minute(batch, ARRIVAL)) as buckets:
-            added = Change(_WIKI_BUCKETS, buckets)
-            commit(*_republishing(store, added, WIKI_SPIKE_SCORES, LONG_WINDOW_MINUTES, score))
 
-    stream = counters.typed_events(deliveries).select(ARRIVAL, "wiki")
-    run_stream(store, WIKI_SPIKE_SCORES.name, stream, handle, limits)
-    return store.read(WIKI_SPIKE_SCORES)
+def publish_burst_alerts(
+    store: Store, deliveries: DataFrame, limits: RunLimits = UNTIL_DRAINED
+) -> DataFrame:
+    """Keep one alert for each minute in which a wiki bursts.
+
+    An alert appears with the batch that completes the burst. Deliveries that come later, or are
+    dated ahead, correct the minutes that they belong to and no others.
+    """
+    bursts = rolling.wiki_burst_minutes
+    return _publish_by_wiki(store, deliveries, limits, _ALERT_BUCKETS, BURST_ALERTS, bursts)

@@ -26,6 +26,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -44,7 +46,6 @@ def as_if_large(spark, monkeypatch):
     """Send small inputs down the routes of large ones: nothing fits a broadcast, keys are hot."""
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(skew, "BLOOM_KEYS", -1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

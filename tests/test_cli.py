@@ -46,15 +46,18 @@ def test_from_setup_to_flush(spark, run, tmp_path):
     run("run", "top_wikis_today", export, *clock, "--save", tmp_path / "top")
     assert rows(spark.read.parquet(str(tmp_path / "top"))) == [("en", 2)]
 
-    run("restore", copy, export, "--in-place")
+    run("restore", copy, export)
     run("rebuild-counters", copy)
     charts, live = map(spark.read.parquet, run("dashboard", copy, output, *clock).splitlines())
     assert ("top_wikis", "en", "events", 2) in rows(charts)
     assert ("cards", "events_5m", 2) in rows(live)
     report = run("realtime-report", copy, output, *clock, "--scopes", "all")
     assert "|all|counter|events:total|2.0|" in report and "|all|top_user|ann|2.0|" in report
-    assert run("prune", copy) == "deleted2events\n"
-    assert "events:2rowsbefore,0after" in run("flush", store)
+    assert "|all|2|0|0|-1|" in run("audit", copy, output)
+    pruned, flushed = run("prune", copy), run("flush", store)
+    assert pruned.startswith("deleted2events\nnospacewasfreed")
+    assert f"{copy}/tables/events/" in pruned
+    assert "events:2rowsbefore,0after" in flushed and f"{store}/tables/events/" in flushed
     assert f"{store}/tables/events/" in run("unused", store)
 
 

@@ -158,6 +158,9 @@ def test_fields_are_flattened_unchanged(spark):
 def test_wrongly_typed_fields_still_feed_the_counters(spark):
     (row,) = decode(spark, [data_line(namespace="main", bot="true")])
     assert (row["namespace"], row["namespace_text"]) == (None, "main")
+    numbers = [0.0, 1.0, 1.5, 2**31, 1]
+    decoded = decode(spark, [data_line(namespace=number) for number in numbers])
+    assert [row["namespace_text"] for row in decoded] == list(map(str, numbers))
     assert (row["bot"], row["minor"], row["user"]) == (None, True, "ann")
 
 

@@ -1,15 +1,20 @@
 """The ingest across batches, stops and crashes. All feed lines here are made up for the tests."""
 
+import random
 import threading
 import time
 from datetime import timedelta
 
 import pytest
 
+from changeflow.filesystem import FileSystem
 from changeflow.jobs import loading, maintenance
 from changeflow.plans import ingest_sql
 from changeflow.schemas import FEED_LINE_SCHEMA
+from changeflow.sources import replay
 from changeflow.sources.capture import stream_capture
+from changeflow.sources.lines import with_arrival_order
+from changeflow.sources.replay import stream_in_order
 from changeflow.sources.tables import stream_parquet
 from changeflow.stores import event_table
 from changeflow.stores.counter_store import stored_boards, stored_counters
@@ -25,6 +30,7 @@ from tests.support import (
     drop_files,
     event,
     events_frame,
+    frame,
     in_parts,
     physical_plan,
     rows,
@@ -74,17 +80,34 @@ def test_stops_and_crashes_leave_what_one_unbroken_batch_does(
     assert after_one != unbroken
 
     with monkeypatch.context() as before_the_commit, pytest.raises(OSError):
-        before_the_commit.setattr(type(store.files), "publish_text", die)
+        before_the_commit.setattr(FileSystem, "publish_text", die)
         run(store, inbox)
-    store.refresh()
-    assert contents(store) == after_one
+    assert contents(Store(store.spark, store.root)) == after_one
 
+    publish = FileSystem.publish_text
     with monkeypatch.context() as before_the_checkpoint, pytest.raises(OSError):
-        before_the_checkpoint.setattr(Store, "compact", die)
+        before_the_checkpoint.setattr(FileSystem, "publish_text", lambda *a: die(publish(*a)))
         run(store, inbox)
     assert contents(run(store, inbox)) == unbroken
 
 
+def test_shuffled_files_are_replayed_in_bounded_batches_in_line_order(
+    spark, store, tmp_path, unbroken
+):
+    shuffled = random.Random(4).sample(FEED, len(FEED))
+    drop_files(tmp_path / "feed_lines.parquet", in_parts(shuffled, 2), FEED_LINE_SCHEMA)
+    lines = stream_in_order(spark, tmp_path, "feed_lines", "line_no", 2**30, min_batches=4)
+    ingest.ingest_feed(store, lines, limits=UNTIL_DRAINED, started_at=CLOCK, ended_at=CLOCK)
+    assert store.streams["ingest"].batch >= 2
+    assert contents(store) == unbroken
+
+
+def test_files_in_line_order_are_replayed_where_they_lie(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "new_folder", die)
+    drop_files(tmp_path / "feed_lines.parquet", in_parts(FEED, 3), FEED_LINE_SCHEMA)
+    assert stream_in_order(spark, tmp_path, "feed_lines", "line_no", 2**30).isStreaming
+
+
 def test_a_pruned_id_can_return_and_a_kept_one_never_changes(spark, store, tmp_path):
     old = event(id="old", dt=CLOCK - timedelta(hours=7), title="stored")
     recent = event(id="recent", dt=CLOCK, title="stored")
@@ -120,7 +143,15 @@ def test_a_batch_is_decoded_once_for_all_its_writes(store, tmp_path, monkeypatch
     inbox = drop_files(tmp_path / "inbox", [FEED], FEED_LINE_SCHEMA)
     run(store, inbox, events=events, expire_minutes=False)
     assert set(plans) == {"counters", "leaderboards"} | others
-    assert all("InMemoryTableScan" in plan for plan in plans.values())
+    assert all("InMemoryTableScan" in plan or "from_json" not in plan for plan in plans.values())
+
+
+def test_the_saved_batch_holds_no_raw_text_and_goes_afterwards(spark, store):
+    lines = with_arrival_order(frame(spark, FEED, FEED_LINE_SCHEMA))
+    with loading.judging(store, loading.check_lines(lines), "arrival") as batch:
+        assert not {"line", "payload"} & set(batch.checked.columns)
+        files = batch.checked.inputFiles()
+    assert files and not any(map(store.files.exists, files))
 
 
 def test_counters_can_follow_the_event_table_instead(store, tmp_path):
@@ -142,8 +173,7 @@ def test_a_failed_prune_ends_the_run_before_a_line_is_read(store, tmp_path, monk
     monkeypatch.setattr(event_table, "prune_events", die)
     with pytest.raises(OSError):
         run(store, drop_files(tmp_path / "inbox", [FEED], FEED_LINE_SCHEMA))
-    store.refresh()
-    assert store.streams == {}
+    assert Store(store.spark, store.root).streams == {}
 
 
 def test_after_a_flush_the_ingest_starts_afresh(store, tmp_path, unbroken):
@@ -170,6 +200,14 @@ def test_a_live_run_takes_new_files_until_its_deadline(spark, store, tmp_path):
     assert ("5m", "counter", "events:total", 3) in rows(report)
 
 
+def test_a_live_run_leaves_one_folder_for_each_partition(store, tmp_path, unbroken):
+    inbox = drop_files(tmp_path / "inbox", in_parts(FEED, 3), FEED_LINE_SCHEMA)
+    store = run(store, inbox, RunLimits(seconds=120, batches=3, trigger_seconds=0))
+    hours = [folder.partition for folder in store.folders(event_table.EVENTS)]
+    assert len(hours) == len(set(hours))
+    assert contents(store) == unbroken
+
+
 def test_no_hostile_line_stops_the_ingest(store, tmp_path):
     def with_title(text: str) -> str:
         return data_line(f"id-{len(text)}", bot=1).replace('"Tide"', text)
@@ -207,8 +245,13 @@ def test_a_backfill_goes_by_file_name_and_line_and_can_be_repeated(store, tmp_pa
         ("1.txt", "invalid_json"),
         ("2.txt", "duplicate"),
     ]
+    assert titles(store) == {"a": "first", "b": "Tide"}
+    after_one_load = contents(store)
+    loading.backfill_capture(store, capture)
+    assert contents(store) == after_one_load
+
+    maintenance.flush_stores(store)
     loading.backfill_capture(store, capture)
-    assert stored_events(store).count() == 2
     assert titles(store) == {"a": "first", "b": "Tide"}
 
 

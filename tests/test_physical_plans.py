@@ -4,9 +4,12 @@ import re
 
 import pytest
 
-from changeflow.operators import decoding
-from changeflow.plans import behavior, history, live
-from changeflow.sources.tables import read_feed
+from changeflow.jobs.loading import RUNTIME_FILTER
+from changeflow.operators import decoding, dedup
+from changeflow.plans import behavior, history, ingest, live
+from changeflow.scratch import Scratch
+from changeflow.session import separate_session
+from changeflow.sources.tables import read_deliveries, read_events, read_feed
 from tests.support import physical_plan
 
 
@@ -46,3 +49,31 @@ def test_a_filter_on_the_verdict_does_not_parse_a_payload_twice(spark, data_dir,
     plan = physical_plan(keep(decoding.decode_lines(read_feed(spark, data_dir))))
     assert plan.count("from_json(") == 1
     assert "Python" not in plan
+
+
+def test_no_event_is_shuffled_to_drop_duplicates(spark, data_dir):
+    plan = physical_plan(ingest.dedup_events(spark, data_dir))
+    assert (nodes(plan, "Exchange"), nodes(plan, "BroadcastExchange")) == (0, 1)
+
+
+def test_a_large_event_table_is_filtered_by_the_ids_of_the_batch(spark, data_dir):
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1",
+    }
+    session = separate_session(spark, RUNTIME_FILTER | as_if_large)
+    checked = decoding.check_constraints(read_deliveries(session, data_dir))
+    storable = decoding.accepted(Scratch(session, "test").save(checked))
+    contested = dedup.contested_ids(storable, "arrival_no", read_events(session, data_dir))
+    assert "might_contain" in physical_plan(contested)
+    assert contested.where("winner IS NULL").count() > 0
+
+
+@pytest.mark.parametrize(
+    "query", [behavior.editor_influence_rank, live.stream_burst_alerts, ingest.store_flush]
+)
+def test_a_job_leaves_the_settings_of_its_session_alone(spark, data_root, query):
+    session = separate_session(spark, {})
+    before = session.conf.getAll
+    query(session, f"{data_root}/sf0.001").count()
+    assert session.conf.getAll == before

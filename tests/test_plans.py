@@ -75,6 +75,7 @@ UNORDERED = [
     (live.stream_event_time_activity, live_sql.STREAM_EVENT_TIME_ACTIVITY),
     (live.counter_rebuild_from_events, live_sql.COUNTER_REBUILD_FROM_EVENTS),
     (live.daily_leaderboard_history, live_sql.DAILY_LEADERBOARD_HISTORY),
+    (live.user_return_cohorts, live_sql.USER_RETURN_COHORTS),
     (ingest.ingest_run, ingest_sql.INGEST_RUN),
     (ingest.ingest_event_table, ingest_sql.INGEST_EVENT_TABLE),
     (ingest.ingest_counter_store, ingest_sql.INGEST_COUNTER_STORE),
@@ -91,6 +92,9 @@ UNORDERED = [
     (ingest.append_new_events, ingest_sql.APPEND_NEW_EVENTS),
     (ingest.event_table_setup, ingest_sql.EVENT_TABLE_SETUP),
     (ingest.retention_prune, ingest_sql.RETENTION_PRUNE),
+    (ingest.retention_cycles, ingest_sql.RETENTION_CYCLES),
+    (ingest.stored_range_reads, ingest_sql.STORED_RANGE_READS),
+    (ingest.counter_store_audit, ingest_sql.COUNTER_STORE_AUDIT),
     (ingest.expire_buckets, ingest_sql.EXPIRE_BUCKETS),
     (ingest.store_flush, ingest_sql.STORE_FLUSH),
     (ingest.counted_versus_stored, ingest_sql.COUNTED_VERSUS_STORED),
@@ -110,12 +114,12 @@ UNORDERED = [
 
 @pytest.mark.parametrize(("plan", "statement"), plan_cases(ORDERED))
 def test_sorted_plan_matches_sql(spark, data_dir, plan, statement):
-    assert_matches_sql(plan(spark, data_dir), data_dir, statement, ordered=True)
+    assert assert_matches_sql(plan(spark, data_dir), data_dir, statement, ordered=True) > 0
 
 
 @pytest.mark.parametrize(("plan", "statement"), plan_cases(UNORDERED))
 def test_plan_matches_sql(spark, data_dir, plan, statement):
-    assert_matches_sql(plan(spark, data_dir), data_dir, statement)
+    assert assert_matches_sql(plan(spark, data_dir), data_dir, statement) > 0
 
 
 def test_preview_returns_different_stored_rows(spark, data_dir):

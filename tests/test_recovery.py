@@ -50,7 +50,7 @@ def test_a_backfill_stores_the_same_copies(spark, store, tmp_path, lose_executor
 
     losses = lose_executor_before(Store, "commit")
     loading.backfill_capture(store, capture)
-    assert sum(losses) > 0
+    assert losses
     assert bag(stored_events(store)) == bag(stored_events(undisturbed))
     assert bag(store.read(loading.QUARANTINE)) == bag(undisturbed.read(loading.QUARANTINE))
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeflow.operators import ordering, skew
-from tests.support import physical_plan, rows
+from tests.support import rows
 
 ROWS = 3000
 
@@ -34,20 +34,7 @@ def test_a_summary_is_broadcast_only_while_it_fits(spark, monkeypatch):
     assert skew.fits_broadcast(spark.range(10).withColumn("name", F.lit("x" * 100)))
     assert not skew.fits_broadcast(spark.range(10).withColumn("name", F.lit("x" * 1000)))
     assert not skew.fits_broadcast(spark.range(1000))
-
-
-def test_rows_are_narrowed_only_by_few_keys(spark, monkeypatch):
-    monkeypatch.setattr(skew, "BLOOM_KEYS", 3)
-    table = spark.range(100)
-    assert sorted(rows(skew.narrow_to(table, spark.range(3), ["id"]))) == [(0,), (1,), (2,)]
-    assert "Broadcast" not in physical_plan(skew.narrow_to(table, spark.range(4), ["id"]))
-
-
-def test_a_crowded_filter_keeps_every_match_and_few_other_rows(spark, monkeypatch):
-    monkeypatch.setattr(skew, "BLOOM_WORDS", 128)
-    kept = skew.narrow_to(spark.range(100_000), spark.range(1000), ["id"])
-    assert kept.where("id < 1000").count() == 1000
-    assert kept.count() < 6000
+    assert not skew.fits_broadcast(spark.range(1).selectExpr("sequence(0, 1000) AS numbers"))
 
 
 def test_the_probe_finds_only_the_hot_key(spark):

@@ -1,6 +1,6 @@
 """Atomic commits, the event table's upkeep, and the keyed counters and boards."""
 
-from dataclasses import replace
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from changeflow.jobs import loading, maintenance, snapshots
+from changeflow.operators import reports
 from changeflow.schemas import (
     BOARD_LISTING_SCHEMA,
     COUNTER_LISTING_SCHEMA,
@@ -17,13 +18,12 @@ from changeflow.schemas import (
     EVENT_SCHEMA,
 )
 from changeflow.stores import counter_store, event_table
-from changeflow.stores import store as store_module
 from changeflow.stores.counter_store import stored_boards, stored_counters
-from changeflow.stores.event_table import EVENTS, prune_events, stored_events
-from changeflow.stores.layouts import MIXED, SumOf, Table
-from changeflow.stores.store import Change, ConcurrentWriteError, Store
+from changeflow.stores.event_table import EVENTS, hourly_events, prune_events, stored_events
+from changeflow.stores.layouts import SumOf, Table
+from changeflow.stores.store import Change, Store
 from tests.samples import BOUNDARY_EVENTS, CLOCK, odd_deliveries
-from tests.support import at, bag, drop_files, event, events_frame, frame, rows, tuples_frame
+from tests.support import at, bag, event, events_frame, frame, physical_plan, rows, tuples_frame
 
 NUMBERS = Table("numbers", "id bigint")
 TOTALS = Table("totals", "id bigint, total bigint", fold=SumOf("total"))
@@ -49,70 +49,32 @@ def test_a_commit_changes_all_tables_or_none(spark, store):
     assert any("/numbers/" in folder for folder in reopened.unused_folders())
 
 
-def test_a_reader_keeps_its_version_until_it_refreshes(spark, store):
-    store.commit(Change(NUMBERS, spark.range(3)))
-    reader = Store(spark, store.root)
-    for _ in range(6):
-        store.commit(store.overwrite(NUMBERS, None))
-    assert reader.read(NUMBERS).count() == 3
-    reader.refresh()
-    assert reader.read(NUMBERS).count() == 0
-
-
-def test_the_newest_version_is_found_past_a_torn_write(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MANIFESTS_PER_FOLDER", 2)
-    for table in [NUMBERS] * 4 + [TOTALS]:
+def test_the_last_marker_is_found_past_a_torn_one(spark, store):
+    for table in [NUMBERS] * 10 + [TOTALS]:
         store.commit(Change(table))
-    torn = Path(store.root, "manifests", "000000003")
-    torn.mkdir()
-    (torn / "000.json.1.draft").write_text("{")
+    Path(store.root, "commits", "000000000012.json.1.draft").write_text("{")
     reopened = Store(spark, store.root)
-    assert reopened.has(TOTALS)
-    assert [Path(folder).name for folder in reopened.unused_folders()] == ["000000000", "000000001"]
+    assert reopened.has(TOTALS) and len(reopened.unused_folders()) == 10
     reopened.commit(Change(NUMBERS))
 
 
-def test_the_second_of_two_writers_is_refused(spark, store):
+def test_a_marker_is_never_overwritten(spark, store):
     rival = Store(spark, store.root)
     store.commit(Change(NUMBERS))
-    with pytest.raises(ConcurrentWriteError):
+    with pytest.raises(FileExistsError):
         rival.commit(Change(TOTALS))
 
 
-def test_a_table_is_not_read_with_other_columns(store):
-    store.commit(Change(NUMBERS))
-    with pytest.raises(ValueError, match="other columns"):
-        store.read(replace(NUMBERS, schema="id string"))
-
-
 def test_a_root_may_look_like_a_pattern(spark, tmp_path):
     store = Store(spark, str(tmp_path / "a [b] {c}"))
     store.commit(Change(NUMBERS, spark.range(2)))
     assert store.read(NUMBERS).count() == 2
 
 
-def test_compaction_keeps_the_totals_in_few_folders(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MERGE_FAN_IN", 2)
-    for _ in range(5):
+def test_upserts_are_folded_when_read(spark, store):
+    for _ in range(3):
         store.commit(Change(TOTALS, spark.range(0, 2, 1, 1).withColumn("total", F.lit(1))))
-        store.compact(TOTALS)
-    assert len(store.folders(TOTALS)) == 2
-    assert sorted(rows(store.read(TOTALS))) == [(0, 5), (1, 5)]
-
-
-def test_a_sweep_removes_only_what_its_own_run_wrote(spark, store):
-    store.commit(Change(NUMBERS, spark.range(1)))
-    (earlier,) = store.folders(NUMBERS)
-    later_run = Store(spark, store.root)
-    later_run.commit(later_run.overwrite(NUMBERS, spark.range(2)))
-    (own,) = later_run.folders(NUMBERS)
-    later_run.commit(later_run.overwrite(NUMBERS, spark.range(3)))
-
-    later_run.sweep()
-    assert Path(store.root, own.path).exists()
-    later_run.sweep(grace_seconds=0)
-    assert later_run.unused_folders() == [f"{store.root}/{earlier.path}"]
-    assert later_run.read(NUMBERS).count() == 3
+    assert sorted(rows(store.read(TOTALS))) == [(0, 3), (1, 3)]
 
 
 def test_a_second_setup_keeps_the_rows(store, events):
@@ -125,27 +87,26 @@ def test_a_second_setup_keeps_the_rows(store, events):
         maintenance.restore(store, events=events)
 
 
-def test_rows_without_an_id_or_a_time_are_refused(spark, store, tmp_path):
+def test_rows_without_an_id_or_a_time_are_refused(spark, store):
     export = [event(id="whole"), event(id=None), event(id="timeless", dt=None)]
-    with pytest.raises(ValueError, match="without an id"):
-        maintenance.restore(store, events=drop_files(tmp_path / "export", [export], EVENT_SCHEMA))
     maintenance.restore(store, events=frame(spark, export, EVENT_SCHEMA))
     assert ids(stored_events(store)) == ["whole"]
     assert store.read(event_table.REFUSED_EVENTS).count() == 2
 
 
-@pytest.mark.parametrize("min_partition_rows", [0, 3, 100])
-def test_a_prune_keeps_the_cutoff_and_later_hours(store, events, monkeypatch, min_partition_rows):
-    table = replace(EVENTS, min_partition_rows=min_partition_rows)
-    monkeypatch.setattr(event_table, "EVENTS", table)
-    maintenance.restore(store, events=events)
+def test_a_prune_drops_whole_hours_and_rewrites_only_that_of_the_cutoff(spark, store, events):
+    old = events_frame(spark, [event(dt=CLOCK - timedelta(hours=hours)) for hours in (7, 99)])
+    maintenance.restore(store, events=events.union(old))
     cutoff_hour = int(CLOCK.timestamp()) // 3600 - 6
-    later = {folder for folder in store.folders(table) if folder.partition > cutoff_hour}
+    outdated = {folder for folder in store.folders(EVENTS) if folder.partition <= cutoff_hour}
+    later = store.folders(EVENTS) - outdated
 
-    assert prune_events(store, 6, CLOCK) == 1
+    assert prune_events(store, 6, CLOCK) == 3
     assert prune_events(store, 6, CLOCK) == 0
     assert ids(stored_events(store)) == ids(events)[1:]
-    assert later <= set(store.folders(table))
+    assert [folder.partition for folder in store.folders(EVENTS) ^ later] == [cutoff_hour]
+    awaiting = {path for path in store.unused_folders() if "/tables/" in path}
+    assert len(outdated) == 3 and awaiting == set(map(store.location, outdated))
     assert ids(stored_events(store, at("2024-01-01 23:58:00"), at("2024-01-02 00:00:40"))) == [
         "e06",
         "e07",
@@ -154,21 +115,39 @@ def test_a_prune_keeps_the_cutoff_and_later_hours(store, events, monkeypatch, mi
     assert ids(stored_events(store)) == ["e09", "e10", "e11", "e12"]
 
 
-def test_thin_hours_share_a_folder(store, events):
-    table = replace(EVENTS, min_partition_rows=5)
-    store.commit(Change(table, events))
-    assert sorted(f.partition for f in store.folders(table)) == [MIXED, MINUTE // 60]
+def test_a_range_opens_no_file_of_another_hour(store, events):
+    maintenance.restore(store, events=events)
+    for folder in store.folders(EVENTS) - store.folders(EVENTS, [MINUTE // 60 - 1]):
+        for file in Path(store.location(folder)).glob("*.parquet"):
+            file.write_bytes(b"spoilt on purpose, so that opening it would fail")
+    last_hour = stored_events(store, at("2024-01-01 23:00:00"), at("2024-01-02 00:00:00"))
+    assert ids(last_hour) == ["e03", "e04", "e05", "e06"]
 
 
-def test_an_export_used_in_place_is_never_changed(store, tmp_path):
-    export = drop_files(tmp_path / "export", [BOUNDARY_EVENTS], EVENT_SCHEMA)
-    before = {path: path.read_bytes() for path in Path(export).iterdir()}
-    maintenance.restore(store, events=export)
-    assert prune_events(store, 6, CLOCK) == 1
-    assert not any(folder.external for folder in store.folders(EVENTS))
-    maintenance.flush_stores(store)
-    store.sweep(grace_seconds=0)
-    assert {path: path.read_bytes() for path in Path(export).iterdir()} == before
+@pytest.mark.parametrize("report", [reports.history_dashboard, reports.history_console])
+def test_a_history_report_takes_two_scans_and_skips_old_hours(store, events, report):
+    maintenance.restore(store, events=events)
+    plan = physical_plan(report(hourly_events(store), CLOCK))
+    assert plan.count("ReadSchema") == 2 and "struct<bot:boolean,length:int>" in plan
+    assert re.search(rf"PartitionFilters: .*epoch_hour#\w+ >= {MINUTE // 60 - 1}\)", plan)
+    assert bag(report(hourly_events(store), CLOCK)) == bag(report(events, CLOCK))
+
+
+def test_retention_cycles_let_a_pruned_id_return(spark, store):
+    clocks = [CLOCK + timedelta(hours=hours) for hours in range(3)]
+    cutoff, long_ago = CLOCK - timedelta(hours=6), CLOCK - timedelta(days=9)
+    maintenance.restore(store, events=events_frame(spark, [event(id="a", dt=cutoff)]))
+    sent = [("a", CLOCK, long_ago), ("b", long_ago, CLOCK), ("a", CLOCK, clocks[1])]
+    deliveries = [
+        dict(arrival_no=n, received_at=received, type="edit", meta=dict(id=key, dt=dt.isoformat()))
+        for n, (key, dt, received) in enumerate(sent)
+    ]
+    deliveries = frame(spark, deliveries, DELIVERY_SCHEMA)
+    assert rows(maintenance.run_retention_cycles(store, deliveries, clocks)) == [
+        (clocks[0], 0, 1, 2, long_ago),
+        (clocks[1], 2, 1, 1, CLOCK),
+        (clocks[2], 0, 0, 1, CLOCK),
+    ]
 
 
 def test_merging_a_batch_again_adds_nothing(spark, store):
@@ -225,7 +204,9 @@ def test_totals_outlive_their_minutes_and_a_rebuild_replaces_them(store, events)
 
 
 def test_a_flush_reports_the_store_that_it_could_not_empty(store, events):
-    store.commit(Change(EVENTS, events), Change(Table(counter_store.COUNTERS.name, "id bigint")))
+    store.commit(Change(EVENTS, events), counter_store.counting(events, "dt"))
+    for file in Path(store.root, "tables", "counters").rglob("*.parquet"):
+        file.write_bytes(b"spoilt on purpose")
     with pytest.raises(maintenance.FlushError) as raised:
         maintenance.flush_stores(store)
     assert list(raised.value.failures) == ["counters"]

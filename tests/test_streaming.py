@@ -10,14 +10,13 @@ from changeflow.operators import counters, decoding, rolling, time_series
 from changeflow.plans import behavior_sql, live_sql
 from changeflow.schemas import DELIVERY_SCHEMA, FEED_LINE_SCHEMA
 from changeflow.sources.tables import TABLE_SCHEMAS, read_deliveries, read_feed, stream_table
-from changeflow.stores import store as store_module
 from changeflow.stores.store import Progress, Store
 from changeflow.streaming import activity, event_time, followups, watermarked, windows
 from changeflow.streaming import counters as live
 from changeflow.streaming.counters import ARRIVAL
 from changeflow.streaming.runner import RunLimits
 from tests.samples import odd_deliveries, odd_events, odd_feed
-from tests.support import assert_matches_sql, bag, drop_files, in_parts, plan_cases, rows
+from tests.support import assert_matches_sql, at, bag, drop_files, in_parts, plan_cases, rows
 
 
 def keep_top_users(*args):
@@ -34,6 +33,7 @@ DELIVERY_JOBS = [
     (windows.publish_sliding_counters, live_sql.STREAM_SLIDING_COUNTERS),
     (windows.publish_top_users, live_sql.STREAM_ROLLING_TOP_USERS),
     (windows.publish_wiki_spike_scores, live_sql.STREAM_WIKI_SPIKE_SCORES),
+    (windows.publish_burst_alerts, live_sql.STREAM_BURST_ALERTS),
     (activity.keep_minute_activity, live_sql.STREAM_EVENT_TIME_ACTIVITY),
 ]
 EVENT_JOBS = [
@@ -63,8 +63,7 @@ def ordered_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize(("job", "statement"), plan_cases(DELIVERY_JOBS + EVENT_JOBS))
-def test_restarted_job_matches_sql(spark, store, shuffled_dir, monkeypatch, job, statement):
-    monkeypatch.setattr(store_module, "MERGE_FAN_IN", 2)
+def test_restarted_job_matches_sql(spark, store, shuffled_dir, job, statement):
     table = "raw_events" if (job, statement) in EVENT_JOBS else "change_events"
     stream = stream_table(spark, shuffled_dir, table, files_per_batch=1)
     job(store, stream, RunLimits(batches=1))
@@ -87,15 +86,33 @@ def test_a_lost_checkpoint_is_an_error_rather_than_a_recount(spark, store, order
         live.keep_total_board(store, stream_table(spark, ordered_dir, "change_events"))
 
 
-def test_alerts_survive_a_crash_between_their_write_and_the_checkpoint(
+def test_keyed_state_survives_a_crash_between_the_marker_and_the_checkpoint(
     spark, store, ordered_dir, monkeypatch
 ):
     stream = stream_table(spark, ordered_dir, "change_events", files_per_batch=1)
-    monkeypatch.setattr(store, "compact", lambda *_: 1 / 0)
-    with pytest.raises(ZeroDivisionError):
-        watermarked.keep_burst_alerts(store, stream)
-    alerts = watermarked.keep_burst_alerts(Store(spark, store.root), stream)
-    assert assert_matches_sql(alerts, ordered_dir, live_sql.STREAM_BURST_ALERTS) > 0
+    commit = store.commit
+
+    def commit_and_die(*changes, **progress):
+        commit(*changes, **progress)
+        if changes:
+            raise OSError("the machine is gone")
+
+    monkeypatch.setattr(store, "commit", commit_and_die)
+    with pytest.raises(OSError):
+        activity.keep_minute_activity(store, stream)
+    minutes = activity.keep_minute_activity(Store(spark, store.root), stream)
+    assert assert_matches_sql(minutes, ordered_dir, live_sql.STREAM_EVENT_TIME_ACTIVITY) > 0
+
+
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_a_row_dated_ahead_silences_no_alert(spark, store, tmp_path, files_per_batch):
+    start = at("2024-01-01 23:58:00")
+    burst = [{"type": "edit", "wiki": "en", ARRIVAL: start}] * 5
+    ahead = [{"type": "edit", "wiki": "de", ARRIVAL: start + timedelta(days=400)}]
+    drop_files(tmp_path / "change_events.parquet", [ahead, burst[:3], burst[3:]], DELIVERY_SCHEMA)
+    stream = stream_table(spark, tmp_path, "change_events", files_per_batch=files_per_batch)
+    expected = [("en", start + timedelta(minutes=later), 5, 5, 12) for later in range(5)]
+    assert sorted(rows(windows.publish_burst_alerts(store, stream))) == expected
 
 
 def boards_at_once(deliveries):
