@@ -1,14 +1,15 @@
 """Find the documents that contain an item of a benchmark, with built-in Spark functions only.
 
 An item is contained in a document that has at least `threshold` of its distinct word shingles.
-Their Jaccard similarity is then still tiny, so two MinHash signatures would hardly ever agree.
-Instead, only the item is reduced to its smallest hashes, and each document is searched for those.
-See Koslicki and Zabeti, "Improving MinHash via the containment index" (2019).
-
-Items are partitioned by size, and each partition's bounds set its signature length and number of
-hits, as in Zhu and others, "LSH Ensemble" (2016). A signature is longer than the number of
-shingles that a containing document can lack, so the search misses nothing. Its candidates are
-then verified on the shingles' text.
+Their Jaccard similarity is then still tiny, so MinHash signatures of one fixed length would hardly
+ever agree. Instead, an item's signature is its smallest hashes, and a document's is all its hashes
+up to a ceiling, so that it grows with the document. See Broder, "On the resemblance and containment
+of documents" (1997).
+
+Items are partitioned by size, as in Zhu and others, "LSH Ensemble" (2016). A partition's bounds set
+its signature length, its ceiling, the hits that make a candidate, and which documents are large
+enough to be searched for it. A signature is longer than the number of shingles that a containing
+document can lack, so the search misses nothing. Candidates are verified on the shingles' text.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -49,42 +50,46 @@ def _shingle_set(width: int) -> Column:
 
 
 def _index_items(benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Give each item its `signature`, and the `min_hits` and `min_words` of its size partition."""
-    largest = F.pow(2, F.ceil(F.log2(F.size("shingles"))))
+    """Give each item its `signature` and `min_hits`. Partition `p` has up to `2**p` shingles."""
+    largest = F.pow(2, "partition")
     may_lack = (largest - F.floor(largest * threshold)).cast("int")
     hashes = F.array_distinct(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
     return (
         benchmark.select("item_id", _shingle_set(width).alias("shingles"))
         .where(F.col("shingles").isNotNull())
         .distinct()
+        .withColumn("item", F.xxhash64("item_id", "shingles"))
+        .withColumn("partition", F.ceil(F.log2(F.size("shingles"))))
         .withColumn("signature", F.slice(F.sort_array(hashes), 1, may_lack + _SURE_HITS))
-        .withColumns(
-            {
-                "item": F.xxhash64("item_id", "shingles"),
-                "min_hits": F.size("signature") - may_lack,
-                "min_words": F.floor(largest / 2 * threshold) + (width - 1),
-            }
-        )
+        .withColumn("min_hits", F.size("signature") - may_lack)
     )
 
 
-def _search(docs: DataFrame, index: DataFrame, width: int) -> DataFrame:
-    """List, for each document that has any, the `items` of whose signatures it has enough."""
-    postings = index.select("item", "min_hits", "min_words", F.explode("signature").alias("hash"))
-    words = F.col("words")
-    window = F.explode(word_windows(words, width)).alias("window")
+def _document_signatures(
+    docs: DataFrame, index: DataFrame, width: int, threshold: float
+) -> DataFrame:
+    """List each `hash` up to the ceilings of the partitions whose items a document could hold."""
+    partitions = index.groupBy("partition").agg(F.max(F.array_max("signature"))).collect()
+    n_shingles = F.size("words") - (width - 1)
+    ceilings = (F.when(n_shingles >= threshold * 2**p / 2, ceiling) for p, ceiling in partitions)
     return (
         docs.select(*key_columns(), _plain_words().alias("words"))
-        .withColumn("n_words", F.size(words))
-        .select(*KEY, "n_words", window)
+        .withColumn("ceiling", F.array_max(F.array(*ceilings).cast("array<long>")))
+        .select(*KEY, "ceiling", F.explode(word_windows(F.col("words"), width)).alias("window"))
         .withColumn("hash", F.xxhash64(_shingle(F.col("window"), width)))
-        .join(broadcast_if_small(postings), "hash")
-        .where(F.col("n_words") >= F.col("min_words"))
+        .where(F.col("hash") <= F.col("ceiling"))
+    )
+
+
+def _search(signatures: DataFrame, index: DataFrame) -> DataFrame:
+    """Pair each document with every `item` with which it shares enough of a signature."""
+    postings = index.select("item", "min_hits", F.explode("signature").alias("hash"))
+    return (
+        signatures.join(broadcast_if_small(postings), "hash")
         .groupBy(*KEY, "item", "min_hits")
         .agg(F.count_distinct("hash").alias("hits"))
         .where(F.col("hits") >= F.col("min_hits"))
-        .groupBy(*KEY)
-        .agg(F.collect_list("item").alias("items"))
+        .select(*KEY, "item")
     )
 
 
@@ -95,20 +100,19 @@ def _matches(
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     docs = docs.select("doc_id", "text")
     index = scratch.save(_index_items(benchmark, width, threshold))
-    candidates = scratch.save(_search(docs, index, width))
+    candidates = scratch.save(_search(_document_signatures(docs, index, width, threshold), index))
     wanted = index.select(
         "item",
         "item_id",
         F.size("shingles").cast("long").alias("n_shingles"),
         F.explode("shingles").alias("shingle"),
     )
-    pairs = candidates.select(*KEY, F.explode("items").alias("item"))
     return (
         join_facts(docs, candidates.select(*KEY), "left_semi")
         .select(*key_columns(), "text")
         .select(*KEY, F.explode(_shingle_set(width)).alias("shingle"))
         .join(broadcast_if_small(wanted), "shingle")
-        .join(broadcast_if_small(pairs), [*KEY, "item"], "left_semi")
+        .join(broadcast_if_small(candidates), [*KEY, "item"], "left_semi")
         .groupBy(*KEY, "item", "item_id", "n_shingles")
         .agg(F.count_distinct("shingle").alias("n_shared"))
         .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
