@@ -71,7 +71,8 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     unigram model. The rules are those of the `tokenizers` library's Unigram: scores add up in
     double precision, and of equally good paths to a position the one with the longest last piece
     wins. An unknown character costs its UTF-8 bytes if the model has byte pieces. Otherwise a run
-    of them is one token.
+    of them is one token. SentencePiece breaks ties alike, but adds in single precision, so that it
+    can miss the best path where scores are huge, as those of the spaces in a BPE model are.
 
     Each row is counted whole and alone, without a shuffle, so repeated rows count again. A null or
     empty text has 0 tokens. A column named `n_tokens` is replaced, and an empty table gives no

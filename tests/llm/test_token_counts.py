@@ -1,3 +1,5 @@
+import struct
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -5,7 +7,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
 from changeflow.llm import queries, token_counts
-from changeflow.llm.vocabulary import text_pieces
+from changeflow.llm.vocabulary import read_model, text_pieces
 from tests.llm.support import documents, in_any_order, odd_rows, physical_plan, prose
 
 TIED_SCORES = st.dictionaries(
@@ -34,6 +36,16 @@ def test_ties_and_unknown_characters_go_as_in_the_tokenizer(scores, word, byte_f
     assert token_counts._WordCounts(scores, byte_fallback)[word] == expected
 
 
+def test_sentencepiece_agrees_on_a_unigram_model(spark, piece_model, sample_docs, tmp_path):
+    # The spaces' score is brought within single precision, and an appended field sets the type.
+    tamed = read_model(piece_model).replace(struct.pack("<f", -1e9), struct.pack("<f", -4e4))
+    (tmp_path / "unigram.model").write_bytes(tamed + b"\x12\x02\x18\x01")
+    model = str(tmp_path / "unigram.model")
+    encode = SentencePieceProcessor(model_file=model).encode
+    counted = token_counts.count_tokens(documents(spark, sample_docs + odd_rows()), model).collect()
+    assert [row.n_tokens for row in counted] == [len(encode(row.text or "")) for row in counted]
+
+
 def test_odd_rows(spark, piece_model, full_count):
     texts = ["   a    b ", " " * 99, "x" * 50_000, prose(1, 100_000), "1 2\n\n3"]
     rows = [*odd_rows(), *enumerate(texts), (None, "no id"), (4, texts[4])]
