@@ -1,6 +1,6 @@
 """Operators that turn a corpus of documents and conversations into training data.
 
-Document operators take a DataFrame with `doc_id` and `text`, and agree on these rules:
+Document operators take a DataFrame with an integer `doc_id` and a `text`, by these rules:
 
 - A null text counts as empty. Texts are always read whole, however long they are.
 - A null `doc_id` counts as the largest id, so that such a document is never the original.

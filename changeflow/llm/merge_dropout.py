@@ -55,7 +55,8 @@ class _Merges:
         self.character_ids[list(characters)] = list(characters.values())
 
         def known(pairs):
-            return (self.pair(pieces[a], pieces[b]) for a, b in pairs if a in pieces and b in pieces)
+            whole = (pair for pair in pairs if all(part in pieces for part in pair))
+            return (self.pair(pieces[left], pieces[right]) for left, right in whole)
 
         self.results = {
             pair: n
@@ -122,11 +123,8 @@ class _Agendas:
 
     def _merge(self, left: np.ndarray) -> None:
         right = self.after[left]
-        self.symbols[left], self.alive[right], self.ranks[right] = (
-            self.candidates[left],
-            False,
-            _NO_MERGE,
-        )
+        self.symbols[left] = self.candidates[left]
+        self.alive[right], self.ranks[right] = False, _NO_MERGE
         self.after[left] = following = self.after[right]
         self.before[following] = left
         for first, second in ((self.before[left], left), (left, following)):
@@ -160,7 +158,7 @@ class _Agendas:
 
 
 def _encode(merges: _Merges, texts: Texts, keys: np.ndarray, dropout: float) -> pa.Array:
-    """Encode UTF-8 texts, whose `keys` seed the draws. Characters that are no piece become bytes."""
+    """Encode texts, whose `keys` seed the draws. Characters that are no piece become bytes."""
     if not texts.data.size:
         return pa.array([[]] * len(keys), pa.list_(pa.int32()))
     characters = np.frombuffer(texts.data.tobytes().decode().encode("utf-32-le"), "<u4")
@@ -179,7 +177,8 @@ def _encode(merges: _Merges, texts: Texts, keys: np.ndarray, dropout: float) ->
     ids, pieces = merges.byte_ids[texts.data], np.flatnonzero(agendas.alive & ~unknown)
     ids[first_bytes[pieces]], emitted[first_bytes[pieces]] = agendas.symbols[pieces], True
     places = np.flatnonzero(emitted)
-    return pa.ListArray.from_arrays(np.searchsorted(places, texts.offsets).astype("i4"), ids[places])
+    firsts = np.searchsorted(places, texts.offsets).astype(np.int32)
+    return pa.ListArray.from_arrays(firsts, ids[places])
 
 
 def encode_pieces(
@@ -230,6 +229,6 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
         return pa.chunked_array(spelled, pa.binary()).combine_chunks()
 
     def unprefixed(text: Column) -> Column:
-        return F.when(text.startswith(prefix), F.substr(text, F.lit(len(prefix) + 1))).otherwise(text)
+        return F.substr(text, F.when(text.startswith(prefix), len(prefix) + 1).otherwise(1))
 
     return let(F.make_valid_utf8(spell(ids.cast("array<int>")).cast("string")), unprefixed)

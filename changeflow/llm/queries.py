@@ -104,7 +104,8 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """Count the pieces of every document's best unigram segmentation."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
     n_bytes = F.octet_length(whole_text()).cast("long").alias("n_bytes")
-    return count_tokens(read_documents(spark, data_dir), model).select("doc_id", n_bytes, "n_tokens")
+    counted = count_tokens(read_documents(spark, data_dir), model)
+    return counted.select("doc_id", n_bytes, "n_tokens")
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,8 @@ def _list_phrases(docs: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]
         digests = np.add.reduceat(hashes, triggers)[:-1] + hashes[triggers[1:]]
         starts, ends = base + triggers[:-1], base + triggers[1:] + TRIGGER_BYTES
         owners = texts.owners(starts)
-        own = (starts < base + step) & (ends <= np.minimum(texts.offsets[owners + 1], starts + window))
+        fits = ends <= np.minimum(texts.offsets[owners + 1], starts + window)
+        own = fits & (starts < base + step)
         origins = texts.offsets[owners[own]]
         yield _located(
             docs,

@@ -10,8 +10,8 @@ SCHEMA = "doc_id long, text string"
 # Names that the operators use for their results or along the way.
 CLASHING = (
     "_added __added text_hash start end words window hash block blocks key shard salt bytes first "
-    "regions anchor row n_removed removed_spans kept_bytes kept rejected_by n_words findings labels "
-    "score n_tokens ids fingerprint component_id item item_id items part at is_first n_rows"
+    "regions anchor row n_removed removed_spans kept_bytes kept rejected_by n_words findings "
+    "labels score n_tokens ids fingerprint component_id item item_id items part at is_first n_rows"
 ).split()
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "  two words here \n", "É ß İ 😀 \x00 ▁ 漢字"]

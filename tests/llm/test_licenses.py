@@ -15,7 +15,8 @@ MIT = next(template.text for template in DEFAULT_TEMPLATES if template.name == "
 
 
 def scanned(spark, texts, *options) -> list:
-    return scan_licenses(documents(spark, list(enumerate(texts))), *options).sort("doc_id").collect()
+    docs = documents(spark, list(enumerate(texts)))
+    return scan_licenses(docs, *options).sort("doc_id").collect()
 
 
 def key_phrases(doc_id, text) -> tuple:

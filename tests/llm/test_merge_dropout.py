@@ -65,7 +65,8 @@ def test_draws_follow_seed_and_id_but_not_the_partitioning(spark, piece_model):
     docs = documents(spark, [(n, prose(4, 200)) for n in (1, 1, 2, 3)])
 
     def ids(frame, seed):
-        return [r.ids for r in encode_pieces(frame, piece_model, seed=seed).sort("doc_id").collect()]
+        encoded = encode_pieces(frame, piece_model, seed=seed)
+        return [row.ids for row in encoded.sort("doc_id").collect()]
 
     first = ids(docs, 0)
     assert first == ids(docs.coalesce(1), 0)

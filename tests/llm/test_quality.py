@@ -31,8 +31,8 @@ def base_signals(text) -> tuple:
     phrases = [tuple(found[at : at + 5]) for at in range(len(found) - 4)]
     times = Counter(phrases)
     repeated = {at + n for at, phrase in enumerate(phrases) if times[phrase] > 1 for n in range(5)}
-    symbols = re.findall("[#*$%&|<>]", text or "")
-    return len(found), len("".join(found)), len(symbols), len(lines) - len(set(lines)), len(repeated)
+    n_symbols = len(re.findall("[#*$%&|<>]", text or ""))
+    return len(found), len("".join(found)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_each_rule_rejects_its_junk_and_prose_stays(spark):

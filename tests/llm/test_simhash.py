@@ -27,7 +27,8 @@ def components(vertices, edges) -> dict:
 
 def within(values, distance) -> dict:
     pairs = combinations(set(values), 2)
-    return components(values, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance))
+    near = ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance)
+    return components(values, near)
 
 
 def comparing_every_pair(rows) -> list[tuple]:
@@ -35,7 +36,7 @@ def comparing_every_pair(rows) -> list[tuple]:
     group = within([value for _, value in printed], 4)
 
     def smallest(value):
-        return min((n for n, other in printed if other in group[value] and n is not None), default=None)
+        return min({n for n, other in printed if other in group[value]} - {None}, default=None)
 
     return in_any_order((doc_id, f"{value:016x}", smallest(value)) for doc_id, value in printed)
 
