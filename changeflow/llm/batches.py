@@ -43,11 +43,11 @@ class Texts(NamedTuple):
         """For every position, how much of its text is left."""
         return np.repeat(self.offsets[1:], np.diff(self.offsets)) - np.arange(len(self.data))
 
-    def words(self) -> tuple["Texts", np.ndarray]:
-        """Split at ASCII white space. Also return where each text's words begin among all."""
+    def words(self, cuts: np.ndarray | slice = slice(0)) -> tuple["Texts", np.ndarray]:
+        """Split at ASCII white space and at `cuts`. Also return where each text's words begin."""
         solid = (self.data != 0x20) & (self.data - np.uint8(0x09) > 4)
         after_gap = np.concatenate([[True], ~solid])
-        after_gap[self.offsets] = True
+        after_gap[self.offsets] = after_gap[cuts] = True
         opens = solid & after_gap[:-1]
         letters = self.data[solid]
         words = Texts(letters, np.append(np.flatnonzero(opens[solid]), len(letters)))

@@ -21,7 +21,9 @@ from changeflow.llm.vocabulary import read_model, valid_text
 from changeflow.llm.wavelet import WaveletMatrix
 from changeflow.operators.skew import broadcast_if_small
 
-_SHARDS = "part int, at long, n_tokens long, doc_ids array<long>, lengths array<long>, matrix binary"
+_SHARDS = (
+    "part int, at long, n_tokens long, doc_ids array<long>, lengths array<long>, matrix binary"
+)
 _PARTS = "part int, part_start long"
 
 # How much text a task encodes. The more it has, the more of its words it has seen before.
@@ -30,23 +32,40 @@ _PART_BYTES = 256 * 1024**2
 # A task remembers the ids of this many bytes of distinct words.
 _REMEMBERED_BYTES = 24 * 1024**2
 
+# A rare word that stands between those that are encoded together.
+_SEPARATOR = b" \x01 "
+
 
 class _Encoder:
-    """Encodes texts. If the tokenizer drops white space, it sees each distinct word only once."""
+    """Encodes texts, where possible by showing the tokenizer each distinct word only once.
+
+    That needs a tokenizer that drops white space and parts letters from a comma or full stop after
+    them. One that fails a probe for this gets whole texts.
+    """
 
     def __init__(self, definition: bytes):
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._ids = pa.array([], pa.binary()), self._tokenize([])
-        probe = b" It's  one,\ttwo\r\n\x0b\x0c3 4 of the "
-        whole, by_word = self._tokenize([probe]), self._tokenize(probe.split())
-        self._by_word = whole.flatten() == by_word.flatten()
+        self._separator = self._tokenize([_SEPARATOR]).values.to_numpy()
+        probe = b" It's  one,\ttwo.\r\n\x0b\x0c3 4 of the U.S., e.g. this... "
+        by_word, _ = self._encode_words(pa.array([probe]))
+        self._by_word = np.array_equal(by_word, self._tokenize([probe]).values)
 
     def _tokenize(self, texts: Sequence[bytes]) -> pa.Array:
-        encode = self._tokenizer.encode
-        ids = (encode(text.decode(), add_special_tokens=False).ids for text in texts)
-        return pa.array(ids, pa.list_(pa.int32()), size=len(texts))
+        encode = self._tokenizer.encode_batch_fast
+        ids = [encode([text.decode()], add_special_tokens=False)[0].ids for text in texts]
+        return pa.array(ids, pa.list_(pa.int32()))
+
+    def _tokenize_words(self, words: Sequence[bytes]) -> pa.Array:
+        """Encode many words in one call, unless one of them holds the separator's id itself."""
+        ids = self._tokenize([_SEPARATOR.join([*words, b""])]).values.to_numpy()
+        ends = np.flatnonzero(np.isin(ids, self._separator))
+        if len(ends) != len(words):
+            return self._tokenize(words)
+        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         # Hashing the few new words and probing with the many known ones needs less memory.
@@ -55,21 +74,26 @@ class _Encoder:
         slots[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         unseen = distinct.filter(slots < 0)
         slots[slots < 0] = len(self._words) + np.arange(len(unseen))
-        some = (unseen[at : at + 4096].to_pylist() for at in range(0, len(unseen), 4096))
-        ids = pa.concat_arrays([self._ids, *map(self._tokenize, some)])
+        some = (unseen[at : at + 512].to_numpy(False) for at in range(0, len(unseen), 512))
+        ids = pa.concat_arrays([self._ids, *map(self._tokenize_words, some)])
         if self._words.nbytes + unseen.nbytes <= _REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, unseen]), ids
         return ids.take(slots)
 
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = Texts.from_arrow(texts)
+        stops = np.flatnonzero((texts.data == ord(",")) | (texts.data == ord(".")))
+        words, firsts = texts.words(stops[texts.data[stops - 1] - np.uint8(ord("a")) < 26])
+        numbered = words.to_arrow().dictionary_encode()
+        ids = self._look_up(numbered.dictionary).take(numbered.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[firsts]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return all ids, and the offsets at which each text's begin."""
         if self._by_word:
-            words, firsts = Texts.from_arrow(texts).words()
-            numbered = words.to_arrow().dictionary_encode()
-            ids = self._look_up(numbered.dictionary).take(numbered.indices)
-        else:
-            ids, firsts = self._tokenize(texts.to_pylist()), slice(None)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[firsts]
+            return self._encode_words(texts)
+        ids = self._tokenize(texts.to_pylist())
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
 
 
 def write_token_shards(

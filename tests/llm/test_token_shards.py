@@ -23,7 +23,8 @@ def encoded(rows, name=queries.WORD_TOKENIZER) -> list[tuple]:
 
 
 def written(spark, folder, rows, name=queries.WORD_TOKENIZER) -> TokenShards:
-    write_token_shards(documents(spark, rows), str(folder), tokenizer_file(name), 2, shard_bytes=900)
+    docs = documents(spark, rows)
+    write_token_shards(docs, str(folder), tokenizer_file(name), end_id=2, shard_bytes=900)
     return TokenShards(spark, str(folder))
 
 
@@ -47,7 +48,7 @@ def test_the_matrix_answers_as_the_plain_sequence_does(size, n_ids, seed):
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_rows_read_back_in_id_order(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(token_shards, "_REMEMBERED_BYTES", 2000)
-    texts = ["a<|endoftext|>b <|startoftext|>", "ΟΔΟΣ Σ e ́ x\x1cy\x85z", "it 's it's"]
+    texts = ["a<|endoftext|>b <|startoftext|>", "ΟΔΟΣ Σ e ́ x\x1cy\x85z", "it's.. \x01 a,'s"]
     texts += [prose(n, n) for n in range(60)] + [prose(1, 100_000), "x" * 20_000]
     rows = [(None, "no id"), *odd_rows(), *enumerate(texts, -9), *[(500, "twice")] * 2][::-1]
     stored = written(spark, tmp_path, rows, name).documents().sort("start").collect()
