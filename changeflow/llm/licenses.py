@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from changeflow.llm.batches import in_portions
-from changeflow.llm.corpus import whole_text
+from changeflow.llm.corpus import add_fields, whole_text
 from changeflow.llm.license_templates import DEFAULT_TEMPLATES, Template
 from changeflow.llm.suffix_automaton import SuffixAutomaton
 
@@ -22,11 +22,8 @@ from changeflow.llm.suffix_automaton import SuffixAutomaton
 _FOLD = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 
 _SPAN_FIELDS = dict.fromkeys(("start", "end", "template_start", "template_end"), pa.int64())
-_FINDINGS = pa.list_(
-    pa.struct(
-        {"template": pa.string(), "label": pa.string(), **_SPAN_FIELDS, "coverage": pa.float64()}
-    )
-)
+_FINDING = {"template": pa.string(), "label": pa.string(), **_SPAN_FIELDS, "coverage": pa.float64()}
+_SCAN = pa.struct({"n_words": pa.int64(), "findings": pa.list_(pa.struct(_FINDING))})
 
 
 class _Chain(NamedTuple):
@@ -112,7 +109,7 @@ def scan_licenses(
     max_gap: int = 16,
     min_coverage: float = 0.6,
 ) -> DataFrame:
-    """Add each document's `findings`, their distinct sorted `labels`, and a `score`.
+    """Add each document's `n_words`, its `findings`, their distinct sorted `labels`, and a `score`.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
     Matches of `min_match` words or more are chained across gaps of up to `max_gap` words. A chain
@@ -129,21 +126,21 @@ def scan_licenses(
     def prepare():
         index = _TemplateIndex(templates, min_match)
 
-        def find(text: bytes) -> Iterator[tuple]:
-            for number, matches in index.long_matches(_words(text)).items():
+        def find(words: list[bytes]) -> Iterator[tuple]:
+            for number, matches in index.long_matches(words).items():
                 template = templates[number]
                 for *span, covered in _chain(matches, max_gap):
                     if (coverage := covered / index.sizes[number]) >= min_coverage:
                         yield template.name, template.label, *span, coverage
 
-        def scan(texts: pa.Array) -> pa.Array:
-            found = (sorted(find(text), key=lambda f: (f[2], f)) for text in texts.to_pylist())
-            return pa.array(list(found), _FINDINGS)
+        def scan(text: bytes) -> tuple:
+            words = _words(text)
+            return len(words), sorted(find(words), key=lambda finding: (finding[2], finding))
 
-        return scan
+        return lambda texts: pa.array([scan(text) for text in texts.to_pylist()], _SCAN)
 
-    findings = in_portions(prepare, from_arrow_type(_FINDINGS), whole_text().cast("binary"))
-    return docs.withColumn("findings", findings).withColumns(
+    scanned = in_portions(prepare, from_arrow_type(_SCAN), whole_text().cast("binary"))
+    return add_fields(docs, scanned).withColumns(
         {
             "labels": F.sort_array(F.array_distinct("findings.label")),
             "score": F.coalesce(F.array_max("findings.coverage"), F.lit(0.0)),

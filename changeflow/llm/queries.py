@@ -83,13 +83,12 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every document. The `base` columns tell of the key phrases alone."""
     key_phrases = [template.name for template in KEY_PHRASES]
     base = F.filter("findings", lambda finding: finding.template.isin(key_phrases))
-    n_words = F.regexp_count(whole_text(), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
     return (
         scan_licenses(read_documents(spark, data_dir))
         .withColumn("base", base)
         .select(
             "doc_id",
-            n_words.cast("long").alias("n_words"),
+            "n_words",
             F.size("base").cast("long").alias("n_base"),
             F.array_min("base.start").alias("first_word"),
             F.array_max("base.start").alias("last_word"),

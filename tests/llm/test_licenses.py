@@ -56,7 +56,7 @@ def test_a_longer_match_elsewhere_does_not_hide_a_template(spark):
     [row] = scanned(spark, ["z a b c d e f g h"], templates)
     expected = [("long", "x", 1, 9, 0, 8, 1.0), ("inner", "y", 3, 7, 1, 5, 0.8)]
     assert list(map(tuple, row.findings)) == expected
-    assert row.n_words == "extra"
+    assert (row.n_words, row.start) == (9, "extra")
 
 
 def test_no_rows_or_no_wording(spark):
