@@ -9,7 +9,7 @@ has to meet. The hashes only route: every removal is a match of the words themse
 of two 64-bit hashes could at worst send one window to the wrong shard.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -28,10 +28,10 @@ from changeflow.operators import skew
 from changeflow.scratch import Scratch
 
 # A block holds the windows that start at this many consecutive words.
-BLOCK_WINDOWS = 128
+BLOCK_WINDOWS = 64
 
 # Reference blocks go to their shard in runs of this many, so that a copy meets few shards.
-_RUN_BLOCKS = 16
+_RUN_BLOCKS = 32
 
 _MAX_BROADCAST_SHARDS = 1024
 
@@ -100,9 +100,12 @@ def _keys(
     return texts.mapInArrow(list_keys, "key long, doc_id long, block int")
 
 
-def _shared(keys: DataFrame) -> DataFrame:
-    """The keys that several documents have, with the first of those and a block of it."""
-    return (
+def _shared(keys: DataFrame, scratch: Scratch) -> DataFrame:
+    """The keys that several documents have, with the first of those and a block of it.
+
+    They are saved, because Spark splits a hot key in a join only if neither side aggregates.
+    """
+    return scratch.save(
         keys.groupBy("key")
         .agg(
             F.min("doc_id").alias("source_id"),
@@ -110,6 +113,7 @@ def _shared(keys: DataFrame) -> DataFrame:
             F.max("doc_id").alias("last_id"),
         )
         .where(F.col("source_id") < F.col("last_id"))
+        .drop("last_id")
     )
 
 
@@ -118,7 +122,7 @@ def _suspect_blocks(docs: DataFrame, width: int, scratch: Scratch) -> DataFrame:
     texts = docs.select(*key_columns(), F.lit(0).alias("block"), whole_text().alias("text"))
     seeds = _keys(texts, width, _window_seeds)
     suspects = scratch.save(
-        seeds.join(_shared(seeds), "key", "left_semi")
+        seeds.join(_shared(seeds, scratch), "key", "left_semi")
         .select("doc_id", "block")
         .distinct()
         .groupBy("doc_id")
@@ -147,7 +151,7 @@ def _deal_to_shards(blocks: DataFrame, width: int, shard_words: int, scratch: Sc
     """
     windows = _keys(blocks, width, _window_hashes)
     routes = scratch.save(
-        windows.join(_shared(windows), "key")
+        windows.join(_shared(windows, scratch), "key")
         .where(F.col("source_id") < F.col("doc_id"))
         .select("doc_id", "block", "source_id", "source_block")
         .distinct()
@@ -181,7 +185,7 @@ def _busiest_automata(dealt: DataFrame, shards: DataFrame, budget: int) -> dict[
     return {row.shard: bytes(row.automaton) for row in built.collect()}
 
 
-def _long_matches(rows: Iterable[dict], automata: Mapping[int, bytes], width: int) -> Iterator[dict]:
+def _long_matches(rows: Iterable[dict], automata: dict[int, bytes], width: int) -> Iterator[dict]:
     """Stream blocks through their shard's automaton, and yield the maximal matches of `width` up.
 
     A shard that is not among the `automata` is built from its reference rows, which come first.
