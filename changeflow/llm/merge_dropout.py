@@ -14,15 +14,19 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from changeflow.llm.batches import Texts, in_portions, mix, offsets_of
-from changeflow.llm.corpus import key_columns, let
+from changeflow.llm.corpus import add_fields, key_columns, let
 from changeflow.llm.vocabulary import SPACE_MARK, read_model, text_pieces, valid_text
 
+# Encoding keeps a dozen arrays for each character, so it takes smaller portions than other work.
+_PORTION_BYTES = 2**18
+
 _NO_MERGE = np.iinfo(np.int32).max
 
 # Words up to these lengths advance their agendas together. A longer one gets a heap of its own.
@@ -44,11 +48,9 @@ class _Merges:
         if not all(map(processor.is_byte, self.byte_ids.tolist())):
             raise ValueError("a model without byte pieces cannot decode every text")
 
-        self.spellings = [b""] * self.size
-        for piece, n in pieces.items():
-            self.spellings[n] = piece.encode()
-        for byte, n in enumerate(self.byte_ids):
-            self.spellings[n] = bytes([byte])
+        spellings = {n: piece.encode() for piece, n in pieces.items()}
+        spellings |= {n: bytes([byte]) for byte, n in enumerate(self.byte_ids.tolist())}
+        self.spellings = pa.array([spellings.get(n, b"") for n in range(self.size + 1)])
 
         characters = {ord(piece): n for piece, n in pieces.items() if len(piece) == 1}
         self.character_ids = np.full(max(characters) + 2, self.size)
@@ -181,31 +183,43 @@ def _encode(merges: _Merges, texts: Texts, keys: np.ndarray, dropout: float) ->
     return pa.ListArray.from_arrays(firsts, ids[places])
 
 
+def _spell(spellings: pa.Array, ids: pa.Array) -> pa.Array:
+    """Join the spellings of each list of ids. The last spelling stands for any id without one."""
+    flat = ids.flatten().fill_null(-1).to_numpy().view(np.uint32)
+    pieces = Texts.from_arrow(spellings.take(np.minimum(flat, len(spellings) - 1)))
+    firsts = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+    return Texts(pieces.data, pieces.offsets[firsts]).to_arrow()
+
+
 def encode_pieces(
     docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """Add the `ids` of each text under a SentencePiece BPE model that has byte pieces.
+    """Add each text's `ids` under a SentencePiece BPE model, and whether they `round_trip` to it.
 
     Each merge is skipped with probability `dropout`; take another `seed` for each epoch. With no
     dropout the ids are those of SentencePiece, except that a U+2581 in the text is encoded as
-    bytes, since it would otherwise come back as a space.
+    bytes, since it would otherwise come back as a space. The model must have byte pieces.
 
     Each row is encoded whole, without a shuffle. A null or empty text has no ids. Repeated rows
-    get the same ids, copies under other ids get draws of their own, and null ids share theirs. A
-    column named `ids` is replaced, and an empty table gives no rows.
+    get the same ids, copies under other ids get draws of their own, and null ids share theirs.
+    Columns named like the results are replaced, and an empty table gives no rows.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout is a probability")
     merges = _Merges(model_path)
 
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        return _encode(merges, Texts.from_arrow(texts), keys.to_numpy(), dropout)
+        ids = _encode(merges, Texts.from_arrow(texts), keys.to_numpy(), dropout)
+        round_trip = pc.equal(_spell(merges.spellings, ids), texts)
+        return pa.StructArray.from_arrays([ids, round_trip], ["ids", "round_trip"])
 
     text = valid_text()
     prefixed = F.when(text == "", text).otherwise(F.concat(F.lit(merges.prefix), text))
     key = F.xxhash64(F.lit(seed).cast("long"), key_columns()[0])
-    ids = in_portions(lambda: encode, "array<int>", prefixed.cast("binary"), key, size=2**18)
-    return docs.withColumn("ids", ids)
+    result = "ids array<int>, round_trip boolean"
+    return add_fields(
+        docs, in_portions(lambda: encode, result, prefixed.cast("binary"), key, size=_PORTION_BYTES)
+    )
 
 
 def decode_pieces(ids: Column, model_path: str) -> Column:
@@ -215,18 +229,11 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
     nothing, and bytes that are not UTF-8 become U+FFFD.
     """
     merges = _Merges(model_path)
-    spellings, prefix = [*merges.spellings, b""], merges.prefix
+    spellings, prefix = merges.spellings, merges.prefix
 
     @F.arrow_udf("binary")
     def spell(lists: pa.Array) -> pa.Array:
-        table, spelled = pa.array(spellings, pa.binary()), []
-        for first in range(0, len(lists), 256):
-            some = lists[first : first + 256]
-            flat = some.flatten().fill_null(-1).to_numpy().view(np.uint32)
-            pieces = Texts.from_arrow(table.take(np.minimum(flat, len(table) - 1)))
-            firsts = offsets_of(some.value_lengths().fill_null(0).to_numpy())
-            spelled.append(Texts(pieces.data, pieces.offsets[firsts]).to_arrow())
-        return pa.chunked_array(spelled, pa.binary()).combine_chunks()
+        return _spell(spellings, lists)
 
     def unprefixed(text: Column) -> Column:
         return F.substr(text, F.when(text.startswith(prefix), len(prefix) + 1).otherwise(1))

@@ -12,7 +12,7 @@ from changeflow.llm.corpus import add_fields, let, whole_text, words_of
 from changeflow.llm.decontamination import find_contamination
 from changeflow.llm.license_templates import KEY_PHRASES
 from changeflow.llm.licenses import scan_licenses
-from changeflow.llm.merge_dropout import decode_pieces, encode_pieces
+from changeflow.llm.merge_dropout import encode_pieces
 from changeflow.llm.simhash import near_duplicate_groups
 from changeflow.llm.substring_dedup import remove_repeated_passages
 from changeflow.llm.suffix_dedup import remove_repeated_bytes
@@ -40,12 +40,8 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_check(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Give `doc_id`, its `ids` under merge dropout, `n_tokens`, and whether they decode to it."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    return encode_pieces(docs, model).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (decode_pieces(F.col("ids"), model) == whole_text()).alias("round_trip"),
-    )
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encode_pieces(docs, model).select("doc_id", "ids", n_tokens, "round_trip")
 
 
 def sentencepiece_encoding(
