@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from changeflow.functions.clock import DAY_SECONDS, add_seconds, period_number
 from changeflow.operators import followups
 from changeflow.operators.followups import ACTOR_KEY, FOLLOWUP_SECONDS
+from changeflow.operators.skew import broadcast_if_small
 from changeflow.schemas import FILTER_HIT
 from changeflow.scratch import cached
-from changeflow.stores.layouts import ByPeriod, SumOf, Table
+from changeflow.stores.layouts import ByPeriod, Table
 from changeflow.stores.store import Change, Store
 from changeflow.streaming.runner import UNTIL_DRAINED, Commit, RunLimits, run_stream
 
@@ -27,7 +28,6 @@ _EDITS = Table(
     "filter_followups_edits",
     "user string, wiki string, dt timestamp, slot bigint, edits bigint",
     _BY_DAY,
-    fold=SumOf("edits"),
 )
 
 
@@ -42,12 +42,7 @@ def _slots_near(rows: DataFrame, seconds: int) -> DataFrame:
 
 
 def _in_slots(rows: DataFrame, slots: DataFrame) -> DataFrame:
-    return rows.join(slots.select(_SLOT_KEY).distinct(), _SLOT_KEY, "left_semi")
-
-
-def _stored_in_slots(store: Store, table: Table, slots: DataFrame) -> DataFrame:
-    rows = store.scan(table).where(F.col(table.partition_name).isin(table.partitions_of(slots)))
-    return _in_slots(rows.drop(table.partition_name), slots)
+    return rows.join(broadcast_if_small(slots.select(_SLOT_KEY).distinct()), _SLOT_KEY, "left_semi")
 
 
 def _new_matches(store: Store, hits: DataFrame, edits: DataFrame) -> DataFrame:
@@ -56,11 +51,12 @@ def _new_matches(store: Store, hits: DataFrame, edits: DataFrame) -> DataFrame:
     Every pair is thus counted in exactly one batch.
     """
     after_hits = _slots_near(hits, FOLLOWUP_SECONDS)
-    stored_edits = _stored_in_slots(store, _EDITS, after_hits)
-    nearby_edits = _in_slots(edits, after_hits).unionByName(stored_edits)
+    stored_edits = store.read(_EDITS, _EDITS.partitions_of(after_hits))
+    nearby_edits = _in_slots(edits.unionByName(stored_edits), after_hits)
     found = followups.unanswered(hits).union(followups.match_edits(hits, nearby_edits))
     if store.folders(_HITS):
-        earlier_hits = _stored_in_slots(store, _HITS, _slots_near(edits, -FOLLOWUP_SECONDS))
+        before_edits = _slots_near(edits, -FOLLOWUP_SECONDS)
+        earlier_hits = _in_slots(store.read(_HITS, _HITS.partitions_of(before_edits)), before_edits)
         found = found.union(followups.match_edits(earlier_hits, edits))
     return followups.merge_followups(found)
 
