@@ -10,6 +10,7 @@ block of each plane as 32-bit numbers, and the token of each code as 32-bit numb
 """
 
 import struct
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,13 +22,22 @@ _TAG = b"WAVELET1"
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
 
+# So few tokens are moved at a time that their positions stay in the processor's cache.
+_STEP = 2**16
+
 
 def _shape(size: int, n_codes: int) -> tuple[int, int, int]:
     return max(n_codes - 1, 1).bit_length(), size // _BLOCK_BITS + 1, _BLOCK_WORDS
 
 
-def _zeros_first(bits: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.flatnonzero(~bits), np.flatnonzero(bits)])
+def _moves(bits: np.ndarray) -> Iterator[tuple[int, np.ndarray, slice]]:
+    """Sort stably by these bits, in steps: an offset, positions from there, and where they go."""
+    filled = [0, len(bits) - np.count_nonzero(bits)]
+    for offset in range(0, len(bits), _STEP):
+        ones = bits[offset : offset + _STEP]
+        for bit, positions in enumerate(map(np.flatnonzero, (~ones, ones))):
+            yield offset, positions, slice(filled[bit], filled[bit] + len(positions))
+            filled[bit] += len(positions)
 
 
 def _ones_below(words: np.ndarray, n_bits: np.ndarray) -> np.ndarray:
@@ -47,12 +57,14 @@ class WaveletMatrix(NamedTuple):
         tokens = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
         code_of = np.zeros(len(counts), np.min_scalar_type(len(tokens)))
         code_of[tokens] = np.arange(len(tokens))
-        codes, planes = code_of[ids], np.zeros(_shape(len(ids), len(tokens)), "<u8")
+        codes, planes = code_of.take(ids), np.zeros(_shape(len(ids), len(tokens)), "<u8")
         for level, plane in enumerate(planes):
             bits = codes & (1 << (len(planes) - 1 - level)) != 0
             packed = np.packbits(bits, bitorder="little")
             plane.reshape(-1).view(np.uint8)[: len(packed)] = packed
-            codes = np.concatenate([codes.compress(~bits), codes.compress(bits)])
+            above, codes = codes, np.empty_like(codes)
+            for offset, positions, places in _moves(bits):
+                codes[places] = above[offset:].take(positions)
         ones = np.bitwise_count(planes).sum(axis=2)
         ones_before = np.cumulative_sum(ones, axis=1, include_initial=True)
         return cls(len(ids), planes, ones_before.astype("<u4"), tokens.astype("<u4"))
@@ -141,7 +153,7 @@ class WaveletMatrix(NamedTuple):
         for shift, plane in enumerate(self.planes[::-1]):
             bits = np.unpackbits(plane.view(np.uint8), count=self.size, bitorder="little")
             codes[self.size - np.count_nonzero(bits) :] |= 1 << shift
-            above = np.empty_like(codes)
-            above[_zeros_first(bits.view(bool))] = codes
-            codes = above
-        return self.tokens[codes]
+            below, codes = codes, np.empty_like(codes)
+            for offset, positions, places in _moves(bits.view(bool)):
+                codes[offset:][positions] = below[places]
+        return self.tokens.take(codes)
