@@ -8,13 +8,14 @@ VARIANT keeps what a typed field loses: whether a key was absent or null, and wh
 sent as `1`, `1.0` or `"1"`.
 """
 
-from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.functions.binding import let
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -32,11 +33,6 @@ _JSON_KINDS = {
 }
 
 
-def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly value a single time, however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _framed(text: Column, opening: str, separator: str, closing: str) -> Column:
     end_mark = F.xxhash64(text).cast("string")
     return F.concat(F.lit(opening), text, F.lit(separator), end_mark, F.lit(closing))
@@ -49,7 +45,7 @@ def parse_value(text: Column, data_type: str = "variant") -> Column:
         is_whole = F.try_variant_get(items, "$[1]", "bigint") == F.xxhash64(text)
         return F.when(is_whole, F.try_variant_get(items, "$[0]", data_type))
 
-    return evaluate_once(F.try_parse_json(_framed(text, "[", ",", "]")), unframe)
+    return let(F.try_parse_json(_framed(text, "[", ",", "]")), unframe)
 
 
 def with_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:

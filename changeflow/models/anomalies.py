@@ -8,8 +8,8 @@ its own excuse. Events are reduced to hours first, so even the busiest account h
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from changeflow.functions.binding import let
 from changeflow.functions.clock import hour_of
-from changeflow.functions.json_values import evaluate_once
 from changeflow.functions.measures import sum_or_zero, type_counts
 from changeflow.operators.filters import filter_named_users
 from changeflow.schemas import MAIN_TYPES
@@ -139,7 +139,7 @@ def score_user_hours(
                 F.concat(so_far.scored, F.array(scored)),
             )
 
-        return evaluate_once(_score_hour(hour, so_far.habits, everyone), learn)
+        return let(_score_hour(hour, so_far.habits, everyone), learn)
 
     newcomer = state([F.lit(0.0)] * len(_HABITS), F.lit(0), F.array().cast(f"array<{_SCORED}>"))
     return (

@@ -9,10 +9,10 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.functions.binding import let
 from changeflow.functions.clock import parse_iso_time
 from changeflow.functions.json_values import (
     cannot_hold_key,
-    evaluate_once,
     has_value,
     json_boolean,
     json_integer,
@@ -119,7 +119,7 @@ def _parse_irregular(payload: Column) -> Column:
         namespace = F.when(is_odd_number, as_sent).otherwise(sent["namespace"].try_cast("string"))
         return _parsed(sent | checked | nested, namespace, fault)
 
-    return evaluate_once(parse_value(payload, f"struct<{ddl(_PAYLOAD_FIELDS)}>"), fields_of)
+    return let(parse_value(payload, f"struct<{ddl(_PAYLOAD_FIELDS)}>"), fields_of)
 
 
 def parse_events(payloads: DataFrame) -> DataFrame:

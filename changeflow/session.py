@@ -2,7 +2,9 @@
 
 import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -57,8 +59,11 @@ def allow_repeated_json_keys(spark: SparkSession) -> None:
 def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """Open a session like `spark` with further settings, which no query of `spark` will see."""
     separate = spark.newSession()
-    changed = dict(spark.conf.getAll.items() - separate.conf.getAll.items())
-    for key, value in (changed | dict(settings)).items():
+    for key, value in spark.conf.getAll.items() - separate.conf.getAll.items():
+        # A builder that joins a session also records settings that only a new cluster would heed.
+        with suppress(AnalysisException):
+            separate.conf.set(key, value)
+    for key, value in settings.items():
         separate.conf.set(key, value)
     return separate
 

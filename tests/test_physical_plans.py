@@ -77,3 +77,10 @@ def test_a_job_leaves_the_settings_of_its_session_alone(spark, data_root, query)
     before = session.conf.getAll
     query(session, f"{data_root}/sf0.001").count()
     assert session.conf.getAll == before
+
+
+def test_a_separate_session_inherits_what_a_session_can_change(spark):
+    joined = separate_session(spark, {"spark.sql.shuffle.partitions": "3", "made.up.key": "kept"})
+    joined._jsparkSession.sessionState().conf().setConfString("spark.executor.memory", "7g")
+    settings = separate_session(joined, {}).conf.getAll
+    assert (settings["spark.sql.shuffle.partitions"], settings["made.up.key"]) == ("3", "kept")
