@@ -45,11 +45,6 @@ def word_windows(words: Column, width: int) -> Column:
     return F.arrays_zip(*(F.slice(words, at + 1, count).alias(f"w{at}") for at in range(width)))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once per row, however often `body` uses it and wherever Spark moves it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _spare_name(rows: DataFrame) -> str:
     taken = {name.lower() for name in rows.columns}
     name = "_added"

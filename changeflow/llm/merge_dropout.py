@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from changeflow.functions.binding import let
 from changeflow.llm.batches import Texts, in_portions, mix, offsets_of
-from changeflow.llm.corpus import add_fields, key_columns, let
+from changeflow.llm.corpus import add_fields, key_columns
 from changeflow.llm.vocabulary import SPACE_MARK, read_model, text_pieces, valid_text
 
 # Encoding keeps a dozen arrays for each character, so it takes smaller portions than other work.

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.corpus import WORD, add_fields, let, whole_text, words_of
+from changeflow.functions.binding import let
+from changeflow.llm.corpus import WORD, add_fields, whole_text, words_of
 
 _PHRASE_WORDS = 5
 

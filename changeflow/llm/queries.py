@@ -7,8 +7,9 @@ compare two runs. Tokenizer files are taken from `tokenizer_dir`, by default `TO
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.functions.binding import let
 from changeflow.llm import quality
-from changeflow.llm.corpus import add_fields, let, whole_text, words_of
+from changeflow.llm.corpus import add_fields, whole_text, words_of
 from changeflow.llm.decontamination import find_contamination
 from changeflow.llm.license_templates import KEY_PHRASES
 from changeflow.llm.licenses import scan_licenses

@@ -20,9 +20,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.functions.binding import let
 from changeflow.llm import corpus
 from changeflow.llm.batches import Texts, changes, eight_bytes, mix, portions, ranges
-from changeflow.llm.corpus import KEY, SPACE, WORD, key_columns, let, whole_text, words_of
+from changeflow.llm.corpus import KEY, SPACE, WORD, key_columns, whole_text, words_of
 from changeflow.llm.suffix_automaton import BYTES_PER_TOKEN, SuffixAutomaton
 from changeflow.operators import skew
 from changeflow.scratch import Scratch

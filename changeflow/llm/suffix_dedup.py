@@ -18,9 +18,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.functions.binding import let
 from changeflow.llm import batches, corpus, prefix_free
 from changeflow.llm.batches import Texts, changes, last_marked, mix, offsets_of, portions, ranges
-from changeflow.llm.corpus import KEY, key_columns, let, whole_text
+from changeflow.llm.corpus import KEY, key_columns, whole_text
 from changeflow.llm.prefix_free import TRIGGER_BYTES
 from changeflow.scratch import Scratch
 
