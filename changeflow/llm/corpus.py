@@ -78,7 +78,7 @@ def join_facts(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:
-    """Unite each document's spans from `start` to before `end` into its sorted `removed_spans`."""
+    """Unite each document's spans from `start` to before `end` into its sorted `spans`."""
     in_order = Window.partitionBy(*KEY).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     run = F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
@@ -88,14 +88,15 @@ def merge_spans(spans: DataFrame) -> DataFrame:
         .groupBy(*KEY, "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed_spans"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
 
 
 def with_removed_spans(docs: DataFrame, merged: DataFrame) -> DataFrame:
     """Give every document its `removed_spans` from a saved result of `merge_spans`, or none."""
     spans = F.coalesce("removed_spans", F.array().cast(_SPANS))
-    return join_facts(docs, merged, "left").withColumn("removed_spans", spans)
+    joined = join_facts(docs, merged.withColumnRenamed("spans", "removed_spans"), "left")
+    return joined.withColumn("removed_spans", spans)
 
 
 def covered_length(spans: Column) -> Column:

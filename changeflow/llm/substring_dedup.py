@@ -3,15 +3,17 @@
 Earlier text is divided into reference shards, and each shard becomes a suffix automaton. Documents
 are streamed through the automata, and the maximal matches that are long enough are removed.
 
-Streaming everything through every shard would be quadratic. So documents are cut into overlapping
-blocks, and two rounds of hashing say which blocks belong in the reference and which shards a block
-has to meet. The hashes only route: every removal is a match of the words themselves. A collision
-of two 64-bit hashes could at worst send one window to the wrong shard.
+Streaming everything through every shard would be quadratic. So sparse seeds first clear the text
+that no other document can share. The rest is cut into overlapping blocks, whose windows' hashes say
+which of them belong in the reference and which shards each has to meet. Hashes only route: every
+removal is a match of the words themselves. A collision of two 64-bit hashes could at worst send one
+window to the wrong shard.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from itertools import chain, groupby, islice
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,28 +24,40 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.binding import let
 from changeflow.llm import corpus
-from changeflow.llm.batches import Texts, changes, eight_bytes, mix, portions, ranges
+from changeflow.llm.batches import PORTION_BYTES, Texts, changes, eight_bytes, mix, portions, ranges
 from changeflow.llm.corpus import KEY, SPACE, WORD, key_columns, whole_text, words_of
 from changeflow.llm.suffix_automaton import BYTES_PER_TOKEN, SuffixAutomaton
 from changeflow.operators import skew
 from changeflow.scratch import Scratch
 
-# A block holds the windows that start at this many consecutive words.
+# A block holds the windows that start at this many consecutive words, and is named by the first.
 BLOCK_WINDOWS = 64
 
-# Reference blocks go to their shard in runs of this many, so that a copy meets few shards.
-_RUN_BLOCKS = 32
+# Reference text goes to its shard in stretches of this many words, so that a copy meets few shards.
+_STRETCH_WORDS = 2048
 
 _MAX_BROADCAST_SHARDS = 1024
 
 # Longer words are hashed one by one.
 _SHORT_WORD_BYTES = 32
 
-_SPANS = pa.schema(
+_SPAN = pa.struct(
     {"doc_id": pa.int64(), "text_hash": pa.int32(), "start": pa.int64(), "end": pa.int64()}
 )
 
 
+class _Dealt(NamedTuple):
+    """A block as it reaches one copy of a shard."""
+
+    shard: int
+    salt: int
+    is_reference: bool
+    doc_id: int
+    text_hash: int
+    block: int
+    text: bytes
+
+
 def _word_hashes(words: Texts) -> np.ndarray:
     starts, lengths = words.offsets[:-1], np.diff(words.offsets)
     chunks, hashes = eight_bytes(words.data), mix(lengths.astype(np.uint64))
@@ -66,47 +80,51 @@ def _window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _window_seeds(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Stand for each window by the least hash of a shorter run in it, as neighbours often will."""
+    """Stand for each window by a shorter run in it, picked so that its neighbours often agree.
+
+    See Groot Koerkamp and Pibiri, "The mod-minimizer" (2024).
+    """
     seed_words = max(2 * width // 3, 1)
-    runs = _window_hashes(hashes, seed_words)
-    seeds = runs.copy()
-    for at in range(1, width - seed_words + 1):
-        np.minimum(seeds[:-at], runs[at:], out=seeds[:-at])
-    return seeds
+    choices = width - seed_words + 1
+    mark_words = (seed_words - 1) % choices + 1
+    # The low half of a mark is free for its place in the window.
+    marks = _window_hashes(hashes, mark_words) << 32
+    least = marks.copy()
+    for at in range(1, width - mark_words + 1):
+        np.minimum(least[:-at], marks[at:] | at % choices, out=least[:-at])
+    chosen = np.arange(len(hashes)) + least.astype(np.uint32)
+    return _window_hashes(hashes, seed_words).take(chosen, mode="clip")
 
 
 def _keys(
     texts: DataFrame, width: int, hash_windows: Callable[[np.ndarray, int], np.ndarray]
 ) -> DataFrame:
-    """List the `key` of each window, with its `doc_id` and `block`, for texts from `block` on."""
+    """List the `key` of each block's windows. A row stands for those from `start` to `end`."""
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches, "text"):
+        for portion in portions(batches, "text", PORTION_BYTES // 4):
             words, firsts = Texts.from_arrow(portion["text"]).words()
             counts = np.maximum(np.diff(firsts) - (width - 1), 0)
-            starts, rows = ranges(firsts[:-1], counts), np.repeat(np.arange(len(counts)), counts)
-            keys = hash_windows(_word_hashes(words), width)[starts].view(np.int64)
-            blocks, inside = np.divmod(starts - firsts[rows], BLOCK_WINDOWS)
-            new = changes(keys) | (inside == 0)
-            rows = rows[new]
-            yield pa.record_batch(
-                {
-                    "key": keys[new],
-                    "doc_id": portion["doc_id"].take(rows),
-                    "block": (portion["block"].to_numpy()[rows] + blocks[new]).astype(np.int32),
-                }
-            )
-
-    texts = texts.select("doc_id", "block", F.col("text").cast("binary"))
-    return texts.mapInArrow(list_keys, "key long, doc_id long, block int")
-
-
-def _shared(keys: DataFrame, scratch: Scratch) -> DataFrame:
+            places = ranges(firsts[:-1], counts)
+            keys = hash_windows(_word_hashes(words), width)[places].view(np.int64)
+            rows = np.repeat(np.arange(len(counts)), counts)
+            new = np.flatnonzero(changes(keys) | changes(rows))
+            starts = places[new] - firsts[rows[new]]
+            ends = starts + np.diff(new, append=len(keys))
+            origin = {name: portion[name].take(rows[new]) for name in (*KEY, "block")}
+            yield pa.record_batch(origin | {"key": keys[new], "start": starts, "end": ends})
+
+    return texts.select(*KEY, "block", F.col("text").cast("binary")).mapInArrow(
+        list_keys, "doc_id long, text_hash int, block int, key long, start long, end long"
+    )
+
+
+def _shared(keys: DataFrame) -> DataFrame:
     """The keys that several documents have, with the first of those and a block of it.
 
-    They are saved, because Spark splits a hot key in a join only if neither side aggregates.
+    Save these before a join, because Spark splits a hot key only if neither side aggregates.
     """
-    return scratch.save(
+    return (
         keys.groupBy("key")
         .agg(
             F.min("doc_id").alias("source_id"),
@@ -119,27 +137,26 @@ def _shared(keys: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _suspect_blocks(docs: DataFrame, width: int, scratch: Scratch) -> DataFrame:
-    """Cut out the blocks that share a seed with another document. No other has a shared window."""
+    """Cut into blocks the windows whose seed another document has. No other can be shared."""
     texts = docs.select(*key_columns(), F.lit(0).alias("block"), whole_text().alias("text"))
     seeds = _keys(texts, width, _window_seeds)
-    suspects = scratch.save(
-        seeds.join(_shared(seeds, scratch), "key", "left_semi")
-        .select("doc_id", "block")
-        .distinct()
-        .groupBy("doc_id")
-        .agg(F.collect_list("block").alias("blocks"))
-    )
+    shared = scratch.save(_shared(seeds).select("key"))
+    suspects = scratch.save(corpus.merge_spans(seeds.join(shared, "key", "left_semi")))
 
     def cut(words: Column) -> Column:
-        def excerpt(block: Column) -> Column:
-            own = F.slice(words, block * BLOCK_WINDOWS + 1, BLOCK_WINDOWS + width - 1)
-            return F.struct(block.alias("block"), F.concat_ws(" ", own).alias("text"))
+        def blocks(span: Column) -> Column:
+            def block(start: Column) -> Column:
+                n_words = F.least(span.end - start, F.lit(BLOCK_WINDOWS)) + (width - 1)
+                text = F.concat_ws(" ", F.slice(words, start + 1, n_words))
+                return F.struct(start.cast("int").alias("block"), text.alias("text"))
+
+            return F.transform(F.sequence(span.start, span.end - 1, F.lit(BLOCK_WINDOWS)), block)
 
-        return F.transform("blocks", excerpt)
+        return F.flatten(F.transform("spans", blocks))
 
     return (
         corpus.join_facts(docs, suspects, "inner")
-        .select(*key_columns(), "text", "blocks")
+        .select(*key_columns(), "text", "spans")
         .select(*KEY, F.inline(let(words_of(whole_text()), cut)))
     )
 
@@ -152,15 +169,15 @@ def _deal_to_shards(blocks: DataFrame, width: int, shard_words: int, scratch: Sc
     """
     windows = _keys(blocks, width, _window_hashes)
     routes = scratch.save(
-        windows.join(_shared(windows, scratch), "key")
+        windows.join(scratch.save(_shared(windows)), "key")
         .where(F.col("source_id") < F.col("doc_id"))
         .select("doc_id", "block", "source_id", "source_block")
         .distinct()
     )
     sources = routes.select("source_id", "source_block").distinct()
     n_shards = sources.count() * BLOCK_WINDOWS // shard_words + 1
-    run = F.xxhash64("source_id", F.floor(F.col("source_block") / _RUN_BLOCKS))
-    shard = F.pmod(run, F.lit(n_shards)).alias("shard")
+    stretch = F.xxhash64("source_id", F.floor(F.col("source_block") / _STRETCH_WORDS))
+    shard = F.pmod(stretch, F.lit(n_shards)).alias("shard")
     streamed = routes.select("doc_id", "block", shard, F.lit(False).alias("is_reference"))
     reference = sources.select("source_id", "source_block", shard, F.lit(True))
     dealt = blocks.join(streamed.distinct().union(reference), ["doc_id", "block"])
@@ -186,24 +203,25 @@ def _busiest_automata(dealt: DataFrame, shards: DataFrame, budget: int) -> dict[
     return {row.shard: bytes(row.automaton) for row in built.collect()}
 
 
-def _long_matches(rows: Iterable[dict], automata: dict[int, bytes], width: int) -> Iterator[dict]:
+def _long_matches(rows: Iterable[_Dealt], automata: dict[int, bytes], width: int) -> Iterator:
     """Stream blocks through their shard's automaton, and yield the maximal matches of `width` up.
 
     A shard that is not among the `automata` is built from its reference rows, which come first.
     """
-    for (shard, _), group in groupby(rows, itemgetter("shard", "salt")):
+    for (shard, _), group in groupby(rows, attrgetter("shard", "salt")):
         given = automata.get(shard)
         automaton = SuffixAutomaton.from_bytes(given) if given else SuffixAutomaton()
         for row in group:
-            words = row["text"].split()
-            if row["is_reference"]:
-                automaton.add(words, row["doc_id"])
+            words = row.text.split()
+            if row.is_reference:
+                automaton.add(words, row.doc_id)
                 continue
-            lengths = [length for _, length in automaton.matching_statistics(words, row["doc_id"])]
-            ends = enumerate(zip(lengths, [*lengths[1:], 0]), row["block"] * BLOCK_WINDOWS + 1)
-            for end, (length, following) in ends:
-                if following <= length >= width:
-                    yield row | {"start": end - length, "end": end}
+            # No word is empty, so this one ends the last match.
+            statistics, reached = automaton.matching_statistics([*words, b""], row.doc_id), 0
+            for end, (_, length) in enumerate(statistics, row.block):
+                if length <= reached >= width:
+                    yield row.doc_id, row.text_hash, end - reached, end
+                reached = length
 
 
 def _stream(dealt: DataFrame, shards: DataFrame, automata: Broadcast, width: int) -> DataFrame:
@@ -213,10 +231,11 @@ def _stream(dealt: DataFrame, shards: DataFrame, automata: Broadcast, width: int
     """
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
+        columns = ([column.to_numpy(False).tolist() for column in b.columns] for b in batches)
+        rows = chain.from_iterable(map(_Dealt, *own) for own in columns)
         spans = _long_matches(rows, automata.value, width)
         while some := list(islice(spans, 4096)):
-            yield pa.RecordBatch.from_pylist(some, _SPANS)
+            yield pa.RecordBatch.from_struct_array(pa.array(some, _SPAN))
 
     is_reference, was_broadcast = F.col("is_reference"), F.col("shard").isin(list(automata.value))
     in_place = dealt.where(was_broadcast & ~is_reference).withColumn("salt", F.lit(0))
@@ -230,6 +249,7 @@ def _stream(dealt: DataFrame, shards: DataFrame, automata: Broadcast, width: int
     return (
         in_place.unionByName(shuffled)
         .sortWithinPartitions("shard", "salt", ~is_reference, "doc_id")
+        .select(*_Dealt._fields)
         .mapInArrow(match, "doc_id long, text_hash int, start long, end long")
     )
 
@@ -271,6 +291,7 @@ def remove_repeated_passages(
         raise ValueError("a passage needs at least one word")
     scratch = Scratch(docs.sparkSession, "substring-dedup")
     blocks = scratch.save(_suspect_blocks(docs.select("doc_id", "text"), min_words, scratch))
+    scratch.release_all_but(blocks)
     dealt = scratch.save(_deal_to_shards(blocks, min_words, shard_words, scratch))
     scratch.release_all_but(dealt)
 
