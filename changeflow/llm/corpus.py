@@ -5,8 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.operators.skew import fits_broadcast
-
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -65,15 +63,11 @@ def add_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def join_facts(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
-    """Join documents to a saved table of facts about them, on the `KEY` columns that it has.
-
-    The facts are broadcast if they measure small. Otherwise both sides are shuffled by document.
-    """
+    """Join documents to a table of facts about them by `KEY`, whatever other columns they have."""
     name = _spare_name(docs)
     packed = facts.select(F.struct("*").alias(name))
-    keys = zip(KEY, key_columns())
-    same = [column == F.col(name)[key] for key, column in keys if key in facts.columns]
-    joined = docs.join(F.broadcast(packed) if fits_broadcast(facts) else packed, same, how)
+    same = [column == F.col(name)[key] for key, column in zip(KEY, key_columns())]
+    joined = docs.join(packed, same, how)
     return _unpack(joined, name, KEY) if name in joined.columns else joined
 
 

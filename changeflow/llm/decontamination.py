@@ -100,7 +100,8 @@ def _matches(
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     docs = docs.select("doc_id", "text")
     index = scratch.save(_index_items(benchmark, width, threshold))
-    candidates = scratch.save(_search(_document_signatures(docs, index, width, threshold), index))
+    signatures = _document_signatures(docs, index, width, threshold)
+    candidates = broadcast_if_small(scratch.save(_search(signatures, index)))
     wanted = index.select(
         "item",
         "item_id",
@@ -108,11 +109,11 @@ def _matches(
         F.explode("shingles").alias("shingle"),
     )
     return (
-        join_facts(docs, candidates.select(*KEY), "left_semi")
+        join_facts(docs, candidates, "left_semi")
         .select(*key_columns(), "text")
         .select(*KEY, F.explode(_shingle_set(width)).alias("shingle"))
         .join(broadcast_if_small(wanted), "shingle")
-        .join(broadcast_if_small(candidates), [*KEY, "item"], "left_semi")
+        .join(candidates, [*KEY, "item"], "left_semi")
         .groupBy(*KEY, "item", "item_id", "n_shingles")
         .agg(F.count_distinct("shingle").alias("n_shared"))
         .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
@@ -143,4 +144,4 @@ def drop_contaminated(
     matches = _matches(docs, benchmark, shingle_words, threshold, scratch)
     contaminated = scratch.save(matches.select(*KEY).distinct())
     scratch.release_all_but(contaminated)
-    return join_facts(docs, contaminated, "left_anti")
+    return join_facts(docs, broadcast_if_small(contaminated), "left_anti")

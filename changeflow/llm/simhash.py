@@ -219,6 +219,7 @@ def drop_near_duplicates(
         groups.where(~is_first | (F.col("n_rows") > 1)).select(*KEY, is_first.alias("is_first"))
     )
     scratch.release_all_but(contested)
+    contested = broadcast_if_small(contested)
     one_of_repeats = (
         join_facts(docs, contested.where("is_first"), "left_semi")
         .select(*key_columns(), F.struct("*").alias("row"))
