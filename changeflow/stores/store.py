@@ -19,7 +19,6 @@ from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeflow.filesystem import FileSystem, escape_glob
@@ -87,12 +86,10 @@ class Store:
         reader = self.spark.read.option("basePath", f"{self.root}/tables/{table.name}")
         return reader.schema(f"{table.stored_schema}, write string").parquet(*paths).drop("write")
 
-    def read(self, table: Table, partitions: Iterable[int] | None = None) -> DataFrame:
+    def read(self, table: Table, partitions: Container[int] | None = None) -> DataFrame:
         """Read a table, or some of its partitions. A missing table is empty."""
-        rows, folders = self.scan(table), self.folders(table)
-        if partitions is not None:
-            rows = rows.where(F.col(table.partition_name).isin(list(partitions)))
-        rows = rows.drop(table.partition_name)
+        folders = self.folders(table, partitions)
+        rows = self.scan(table, folders).drop(table.partition_name)
         written_twice = len({folder.partition for folder in folders}) < len(folders)
         return table.fold(rows) if table.fold and written_twice else rows
 
