@@ -86,10 +86,15 @@ def merge_spans(spans: DataFrame) -> DataFrame:
     )
 
 
+def join_spans(docs: DataFrame, merged: DataFrame, how: str) -> DataFrame:
+    """Shuffle spans, since they grow with the corpus, and hash them, so that no text is sorted."""
+    return join_facts(docs, merged.hint("shuffle_hash"), how)
+
+
 def with_removed_spans(docs: DataFrame, merged: DataFrame) -> DataFrame:
     """Give every document its `removed_spans` from a saved result of `merge_spans`, or none."""
     spans = F.coalesce("removed_spans", F.array().cast(_SPANS))
-    joined = join_facts(docs, merged.withColumnRenamed("spans", "removed_spans"), "left")
+    joined = join_spans(docs, merged.withColumnRenamed("spans", "removed_spans"), "left")
     return joined.withColumn("removed_spans", spans)
 
 

@@ -155,7 +155,7 @@ def _suspect_blocks(docs: DataFrame, width: int, scratch: Scratch) -> DataFrame:
         return F.flatten(F.transform("spans", blocks))
 
     return (
-        corpus.join_facts(docs, suspects, "inner")
+        corpus.join_spans(docs, suspects, "inner")
         .select(*key_columns(), "text", "spans")
         .select(*KEY, F.inline(let(words_of(whole_text()), cut)))
     )

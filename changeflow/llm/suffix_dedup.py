@@ -105,7 +105,7 @@ def _cut_regions(docs: DataFrame, regions: DataFrame) -> DataFrame:
         return F.transform("regions", excerpt)
 
     return (
-        corpus.join_facts(docs, regions, "inner")
+        corpus.join_spans(docs, regions, "inner")
         .select(*key_columns(), "text", "regions")
         .select(*KEY, F.inline(let(whole_text().cast("binary"), cut)))
     )
