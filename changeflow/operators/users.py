@@ -1,9 +1,11 @@
 """What each user does: profiles and working sessions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.functions.clock import add_seconds, minute_of, period_number
+from changeflow.functions.clock import DAY_SECONDS, add_seconds, minute_of, period_number
 from changeflow.functions.measures import sum_or_zero, sums
 from changeflow.operators.filters import filter_named_users
 
@@ -42,7 +44,9 @@ def user_profiles(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_sessions(sessions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def merge_sessions(
+    sessions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, keys: Sequence[str] = ("user",)
+) -> DataFrame:
     """Join a user's partial sessions that overlap or lie at most the gap apart.
 
     Parts that start in one gap-long time slot always belong together and are merged by a plain
@@ -53,22 +57,21 @@ def merge_sessions(sessions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
         F.max("session_end").alias("session_end"),
         *sums("events", "edits", "net_length"),
     ]
-    in_order = Window.partitionBy("user").orderBy("slot")
+    in_order = Window.partitionBy(*keys).orderBy("slot")
     busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        sessions.groupBy("user", period_number("session_start", gap_seconds).alias("slot"))
+        sessions.groupBy(*keys, period_number("session_start", gap_seconds).alias("slot"))
         .agg(*combined)
         .withColumn("after_gap", F.col("session_start") > add_seconds(busy_until, gap_seconds))
         .withColumn("session", F.count_if("after_gap").over(in_order))
-        .groupBy("user", "session")
+        .groupBy(*keys, "session")
         .agg(*combined)
         .drop("session")
     )
 
 
-def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Group each named user's events into sessions, which a pause longer than the gap ends."""
-    single_events = filter_named_users(events).select(
+def _single_event_sessions(events: DataFrame) -> DataFrame:
+    return filter_named_users(events).select(
         "user",
         F.col("dt").alias("session_start"),
         F.col("dt").alias("session_end"),
@@ -76,7 +79,30 @@ def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
         F.col("type").eqNullSafe("edit").cast("int").alias("edits"),
         F.coalesce("length", F.lit(0)).alias("net_length"),
     )
-    return merge_sessions(single_events, gap_seconds)
+
+
+def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Group each named user's events into sessions, which a pause longer than the gap ends."""
+    return merge_sessions(_single_event_sessions(events), gap_seconds)
+
+
+def merge_daily_sessions(sessions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Join partial sessions as `merge_sessions` does, but never across midnight in UTC."""
+    dated = sessions.withColumn("day", period_number("session_start", DAY_SECONDS))
+    return merge_sessions(dated, gap_seconds, ("user", "day")).drop("day")
+
+
+def daily_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The `user_sessions` cut at midnight in UTC, so that an event changes only its own day."""
+    return merge_daily_sessions(_single_event_sessions(events), gap_seconds)
+
+
+def join_across_midnight(daily: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Make `daily_sessions` whole. Only those within the gap of a midnight are shuffled."""
+    first_day = period_number(add_seconds(F.col("session_start"), -gap_seconds), DAY_SECONDS)
+    last_day = period_number(add_seconds(F.col("session_end"), gap_seconds), DAY_SECONDS)
+    at_midnight = merge_sessions(daily.where(first_day != last_day), gap_seconds)
+    return daily.where(first_day == last_day).unionByName(at_midnight)
 
 
 def return_cohorts(boards: DataFrame) -> DataFrame:

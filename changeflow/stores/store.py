@@ -13,6 +13,7 @@ A store takes one writer at a time. It never removes a file.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Container, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
@@ -87,11 +88,17 @@ class Store:
         return reader.schema(f"{table.stored_schema}, write string").parquet(*paths).drop("write")
 
     def read(self, table: Table, partitions: Container[int] | None = None) -> DataFrame:
-        """Read a table, or some of its partitions. A missing table is empty."""
+        """Read a table, or some of its partitions. A missing table is empty.
+
+        Only the partitions that were written more than once are shuffled to be folded.
+        """
         folders = self.folders(table, partitions)
-        rows = self.scan(table, folders).drop(table.partition_name)
-        written_twice = len({folder.partition for folder in folders}) < len(folders)
-        return table.fold(rows) if table.fold and written_twice else rows
+        writes = Counter(folder.partition for folder in folders)
+        unfolded = {folder for folder in folders if table.fold and writes[folder.partition] > 1}
+        rows = self.scan(table, folders - unfolded).drop(table.partition_name)
+        if not unfolded:
+            return rows
+        return rows.unionByName(table.fold(self.scan(table, unfolded).drop(table.partition_name)))
 
     def overwrite(
         self, table: Table, rows: DataFrame | None, partitions: Container[int] | None = None

@@ -7,10 +7,11 @@ returns its table.
 
 from pyspark.sql import DataFrame
 
+from changeflow.functions.clock import DAY_SECONDS
 from changeflow.operators import pages, users
 from changeflow.operators.filters import filter_named_users, filter_page_revisions
 from changeflow.schemas import PAGE_KEY
-from changeflow.stores.layouts import Table
+from changeflow.stores.layouts import ByPeriod, Table
 from changeflow.stores.store import Store
 from changeflow.streaming.runner import UNTIL_DRAINED, RunLimits, accumulate
 
@@ -24,7 +25,8 @@ USER_SESSIONS = Table(
     "user_sessions",
     "user string, session_start timestamp, session_end timestamp, "
     "events bigint, edits bigint, net_length bigint",
-    fold=users.merge_sessions,
+    ByPeriod("session_start", DAY_SECONDS),
+    fold=users.merge_daily_sessions,
 )
 
 
@@ -41,6 +43,10 @@ def keep_page_state(
 def keep_user_sessions(
     store: Store, events: DataFrame, limits: RunLimits = UNTIL_DRAINED
 ) -> DataFrame:
-    """Upsert each user's sessions. A late event can extend one, or join two into one."""
+    """Upsert each user's sessions. A late event can extend one, or join two into one.
+
+    They are stored by day, so that reading them merges only the days that several batches wrote.
+    """
     actions = filter_named_users(events).select("user", "dt", "type", "length")
-    return accumulate(store, USER_SESSIONS, actions, users.user_sessions, limits)
+    daily = accumulate(store, USER_SESSIONS, actions, users.daily_sessions, limits)
+    return users.join_across_midnight(daily)
