@@ -43,12 +43,22 @@ class Texts(NamedTuple):
         """For every position, how much of its text is left."""
         return np.repeat(self.offsets[1:], np.diff(self.offsets)) - np.arange(len(self.data))
 
-    def words(self, cuts: np.ndarray | slice = slice(0)) -> tuple["Texts", np.ndarray]:
-        """Split at ASCII white space and at `cuts`. Also return where each text's words begin."""
+    def _word_marks(self, cuts: np.ndarray | slice = slice(0)) -> tuple[np.ndarray, np.ndarray]:
+        """Mark the bytes that are in a word, and those that open one."""
         solid = (self.data != 0x20) & (self.data - np.uint8(0x09) > 4)
         after_gap = np.concatenate([[True], ~solid])
         after_gap[self.offsets] = after_gap[cuts] = True
-        opens = solid & after_gap[:-1]
+        return solid, solid & after_gap[:-1]
+
+    def word_positions(self, rows: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Where these words of these texts begin. The word after a text's last is its end."""
+        starts = np.append(np.flatnonzero(self._word_marks()[1]), len(self.data))
+        firsts = np.searchsorted(starts, self.offsets[rows])
+        return np.minimum(starts.take(firsts + numbers, mode="clip"), self.offsets[rows + 1])
+
+    def words(self, cuts: np.ndarray | slice = slice(0)) -> tuple["Texts", np.ndarray]:
+        """Split at ASCII white space and at `cuts`. Also return where each text's words begin."""
+        solid, opens = self._word_marks(cuts)
         letters = self.data[solid]
         words = Texts(letters, np.append(np.flatnonzero(opens[solid]), len(letters)))
         return words, np.searchsorted(np.flatnonzero(opens), self.offsets)

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 # The id that stands in for a null one.
@@ -33,8 +32,9 @@ def given_id(name: str) -> Column:
     return F.nullif(F.col(name), F.lit(LAST_ID)).alias(name)
 
 
-def words_of(text: Column, pattern: str = WORD) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+def words_of(text: Column) -> Column:
+    """Every `WORD` of a text. Splitting at one character is cheaper than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def word_windows(words: Column, width: int) -> Column:

@@ -16,15 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.binding import let
-from changeflow.llm.corpus import (
-    KEY,
-    given_id,
-    join_facts,
-    key_columns,
-    whole_text,
-    word_windows,
-    words_of,
-)
+from changeflow.llm.corpus import KEY, given_id, join_facts, key_columns, whole_text, word_windows
 from changeflow.operators.skew import broadcast_if_small
 from changeflow.scratch import Scratch
 
@@ -34,7 +26,7 @@ _SURE_HITS = 3
 
 def _plain_words() -> Column:
     """Runs of letters and digits in lower case, so that neither case nor punctuation matters."""
-    return words_of(F.lower(whole_text()), r"[\p{L}\p{M}\p{N}]+")
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def _shingle(window: Column, width: int) -> Column:

@@ -19,13 +19,22 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.binding import let
 from changeflow.llm import corpus
-from changeflow.llm.batches import PORTION_BYTES, Texts, changes, eight_bytes, mix, portions, ranges
-from changeflow.llm.corpus import KEY, SPACE, WORD, key_columns, whole_text, words_of
+from changeflow.llm.batches import (
+    PORTION_BYTES,
+    Texts,
+    changes,
+    eight_bytes,
+    in_portions,
+    mix,
+    offsets_of,
+    portions,
+    ranges,
+)
+from changeflow.llm.corpus import KEY, key_columns, whole_text
 from changeflow.llm.suffix_automaton import BYTES_PER_TOKEN, SuffixAutomaton
 from changeflow.operators import skew
 from changeflow.scratch import Scratch
@@ -136,6 +145,27 @@ def _shared(keys: DataFrame) -> DataFrame:
     )
 
 
+def _flat_spans(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and end of every span in these lists."""
+    rows = np.repeat(np.arange(len(spans)), spans.value_lengths().to_numpy())
+    starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
+    return rows, starts, ends
+
+
+def _cut_blocks(docs: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """Divide each document's `spans` of windows into blocks, each with the text of its windows."""
+    rows, starts, ends = _flat_spans(docs["spans"])
+    counts = (ends - starts - 1) // BLOCK_WINDOWS + 1
+    rows, starts, ends = (np.repeat(values, counts) for values in (rows, starts, ends))
+    starts += BLOCK_WINDOWS * ranges(np.zeros_like(counts), counts)
+    ends = np.minimum(ends, starts + BLOCK_WINDOWS) + (width - 1)
+    texts = Texts.from_arrow(docs["text"])
+    bounds, data = texts.word_positions(rows, np.stack([starts, ends])), texts.data.tobytes()
+    text = pa.array([data[first:last] for first, last in bounds.T.tolist()], pa.binary())
+    origin = {name: docs[name].take(rows) for name in KEY}
+    return pa.record_batch(origin | {"block": starts.astype(np.int32), "text": text})
+
+
 def _suspect_blocks(docs: DataFrame, width: int, scratch: Scratch) -> DataFrame:
     """Cut into blocks the windows whose seed another document has. No other can be shared."""
     texts = docs.select(*key_columns(), F.lit(0).alias("block"), whole_text().alias("text"))
@@ -143,21 +173,14 @@ def _suspect_blocks(docs: DataFrame, width: int, scratch: Scratch) -> DataFrame:
     shared = scratch.save(_shared(seeds).select("key"))
     suspects = scratch.save(corpus.merge_spans(seeds.join(shared, "key", "left_semi")))
 
-    def cut(words: Column) -> Column:
-        def blocks(span: Column) -> Column:
-            def block(start: Column) -> Column:
-                n_words = F.least(span.end - start, F.lit(BLOCK_WINDOWS)) + (width - 1)
-                text = F.concat_ws(" ", F.slice(words, start + 1, n_words))
-                return F.struct(start.cast("int").alias("block"), text.alias("text"))
-
-            return F.transform(F.sequence(span.start, span.end - 1, F.lit(BLOCK_WINDOWS)), block)
-
-        return F.flatten(F.transform("spans", blocks))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in portions(batches, "text"):
+            yield _cut_blocks(portion, width)
 
     return (
         corpus.join_spans(docs, suspects, "inner")
-        .select(*key_columns(), "text", "spans")
-        .select(*KEY, F.inline(let(words_of(whole_text()), cut)))
+        .select(*key_columns(), whole_text().cast("binary").alias("text"), "spans")
+        .mapInArrow(cut, "doc_id long, text_hash int, block int, text binary")
     )
 
 
@@ -180,8 +203,7 @@ def _deal_to_shards(blocks: DataFrame, width: int, shard_words: int, scratch: Sc
     shard = F.pmod(stretch, F.lit(n_shards)).alias("shard")
     streamed = routes.select("doc_id", "block", shard, F.lit(False).alias("is_reference"))
     reference = sources.select("source_id", "source_block", shard, F.lit(True))
-    dealt = blocks.join(streamed.distinct().union(reference), ["doc_id", "block"])
-    return dealt.withColumn("text", F.col("text").cast("binary"))
+    return blocks.join(streamed.distinct().union(reference), ["doc_id", "block"])
 
 
 def _build_automaton(reference: pa.Table) -> pa.Table:
@@ -254,17 +276,16 @@ def _stream(dealt: DataFrame, shards: DataFrame, automata: Broadcast, width: int
     )
 
 
-def _without_spans(text: Column, spans: Column) -> Column:
-    """Cut out spans of words, each word with the white space after it."""
-
-    def kept(words: Column) -> Column:
-        return corpus.text_between(
-            spans, F.size(words), lambda at, count: F.concat_ws("", F.slice(words, at, count))
-        )
-
-    indent = F.regexp_extract(text, f"^{SPACE}*", 0)
-    cut = F.concat(indent, let(words_of(text, f"{WORD}{SPACE}*"), kept))
-    return F.when(F.size(spans) > 0, cut).otherwise(text)
+def _without_spans(given: pa.Array, spans: pa.ListArray) -> pa.Array:
+    """Cut out each text's sorted spans of words, each word with the white space after it."""
+    texts = Texts.from_arrow(given)
+    rows, starts, ends = _flat_spans(spans)
+    bounds = texts.word_positions(rows, np.stack([starts, ends]))
+    # These stretches are kept and cut in turn.
+    lengths = np.diff(bounds.T.ravel(), prepend=0, append=len(texts.data))
+    kept = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
+    cut_before = offsets_of(lengths[1::2])[np.searchsorted(rows, np.arange(len(texts.offsets)))]
+    return Texts(texts.data[kept], texts.offsets - cut_before).to_arrow()
 
 
 def remove_repeated_passages(
@@ -311,9 +332,10 @@ def remove_repeated_passages(
     scratch.release_all_but(merged)
 
     spans = F.col("removed_spans")
+    kept = in_portions(lambda: _without_spans, "binary", whole_text().cast("binary"), spans)
     return corpus.with_removed_spans(docs, merged).withColumns(
         {
-            "text": _without_spans(F.col("text").cast("string"), spans),
+            "text": F.when(F.col("text").isNotNull(), kept.cast("string")),
             "n_removed": corpus.covered_length(spans),
         }
     )
