@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.filesystem import FileSystem
+from changeflow.operators.skew import decoded_bytes
 from changeflow.scratch import new_folder
 from changeflow.sources.tables import TABLE_SCHEMAS, read_table, stream_parquet, table_path
 
-_FILE_BYTES = 128 * 1024**2
+# One task sorts about this much of an export. It counts decoded rows, which can be many times the
+# size of their files.
+_SORT_BYTES = 64 * 1024**2
 
 
 def _files(rows: DataFrame, order: str) -> list[Row]:
@@ -24,10 +27,11 @@ def _are_in_order(files: list[Row]) -> bool:
     return all(a.written < b.written and a.last < b.first for a, b in pairwise(files))
 
 
-def _sorted_copy(rows: DataFrame, order: str, n_files: int) -> str:
-    """Write the rows to the shared folder, in files that are dated in their order."""
+def _sorted_copy(rows: DataFrame, order: str, min_files: int) -> str:
+    """Write the rows to the shared folder, in files of one task each, dated in their order."""
     spark = rows.sparkSession
     folder = new_folder(spark, "replay")
+    n_files = max(min_files, math.ceil(decoded_bytes(rows) / _SORT_BYTES))
     rows.repartitionByRange(n_files, order).sortWithinPartitions(order).write.parquet(folder)
     FileSystem(spark, folder).date_by_name(folder)
     if not _are_in_order(_files(spark.read.schema(rows.schema).parquet(folder), order)):
@@ -53,5 +57,5 @@ def stream_in_order(
     size = sum(file.file_size for file in files)
     bytes_per_batch = min(bytes_per_batch, math.ceil(size / min_batches))
     if not _are_in_order(files) or any(file.file_size > bytes_per_batch for file in files):
-        path = _sorted_copy(rows, order, math.ceil(size / min(bytes_per_batch, _FILE_BYTES)))
+        path = _sorted_copy(rows, order, math.ceil(size / bytes_per_batch))
     return stream_parquet(spark, path, TABLE_SCHEMAS[name], bytes_per_batch=bytes_per_batch)
