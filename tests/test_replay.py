@@ -6,11 +6,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from changeflow.plans import live, live_sql
+from changeflow.plans import ingest, ingest_sql, live, live_sql
 from changeflow.sources import replay
 from changeflow.sources.tables import TABLE_SCHEMAS
-from tests.samples import odd_deliveries
-from tests.support import assert_matches_sql, drop_files, in_parts
+from tests.samples import data_line, feed, odd_deliveries
+from tests.support import assert_matches_sql, at, drop_files, event, in_parts
 
 # Takes hardly any room in a Parquet file. 1,500 rows with it decode to 150 MB.
 PADDING = "x" * 100_000
@@ -43,3 +43,18 @@ def test_activity_sorts_its_deliveries_in_bounded_tasks(spark, tmp_path, sorted_
     minutes = live.stream_event_time_activity(spark, export)
     assert assert_matches_sql(minutes, export, live_sql.STREAM_EVENT_TIME_ACTIVITY) > 0
     assert largest_task_bytes(sorted_copy) <= MOST_TASK_BYTES
+
+
+def padded_feed() -> list[dict]:
+    """Spell 1,500 events with a long comment line after each. The last 500 repeat early ids."""
+    events = [data_line(f"id-{n % 1000}", title=f"Page {n}", user=f"u{n % 7}") for n in range(1500)]
+    comment = f": {PADDING}"
+    return feed([line for data in events for line in (data, comment)], "2025-03-13 01:29:00")
+
+
+def test_the_event_table_sorts_its_feed_in_bounded_tasks(spark, tmp_path, sorted_copy):
+    stored = [event(id="id-1"), event(id="id-2", dt=at("2025-03-12 21:00:00"))]
+    export = export_shuffled(tmp_path, feed_lines=padded_feed(), raw_events=stored)
+    events = ingest.ingest_event_table(spark, export)
+    assert assert_matches_sql(events, export, ingest_sql.INGEST_EVENT_TABLE) == 1000
+    assert largest_task_bytes(sorted_copy) <= MOST_TASK_BYTES
