@@ -58,3 +58,10 @@ def test_the_event_table_sorts_its_feed_in_bounded_tasks(spark, tmp_path, sorted
     events = ingest.ingest_event_table(spark, export)
     assert assert_matches_sql(events, export, ingest_sql.INGEST_EVENT_TABLE) == 1000
     assert largest_task_bytes(sorted_copy) <= MOST_TASK_BYTES
+
+
+def test_a_whole_ingest_sorts_its_feed_in_bounded_tasks(spark, tmp_path, sorted_copy):
+    stores = {"raw_events": [], "counter_keys": [], "board_scores": []}
+    export = export_shuffled(tmp_path, feed_lines=padded_feed(), **stores)
+    assert assert_matches_sql(ingest.ingest_run(spark, export), export, ingest_sql.INGEST_RUN) > 1
+    assert largest_task_bytes(sorted_copy) <= MOST_TASK_BYTES
