@@ -16,7 +16,7 @@ from changeflow.operators.decoding import (
     is_accepted,
     validate_envelope,
 )
-from changeflow.operators.skew import join_summary
+from changeflow.operators.skew import fits_broadcast, join_summary
 from changeflow.scratch import Scratch
 
 
@@ -24,12 +24,15 @@ def contested_ids(events: DataFrame, order: str, existing: DataFrame | None = No
     """List the ids that occur more than once in `events`, or also in `existing`.
 
     `copies` counts an id's events, and `winner` is the `order` value of the one to store. It is
-    null if the id is stored already.
+    null if the id is stored already. With `existing`, the ids of `events` are measured first.
     """
     claims = events.select("id", order)
     if existing is not None:
+        ids = claims.select("id")
+        # Left to itself, Spark goes by the compressed files and broadcasts millions of ids.
+        strategy = "broadcast" if fits_broadcast(ids) else "merge"
         # With this join Spark can filter the stored ids where they lie, instead of shuffling all.
-        stored = existing.select("id").join(claims.select("id"), "id")
+        stored = existing.select("id").join(ids.hint(strategy), "id")
         claims = claims.unionByName(stored, allowMissingColumns=True)
     winner = F.when(F.count(order) == F.count("*"), F.min(order))
     return (
