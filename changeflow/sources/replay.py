@@ -7,14 +7,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.filesystem import FileSystem
-from changeflow.operators.skew import decoded_bytes
+from changeflow.operators.skew import sort_tasks
 from changeflow.scratch import new_folder
 from changeflow.sources.tables import TABLE_SCHEMAS, read_table, stream_parquet, table_path
 
-# One task sorts about this much of an export. It counts decoded rows, which can be many times the
-# size of their files.
-_SORT_BYTES = 64 * 1024**2
-
 
 def _files(rows: DataFrame, order: str) -> list[Row]:
     """List the files as a stream would take them, oldest first, with their range of `order`."""
@@ -31,7 +27,7 @@ def _sorted_copy(rows: DataFrame, order: str, min_files: int) -> str:
     """Write the rows to the shared folder, in files of one task each, dated in their order."""
     spark = rows.sparkSession
     folder = new_folder(spark, "replay")
-    n_files = max(min_files, math.ceil(decoded_bytes(rows) / _SORT_BYTES))
+    n_files = max(min_files, sort_tasks(rows))
     rows.repartitionByRange(n_files, order).sortWithinPartitions(order).write.parquet(folder)
     FileSystem(spark, folder).date_by_name(folder)
     if not _are_in_order(_files(spark.read.schema(rows.schema).parquet(folder), order)):

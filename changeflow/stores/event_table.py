@@ -18,7 +18,9 @@ RETENTION_HOURS = 6
 
 _HOURS = ByPeriod("dt", HOUR_SECONDS)
 
-EVENTS = Table("events", EVENT_SCHEMA, _HOURS, sort_by=("dt",), partition_name=EPOCH_HOUR)
+EVENTS = Table(
+    "events", EVENT_SCHEMA, _HOURS, sort_by=("dt",), partition_name=EPOCH_HOUR, split_by="id"
+)
 
 # Rows of a loaded export that had no id or no time.
 REFUSED_EVENTS = Table("refused_events", EVENT_SCHEMA)

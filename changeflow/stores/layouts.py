@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from changeflow.functions.clock import period_number, resolve_clock
 from changeflow.functions.measures import sums
+from changeflow.operators.skew import sort_tasks
 from changeflow.schemas import require_columns
 
 _ENDLESS = 2**62
@@ -21,6 +22,10 @@ class Table:
     `partition` gives each row's partition number. Rows are shuffled to their partitions before a
     write, unless there are so few that `rebalance` can be off.
 
+    `split_by` suits a table whose partitions can be very large. Each write is then measured, and a
+    large one is cut into even ranges of its order, with this column to break ties. That reads the
+    rows up to three times, so they should come from files.
+
     `fold` makes the table an upsert target. It merges the rows of one key, gives the same result
     however often it is applied, and runs when the table is read. Rows of one key must share
     a partition, and each write must be folded already.
@@ -33,6 +38,7 @@ class Table:
     fold: Callable[[DataFrame], DataFrame] | None = None
     rebalance: bool = True
     partition_name: str = "part"
+    split_by: str | None = None
 
     @property
     def stored_schema(self) -> str:
@@ -50,11 +56,14 @@ class Table:
             rows.write.parquet(folder)
             return
         placed = rows.withColumn(self.partition_name, self.partition())
-        if self.rebalance:
+        order = (self.partition_name, *self.sort_by)
+        if self.split_by and (n_tasks := sort_tasks(rows)) > 1:
+            # A rebalance goes by compressed sizes, and never splits what one task sent it.
+            placed = placed.repartitionByRange(n_tasks, *order, self.split_by)
+        elif self.rebalance:
             # An oversized partition is split across tasks, and small ones share a task.
             placed = placed.hint("rebalance", self.partition_name)
-        ordered = placed.sortWithinPartitions(self.partition_name, *self.sort_by)
-        ordered.write.partitionBy(self.partition_name).parquet(folder)
+        placed.sortWithinPartitions(*order).write.partitionBy(self.partition_name).parquet(folder)
 
 
 @dataclass(frozen=True)
