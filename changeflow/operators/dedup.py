@@ -20,6 +20,12 @@ from changeflow.operators.skew import fits_broadcast, join_summary
 from changeflow.scratch import Scratch
 
 
+def _may_broadcast(ids: DataFrame) -> bool:
+    """Tell whether the session allows broadcasts at all, and the ids measure small."""
+    threshold = ids.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return not threshold.startswith("-") and fits_broadcast(ids)
+
+
 def contested_ids(events: DataFrame, order: str, existing: DataFrame | None = None) -> DataFrame:
     """List the ids that occur more than once in `events`, or also in `existing`.
 
@@ -30,7 +36,7 @@ def contested_ids(events: DataFrame, order: str, existing: DataFrame | None = No
     if existing is not None:
         ids = claims.select("id")
         # Left to itself, Spark goes by the compressed files and broadcasts millions of ids.
-        strategy = "broadcast" if fits_broadcast(ids) else "merge"
+        strategy = "broadcast" if _may_broadcast(ids) else "merge"
         # With this join Spark can filter the stored ids where they lie, instead of shuffling all.
         stored = existing.select("id").join(ids.hint(strategy), "id")
         claims = claims.unionByName(stored, allowMissingColumns=True)
