substring_dedup: shuffle seeds and window hashes once each

Symptom: Removing repeated passages shuffled 8.50 times its input: 4,330 MB written and read for 0.51 GB of documents.
Evidence: Seeds and window hashes were each computed and shuffled twice, to aggregate them and to join the result back. Those shuffles were 2,353 MB of the total.
Fix: One window by key finds the shared rows and their first document. Copies within a portion of text meet under a salted key, so a common passage does not pile up in one task. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 940 -> 764 s, shuffle 5.04 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 3.28 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 386 -> 302 MB; at 6 GB of input CPU 6845 -> 4822 s, shuffle 55.18 -> 37.66 GB, spill 10.62 -> 0.00 GB, read 43.60 -> 33.58 GB, longest task 50 -> 24 s, peak JVM execution memory of a task 906 -> 436 MB; with hot keys, at 0.6 GB of input CPU 457 -> 554 s, shuffle 1.20 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.07 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 361 -> 185 MB.

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.llm import corpus
@@ -29,6 +29,7 @@ from changeflow.llm.batches import (
     changes,
     eight_bytes,
     in_portions,
+    last_marked,
     mix,
     offsets_of,
     portions,
@@ -105,40 +106,74 @@ def _window_seeds(hashes: np.ndarray, width: int) -> np.ndarray:
     return _window_hashes(hashes, seed_words).take(chosen, mode="clip")
 
 
+def _runs(keys: np.ndarray, rows: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first window and the length of each run of one key in one row, by key and document.
+
+    A run bridges gaps of up to a block, so that a text that keeps repeating itself has few.
+    """
+    starts = np.flatnonzero(changes(keys) | changes(rows))
+    ends = starts + np.diff(starts, append=len(keys))
+    order = np.lexsort((doc_ids[starts], keys[starts]))
+    starts, ends = starts[order], ends[order]
+    gaps = starts - np.roll(ends, 1)
+    opens = changes(keys[starts]) | changes(rows[starts]) | (gaps > BLOCK_WINDOWS)
+    closes = np.roll(opens, -1)
+    return starts[opens], ends[closes] - starts[opens]
+
+
+def _salt_copies(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Say which of a portion's sorted runs to send, and under which keys.
+
+    Documents of the portion that share a key meet under a salted one. Only the first of them is
+    also sent under the plain key, to meet the other portions. So however common a key is, it
+    gathers only one document of each portion.
+    """
+    first_ids = doc_ids[last_marked(changes(keys))]
+    plain = np.flatnonzero(doc_ids == first_ids)
+    salted = np.flatnonzero(np.isin(keys, keys[doc_ids > first_ids]))
+    salts = mix(first_ids[salted].view(np.uint64))
+    return np.append(plain, salted), np.append(keys[plain], keys[salted] ^ salts)
+
+
 def _keys(
     texts: DataFrame, width: int, hash_windows: Callable[[np.ndarray, int], np.ndarray]
 ) -> DataFrame:
-    """List the `key` of each block's windows. A row stands for those from `start` to `end`."""
+    """List the `key` of each block's windows. A row stands for `length` of them from `start`."""
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, "text", PORTION_BYTES // 4):
             words, firsts = Texts.from_arrow(portion["text"]).words()
             counts = np.maximum(np.diff(firsts) - (width - 1), 0)
             places = ranges(firsts[:-1], counts)
-            keys = hash_windows(_word_hashes(words), width)[places].view(np.int64)
+            keys = hash_windows(_word_hashes(words), width)[places]
             rows = np.repeat(np.arange(len(counts)), counts)
-            new = np.flatnonzero(changes(keys) | changes(rows))
-            starts = places[new] - firsts[rows[new]]
-            ends = starts + np.diff(new, append=len(keys))
-            origin = {name: portion[name].take(rows[new]) for name in (*KEY, "block")}
-            yield pa.record_batch(origin | {"key": keys[new], "start": starts, "end": ends})
+            doc_ids = np.repeat(portion["doc_id"].to_numpy(), counts)
+            runs, lengths = _runs(keys, rows, doc_ids)
+            sent, keys = _salt_copies(keys[runs], doc_ids[runs])
+            rows = rows[runs[sent]]
+            span = {"start": places[runs[sent]] - firsts[rows], "length": lengths[sent]}
+            origin = {name: portion[name].take(rows) for name in (*KEY, "block")}
+            listed = pa.record_batch({"key": keys.view(np.int64)} | span | origin)
+            # The shuffle compresses the rows better in the order of their text.
+            yield listed.take(np.argsort(runs[sent]))
 
     return texts.select(*KEY, "block", F.col("text").cast("binary")).mapInArrow(
-        list_keys, "doc_id long, text_hash int, block int, key long, start long, end long"
+        list_keys, "key long, start long, length long, doc_id long, text_hash int, block int"
     )
 
 
 def _shared(keys: DataFrame) -> DataFrame:
-    """The keys that several documents have, with the first of those and a block of it.
+    """The rows whose key several documents have, with the first of those and a block of it.
 
-    Save these before a join, because Spark splits a hot key only if neither side aggregates.
+    A window shuffles them once, where an aggregate that is joined back would do so twice.
     """
+    same_key = Window.partitionBy("key")
     return (
-        keys.groupBy("key")
-        .agg(
-            F.min("doc_id").alias("source_id"),
-            F.min_by("block", "doc_id").alias("source_block"),
-            F.max("doc_id").alias("last_id"),
+        keys.select(
+            "*",
+            F.min("doc_id").over(same_key).alias("source_id"),
+            F.min_by("block", "doc_id").over(same_key).alias("source_block"),
+            F.max("doc_id").over(same_key).alias("last_id"),
         )
         .where(F.col("source_id") < F.col("last_id"))
         .drop("last_id")
@@ -169,9 +204,9 @@ def _cut_blocks(docs: pa.RecordBatch, width: int) -> pa.RecordBatch:
 def _suspect_blocks(docs: DataFrame, width: int, scratch: Scratch) -> DataFrame:
     """Cut into blocks the windows whose seed another document has. No other can be shared."""
     texts = docs.select(*key_columns(), F.lit(0).alias("block"), whole_text().alias("text"))
-    seeds = _keys(texts, width, _window_seeds)
-    shared = scratch.save(_shared(seeds).select("key"))
-    suspects = scratch.save(corpus.merge_spans(seeds.join(shared, "key", "left_semi")))
+    shared = _shared(_keys(texts, width, _window_seeds))
+    spans = shared.withColumn("end", F.col("start") + F.col("length"))
+    suspects = scratch.save(corpus.merge_spans(spans))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, "text"):
@@ -187,12 +222,11 @@ def _suspect_blocks(docs: DataFrame, width: int, scratch: Scratch) -> DataFrame:
 def _deal_to_shards(blocks: DataFrame, width: int, shard_words: int, scratch: Scratch) -> DataFrame:
     """Repeat each block for every `shard` that it `is_reference` of, or has to be streamed through.
 
-    The reference is the blocks in which a shared window appears first. So a passage is in it once,
-    however many documents repeat it.
+    The reference is the blocks in which a shared window appears first, in the corpus or in a
+    portion that repeats it. So each portion adds a passage to it once at most.
     """
-    windows = _keys(blocks, width, _window_hashes)
     routes = scratch.save(
-        windows.join(scratch.save(_shared(windows)), "key")
+        _shared(_keys(blocks, width, _window_hashes))
         .where(F.col("source_id") < F.col("doc_id"))
         .select("doc_id", "block", "source_id", "source_block")
         .distinct()

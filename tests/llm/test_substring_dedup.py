@@ -6,10 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from changeflow.llm import queries
+from changeflow.llm import queries, substring_dedup
 from changeflow.llm.substring_dedup import remove_repeated_passages
 from changeflow.llm.suffix_automaton import BYTES_PER_TOKEN, SuffixAutomaton
-from tests.llm.support import documents, in_any_order, odd_rows, prose, words
+from changeflow.scratch import Scratch
+from tests.llm.support import documents, in_any_order, odd_rows, physical_plan, prose, words
 
 
 def remembering_every_window(rows, width) -> list[tuple]:
@@ -85,6 +86,48 @@ def test_odd_rows(spark):
     assert_as_brute_force(spark, [*rows, (21, text), (21, prose(6, 30)), (None, text)])
 
 
+def test_seeds_and_windows_are_each_shuffled_once(spark, as_if_large, monkeypatch):
+    plans, save = [], Scratch.save
+
+    def noting_plans(scratch, rows):
+        plans.append(physical_plan(rows))
+        return save(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", noting_plans)
+    assert_as_brute_force(spark, [(n, prose(n % 3, 40)) for n in range(9)])
+    assert "".join(plans).count("Exchange hashpartitioning(key#") == 2
+
+
+@pytest.mark.parametrize("hashes", [substring_dedup._window_seeds, substring_dedup._window_hashes])
+def test_a_passage_that_fills_every_document_does_not_pile_up_under_one_key(spark, hashes):
+    texts = spark.range(0, 2000, numPartitions=20).selectExpr(
+        "id AS doc_id", "0 AS text_hash", "0 AS block", "repeat('a b c d e f g h ', 50) AS text"
+    )
+    groups = substring_dedup._keys(texts, 13, hashes).groupBy("key").count().collect()
+    assert max(group["count"] for group in groups) < 200
+
+
+def test_copies_with_repeated_and_null_ids_are_found_in_their_portion_and_beyond(spark):
+    draw, source = random.Random(8), prose(8, 200).split()
+
+    def excerpts():
+        starts = (draw.randrange(len(source)) for _ in range(3))
+        return " ".join(word for at in starts for word in source[at : at + draw.randint(8, 16)])
+
+    ids = [None, *range(-15, 15)]
+    rows = [(draw.choice(ids), excerpts() if n % 10 else None) for n in range(120)]
+    assert_as_brute_force(spark, rows + rows[:20])
+
+
+def test_a_passage_is_found_after_parts_of_it_in_the_same_document(spark):
+    rows = []
+    for n in range(32):
+        run = prose(n, 13).split()
+        parts = [*run[:-1], "x", *run[1:], prose(100 + n, 200), *run]
+        rows += [(2 * n + 2, " ".join(run)), (2 * n + 1, " ".join(parts))]
+    assert_as_brute_force(spark, rows)
+
+
 def test_no_rows_and_no_repeats(spark):
     assert_as_brute_force(spark, [])
     assert_as_brute_force(spark, [(1, None), (2, prose(7, 300))])
