@@ -4,12 +4,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeflow.functions.clock import period_number, resolve_clock
 from changeflow.functions.measures import sums
-from changeflow.operators.skew import sort_tasks
+from changeflow.operators.skew import decoded_size, sort_tasks
 from changeflow.schemas import require_columns
 
 _ENDLESS = 2**62
@@ -22,9 +25,9 @@ class Table:
     `partition` gives each row's partition number. Rows are shuffled to their partitions before a
     write, unless there are so few that `rebalance` can be off.
 
-    `split_by` suits a table whose partitions can be very large. Each write is then measured, and a
-    large one is cut into even ranges of its order, with this column to break ties. That reads the
-    rows up to three times, so they should come from files.
+    `split_by` suits a table whose partitions can be very large. Each write is then measured by
+    partition, and a large one is cut into even tasks. Tasks that share a partition divide its rows
+    by a hash of this column. That reads the rows twice, so they should come from files.
 
     `fold` makes the table an upsert target. It merges the rows of one key, gives the same result
     however often it is applied, and runs when the table is read. Rows of one key must share
@@ -57,14 +60,39 @@ class Table:
             return
         placed = rows.withColumn(self.partition_name, self.partition())
         order = (self.partition_name, *self.sort_by)
-        if self.split_by and (n_tasks := sort_tasks(rows)) > 1:
-            # A rebalance goes by compressed sizes, and never splits what one task sent it.
-            placed = placed.repartitionByRange(n_tasks, *order, self.split_by)
-        elif self.rebalance:
-            # An oversized partition is split across tasks, and small ones share a task.
-            placed = placed.hint("rebalance", self.partition_name)
+        placed = self._in_even_tasks(placed) if self.split_by else self._rebalanced(placed)
         placed.sortWithinPartitions(*order).write.partitionBy(self.partition_name).parquet(folder)
 
+    def _rebalanced(self, placed: DataFrame) -> DataFrame:
+        """Let Spark split an oversized partition across tasks, and small ones share a task."""
+        return placed.hint("rebalance", self.partition_name) if self.rebalance else placed
+
+    def _sizes(self, placed: DataFrame) -> pa.Table:
+        """Measure each partition's `_size`, and its `_end` if all are laid end to end in order."""
+        name = self.partition_name
+        size = decoded_size(placed.drop(name)).alias("_size")
+        sizes = placed.groupBy(name).agg(size).toArrow().sort_by(name)
+        return sizes.append_column("_end", pc.cumulative_sum(sizes["_size"]))
+
+    def _in_even_tasks(self, placed: DataFrame) -> DataFrame:
+        """Give each task of a large write an equal stretch of the partitions, by decoded size.
+
+        A rebalance goes by compressed sizes, and never splits what one task sent it.
+        """
+        sizes = self._sizes(placed)
+        total = sum(sizes["_size"].to_pylist())
+        n_tasks = sort_tasks(placed, total)
+        if n_tasks <= 1:
+            return self._rebalanced(placed)
+        within = F.pmod(F.xxhash64(*self.sort_by, self.split_by), "_size")
+        place = F.col("_end") - F.col("_size") + within
+        extents = F.broadcast(placed.sparkSession.createDataFrame(sizes))
+        return (
+            placed.join(extents, self.partition_name, "left")
+            .repartitionById(n_tasks, (place / total * n_tasks).cast("int"))
+            .select(placed.columns)
+        )
+
 
 @dataclass(frozen=True)
 class ByPeriod:
