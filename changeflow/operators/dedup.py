@@ -20,23 +20,26 @@ from changeflow.operators.skew import fits_broadcast, join_summary
 from changeflow.scratch import Scratch
 
 
-def _may_broadcast(ids: DataFrame) -> bool:
+def _may_broadcast(ids: DataFrame, id_bytes: int | None) -> bool:
     """Tell whether the session allows broadcasts at all, and the ids measure small."""
     threshold = ids.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    return not threshold.startswith("-") and fits_broadcast(ids)
+    return not threshold.startswith("-") and fits_broadcast(ids, id_bytes)
 
 
-def contested_ids(events: DataFrame, order: str, existing: DataFrame | None = None) -> DataFrame:
+def contested_ids(
+    events: DataFrame, order: str, existing: DataFrame | None = None, id_bytes: int | None = None
+) -> DataFrame:
     """List the ids that occur more than once in `events`, or also in `existing`.
 
     `copies` counts an id's events, and `winner` is the `order` value of the one to store. It is
-    null if the id is stored already. With `existing`, the ids of `events` are measured first.
+    null if the id is stored already. With `existing`, the ids of `events` are measured first,
+    unless `id_bytes` says how much they take at most.
     """
     claims = events.select("id", order)
     if existing is not None:
         ids = claims.select("id")
         # Left to itself, Spark goes by the compressed files and broadcasts millions of ids.
-        strategy = "broadcast" if _may_broadcast(ids) else "merge"
+        strategy = "broadcast" if _may_broadcast(ids, id_bytes) else "merge"
         # With this join Spark can filter the stored ids where they lie, instead of shuffling all.
         stored = existing.select("id").join(ids.hint(strategy), "id")
         claims = claims.unionByName(stored, allowMissingColumns=True)
@@ -49,13 +52,15 @@ def contested_ids(events: DataFrame, order: str, existing: DataFrame | None = No
     )
 
 
-def mark_duplicates(checked: DataFrame, order: str, contested: DataFrame) -> DataFrame:
+def mark_duplicates(
+    checked: DataFrame, order: str, contested: DataFrame, contested_bytes: int | None = None
+) -> DataFrame:
     """Give the status `duplicate` to every accepted row that lost one of the `contested_ids`."""
     claims = checked.withColumn("claim", F.when(is_accepted(), F.col("id")))
     outcomes = contested.withColumnRenamed("id", "claim")
     has_lost = F.col("copies").isNotNull() & ~F.col("winner").eqNullSafe(F.col(order))
     return (
-        join_summary(claims, outcomes, ["claim"], "copies", order)
+        join_summary(claims, outcomes, ["claim"], "copies", order, contested_bytes)
         .withColumn("status", F.when(has_lost, Status.DUPLICATE).otherwise(F.col("status")))
         .select(checked.columns)
     )

@@ -25,9 +25,10 @@ class Table:
     `partition` gives each row's partition number. Rows are shuffled to their partitions before a
     write, unless there are so few that `rebalance` can be off.
 
-    `split_by` suits a table whose partitions can be very large. Each write is then measured by
-    partition, and a large one is cut into even tasks. Tasks that share a partition divide its rows
-    by a hash of this column. That reads the rows twice, so they should come from files.
+    `split_by` suits a table whose partitions can be very large. A write that is not known to be
+    small is then measured by partition, and a large one is cut into even tasks. Tasks that share a
+    partition divide its rows by a hash of this column. That reads the rows twice, so they should
+    come from files.
 
     `fold` makes the table an upsert target. It merges the rows of one key, gives the same result
     however often it is applied, and runs when the table is read. Rows of one key must share
@@ -51,7 +52,7 @@ class Table:
         """List the partitions, such as hours or days, that a stream's batch touches."""
         return [row[0] for row in batch.select(self.partition()).distinct().collect()]
 
-    def write(self, rows: DataFrame, folder: str) -> None:
+    def write(self, rows: DataFrame, folder: str, most_bytes: int | None = None) -> None:
         """Write the table's columns of `rows` to a new folder, with a subfolder per partition."""
         schema = StructType.fromDDL(self.schema)
         rows = require_columns(rows, *schema.names).to(schema)
@@ -60,7 +61,10 @@ class Table:
             return
         placed = rows.withColumn(self.partition_name, self.partition())
         order = (self.partition_name, *self.sort_by)
-        placed = self._in_even_tasks(placed) if self.split_by else self._rebalanced(placed)
+        if self.split_by and (most_bytes is None or sort_tasks(rows, most_bytes) > 1):
+            placed = self._in_even_tasks(placed)
+        else:
+            placed = self._rebalanced(placed)
         placed.sortWithinPartitions(*order).write.partitionBy(self.partition_name).parquet(folder)
 
     def _rebalanced(self, placed: DataFrame) -> DataFrame:

@@ -42,11 +42,15 @@ class Progress(NamedTuple):
 
 
 class Change(NamedTuple):
-    """Add `rows` to a table, in place of the folders that it `replaces`."""
+    """Add `rows` to a table, in place of the folders that it `replaces`.
+
+    `most_bytes` bounds their decoded size, if that is known, so a small write is not measured.
+    """
 
     table: Table
     rows: DataFrame | None = None
     replaces: Collection[Folder] = ()
+    most_bytes: int | None = None
 
 
 class Store:
@@ -151,7 +155,8 @@ class Store:
         if change.rows is None:
             return []
         path = f"tables/{change.table.name}/write={uuid.uuid4().hex}"
-        change.table.write(moved_to(self._writer, change.rows), f"{self.root}/{path}")
+        rows = moved_to(self._writer, change.rows)
+        change.table.write(rows, f"{self.root}/{path}", change.most_bytes)
         if change.table.partition is None:
             return [Folder(path)]
         return [Folder(part, int(part.rpartition("=")[2])) for part in self._children(path)]

@@ -110,7 +110,7 @@ def ingest_feed(
         with judging(store, check_lines(arrived), "arrival") as batch:
             counted = countable(batch.checked) if options.count_rejected else accepted(batch.judged)
             stats = Change(INGEST_STATS, status_counts(batch.judged))
-            commit(*storing_lines(arrived, batch.judged), stats, *_tallying(counted, options))
+            commit(*storing_lines(arrived, batch), stats, *_tallying(counted, options))
         _log_totals(lambda: store.read(INGEST_STATS))
 
     if options.events:

@@ -8,13 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from changeflow.jobs import maintenance
+from changeflow.jobs import loading, maintenance
 from changeflow.operators import skew
-from changeflow.schemas import EVENT_SCHEMA
+from changeflow.schemas import EVENT_SCHEMA, FEED_LINE_SCHEMA
+from changeflow.scratch import Scratch
+from changeflow.sources.lines import with_arrival_order
 from changeflow.stores.event_table import EVENTS, REFUSED_EVENTS, stored_events
 from changeflow.stores.store import Change
-from tests.samples import CLOCK
-from tests.support import bag, event, events_frame, frame
+from tests.samples import CLOCK, data_line, feed
+from tests.support import bag, drop_files, event, events_frame, frame, physical_plan, rows
+from tests.test_ingest import die, run, titles
 
 
 @pytest.fixture
@@ -60,3 +63,43 @@ def test_a_large_export_keeps_its_repeated_and_odd_rows(spark, store, small_task
 def test_a_write_of_no_rows_adds_no_folder(spark, store):
     store.commit(Change(EVENTS, events_frame(spark, [])))
     assert store.has(EVENTS) and not store.folders(EVENTS)
+
+
+def test_an_ingest_runs_no_query_just_to_measure_its_batches(spark, store, tmp_path, monkeypatch):
+    lines = feed([data_line("a"), "data: {", data_line("a", title="again"), data_line("b")])
+    inbox = drop_files(tmp_path / "inbox", [lines[:2], lines[2:]], FEED_LINE_SCHEMA)
+    with monkeypatch.context() as only_writes:
+        for action in ("collect", "toArrow"):
+            only_writes.setattr(type(spark.range(0)), action, die)
+        store = run(store, inbox, expire_minutes=False)
+    assert titles(store) == {"a": "Tide", "b": "Tide"}
+
+
+@pytest.mark.parametrize("texts", [[], [None], ["", None, "é" * 500, "é" * 500]])
+def test_a_size_taken_while_saving_is_the_measured_one(spark, texts):
+    given = frame(spark, [{"text": text} for text in texts], "text string")
+    with Scratch(spark, "test") as scratch:
+        saved, sizes = scratch.save_measuring(given, whole=skew.decoded_size(given))
+        assert sizes == {"whole": skew.decoded_bytes(saved)}
+        assert bag(saved) == bag(given)
+
+
+@pytest.mark.parametrize(("limit", "join"), [(10, "SortMergeJoin"), (1000, "BroadcastHashJoin")])
+def test_refused_lines_are_broadcast_by_their_decoded_size(spark, store, monkeypatch, limit, join):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
+    lines = with_arrival_order(frame(spark, feed([data_line("a")] * 2), FEED_LINE_SCHEMA))
+    with loading.judging(store, loading.check_lines(lines), "arrival") as batch:
+        _, quarantine = loading.storing_lines(lines, batch)
+        assert join in physical_plan(quarantine.rows)
+
+
+def test_batches_of_null_repeated_or_no_data_lines(store, tmp_path, at_any_size):
+    lines = feed([None, "", data_line("a"), data_line("a"), data_line(None), data_line("a")])
+    batches = [lines[:1], lines[2:3], [], lines[1:2], lines[3:]]
+    store = run(store, drop_files(tmp_path / "inbox", batches, FEED_LINE_SCHEMA))
+    assert titles(store) == {"a": "Tide"}
+    assert sorted(rows(store.read(loading.QUARANTINE).select("line_no", "status"))) == [
+        (3, "duplicate"),
+        (4, "missing_id"),
+        (5, "duplicate"),
+    ]
